@@ -29,6 +29,22 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def extract(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of one of the extracts. Columns that a row doesn't name are null."""
+    names = StructType.fromDDL(SCHEMAS[table]).names
+    return frame(spark, SCHEMAS[table], ([row.get(name) for name in names] for row in rows))
+
+
+def parquet_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the delivery in ``folder``."""
     connection = duckdb.connect()

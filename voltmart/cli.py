@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,14 @@ from voltmart.session import build_session
 from voltmart.sinks.tables import COMPRESSION
 from voltmart.sources.parquet import read_dataset
 
+QUERY_MODULES = (warehouse, demand, plants, fuel, stocks, entities)
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``queries`` modules."""
     return {
         name: function
-        for module in (warehouse, demand, plants, fuel, stocks, entities)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -16,8 +16,8 @@ MONTHS = (
 
 
 def month_number(name: Column | str) -> Column:
-    """1 to 12 for a Spanish month name, whatever its case and padding; else null."""
-    return F.nullif(F.find_in_set(tidy(name), F.lit(",".join(MONTHS))), F.lit(0))
+    """1 to 12 for a Spanish month name, whatever its case and padding; 0 for other text."""
+    return F.find_in_set(tidy(name), F.lit(",".join(MONTHS)))
 
 
 def month_index(day: Column | str) -> Column:

@@ -1,76 +1,66 @@
-"""Widen entity-attribute-value rows, keeping the first value of each attribute.
-
-Values are often entered several levels below the entity that they describe. Joining all levels first lets
-repeated keys multiply each other. Here the rows are widened at the lowest level and then passed up one level
-at a time, so one side of every join has a single row per key.
-"""
+"""Resolve entity-attribute-value rows to one value per entity and attribute, and widen them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.names import quote, sql_text
 from voltmart.operators.joins import lookup
+from voltmart.operators.reshape import keep_first
+from voltmart.operators.skew import hot_keys
 
-
-@dataclass(frozen=True)
-class FirstValues:
-    """One row per ``key`` with a cell per attribute.
-
-    A cell is a struct around the value, so an entered null, which wins like any other first value, differs
-    from an attribute that was never entered.
-    """
-
-    cells: DataFrame
-    key: str
-    names: tuple[str, ...]
-
-    def roll_up(self, links: DataFrame, parent: str, nulls_match: bool = False) -> FirstValues:
-        """Give each ``parent`` the cell of its first child that has one, by child key with nulls last."""
-        links = links.select(self.key, parent)
-        if not nulls_match:
-            links = links.dropna()
-        children = lookup(links, self.cells, self.key, "inner", nulls_match=nulls_match)
-        ordered = children.selectExpr("*", f"struct({quote(self.key)} is null, {quote(self.key)}) as _order")
-        firsts = [F.expr(f"min_by({cell}, nvl2({cell}, _order, null)) as {cell}") for cell in self._cells()]
-        return FirstValues(ordered.groupBy(parent).agg(*firsts), parent, self.names)
-
-    def values(self) -> DataFrame:
-        """The key and one column per attribute, null where it has no value."""
-        return self._unwrap(".value")
-
-    def states(self) -> DataFrame:
-        """The key and one struct per attribute: null if never entered, else holding its ``value``."""
-        return self._unwrap("")
-
-    def _cells(self) -> list[str]:
-        return [_cell(number) for number in range(len(self.names))]
-
-    def _unwrap(self, field: str) -> DataFrame:
-        named = (f"{cell}{field} as {quote(name)}" for cell, name in zip(self._cells(), self.names))
-        return self.cells.selectExpr(quote(self.key), *named)
+MAX_PARENTS = 16
 
 
 def first_values(
-    entries: DataFrame, key: str, attribute: str, value: str, order_by: str, columns: Mapping[str, int | str]
-) -> FirstValues:
-    """Deduplicate and pivot in one aggregate: per key, each attribute's first value by ``order_by``.
-
-    ``columns`` maps each output name to its attribute. An attribute that never occurs gives an empty column,
-    and a key with only other attributes still gets a row. The smaller value wins a tie.
+    entries: DataFrame,
+    attribute: str,
+    value: str,
+    order_by: str,
+    levels: Sequence[DataFrame],
+    nulls_match: bool = False,
+    max_parents: int = MAX_PARENTS,
+) -> DataFrame:
+    """Each entity's first value of each attribute, where values are entered some ``levels`` below the entity.
+
+    A level has two columns, a child and its parent, and the entries carry the first level's child. "First" is by
+    the children from the top level down, nulls last, and then by ``order_by``. A null value wins like any other.
+
+    The levels are joined with each other, so that the entries are joined only once. But if a child has over
+    ``max_parents`` parents, that would pair them with everything below it; the values are then reduced to that
+    child before they go further.
     """
-    entry = f"struct({quote(order_by)} as position, {quote(value)} as value)"
-    literals = (sql_text(wanted) if isinstance(wanted, str) else int(wanted) for wanted in columns.values())
-    cells = [
-        F.expr(f"min(if({quote(attribute)} = {literal}, {entry}, null)) as {_cell(number)}")
-        for number, literal in enumerate(literals)
-    ]
-    return FirstValues(entries.groupBy(quote(key)).agg(*cells), key, tuple(columns))
-
 
-def _cell(number: int) -> str:
-    return f"_cell_{number}"
+    def climb(values: DataFrame, route: DataFrame) -> DataFrame:
+        *children, parent = route.columns
+        order = ", ".join(f"{child} is null, {child}" for child in map(quote, reversed(children)))
+        reached = lookup(values, route, children[0], "inner", nulls_match=nulls_match)
+        reached = reached.select(parent, attribute, value, F.expr(f"struct({order}) as _order"))
+        return keep_first(reached, [parent, attribute], ["_order"]).drop("_order")
+
+    route, *higher = ((level if nulls_match else level.dropna()).distinct() for level in levels)
+    keys = [route.columns[0], attribute]
+    values = keep_first(entries.select(*keys, value, order_by), keys, [order_by]).drop(order_by)
+    for level in higher:
+        child = level.columns[0]
+        if hot_keys(level, [child], max_parents) is None:
+            route = lookup(route, level, child, "inner", nulls_match=nulls_match)
+        else:
+            values, route = climb(values, route), level
+    return climb(values, route)
+
+
+def widen(values: DataFrame, key: str, attribute: str, value: str, columns: Mapping[str, int | str]) -> DataFrame:
+    """Pivot rows that are unique per key and attribute. ``columns`` maps each output name to its attribute.
+
+    An attribute that never occurs gives a null column, and a key with only other attributes still gets a row.
+    Spark's ``pivot`` tests every row against every column when the values are text; a map per key doesn't.
+    """
+    literals = {name: sql_text(wanted) if isinstance(wanted, str) else str(wanted) for name, wanted in columns.items()}
+    is_wanted = f"{quote(attribute)} in ({', '.join(literals.values()) or 'null'})"
+    cells = f"map_from_entries(collect_list(struct({quote(attribute)}, {quote(value)})) filter (where {is_wanted}))"
+    rows = values.groupBy(quote(key)).agg(F.expr(f"{cells} as _cells"))
+    return rows.selectExpr(quote(key), *(f"_cells[{literal}] as {quote(name)}" for name, literal in literals.items()))

@@ -83,6 +83,9 @@ def backfill(forecasts: DataFrame, target: Target, ledger: Ledger, write: TableW
         rows = projected_demand(forecasts.where(F.col("vintage") == vintage))
         write(rows, target, "overwrite_partitions", PARTITION_BY)
         ledger.add(f"vintage-{vintage}")
+    if not due:
+        # An empty load still registers the folder, which this session's catalog may not know yet.
+        write(projected_demand(forecasts.limit(0)), target, "append", PARTITION_BY)
     return due
 
 

@@ -52,5 +52,5 @@ def typical_days(forecasts: DataFrame, keys: Sequence[str] = SERIES, arrays: Map
         hours = ", ".join(f"max(if(hora = {hour} and {condition}, {MEASURE}, null))" for hour in HOURS)
         return F.expr(f"array({hours}) as {name}")
 
-    days = hourly(forecasts, *keys).withColumn("month", month_number("tag_mes")).where("month is not null")
+    days = hourly(forecasts, *keys).withColumn("month", month_number("tag_mes")).where("month > 0")
     return days.groupBy(*keys, "month").agg(*starmap(loads, (arrays or {"loads": "true"}).items()))

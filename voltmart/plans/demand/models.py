@@ -50,11 +50,14 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, clusters: int = 5, star
     """
     spark = shapes.sparkSession
     shapes = materialize(shapes, "load-shapes")
-    if shapes.isEmpty():
+    # Spark's k-means fails if its start finds fewer centres than asked for; each step finds at least one more.
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))
-        attempts = [KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-5, seed=seed) for seed in range(starts)]
+        settings = {"k": clusters, "initSteps": clusters, "maxIter": 100, "tol": 1e-5, "predictionCol": "cluster"}
+        attempts = [KMeans(seed=seed, **settings) for seed in range(starts)]
         models = run_each(spark, lambda k_means: k_means.fit(points), attempts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

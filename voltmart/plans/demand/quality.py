@@ -28,7 +28,7 @@ def row_fault() -> Column:
     numeral = F.find_in_set(F.upper(F.trim("reg_rom_")), F.lit(",".join(REGION_NUMERALS)))
     checks = {
         "missing_key": F.expr("barra_proyeccion is not null and nombre_barra is not null and ano is not null"),
-        "bad_month": month_number("tag_mes").isNotNull(),
+        "bad_month": month_number("tag_mes") > 0,
         "bad_hour": F.col("hora").between(HOURS[0], HOURS[-1]),
         "bad_measure": is_finite(MEASURE) & (F.col(MEASURE) >= 0),
         "bad_region": (F.col("reg_num") > 0) & (F.col("reg_num") == numeral),
@@ -66,7 +66,7 @@ def hour_gaps(forecasts: DataFrame) -> DataFrame:
     """
     slots = len(MONTHS) * len(HOURS)
     position = ((month_number("tag_mes") - 1) * len(HOURS) + F.col("hora")).cast("int")
-    present = hourly(forecasts, *SERIES).select(*SERIES, position.alias("slot")).where("slot is not null")
+    present = hourly(forecasts, *SERIES).select(*SERIES, position.alias("slot")).where("slot > 0")
     words = (f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in range(slots // 64 + 1))
     masks = present.groupBy(*SERIES).agg(F.expr(f"array({', '.join(words)}) as mask"))
 

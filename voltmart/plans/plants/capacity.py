@@ -10,7 +10,7 @@ from voltmart.functions.text import null_if_empty, parse_date, parse_number, tid
 from voltmart.operators.proximity import neighbours_within
 from voltmart.plans.demand.forecasts import MEASURE, measured
 from voltmart.plans.plants import concepts
-from voltmart.plans.plants.sheets import plant_values, plants_with
+from voltmart.plans.plants.sheets import plant_attributes, plants_with
 from voltmart.scratch import materialize
 from voltmart.sources.extracts import Sources
 
@@ -79,7 +79,7 @@ def supply_margin(sources: Sources, forecasts: DataFrame, vintage: int) -> DataF
 
     A plant that names several connection buses gives each an equal share.
     """
-    plants = plant_values(sources, {"buses": concepts.CONNECTION_BUSES, "mw": concepts.NET_MW}).values()
+    plants = plant_attributes(sources, buses=concepts.CONNECTION_BUSES, mw=concepts.NET_MW)
     buses = F.expr("array_except(transform(split(buses, ';'), bus -> trim(bus)), array(''))")
     plants = plants.withColumns({"buses": buses, "mw": parse_number("mw")}).where("mw is not null")
     shares = plants.selectExpr("buses", "try_divide(double(mw), size(buses)) as share")

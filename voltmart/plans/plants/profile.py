@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltmart.operators.columns import project
 from voltmart.operators.joins import count_children, lookup
-from voltmart.operators.pivot import FirstValues
+from voltmart.operators.pivot import widen
 from voltmart.plans.plants.concepts import (
     MASTER_COLUMNS,
     PLANT_INSTALLATION,
@@ -20,12 +20,13 @@ from voltmart.plans.plants.concepts import (
     UNIT_INSTALLATION,
 )
 from voltmart.plans.plants.sheets import (
+    VALUE,
     distinct_plants,
     distinct_units,
     field_map,
     installations,
+    plant_values,
     plants_with,
-    sheet_values,
 )
 from voltmart.sinks.catalog import Target, find_entry
 from voltmart.sinks.tables import write_table
@@ -77,10 +78,10 @@ def plant_profile(
     """
     plants = sources["centrales"].where(F.col(pool_by).isNotNull())
     fields = field_map(sources, "conceptonombre", concepts=concepts, nulls_match=nulls_match)
-    attributes = _labelled_values(sources, fields, {label: label for label in labels}, nulls_match)
-    if pool_by != attributes.key:
-        attributes = attributes.roll_up(plants, pool_by, nulls_match)
-    pooled = attributes.values().join(pooled_unit_counts(sources, pool_by, true_unit_counts, nulls_match), pool_by)
+    pools = [] if pool_by == "id_central" else [plants.select("id_central", pool_by)]
+    values = plant_values(sources, fields, *pools, nulls_match=nulls_match)
+    attributes = widen(values, pool_by, "conceptonombre", VALUE, {label: label for label in labels})
+    pooled = attributes.join(pooled_unit_counts(sources, pool_by, true_unit_counts, nulls_match), pool_by)
 
     for each in NAME_LOOKUPS:
         plants = lookup(plants, each.table(sources), each.plant_key, nulls_match=nulls_match)
@@ -138,23 +139,12 @@ def publish_all_labels(sources: Sources, target: Target) -> None:
     fields = field_map(sources, "conceptonombre")
     columns = _label_columns(_labels_in_use(sources, fields), published)
 
-    plants = distinct_plants(sources).select("id_central")
-    if columns:
-        plants = plants.join(_labelled_values(sources, fields, columns).values(), "id_central", "left")
+    attributes = widen(plant_values(sources, fields), "id_central", "conceptonombre", VALUE, columns)
+    plants = distinct_plants(sources).select("id_central").join(attributes, "id_central", "left")
     plants = plants.withColumns({name: F.lit(None).cast("string") for name in published if name not in plants.columns})
     write_table(project(plants, [*published, *(name for name in columns if name not in published)]), target)
 
 
-def _labelled_values(
-    sources: Sources, fields: DataFrame, columns: dict[str, str], nulls_match: bool = False
-) -> FirstValues:
-    return (
-        sheet_values(sources, fields, columns, nulls_match)
-        .roll_up(sources["ft_aplicadas"], "id_instalacion", nulls_match)
-        .roll_up(installations(sources, PLANT_INSTALLATION), "id_central", nulls_match)
-    )
-
-
 def _labels_in_use(sources: Sources, fields: DataFrame) -> list[str]:
     used = lookup(sources["ft_aplicada_datos"].select("id_fte_dato"), fields, "id_fte_dato", "inner")
     labels = used.select("conceptonombre").dropna().distinct().take(MAX_LABEL_COLUMNS + 1)

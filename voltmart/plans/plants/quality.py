@@ -11,7 +11,14 @@ from voltmart.operators.profiling import link_integrity
 from voltmart.operators.reshape import stack
 from voltmart.plans.plants.concepts import GROSS_MW, PLANT_INSTALLATION, PROFILE_CONCEPTS, UNIT_INSTALLATION
 from voltmart.plans.plants.profile import NAME_LOOKUPS, UNIT_COUNT, pooled_unit_counts, with_unit_count
-from voltmart.plans.plants.sheets import distinct_plants, field_map, installation_values, installations, plant_values
+from voltmart.plans.plants.sheets import (
+    VALUE,
+    distinct_plants,
+    field_map,
+    installation_values,
+    installations,
+    plant_values,
+)
 from voltmart.scratch import materialize
 from voltmart.sources.extracts import Sources
 
@@ -74,16 +81,15 @@ def unit_count_differences(sources: Sources) -> DataFrame:
 
 def attribute_coverage(sources: Sources) -> DataFrame:
     """Per plant type and profile concept: how many plants have an entry, and how many a first one that isn't blank."""
-    concepts = {f"c{concept}": concept for concept in PROFILE_CONCEPTS}
-    plants = distinct_plants(sources).join(plant_values(sources, concepts).states(), "id_central", "left")
-    tallies = ", ".join(
-        f"struct({concept}L as id_concepto, count({name}) as entered, count_if(trim({name}.value) != '') as filled)"
-        for name, concept in concepts.items()
-    )
-    types = plants.groupBy("id_centraltipo").agg(F.expr("count(*) as plants"), F.expr(f"array({tallies}) as tallies"))
-    return types.selectExpr("id_centraltipo", "plants", "inline(tallies)").selectExpr(
-        "id_centraltipo", "id_concepto", "plants", "entered", "filled", "filled / plants as filled_share"
+    plants = distinct_plants(sources).select("id_central", "id_centraltipo")
+    values = plant_values(sources, field_map(sources, "id_concepto", concepts=PROFILE_CONCEPTS))
+    found = values.join(plants, "id_central").groupBy("id_centraltipo", "id_concepto").agg(
+        F.expr("count(*) as entered"), F.expr(f"count_if(trim({VALUE}) != '') as filled")
     )
+    concepts = F.explode(F.lit(list(PROFILE_CONCEPTS)).cast("array<bigint>")).alias("id_concepto")
+    expected = plants.groupBy("id_centraltipo").agg(F.expr("count(*) as plants")).select("id_centraltipo", concepts, "plants")
+    coverage = lookup(expected, found, ["id_centraltipo", "id_concepto"], nulls_match=True).fillna(0, ["entered", "filled"])
+    return coverage.withColumn("filled_share", F.expr("filled / plants"))
 
 
 def unit_capacity_check(sources: Sources) -> DataFrame:
@@ -91,12 +97,13 @@ def unit_capacity_check(sources: Sources) -> DataFrame:
     is_unit, is_own = f"id_instalaciontipo = {UNIT_INSTALLATION}", f"id_instalaciontipo = {PLANT_INSTALLATION}"
     equipment = sources["instalaciones"].where(f"{is_unit} or {is_own}")
     equipment = equipment.select("id_central", "id_instalacion", "id_instalaciontipo").dropna().distinct()
-    rated = lookup(equipment, installation_values(sources, {"gross": GROSS_MW}).states(), "id_instalacion")
-    plants = rated.withColumn("mw", parse_number("gross.value")).groupBy("id_central").agg(
+    powers = installation_values(sources, field_map(sources, "id_concepto", concepts=[GROSS_MW]))
+    rated = lookup(equipment, powers.withColumn("mw", parse_number(VALUE)), "id_instalacion")
+    plants = rated.groupBy("id_central").agg(
         F.expr(f"count_if({is_unit}) as units"),
         F.expr(f"count(mw) filter (where {is_unit}) as rated_units"),
         F.expr(f"sum(mw) filter (where {is_unit}) as units_mw"),
-        F.expr(f"min_by(mw, id_instalacion) filter (where {is_own} and gross is not null) as plant_mw"),
+        F.expr(f"min_by(mw, id_instalacion) filter (where {is_own} and id_concepto is not null) as plant_mw"),
     )
     verdict = f"""case
         when plant_mw is null or rated_units < units then 'incomplete'

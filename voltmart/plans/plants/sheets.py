@@ -6,13 +6,13 @@ standard field leads through a technical datum to a concept, which has a label.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators.joins import broadcast_if_small, lookup
-from voltmart.operators.pivot import FirstValues, first_values
+from voltmart.operators.pivot import first_values, widen
 from voltmart.plans.plants.concepts import PLANT_INSTALLATION, UNIT_INSTALLATION
 from voltmart.sources.extracts import Sources
 from voltmart.sources.parquet import with_file_order
@@ -27,7 +27,7 @@ def distinct_plants(sources: Sources) -> DataFrame:
 
 
 def installations(sources: Sources, kind: int) -> DataFrame:
-    return sources["instalaciones"].where(F.col("id_instalaciontipo") == kind).select("id_central", "id_instalacion")
+    return sources["instalaciones"].where(F.col("id_instalaciontipo") == kind).select("id_instalacion", "id_central")
 
 
 def distinct_units(sources: Sources) -> DataFrame:
@@ -58,26 +58,28 @@ def field_map(
     return broadcast_if_small(fields.select("id_fte_dato", *columns).distinct())
 
 
-def sheet_values(
-    sources: Sources, fields: DataFrame, columns: Mapping[str, int | str], nulls_match: bool = False
-) -> FirstValues:
-    """Each sheet's first value, in file order, for the concepts or labels of a one-column :func:`field_map`."""
+def installation_values(
+    sources: Sources, fields: DataFrame, *higher_levels: DataFrame, nulls_match: bool = False
+) -> DataFrame:
+    """Each installation's first value, by sheet and file order, for what a one-column :func:`field_map` names."""
     entries = with_file_order(sources["ft_aplicada_datos"], "row_pos")
     entries = lookup(entries, fields, "id_fte_dato", "inner", nulls_match=nulls_match)
-    return first_values(entries, "id_ftaplicada", fields.columns[-1], VALUE, "row_pos", columns)
+    levels = [sources["ft_aplicadas"].select("id_ftaplicada", "id_instalacion"), *higher_levels]
+    return first_values(entries, fields.columns[-1], VALUE, "row_pos", levels, nulls_match)
 
 
-def installation_values(sources: Sources, concepts: Mapping[str, int]) -> FirstValues:
-    """Each installation's first value, by sheet and then file order, for the named concepts."""
-    fields = field_map(sources, "id_concepto", concepts=concepts.values())
-    return sheet_values(sources, fields, concepts).roll_up(sources["ft_aplicadas"], "id_instalacion")
+def plant_values(sources: Sources, fields: DataFrame, *higher_levels: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """Each plant's first value, by installation, sheet and file order, on the sheets of the plant itself."""
+    own = installations(sources, PLANT_INSTALLATION)
+    return installation_values(sources, fields, own, *higher_levels, nulls_match=nulls_match)
 
 
-def plant_values(sources: Sources, concepts: Mapping[str, int]) -> FirstValues:
-    """Each plant's first value, by installation, sheet and file order, for the named concepts."""
-    return installation_values(sources, concepts).roll_up(installations(sources, PLANT_INSTALLATION), "id_central")
+def plant_attributes(sources: Sources, **concepts: int) -> DataFrame:
+    """:func:`plant_values` with a column for each named concept."""
+    values = plant_values(sources, field_map(sources, "id_concepto", concepts=concepts.values()))
+    return widen(values, "id_central", "id_concepto", VALUE, concepts)
 
 
 def plants_with(sources: Sources, **concepts: int) -> DataFrame:
     """:func:`distinct_plants` with the text of each named concept, null if the plant has none."""
-    return distinct_plants(sources).join(plant_values(sources, concepts).values(), "id_central", "left")
+    return distinct_plants(sources).join(plant_attributes(sources, **concepts), "id_central", "left")

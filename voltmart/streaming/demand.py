@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from voltmart.functions.text import tidy
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.plans.demand.fact import PARTITION_BY, projected_demand
-from voltmart.plans.demand.forecasts import HIGH, MEASURE, both_scenarios, measured
+from voltmart.plans.demand.forecasts import HIGH, MEASURE, SCENARIO_SOURCES, both_scenarios, measured
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import COMPRESSION
+from voltmart.sources.extracts import SCHEMAS
 from voltmart.storage import list_names
 from voltmart.streaming.runs import StreamRun, batch_folder, write_batch
 
@@ -35,8 +36,9 @@ def ingest_fact(spark: SparkSession, landings: Mapping[str, str], fact_path: str
 
 
 def read_ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    types = {"yearParticion": F.col("yearParticion").cast("string"), "year": F.col("year").cast("bigint")}
-    return spark.read.parquet(fact_path).withColumns(types)
+    """The committed rows, with a declared schema so that ``yearParticion`` stays text."""
+    no_rows = {table: spark.read.schema(SCHEMAS[table]).parquet() for table in SCENARIO_SOURCES.values()}
+    return spark.read.schema(projected_demand(both_scenarios(no_rows)).schema).parquet(fact_path)
 
 
 def alert_on_inversions(

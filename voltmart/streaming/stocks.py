@@ -34,7 +34,7 @@ def total_by_day(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "stock-batch") as scratch:
             fresh = scratch.store(batch.drop("arrival"))
-            if not fresh.isEmpty():
+            if batch_id == 0 or not fresh.isEmpty():
                 write_batch(fresh.where(IS_LATE), late_folder, batch_id)
                 table.merge(_contributions(fresh), _add_up, batch_id)
 
