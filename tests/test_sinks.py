@@ -135,18 +135,20 @@ class TestCompaction:
 
     def assert_compacted(self, spark, target):
         assert_rows(target.read(spark), OLD + OLD + NEW)
-        assert len(parquet_files(target.path)) == 5
-        assert {Path(file).name for file in target.read(spark).inputFiles()} == {file.name for file in parquet_files(target.path)}
+        at_home = {file.name for file in Path(target.path).glob("vintage=*/year=*/*.parquet")}
+        assert len(at_home) == 5
+        assert {Path(file).name for file in target.read(spark).inputFiles()} == at_home
 
     def test_each_partition_ends_with_one_file_and_tidy_ones_are_left_alone(self, spark, target):
         tidy = parquet_files(f"{target.path}/vintage=2024")
         assert sorted(row.files for row in compaction.compact(spark, target).collect()) == [1, 2, 2, 3, 3]
         self.assert_compacted(spark, target)
-        assert tidy < parquet_files(target.path)
+        assert tidy < parquet_files(target.path) and len(parquet_files(target.path)) == 5
 
-    def test_a_stop_while_a_folder_is_being_replaced_loses_nothing(self, spark, target, monkeypatch):
+    @pytest.fixture
+    def stopped(self, spark, target, monkeypatch):
         def stop_with_the_folder_emptied(rows, path, *options):
-            if "with space" in path:
+            if "/vintage=" in path:
                 write_dataset(rows.limit(0), path, *options)
                 raise InterruptedError
             write_dataset(rows, path, *options)
@@ -154,9 +156,20 @@ class TestCompaction:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(compaction, "write_dataset", stop_with_the_folder_emptied)
             compaction.compact(spark, target)
-        assert_rows(target.read(spark), OLD + OLD + NEW)
-        compaction.compact(spark, target)
-        self.assert_compacted(spark, target)
+        return target
+
+    def test_a_stop_while_a_folder_is_being_replaced_loses_nothing(self, spark, stopped):
+        assert_rows(stopped.read(spark), OLD + OLD + NEW)
+        with pytest.raises(TableConflictError, match="compaction"):
+            write_table(frame(spark, SCHEMA, NEW), stopped, "append", PARTITIONS)
+        compaction.compact(spark, stopped)
+        self.assert_compacted(spark, stopped)
+
+    def test_a_stopped_compaction_is_finished_without_the_catalog(self, spark, stopped):
+        spark.sql(f"drop table {stopped.name}")
+        compaction.finish_stopped_compaction(spark, stopped)
+        write_table(frame(spark, SCHEMA, NEW), stopped, "append", PARTITIONS)
+        assert_rows(stopped.read(spark), OLD + OLD + NEW + NEW)
 
     def test_a_large_partition_keeps_several_files(self, spark, new_target):
         target = new_target("large")

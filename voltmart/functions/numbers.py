@@ -19,6 +19,11 @@ def ratio_if_positive(numerator: str, denominator: str) -> Column:
     return F.when(F.col(denominator) > 0, F.col(numerator) / F.col(denominator))
 
 
+def round_to_thousandths(value: str) -> str:
+    """SQL that rounds a double half away from zero, without the detour through decimal text that ``round`` takes."""
+    return f"if(abs({value}) < 1e12, signum({value}) * floor(abs({value}) * 1000 + 0.5D) / 1000 + 0D, {value})"
+
+
 def id_problem(*names: str) -> Column:
     """Why a row's ids can't all become 32-bit integers: ``null_id``, ``overflow``, or null if they can."""
     missing = [F.when(column(name).isNull(), "null_id") for name in names]

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.names import quote, sql_text
 from voltmart.operators.joins import lookup
-from voltmart.operators.reshape import keep_first
-from voltmart.operators.skew import hot_keys
+from voltmart.operators.reshape import keep_first, stack
 
-MAX_PARENTS = 16
+MAX_PARENTS = 32
 
 
 def first_values(
@@ -29,28 +28,38 @@ def first_values(
     A level has two columns, a child and its parent, and the entries carry the first level's child. "First" is by
     the children from the top level down, nulls last, and then by ``order_by``. A null value wins like any other.
 
-    The levels are joined with each other, so that the entries are joined only once. But if a child has over
-    ``max_parents`` parents, that would pair them with everything below it; the values are then reduced to that
-    child before they go further.
+    The levels are joined with each other, so that the entries are joined only once and reduced after that. But if
+    an entry could so reach over ``max_parents`` rows, the values are reduced before the level that multiplies them.
     """
 
-    def climb(values: DataFrame, route: DataFrame) -> DataFrame:
-        *children, parent = route.columns
-        order = ", ".join(f"{child} is null, {child}" for child in map(quote, reversed(children)))
-        reached = lookup(values, route, children[0], "inner", nulls_match=nulls_match)
-        reached = reached.select(parent, attribute, value, F.expr(f"struct({order}) as _order"))
-        return keep_first(reached, [parent, attribute], ["_order"]).drop("_order")
-
-    route, *higher = ((level if nulls_match else level.dropna()).distinct() for level in levels)
-    keys = [route.columns[0], attribute]
-    values = keep_first(entries.select(*keys, value, order_by), keys, [order_by]).drop(order_by)
-    for level in higher:
-        child = level.columns[0]
-        if hot_keys(level, [child], max_parents) is None:
-            route = lookup(route, level, child, "inner", nulls_match=nulls_match)
-        else:
-            values, route = climb(values, route), level
-    return climb(values, route)
+    def climb(values: DataFrame, route: DataFrame | None, child: str) -> DataFrame:
+        """The first value for each ``child`` and attribute, after following the ``route`` if there is one."""
+        order = []
+        if route is not None:
+            values = lookup(values, route.distinct(), route.columns[0], "inner", nulls_match=nulls_match)
+            order = [f"{key} is null, {key}" for key in map(quote, reversed(route.columns[:-1]))]
+        ranked = values.select(child, attribute, value, F.expr(f"struct({', '.join([*order, '_order'])}) as _order"))
+        return keep_first(ranked, [child, attribute], ["_order"])
+
+    levels = [level if nulls_match else level.dropna() for level in levels]
+    values = entries.select(levels[0].columns[0], attribute, value, F.col(order_by).alias("_order"))
+    route, reach = None, 1
+    for level, parents in zip(levels, _most_parents(levels)):
+        child, reach = level.columns[0], reach * parents
+        if reach > max_parents:
+            values, route, reach = climb(values, route, child), None, parents
+        route = level if route is None else lookup(route, level, child, "inner", nulls_match=nulls_match)
+    return climb(values, route, route.columns[-1]).drop("_order")
+
+
+def _most_parents(levels: Sequence[DataFrame]) -> list[int]:
+    """For each level, the most rows that one child has."""
+    children = stack(
+        level.select(F.lit(number).alias("level"), F.xxhash64(quote(level.columns[0])).alias("child"))
+        for number, level in enumerate(levels)
+    )
+    most = (f"zeroifnull(max(count) filter (where level = {number}))" for number in range(len(levels)))
+    return list(children.groupBy("level", "child").count().selectExpr(*most).first())
 
 
 def widen(values: DataFrame, key: str, attribute: str, value: str, columns: Mapping[str, int | str]) -> DataFrame:

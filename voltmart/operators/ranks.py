@@ -1,8 +1,8 @@
 """Exact order statistics of groups of any size.
 
-Spark's exact ``percentile`` holds a whole group in one task. Here a large group is narrowed first: a
-histogram, combined before its shuffle, shows which bin holds each wanted rank, and only that bin is looked
-at again. Values are sorted once few enough remain.
+Spark's exact ``percentile`` holds a whole group in one task. Here the groups are counted first, and a large one
+is narrowed: a histogram, combined before its shuffle, shows which bin holds each wanted rank, and only that bin
+is looked at again. Values are gathered and sorted once few enough remain.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.operators.joins import lookup
+from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.skew import MAX_GROUP_ROWS, by_group_size
-from voltmart.scratch import Scratch, materialize
+from voltmart.scratch import Scratch
 
+MAX_WHOLE_ROWS_GATHERED = 10_000
 _BINS = 1024
 
 
@@ -27,23 +28,40 @@ def values_at_ranks(
     ``ranks`` maps a tag to a SQL expression over the group's ``row_count``. The values must be finite.
     Returns the keys, ``tag``, ``row_count`` and the value.
     """
-    scratch = Scratch(rows.sparkSession, "ranks")
     values = rows.select(*keys, F.col(value).alias("_value"))
-    wanted = ", ".join(f"struct({tag} as tag, bigint({rank}) as rank)" for tag, rank in ranks.items())
-    groups = _extent(values, keys).selectExpr("*", "_size as row_count", f"array({wanted}) as _wanted")
+    wanted = F.array(*(F.expr(f"struct({tag} as tag, bigint({rank}) as rank)") for tag, rank in ranks.items()))
 
-    # A span is a range of one group's values with the ranks wanted inside it. Spans never overlap.
-    spans = scratch.store(groups)
+    def sort_whole(small_groups: DataFrame) -> DataFrame:
+        counted = _sorted(small_groups, keys).withColumn("row_count", F.size("_sorted").cast("bigint"))
+        return counted.withColumn("_wanted", wanted)
+
+    def pick(spans: DataFrame) -> DataFrame:
+        # A span of equal values is not gathered, and stands for all of them with one.
+        found = "element_at(_sorted, int(least(w.rank, size(_sorted))))"
+        picks = F.expr(f"transform(_wanted, w -> struct(w.tag, row_count, {found}))")
+        return spans.select(*keys, F.inline(picks).alias("tag", "row_count", value))
+
+    large = broadcast_if_small(_extent(values, keys).where(F.col("_size") > max_sorted))
+    if large.isEmpty():
+        return pick(sort_whole(values))
+    small = sort_whole(lookup(values, large, keys, "anti", nulls_match=True))
+    spans = large.withColumn("row_count", F.col("_size")).withColumn("_wanted", wanted)
+    return pick(small).unionByName(pick(_sort_around_ranks(values, spans, keys, max_sorted)))
+
+
+def _sort_around_ranks(values: DataFrame, spans: DataFrame, keys: Sequence[str], max_sorted: int) -> DataFrame:
+    """Narrow spans until each is small, and add its ``_sorted`` values.
+
+    A span is a range of one group's values with the ranks ``_wanted`` inside it. Spans never overlap.
+    """
+    scratch = Scratch(values.sparkSession, "ranks")
     undecided = F.col("_low") < F.col("_high")
     crowded = undecided & (F.col("_size") > max_sorted)
     while not spans.where(crowded).isEmpty():
         spans = scratch.store(spans.where(~crowded).unionByName(_narrow(values, spans.where(crowded), keys)))
-
-    in_order = _inside(values, spans.where(undecided), keys).groupBy(*keys, "_low")
-    in_order = in_order.agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
-    picks = "transform(_wanted, w -> struct(w.tag, row_count, coalesce(get(_sorted, int(w.rank) - 1), _low)))"
-    answered = lookup(spans, in_order, [*keys, "_low"], nulls_match=True)
-    return answered.select(*keys, F.inline(F.expr(picks)).alias("tag", "row_count", value))
+    in_order = _sorted(_inside(values, spans.where(undecided), keys), [*keys, "_low"])
+    spans = lookup(spans, in_order, [*keys, "_low"], nulls_match=True)
+    return spans.withColumn("_sorted", F.coalesce("_sorted", F.array("_low")))
 
 
 def _extent(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -52,6 +70,15 @@ def _extent(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def _gather(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
+    """Spark sorts rows by their keys to gather lists. A leading hash lets it do so without comparing texts."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(aggregate).drop("_hash")
+
+
+def _sorted(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _gather(values, keys, F.sort_array(F.collect_list("_value")).alias("_sorted"))
+
+
 def _inside(values: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     within = F.expr("_value between _low and _high")
     return lookup(values, spans.select(*keys, "_low", "_high"), keys, "inner", nulls_match=True, where=within)
@@ -81,22 +108,38 @@ def with_median_and_deviation(
 ) -> DataFrame:
     """Add to each row its group's ``row_count``, exact median and median absolute deviation.
 
-    The values must be finite. Groups of up to ``max_sorted`` rows take one shuffle for all three; larger ones
-    go through :func:`values_at_ranks`.
+    The values must be finite. Small groups take one shuffle for all three; the others go through
+    :func:`values_at_ranks`, and their rows are never gathered.
     """
-    distance = F.abs(F.col(value) - F.col(median))
 
-    def in_one_task(part: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        centred = part.withColumns({"row_count": F.count("*").over(group), median: F.median(value).over(group)})
-        return centred.withColumn(deviation, F.median(distance).over(group))
+    def middle_of(in_order: str) -> Column:
+        return F.expr(f"{in_order}[int((row_count - 1) div 2)] / 2 + {in_order}[int(row_count div 2)] / 2")
+
+    def by_gathering(part: DataFrame) -> DataFrame:
+        rest = F.struct(*(name for name in part.columns if name not in keys))
+        groups = (
+            _gather(part, keys, F.collect_list(rest).alias("_rows"))
+            .withColumns({"row_count": F.size("_rows").cast("bigint"), "_values": F.sort_array(f"_rows.{value}")})
+            .withColumn(median, middle_of("_values"))
+            .withColumn("_distances", F.expr(f"sort_array(transform(_values, v -> abs(v - {median})))"))
+            .withColumn(deviation, middle_of("_distances"))
+        )
+        return groups.select(*keys, F.inline("_rows"), "row_count", median, deviation)
 
     def by_selection(part: DataFrame) -> DataFrame:
+        scratch = Scratch(part.sparkSession, "medians")
         middle = {0: "(row_count + 1) div 2", 1: "row_count div 2 + 1"}
-        for name, measure in ((median, F.col(value)), (deviation, distance)):
-            picks = values_at_ranks(part.select(*keys, measure.alias(name)), keys, name, middle, max_sorted)
-            medians = picks.groupBy(*keys, "row_count").agg(F.median(name).alias(name))
-            part = lookup(part.drop("row_count"), materialize(medians, "medians"), keys, nulls_match=True)
-        return part
 
-    return by_group_size(rows, keys, max_sorted, small=in_one_task, large=by_selection)
+        def medians(values: DataFrame, name: str) -> DataFrame:
+            picks = values_at_ranks(values, keys, value, middle, max_sorted)
+            return scratch.store(picks.groupBy(*keys, "row_count").agg(F.sum(F.col(value) / 2).alias(name)))
+
+        values = scratch.store(part.select(*keys, value))
+        centres = medians(values, median)
+        centred = lookup(values, centres, keys, nulls_match=True)
+        spreads = medians(centred.withColumn(value, F.abs(F.col(value) - F.col(median))), deviation).drop("row_count")
+        return lookup(lookup(part, centres, keys, nulls_match=True), spreads, keys, nulls_match=True)
+
+    max_rows = min(max_sorted, MAX_WHOLE_ROWS_GATHERED)
+    found = by_group_size(rows, keys, max_rows, small=by_gathering, large=by_selection)
+    return found.select(*rows.columns, "row_count", median, deviation)

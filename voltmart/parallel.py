@@ -28,3 +28,8 @@ def run_each(
         # Each action is wrapped apart, or the threads would share one set of Spark job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call the actions side by side and return their results in order."""
+    return run_each(spark, lambda action: action(), actions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.numbers import is_finite
@@ -13,6 +13,7 @@ from voltmart.plans.demand.forecasts import MEASURE
 from voltmart.sinks.versioned import VersionedTable
 
 _SERIES = ["escenario", "nombre_barra", "ano"]
+_OFFER = [*_SERIES, "vintage"]
 
 
 class CurrentForecast:
@@ -27,11 +28,11 @@ class CurrentForecast:
         Only the forecast years in the batch are rewritten. Rows without a bus or a year are skipped.
         """
         batch = forecasts.dropna(subset=_SERIES)
-        offers = stack([stamp(self.table.stored_near(batch), is_new=0), stamp(batch, is_new=1)])
-        # The winner of a series is picked from its keys alone: the newer vintage, and on a tie the batch.
-        offers = offers.withColumn("precedence", F.expr("bigint(vintage) * 2 + is_new")).drop("is_new")
-        winners = offers.groupBy(*_SERIES).agg(F.max("precedence").alias("precedence"))
-        self.table.commit(lookup(offers, broadcast_if_small(winners), winners.columns, "semi").drop("precedence"))
+        stored = self.table.stored_near(batch)
+        upsets = broadcast_if_small(_upsets(stored, batch))
+        kept = lookup(stored, upsets.where("not is_new"), _OFFER, "semi")
+        added = lookup(batch, upsets.where("is_new"), _OFFER, "anti")
+        self.table.commit(stack([kept, added]), regroup=False)
 
     def summary(self) -> DataFrame:
         """Per stored series: its vintage, its number of rows, and the mean of its finite measures."""
@@ -40,3 +41,14 @@ class CurrentForecast:
             F.count("*").alias("row_count"),
             F.avg(F.when(is_finite(MEASURE), F.col(MEASURE))).alias("mean_mw"),
         )
+
+
+def _upsets(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored series that stay and the batch's that don't: the newer vintage wins, and on a tie the batch.
+
+    A new vintage replaces nearly all that it meets, so these are few however many series there are, and the hourly
+    rows then need no shuffle.
+    """
+    offers = stack([stamp(stored, is_new=False), stamp(batch, is_new=True)]).select(*_OFFER, "is_new").distinct()
+    wins = F.row_number().over(Window.partitionBy(*_SERIES).orderBy(F.desc("vintage"), F.desc("is_new"))) == 1
+    return offers.withColumn("wins", wins).where("wins != is_new").drop("wins")

@@ -62,21 +62,24 @@ def verdict_counts(spark: SparkSession, clean: Target, quarantine: Target) -> Da
 def hour_gaps(forecasts: DataFrame) -> DataFrame:
     """Each run of consecutive slots that a series lacks. Slot 1 is January's first hour; there are 288.
 
-    A series is reduced to one bit per slot, so its rows are neither sorted nor shuffled.
+    A series is reduced to one bit per slot, so its rows are neither sorted nor shuffled. Written out as a
+    ``pattern`` of ones and zeros, each of its runs of zeros is a gap.
     """
-    slots = len(MONTHS) * len(HOURS)
-    position = ((month_number("tag_mes") - 1) * len(HOURS) + F.col("hora")).cast("int")
-    present = hourly(forecasts, *SERIES).select(*SERIES, position.alias("slot")).where("slot > 0")
-    words = (f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in range(slots // 64 + 1))
-    masks = present.groupBy(*SERIES).agg(F.expr(f"array({', '.join(words)}) as mask"))
-
-    absent = f"filter(sequence(1, {slots}), slot -> bit_get(mask[int(slot div 64)], slot % 64) = 0) as absent"
-    firsts = "filter(absent, (slot, at) -> not get(absent, at - 1) <=> slot - 1)"
-    lasts = "filter(absent, (slot, at) -> not get(absent, at + 1) <=> slot + 1)"
-    runs = masks.selectExpr(*SERIES, absent).selectExpr(
-        *SERIES, f"inline(arrays_zip({firsts}, {lasts})) as (first_slot, last_slot)"
+    slots, width = len(MONTHS) * len(HOURS), 2 * len(HOURS)
+    position = ((month_number("tag_mes") - 1) * len(HOURS) + F.col("hora") - 1).cast("int")
+    present = hourly(forecasts, *SERIES).select(*SERIES, position.alias("bit")).where("bit >= 0")
+    words = (f"bit_or(if(bit div {width} = {word}, shiftleft(1L, bit % {width}), 0L))" for word in range(slots // width))
+    digits = ", ".join(f"rpad(reverse(bin({word})), {width}, '0')" for word in words)
+    patterns = present.groupBy(*SERIES).agg(F.expr(f"concat({digits}) as pattern"))
+
+    # Each piece is a gap with the filled slots before it, so a gap ends where its piece does.
+    pieces = patterns.selectExpr(*SERIES, "regexp_extract_all(trim(trailing '1' from pattern), '1*0+', 0) as pieces")
+    gaps = pieces.selectExpr("*", "posexplode(pieces) as (earlier, piece)").selectExpr(
+        *SERIES,
+        "length(array_join(slice(pieces, 1, earlier + 1), '')) as last_slot",
+        "length(trim(leading '1' from piece)) as missing_slots",
     )
-    return runs.withColumn("missing_slots", F.expr("last_slot - first_slot + 1"))
+    return gaps.selectExpr(*SERIES, "last_slot - missing_slots + 1 as first_slot", "last_slot", "missing_slots")
 
 
 def outlying_rows(forecasts: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:

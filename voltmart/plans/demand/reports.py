@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.dates import MONTHS
-from voltmart.functions.numbers import ratio_if_positive
+from voltmart.functions.numbers import ratio_if_positive, round_to_thousandths
 from voltmart.operators.ranks import values_at_ranks
+from voltmart.operators.reshape import stack
 from voltmart.plans.demand.forecasts import HIGH, HOURS, MEASURE, MEDIUM, SERIES, measured, typical_days
 
 DURATION_PERCENTS = (0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100)
@@ -65,16 +66,18 @@ def vintage_revision(forecasts: DataFrame) -> DataFrame:
 
 
 def coincident_peak(forecasts: DataFrame) -> DataFrame:
-    """When each projection bus peaks in a year, and that peak as a share of its buses' own peaks."""
+    """When each projection bus peaks in a year, and that peak as a share of its buses' own peaks.
+
+    Both figures come from the same typical days, whose scan and shuffle Spark runs once.
+    """
     group = ["escenario", "vintage", "barra_proyeccion", "ano"]
-    # A bus has at most twelve days. Its own peak is booked on the first, so that one sum serves both figures.
-    bus = Window.partitionBy(*group, "nombre_barra")
-    own_peak = F.when(F.col("month") == F.min("month").over(bus), F.max(F.array_max("loads")).over(bus))
-    days = typical_days(forecasts, [*group, "nombre_barra"]).withColumn("own_peak", own_peak)
-
-    joint_loads = ", ".join(f"round(sum(loads[{hour - 1}]), 3)" for hour in HOURS)
-    months = days.groupBy(*group, "month").agg(F.expr(f"array({joint_loads}) as joint"), F.sum("own_peak").alias("own"))
-    years = months.groupBy(*group).agg(F.expr(f"max({_peak_of('joint')}) as peak"), F.sum("own").alias("bus_peaks_mw"))
+    days = typical_days(forecasts, [*group, "nombre_barra"])
+    buses = days.groupBy(*group, "nombre_barra").agg(F.expr("max(array_max(loads)) as own_peak"))
+    sums = ", ".join(f"sum(loads[{hour - 1}])" for hour in HOURS)
+    joint_loads = f"transform(array({sums}), mw -> {round_to_thousandths('mw')}) as joint"
+    months = days.groupBy(*group, "month").agg(F.expr(joint_loads)).selectExpr(*group, f"{_peak_of('joint')} as peak")
+
+    years = stack([buses, months]).groupBy(*group).agg(F.expr("max(peak) as peak"), F.expr("sum(own_peak) as bus_peaks_mw"))
     peaks = years.selectExpr(
         *group, "peak.value as peak_mw", "-peak.month as peak_month", "-peak.hour as peak_hour", "bus_peaks_mw"
     )
@@ -90,8 +93,8 @@ def monthly_matrix(forecasts: DataFrame) -> DataFrame:
 
 def hourly_ramps(forecasts: DataFrame) -> DataFrame:
     """Each series' steepest rise and fall between consecutive hours of a typical day."""
-    ramps = ", ".join(f"round(loads[{hour - 1}] - loads[{hour - 2}], 3)" for hour in HOURS[1:])
-    days = typical_days(forecasts).selectExpr(*SERIES, "month", f"array(null, {ramps}) as ramps")
+    steps = f"zip_with(loads, array_prepend(loads, null), (mw, before) -> {round_to_thousandths('mw - before')})"
+    days = typical_days(forecasts).selectExpr(*SERIES, "month", f"{steps} as ramps")
     series = days.groupBy(*SERIES).agg(
         F.expr("sum(array_size(array_compact(ramps))) as ramps"),
         F.expr(f"max({_peak_of('ramps')}) as peak"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.operators.reshape import stack
-from voltmart.parallel import run_each
+from voltmart.parallel import run_all, run_each
 from voltmart.plans.fuel.dimensions import BUILDERS, Dimension, build_all, key_report
 from voltmart.scratch import Scratch, materialize
 from voltmart.sinks.audit import AUDIT_TABLE, append_audit, audit_records, count_load
@@ -91,19 +92,21 @@ def publish_dimensions(
     stopped is resumed: finished targets are skipped, and a stale staging table is copied from its primary.
     """
     due = [table for table in dimensions if not is_published(targets.tables[table].primary, ledger)]
-    with Scratch(spark, "fuel-dimensions") as scratch:
 
-        def prepare(table: str) -> DataFrame:
-            if dimensions[table].rejected is not None:
-                write_dataset(dimensions[table].rejected, join_path(targets.rejects, table), "overwrite")
-            return scratch.store(dimensions[table].rows)
+    def set_rejects_aside(table: str) -> None:
+        if dimensions[table].rejected is not None:
+            write_dataset(dimensions[table].rejected, join_path(targets.rejects, table), "overwrite")
+
+    with Scratch(spark, "fuel-dimensions") as scratch:
+        computing = [partial(scratch.store, dimensions[table].rows) for table in due]
+        rejecting = [partial(set_rejects_aside, table) for table in due]
+        prepared = dict(zip(due, run_all(spark, *computing, *rejecting)))
+        if prepared:
+            _audit(prepared, targets, fail_on_empty)
 
         def release(table: str) -> None:
             publish(prepared.get(table, dimensions[table].rows), targets.tables[table], ledger, write)
 
-        prepared = dict(zip(due, run_each(spark, prepare, due)))
-        if prepared:
-            _audit(prepared, targets, fail_on_empty)
         run_each(spark, release, dimensions, workers)
 
 

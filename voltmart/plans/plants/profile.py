@@ -78,9 +78,12 @@ def plant_profile(
     """
     plants = sources["centrales"].where(F.col(pool_by).isNotNull())
     fields = field_map(sources, "conceptonombre", concepts=concepts, nulls_match=nulls_match)
+    # Labels are long, so the entries carry a label's position through the shuffles: 0 for all unlisted ones.
+    position = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("conceptonombre"))
+    fields = fields.select("id_fte_dato", position.alias("label"))
     pools = [] if pool_by == "id_central" else [plants.select("id_central", pool_by)]
     values = plant_values(sources, fields, *pools, nulls_match=nulls_match)
-    attributes = widen(values, pool_by, "conceptonombre", VALUE, {label: label for label in labels})
+    attributes = widen(values, pool_by, "label", VALUE, {label: number for number, label in enumerate(labels, 1)})
     pooled = attributes.join(pooled_unit_counts(sources, pool_by, true_unit_counts, nulls_match), pool_by)
 
     for each in NAME_LOOKUPS:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.storage import join_path, locate
 
 _AREA = "voltmart-scratch"
+_INTERMEDIATES = "intermediate"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,25 +34,29 @@ def is_scratch(path: str) -> bool:
 
 
 class Scratch:
-    """A new folder that belongs to one run. As a context manager, it is removed on leaving."""
+    """A new folder that belongs to one run, under ``parent`` if given. As a context manager, it is removed on leaving."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
         self._spark = spark
-        self._root = join_path(shared_root(spark), _AREA, f"{purpose}-{uuid.uuid4().hex}")
+        self._root = join_path(parent or join_path(shared_root(spark), _AREA), self.name)
 
     def path(self, *parts: str) -> str:
         return join_path(self._root, *parts)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read from a table in this folder."""
-        path = self.path(uuid.uuid4().hex)
+        """Compute ``rows`` now and return them as read from a table that lasts until the application ends."""
+        path = self.path(_INTERMEDIATES, uuid.uuid4().hex)
         rows.write.parquet(path)
+        file_system, intermediates = locate(self._spark, self.path(_INTERMEDIATES))
+        file_system.deleteOnExit(intermediates)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         """Remove the folder, once nothing reads from it any more."""
-        file_system, location = locate(self._spark, self._root)
-        file_system.delete(location, True)
+        file_system, intermediates = locate(self._spark, self.path(_INTERMEDIATES))
+        file_system.cancelDeleteOnExit(intermediates)
+        file_system.delete(locate(self._spark, self._root)[1], True)
 
     def __enter__(self) -> Scratch:
         return self

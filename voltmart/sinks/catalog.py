@@ -85,10 +85,10 @@ def register(
         spark.sql(f"repair table {target.name} sync partitions")
 
 
-def point_partition(spark: SparkSession, target: Target, values: dict[str, object], folder: str) -> None:
+def point_partition(spark: SparkSession, target: Target, values: dict[str, str | None], folder: str) -> None:
     """Have the catalog read the partition with these values from ``folder``."""
     spec = ", ".join(
-        f"{quote(name)} = {'null' if value is None else sql_text(str(value))}" for name, value in values.items()
+        f"{quote(name)} = {'null' if value is None else sql_text(value)}" for name, value in values.items()
     )
     spark.sql(f"alter table {target.name} partition ({spec}) set location {sql_text(qualified(spark, folder))}")
 

@@ -1,79 +1,96 @@
-"""Compact the small files of a partitioned table, without a moment at which a stop could lose rows."""
+"""Compact the small files of a partitioned table, without a moment at which a stop could lose rows.
+
+A partition's compacted rows go to a spare folder first, and the catalog reads them there while the partition's own
+folder is replaced. So whenever the job stops, the catalog shows every row once. A ledger beside the table names the
+replacements under way: loads are refused until the next compaction has finished them, even if the catalog is lost.
+"""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.names import quote
 from voltmart.parallel import run_each
-from voltmart.scratch import Scratch
+from voltmart.scratch import Scratch, materialize
 from voltmart.sinks.catalog import TableConflictError, Target, find_entry, point_partition
-from voltmart.sinks.tables import write_dataset
-from voltmart.storage import join_path, parent_path, qualified
+from voltmart.sinks.tables import compaction_ledger, write_dataset
+from voltmart.storage import join_path, parent_path
 
 FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class _Partition:
-    values: dict[str, object]
-    home: str
+    values: dict[str, str | None]
     folder: str
-    files: int
+    schema: str
     wanted_files: int
 
+    def copy(self, spark: SparkSession, source: str, destination: str) -> None:
+        rows = spark.read.schema(self.schema).parquet(source)
+        write_dataset(rows.coalesce(self.wanted_files), destination, "overwrite")
+
 
 def data_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Per partition of a Parquet scan: its ``files`` that hold rows, their ``bytes``, and one ``sample`` path."""
-    files = rows.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(*partition_by).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.min("file_path").alias("sample")
+    first_rows = rows.where("_metadata.row_index = 0")
+    return first_rows.groupBy(*partition_by).agg(
+        F.expr("count(*) as files"),
+        F.expr("sum(_metadata.file_size) as bytes"),
+        F.expr("min(_metadata.file_path) as sample"),
     )
 
 
 def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES, workers: int = 8) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for; return :func:`data_files` as found.
 
-    The compacted rows go to a scratch folder, and the catalog reads them there while the partition's own folder
-    is replaced. Whenever the job stops, the catalog thus shows every row once, and the next compaction brings
-    the partition home. Loads must wait until a compaction has finished.
+    ``workers`` partitions are rewritten at a time, each by one task per file that it will have, without a shuffle.
     """
+    finish_stopped_compaction(spark, target)
     entry = find_entry(spark, target)
     if entry is None or not entry.partition_by:
         raise TableConflictError(f"{target.name} is not a registered, partitioned table")
-    columns = entry.schema[: -len(entry.partition_by)]
-    root = qualified(spark, target.path)
-
-    def describe(found: dict) -> _Partition:
-        folder = qualified(spark, parent_path(unquote(found["sample"])))
-        home = join_path(root, *folder.split("/")[-len(entry.partition_by) :])
-        values = {name: found[name] for name in entry.partition_by}
-        return _Partition(values, home, folder, found["files"], math.ceil(found["bytes"] / file_bytes))
-
-    def rewrite(source: str, destination: str, files: int) -> None:
-        rows = spark.read.schema(columns).parquet(source).select(*map(quote, columns.names))
-        write_dataset(rows.coalesce(files), destination, "overwrite")
-
-    def compact_partition(partition: _Partition) -> None:
-        scratch = Scratch(spark, "compaction")
-        spare = scratch.path(partition.home.removeprefix(root))
-        rewrite(partition.folder, spare, partition.wanted_files)
-        point_partition(spark, target, partition.values, spare)
-        rewrite(spare, partition.home, partition.wanted_files)
-        point_partition(spark, target, partition.values, partition.home)
-        scratch.discard()
-
+    depth, ledger = len(entry.partition_by), compaction_ledger(spark, target)
+    schema = entry.schema[:-depth].toDDL()
+
+    def rewrite(found: dict) -> None:
+        values = {name: None if found[name] is None else str(found[name]) for name in entry.partition_by}
+        folder = "/".join(parent_path(unquote(found["sample"])).split("/")[-depth:])
+        partition = _Partition(values, folder, schema, math.ceil(found["bytes"] / file_bytes))
+        spare = Scratch(spark, "spare", parent=ledger.folder)
+        partition.copy(spark, join_path(target.path, folder), spare.path())
+        ledger.begin(spare.name, json.dumps(asdict(partition)))
+        _bring_home(spark, target, partition, spare.name, is_registered=True)
+        spare.discard()
+
+    inventory = materialize(data_files(target.read(spark), entry.partition_by), "file-inventory")
     # One row per partition, which the catalog holds in memory as well.
-    inventory = data_files(target.read(spark), entry.partition_by)
-    found = inventory.toArrow()
-    partitions = map(describe, found.to_pylist())
-    due = [each for each in partitions if each.files > each.wanted_files or each.folder != each.home]
-    run_each(spark, compact_partition, due, workers)
+    due = inventory.where(F.col("files") > F.ceil(F.col("bytes") / file_bytes)).collect()
+    run_each(spark, rewrite, (found.asDict() for found in due), workers)
     spark.catalog.refreshTable(target.name)
-    return spark.createDataFrame(found, inventory.schema)
+    return inventory
+
+
+def finish_stopped_compaction(spark: SparkSession, target: Target) -> None:
+    """Complete the replacements that an earlier run began. Its spare folders are left for a retention job."""
+    for spare, note in compaction_ledger(spark, target).unfinished().items():
+        is_registered = find_entry(spark, target) is not None
+        _bring_home(spark, target, _Partition(**json.loads(note)), spare, is_registered)
+
+
+def _bring_home(spark: SparkSession, target: Target, partition: _Partition, spare: str, is_registered: bool) -> None:
+    """Replace the partition's own folder by the rows of the spare one."""
+    ledger = compaction_ledger(spark, target)
+    source, home = join_path(ledger.folder, spare), join_path(target.path, partition.folder)
+    if is_registered:
+        point_partition(spark, target, partition.values, source)
+    partition.copy(spark, source, home)
+    if is_registered:
+        point_partition(spark, target, partition.values, home)
+    ledger.add(spare)

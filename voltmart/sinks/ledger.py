@@ -1,4 +1,4 @@
-"""Remember which steps of a job are finished, so that a restart can skip them."""
+"""Remember how far a job has come, so that a restart can skip what is finished and redo what is not."""
 
 from __future__ import annotations
 
@@ -6,18 +6,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from voltmart.storage import exists, join_path, write_marker
+from voltmart.storage import exists, join_path, list_names, read_marker, write_marker
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A folder with one marker file per finished step. Give each logical run a folder of its own."""
+    """A folder with a marker file for each step of a job. Give each logical run a folder of its own."""
 
     spark: SparkSession
     folder: str
 
     def __contains__(self, step: str) -> bool:
-        return exists(self.spark, join_path(self.folder, step))
+        """Whether the step is finished."""
+        return exists(self.spark, self._path("finished", step))
 
     def add(self, step: str) -> None:
-        write_marker(self.spark, join_path(self.folder, step))
+        """Record the step as finished."""
+        write_marker(self.spark, self._path("finished", step))
+
+    def begin(self, step: str, note: str) -> None:
+        """Record that a step is under way which must not be left half done, with what it takes to redo it."""
+        write_marker(self.spark, self._path("begun", step), note)
+
+    def unfinished(self) -> dict[str, str]:
+        """The notes of the steps that were begun and never finished."""
+        begun, finished = (set(list_names(self.spark, self._path(state))) for state in ("begun", "finished"))
+        return {step: read_marker(self.spark, self._path("begun", step)) for step in sorted(begun - finished)}
+
+    def _path(self, *parts: str) -> str:
+        return join_path(self.folder, *parts)

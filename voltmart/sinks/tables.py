@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from voltmart.functions.names import sanitize
 from voltmart.operators.columns import sanitize_columns
 from voltmart.sinks.catalog import TableConflictError, Target, find_entry, register
+from voltmart.sinks.ledger import Ledger
 from voltmart.sources.parquet import read_dataset
-from voltmart.storage import list_names
+from voltmart.storage import join_path, list_names
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 COMPRESSION = "gzip"
@@ -48,9 +49,11 @@ def write_table(
     """Write ``rows`` to the target's folder and register it.
 
     A load that keeps earlier files may add columns, omit some and change their order. If it changes a column's
-    type or the partitioning, it is refused before anything is written.
+    type or the partitioning, or if a compaction of the table is unfinished, it is refused before anything is written.
     """
     spark = rows.sparkSession
+    if partition_by and compaction_ledger(spark, target).unfinished():
+        raise TableConflictError(f"a compaction of {target.name} is running or was stopped; let it finish first")
     if sanitize_names:
         rows, partition_by = sanitize_columns(rows), [sanitize(name) for name in partition_by]
     entry = find_entry(spark, target)
@@ -63,6 +66,11 @@ def write_table(
     register(spark, target, schema, partition_by, entry)
 
 
+def compaction_ledger(spark: SparkSession, target: Target) -> Ledger:
+    """The record of the table's compactions, in a folder of the table that readers skip."""
+    return Ledger(spark, join_path(target.path, "_compaction"))
+
+
 def evolve(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. Names compare as Spark compares them, without case."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}

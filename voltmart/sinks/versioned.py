@@ -76,12 +76,17 @@ class VersionedTable:
         touched = batch.agg(F.collect_set(self._bucket())).first()[0]
         return self._read(manifest, {f"bucket={number}" for number in touched})
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the buckets in which ``rows`` has rows, all at once, and keep the others."""
+    def commit(self, rows: DataFrame, batch_id: int | None = None, regroup: bool = True) -> None:
+        """Replace the buckets in which ``rows`` has rows, all at once, and keep the others.
+
+        ``regroup`` shuffles the rows by bucket, or every task would write a small file to each. Turn it off where
+        only a few buckets are written at a time.
+        """
         old = self._manifest()
         folder = uuid.uuid4().hex
         path = join_path(self.root, "data", folder)
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        bucketed = rows.withColumn("bucket", self._bucket())
+        (bucketed.hint("rebalance", "bucket") if regroup else bucketed).write.partitionBy("bucket").parquet(path)
         new = _Manifest(
             version=old.version + 1,
             last_batch=old.last_batch if batch_id is None else batch_id,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +15,11 @@ from voltmart.plans.demand.forecasts import HIGH, MEASURE, SCENARIO_SOURCES, bot
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import COMPRESSION
 from voltmart.sources.extracts import SCHEMAS
-from voltmart.storage import list_names
+from voltmart.storage import join_path
 from voltmart.streaming.runs import StreamRun, batch_folder, write_batch
 
-_SLOT = ["vintage", "nombre_barra", "ano", "month_name", "hora"]
+_SERIES = ["vintage", "nombre_barra", "ano"]
+_SLOT = [*_SERIES, "month_name", "hora"]
 
 
 def _forecasts(spark: SparkSession, landings: Mapping[str, str], run: StreamRun) -> DataFrame:
@@ -42,30 +43,49 @@ def read_ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def alert_on_inversions(
-    spark: SparkSession, landings: Mapping[str, str], readings_path: str, alerts_path: str, run: StreamRun
+    spark: SparkSession, landings: Mapping[str, str], state_folder: str, alerts_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Store, once, each pair of measures for an hour in which the high scenario lies below the medium one.
 
-    A partner may come any time later, so no watermark could bound the state of a stream-stream join. The
-    readings are kept as Parquet instead, and a batch rereads only the vintages that it touches.
+    A partner may come any time later, so no watermark could bound the state of a stream-stream join. The readings
+    are kept as Parquet in ``state_folder`` instead, with an index of the series in each batch. A batch compares only
+    its own series, once both scenarios have them, and rereads only the batches that hold those.
     """
     rows = measured(_forecasts(spark, landings, run).withColumn("month_name", tidy("tag_mes")), *_SLOT)
     readings = rows.select(*_SLOT, (F.col("escenario") == HIGH).alias("is_high"), F.col(MEASURE).alias("mw"))
 
+    def remember(name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, and return those of all batches with their ``batch``."""
+        root = join_path(state_folder, name)
+        rows.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        return spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(readings_path, batch_id)
-        batch.write.mode("overwrite").partitionBy("vintage").parquet(folder)
-        vintages = [int(name.removeprefix("vintage=")) for name in list_names(spark, folder)]
-        known = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint").parquet(readings_path)
+        known = remember("readings", batch, batch_id)
+        arrived = known.where(F.col("batch") == batch_id).select(*_SERIES, "is_high").distinct()
+        due = broadcast_if_small(_series_to_compare(remember("series", arrived, batch_id), batch_id))
+        batches = due.agg(F.collect_set("batch")).first()[0]
+        comparable = lookup(known.where(F.col("batch").isin(batches)), due, [*_SERIES, "batch"], "semi")
         with Scratch(spark, "inversions") as scratch:
-            suspects = scratch.store(_suspects(known.where(F.col("vintage").isin(vintages)), batch_id))
+            suspects = scratch.store(_suspects(comparable, batch_id))
             write_batch(_new_inversions(suspects, batch_id), alerts_path, batch_id)
 
     return run.for_each_batch(readings, handle)
 
 
+def _series_to_compare(index: DataFrame, batch_id: int) -> DataFrame:
+    """The series of this batch that have rows in both scenarios, with every batch that holds some."""
+    history = Window.partitionBy(*_SERIES)
+    has_both = F.min("is_high").over(history) != F.max("is_high").over(history)
+    is_due = has_both & (F.max("batch").over(history) == batch_id)
+    return index.withColumn("is_due", is_due).where("is_due").select(*_SERIES, "batch")
+
+
 def _suspects(readings: DataFrame, batch_id: int) -> DataFrame:
-    """The distinct readings, of hours in the batch, that are part of some inversion, with their first batch."""
+    """The distinct readings, of hours in the batch, that are part of some inversion, with their first batch.
+
+    Each hour's extremes decide, so readings are paired only where the pair can alert.
+    """
     hours = readings.groupBy(*_SLOT).agg(
         F.expr("min(if(is_high, mw, null)) as lowest_high"),
         F.expr("max(if(is_high, null, mw)) as highest_medium"),
