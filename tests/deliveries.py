@@ -8,9 +8,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from tests.support import arrow_table
-from voltmart.sources.extracts import SCHEMAS
+from voltmart.scratch import Scratch
+from voltmart.sources.extracts import SCHEMAS, Extracts
+from voltmart.sources.parameters import SOURCE_KEYS
+from voltmart.storage import join_path
 
 NEVER_NULL = {"vintage", "row_pos", "dataset"}
 HOT_COLUMNS = {
@@ -36,6 +40,13 @@ STRANGE_VALUES = {
 }
 
 
+def warehouse_with_sources_of(spark: SparkSession, extracts: Extracts, job: str) -> str:
+    """A new root folder that holds the job's sources where the delivery's parameter records look for them."""
+    root = Scratch(spark, "test-warehouse").path()
+    extracts.unpack({source: join_path(root, "raw", source) for source in SOURCE_KEYS[job]})
+    return root
+
+
 def write_empty(folder: Path) -> str:
     for table, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), folder / f"{table}.parquet")

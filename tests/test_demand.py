@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows, data_dir, extract, frame, parquet_files, tuples
 from voltmart.operators.columns import stamp
-from voltmart.plans.demand import models, quality, queries
+from voltmart.plans.demand import buses, models, quality, queries, reports
 from voltmart.plans.demand.current import CurrentForecast
 from voltmart.plans.demand.fact import PARTITION_BY, backfill, compact_fact, projected_demand, run_demand_job
 from voltmart.plans.demand.forecasts import HIGH, MEASURE, MEDIUM, both_scenarios, measured
@@ -129,6 +129,33 @@ def test_quarantine_keeps_every_row_unchanged_under_its_first_fault(spark, new_t
     assert_rows(quarantine.read(spark), [(*(VALID | change).values(), MEDIUM, verdict) for change, verdict in rejected])
 
 
+def test_gaps_reach_both_ends_of_the_year_and_run_across_months(spark):
+    present = [("Enero", 3), ("Febrero", 24), ("Marzo", 1), ("Marzo", 3), ("Diciembre", 23)]
+    gaps = quality.hour_gaps(forecasts(spark, *({"tag_mes": month, "hora": hour} for month, hour in present)))
+    expected = [(1, 2, 2), (4, 47, 44), (50, 50, 1), (52, 286, 235), (288, 288, 1)]
+    assert_rows(gaps.select("first_slot", "last_slot", "missing_slots"), expected)
+
+
+def test_missing_hours_are_filled_around_midnight(spark):
+    day = [{"hora": hour, MEASURE: float(hour)} for hour in range(2, 24) if hour != 7]
+    filled = quality.filled_hours(forecasts(spark, *day, {"hora": 7, MEASURE: float("nan")}))
+    assert_rows(filled.select("hora", "estimated_mw", "gap_hours"), [(7, 7.0, 1), (24, 16.0, 2), (1, 9.0, 2)])
+
+
+def test_energy_follows_the_length_of_each_month(spark):
+    februaries = [{"ano": year, "tag_mes": "Febrero", MEASURE: 1000.0} for year in (2028, 2100, 2**40)]
+    energy = reports.annual_energy(forecasts(spark, *februaries, {"ano": 2028, MEASURE: 0.0}))
+    expected = [(2028, 2, 29 * 24.0, 29 / 60), (2100, 1, 28 * 24.0, 1.0), (2**40, 1, 29 * 24.0, 1.0)]
+    assert_rows(energy.select("ano", "months", "energy_gwh", "load_factor"), expected)
+
+
+def test_a_bus_gets_a_version_for_each_move_but_none_for_a_stray_row(spark):
+    places = {2020: ["P1"], 2021: ["P1", "P1", "P0", None, None, None], 2022: ["P2"], 2024: ["P1", "P3"]}
+    rows = [{"vintage": vintage, "barra_proyeccion": name} for vintage, names in places.items() for name in names]
+    expected = [(1, "P1", 7, 2020, 2021, False), (2, "P2", 7, 2022, 2022, False), (3, "P1", 7, 2024, 2024, True)]
+    assert_rows(buses.bus_dimension(forecasts(spark, *rows)).drop("nombre_barra"), expected)
+
+
 def test_outliers_are_whole_rows_and_need_a_spread(spark):
     varied = [{MEASURE: mw} for mw in (9.0, 10.0, 10.0, 11.0, 20.0)] + [{MEASURE: 20.5, "ano": 2031}, {MEASURE: 10.0}]
     flat = [{"hora": 2, MEASURE: mw} for mw in (5.0, 5.0, 5.0, 500.0)]
@@ -173,9 +200,9 @@ class TestLoadShapeClusters:
     @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
     def test_clusters_are_tight_and_each_bus_is_in_its_nearest(self, spark, tmp_path, scale):
         shapes = models.load_shapes(Extracts(spark, data_dir(scale))["demanda_medio"])
-        buses, clusters, distances, _ = zip(*tuples(models.cluster_shapes(shapes, str(tmp_path))))
+        names, clusters, distances, _ = zip(*tuples(models.cluster_shapes(shapes, str(tmp_path))))
         by_bus = dict(tuples(shapes))
-        points, clusters = np.array([by_bus[bus] for bus in buses]), np.array(clusters)
+        points, clusters = np.array([by_bus[bus] for bus in names]), np.array(clusters)
         centres = {row.cluster: row.centre for row in spark.read.parquet(str(tmp_path)).collect()}
 
         assert set(centres) == set(clusters) <= set(range(5))

@@ -1,17 +1,15 @@
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, extract, frame, parquet_files
+from tests.support import assert_matches_sql, assert_rows, frame, parquet_files
 from voltmart.plans.entities.stations import crosswalk
 from voltmart.plans.fuel import queries
 from voltmart.plans.fuel.companies import CompanyHistory, CurrentCompanies
 from voltmart.plans.fuel.dimensions import COMPANIES, FACILITIES, FUEL_TYPES, GENERATING_UNITS, STOCK_TYPES, build_all
 from voltmart.plans.fuel.job import EmptyLoadError, FuelTargets, publish_dimensions, publish_strictly
 from voltmart.plans.specification import load_sql
-from voltmart.plans.stocks.balances import CorrectedStocks
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.tables import write_table
 
@@ -155,17 +153,6 @@ def test_late_changes_split_and_correct_stored_periods(spark, tmp_path):
     assert_rows(history.read(), expected)
 
 
-def test_a_declaration_that_arrives_after_its_correction_changes_nothing(spark, tmp_path):
-    figure = {"facility_id": 1, "fuels_type_id": 1, "stocks_type_id": 1, "stock_date": date(2024, 1, 1)}
-    correction = [figure | {"id": 2, "declared_at": day(3)}, figure | {"id": 9, "facility_id": None}]
-    original = [figure | {"id": 5, "quantity": Decimal(7), "declared_at": day(2)}, figure | {"id": 6, "stock_date": date(2023, 5, 1)}]
-    stocks = CorrectedStocks(spark, str(tmp_path))
-    for name, batch in (("first", correction), ("second", original), ("first", correction)):
-        stocks.merge(extract(spark, "declarations_stocks", batch), name)
-    assert_rows(stocks.table.read().select("id", "quantity"), [(2, None), (6, None)])
-    assert_rows(spark.read.parquet(stocks.quarantine).select("id", "batch"), [(9, "first")])
-
-
 def test_a_plant_reached_by_several_names_is_one_candidate(spark):
     plants = [(1, "Alfa"), (1, "Beta"), (1, "Gama"), (2, "Delta"), (2, "Eco"), (3, "Delta"), (3, "Zeta"), (4, "Eco"), (4, "Jota")]
     plants += [(5, "Eco"), (6, " - "), (None, "Kilo")]

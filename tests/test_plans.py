@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import data_dir, executed_plan
-from voltmart.plans.demand import reports
+from voltmart.plans.demand import quality, reports
 from voltmart.plans.demand.fact import projected_demand
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.plans.fuel import dimensions
@@ -54,3 +54,8 @@ def test_sheet_entries_are_scanned_once_and_only_the_measured_catalog_is_broadca
 
 def test_declarations_are_shuffled_once_while_the_dimensions_are_small(extracts):
     assert executed_plan(fact.stock_fact(extracts)).count("Exchange hashpartitioning") == 1
+
+
+def test_a_group_is_sorted_once_for_its_median_and_once_for_its_deviation(extracts):
+    plan = executed_plan(quality.outlying_rows(both_scenarios(extracts)))
+    assert plan.count("sort_array(") == 2 and plan.count("Exchange") == 1

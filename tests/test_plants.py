@@ -107,9 +107,9 @@ def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
     assert published.count() == 6
 
 
-def test_merging_entries_emits_only_real_changes(spark, sources, new_target, tmp_path):
+def test_merging_entries_emits_only_real_changes(spark, sources, tmp_path):
     old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
-    current = attributes.CurrentAttributes(spark, sources, str(tmp_path / "current"), new_target("changes"))
+    current = attributes.CurrentAttributes(spark, sources, str(tmp_path))
     base = current.merge(entries(spark, (1, 1, 1, "a", old), (2, 1, 2, "same", old), (3, 2, 1, "kept", new), (4, 3, 1, "b", None)))
     later = entries(spark, (5, 1, 1, None, new), (6, 1, 2, "same", new), (7, 2, 1, "stale", old), (8, 3, 1, "c", old), (9, 3, 2, None, new))
     current.merge(later)
@@ -117,7 +117,7 @@ def test_merging_entries_emits_only_real_changes(spark, sources, new_target, tmp
 
     changes = [(1, 311, "update", "a", None), (3, 311, "update", "b", "c"), (3, 312, "insert", None, None)]
     assert_rows(current.changes_since(base), changes)
-    stored = current.table.read().select("id_central", "id_concepto", "latest.value")
+    stored = current.read().drop("fecha_registro")
     assert_rows(stored, [(1, 311, None), (1, 312, "same"), (2, 311, "kept"), (3, 311, "c"), (3, 312, None)])
 
 
@@ -136,6 +136,27 @@ def test_a_status_from_before_the_first_month_is_no_arrival(spark, sources):
     assert_rows(snapshot, [(date(2021, month, 1), *rest) for month, *rest in expected])
 
 
+def test_each_broken_rule_is_listed_and_a_missing_value_breaks_none(spark):
+    def plant(number, status, start_day, *figures):
+        return number, status, date(2024, 6, start_day), *(figure and Decimal(figure) for figure in figures)
+
+    figures = ", ".join(f"{name} decimal(12,3)" for name in ("gross_mw", "own_use_pct", "net_mw", "minimum_mw"))
+    plants = [
+        plant(1, "operativa", 1, 100, 10, 85, 100),
+        plant(2, "operativa", 2, 100, 2, 101, None),
+        plant(3, "en construcción", 1, 100, 100, 6, 101),
+        plant(4, None, 2, None, 5, 500, 500),
+    ]
+    found = quality.contradictions(
+        frame(spark, f"id_central bigint, status string, start_date date, {figures}", plants), date(2024, 6, 1)
+    )
+    broken = {
+        2: ["net_above_gross", "operating_before_start"],
+        3: ["minimum_above_gross", "own_use_takes_all", "net_not_gross_less_own_use", "unbuilt_after_start"],
+    }
+    assert_rows(found.select("id_central", "rule"), [(number, rule) for number in broken for rule in broken[number]])
+
+
 def test_distinct_estimates_are_close_to_exact_counts(spark):
     values = [(row, row % 40_000, 1, f"v{row % 25_000}", datetime(2021 + row % 3, 1, 1)) for row in range(60_000)]
     values += [(-1, None, 2, "", None), (-2, None, 2, None, None)]

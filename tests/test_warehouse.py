@@ -4,13 +4,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.deliveries import warehouse_with_sources_of
 from tests.support import data_dir, tuples
-from voltmart import cli
 from voltmart.plans.fuel.job import RefusedLoadError
 from voltmart.plans.warehouse import jobs, preflight, queries
 from voltmart.scratch import Scratch
 from voltmart.sources.extracts import Extracts
-from voltmart.sources.parameters import SOURCE_KEYS
 from voltmart.storage import join_path, list_names
 
 
@@ -19,12 +18,6 @@ def extracts(spark):
     return Extracts(spark, data_dir("sf0.001"))
 
 
-def warehouse_with_sources_of(spark, extracts, job):
-    root = Scratch(spark, "test-warehouse").path()
-    extracts.unpack({source: join_path(root, "raw", source) for source in SOURCE_KEYS[job]})
-    return root
-
-
 def test_a_failed_job_is_reported_and_stops_no_other(spark, extracts):
     root, reported = warehouse_with_sources_of(spark, extracts, "demanda"), []
     keys = ["centrales_qa", "combustible_old", "demanda_absent", "demanda_qa"]
@@ -69,24 +62,3 @@ def test_flooding_keys_against_exact_counts(spark):
                 else:
                     assert count <= 0.01 * counts.total()
     assert not listed
-
-
-class TestCommandLine:
-    @pytest.fixture(autouse=True)
-    def shared_session(self, spark, monkeypatch):
-        monkeypatch.setattr(cli, "build_session", lambda: spark)
-
-    def test_run_exits_with_an_error_if_a_job_fails(self, spark, extracts, capsys):
-        options = ["--params", extracts.path("job_params"), "--root", warehouse_with_sources_of(spark, extracts, "demanda")]
-        assert cli.main(["run", "demanda_qa", *options, "--as-of", "2023-02-01"]) == 0
-        assert "fact_demanda_proyectada" in capsys.readouterr().out
-        assert cli.main(["run", "demanda_qa", *options, "--as-of", "1999-02-01"]) == 1
-
-    def test_query_stores_its_result(self, spark, tmp_path):
-        output = str(tmp_path / "result")
-        assert cli.main(["query", "job_params_validation", "--data", data_dir("sf0.001"), "--output", output]) == 0
-        assert spark.read.parquet(output).count() == 22
-
-    def test_list_describes_every_query(self, capsys):
-        assert cli.main(["list"]) == 0
-        assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.named_queries())

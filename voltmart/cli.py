@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from collections.abc import Callable, Iterable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from voltmart.plans.demand import queries as demand
 from voltmart.plans.entities import queries as entities
 from voltmart.plans.fuel import queries as fuel
 from voltmart.plans.plants import queries as plants
 from voltmart.plans.stocks import queries as stocks
+from voltmart.plans.warehouse import maintenance, merges
 from voltmart.plans.warehouse import queries as warehouse
 from voltmart.plans.warehouse.jobs import refresh
 from voltmart.session import build_session
+from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.tables import COMPRESSION
+from voltmart.sources.extracts import Extracts
+from voltmart.sources.parameters import JobRecord, find_record
 from voltmart.sources.parquet import read_dataset
+from voltmart.storage import join_path
+from voltmart.streaming import jobs as streams
+from voltmart.streaming.runs import StreamRun, finish
 
 QUERY_MODULES = (warehouse, demand, plants, fuel, stocks, entities)
+_ROWS_SHOWN = 40
 
 
-def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the ``queries`` modules."""
+def public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -34,46 +41,124 @@ def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Ca
     }
 
 
-def _run(arguments: argparse.Namespace) -> int:
-    records = read_dataset(build_session(), arguments.params)
-    outcomes = refresh(records, arguments.config_keys, root=arguments.root, as_of=arguments.as_of)
+QUERIES = public_functions(QUERY_MODULES)
+MERGES = public_functions([merges])
+STREAMS = public_functions([streams])
+
+
+def _describe(functions: Mapping[str, Callable]) -> str:
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in functions.items()}
+    return "\n".join(f"{name:32}{summary.replace('``', '')}" for name, summary in summaries.items())
+
+
+def _show(result: DataFrame) -> int:
+    result.show(_ROWS_SHOWN, truncate=40)
+    return 0
+
+
+def _record(arguments: Namespace) -> JobRecord:
+    return find_record(read_dataset(build_session(), arguments.params), arguments.config_key, arguments.root)
+
+
+def _run(arguments: Namespace) -> int:
+    """Run load jobs from their parameter records. A job that fails stops no other, and the exit code is then 1."""
+    spark = build_session()
+    ledger = Ledger(spark, arguments.ledger) if arguments.ledger else None
+    records = read_dataset(spark, arguments.params)
+    outcomes = refresh(records, arguments.config_keys, root=arguments.root, as_of=arguments.as_of, ledger=ledger)
     for outcome in outcomes:
         print(outcome)
     return int(any(outcome.error is not None for outcome in outcomes))
 
 
-def _query(arguments: argparse.Namespace) -> int:
-    result = named_queries()[arguments.name](build_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output, compression=COMPRESSION)
-    else:
-        result.show(truncate=40)
+def _backfill(arguments: Namespace) -> int:
+    """Load every forecast vintage into the demand fact. After a stop, run it again with the same ledger."""
+    spark = build_session()
+    return _show(maintenance.backfill_demand(spark, _record(arguments), Ledger(spark, arguments.ledger)))
+
+
+def _compact(arguments: Namespace) -> int:
+    """Rewrite the small files that appending loads leave in the demand fact."""
+    return _show(maintenance.compact_demand(build_session(), _record(arguments)))
+
+
+def _reconcile(arguments: Namespace) -> int:
+    """Compare the staging fuel dimensions with their primaries, and repair those that differ."""
+    return _show(maintenance.reconcile_fuel(build_session(), _record(arguments)))
+
+
+def _merge(arguments: Namespace) -> int:
+    """Merge a delivery of new rows into a stored table. Order doesn't matter, and a repeat changes nothing."""
+    return _show(MERGES[arguments.name](build_session(), arguments.data, arguments.table))
+
+
+def _follow(arguments: Namespace) -> int:
+    """Process extract files as they land, going on from where the last run with this output stopped."""
+    spark = build_session()
+    run = StreamRun(join_path(arguments.output, "checkpoint"), arguments.every)
+    query = STREAMS[arguments.name](spark, Extracts(spark, arguments.data), arguments.output, run)
+    query.awaitTermination()
+    finish(query)
     return 0
 
 
-def _list(_: argparse.Namespace) -> int:
-    for name, function in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+def _query(arguments: Namespace) -> int:
+    """Run a report, a check or a trial load on a delivery of extracts."""
+    result = QUERIES[arguments.name](build_session(), arguments.data)
+    if arguments.output is None:
+        return _show(result)
+    result.write.parquet(arguments.output, compression=COMPRESSION)
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="voltmart", description="Load and check the electricity warehouse.")
+def _list(_: Namespace) -> int:
+    """List the queries."""
+    print(_describe(QUERIES))
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="voltmart", description="Load, maintain and check the electricity warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="run load jobs from their parameter records")
+    def command(name: str, handle: Callable[[Namespace], int], **options) -> ArgumentParser:
+        added = commands.add_parser(name, help=handle.__doc__, description=handle.__doc__, **options)
+        added.set_defaults(handle=handle)
+        return added
+
+    def from_records(name: str, handle: Callable[[Namespace], int]) -> ArgumentParser:
+        added = command(name, handle)
+        added.add_argument("--params", required=True, help="the Parquet table of parameter records")
+        added.add_argument("--root", help="the folder that the records' paths are relative to")
+        return added
+
+    def on_delivery(name: str, handle: Callable[[Namespace], int], choices: Mapping[str, Callable]) -> ArgumentParser:
+        added = command(name, handle, epilog=_describe(choices), formatter_class=RawDescriptionHelpFormatter)
+        added.add_argument("name", choices=choices, metavar="name", help="one of the names below")
+        added.add_argument("--data", required=True, help="the folder that holds the extracts")
+        return added
+
+    run = from_records("run", _run)
     run.add_argument("config_keys", nargs="+", metavar="config_key", help="a record's key, such as demanda_prod")
-    run.add_argument("--params", required=True, help="the Parquet table of parameter records")
-    run.add_argument("--root", help="the folder that the records' paths are relative to")
     run.add_argument("--as-of", type=date.fromisoformat, help="the load date, yyyy-mm-dd; today by default")
-    run.set_defaults(handle=_run)
-
-    query = commands.add_parser("query", help="run a query on a delivery of extracts")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="a name from the list command")
-    query.add_argument("--data", required=True, help="the folder that holds the extracts")
+    run.add_argument("--ledger", help="a folder for the fuel job's progress; name it again to resume a stopped run")
+
+    backfill = from_records("backfill", _backfill)
+    backfill.add_argument("config_key", help="the key of a demanda record")
+    backfill.add_argument("--ledger", required=True, help="a folder for this backfill's progress")
+    from_records("compact", _compact).add_argument("config_key", help="the key of a demanda record")
+    from_records("reconcile", _reconcile).add_argument("config_key", help="the key of a combustible record")
+
+    on_delivery("merge", _merge, MERGES).add_argument("--table", required=True, help="the stored table's folder")
+    follow = on_delivery("follow", _follow, STREAMS)
+    follow.add_argument("--output", required=True, help="the folder for this job's tables and checkpoint")
+    follow.add_argument("--every", help='keep running at this interval, such as "1 minute"; else end when caught up')
+    query = on_delivery("query", _query, QUERIES)
     query.add_argument("--output", help="a new folder for the result; without one, the first rows are shown")
-    query.set_defaults(handle=_query)
+    command("list", _list)
+    return parser
+
 
-    commands.add_parser("list", help="list the queries").set_defaults(handle=_list)
-    arguments = parser.parse_args(argv)
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = _parser().parse_args(argv)
     return arguments.handle(arguments)

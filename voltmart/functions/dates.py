@@ -30,6 +30,11 @@ def month_start(index: Column) -> Column:
     return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))
 
 
+def days_in_month(year: Column | str, month: Column | str) -> Column:
+    """The length of a month in any year at all: the calendar repeats every 400 years."""
+    return F.day(F.last_day(F.make_date(F.pmod(year, F.lit(400)) + 2000, month, F.lit(1))))
+
+
 def time_slot(name: str, seconds: int) -> Column:
     """The number of the ``seconds``-long slot in which a zoneless timestamp falls."""
     return F.expr(f"cast({quote(name)} - timestamp_ntz'0001-01-01 00:00:00' as bigint) div {seconds}")

@@ -117,13 +117,12 @@ def with_median_and_deviation(
 
     def by_gathering(part: DataFrame) -> DataFrame:
         rest = F.struct(*(name for name in part.columns if name not in keys))
-        groups = (
-            _gather(part, keys, F.collect_list(rest).alias("_rows"))
-            .withColumns({"row_count": F.size("_rows").cast("bigint"), "_values": F.sort_array(f"_rows.{value}")})
-            .withColumn(median, middle_of("_values"))
-            .withColumn("_distances", F.expr(f"sort_array(transform(_values, v -> abs(v - {median})))"))
-            .withColumn(deviation, middle_of("_distances"))
-        )
+        groups = _gather(part, keys, F.collect_list(rest).alias("_rows"))
+        groups = groups.withColumn("row_count", F.size("_rows").cast("bigint"))
+        groups = _computed_once(groups, "_values", F.sort_array(f"_rows.{value}"))
+        distances = F.transform("_values", lambda each: F.abs(each - middle_of("_values")))
+        groups = _computed_once(groups, "_distances", F.sort_array(distances))
+        groups = groups.withColumns({median: middle_of("_values"), deviation: middle_of("_distances")})
         return groups.select(*keys, F.inline("_rows"), "row_count", median, deviation)
 
     def by_selection(part: DataFrame) -> DataFrame:
@@ -143,3 +142,8 @@ def with_median_and_deviation(
     max_rows = min(max_sorted, MAX_WHOLE_ROWS_GATHERED)
     found = by_group_size(rows, keys, max_rows, small=by_gathering, large=by_selection)
     return found.select(*rows.columns, "row_count", median, deviation)
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain expression into its uses, even into a function of each element."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -62,14 +62,17 @@ def projected_demand(forecasts: DataFrame) -> DataFrame:
     return rename(forecasts, FACT_NAMES).withColumns(derived).drop("vintage")
 
 
+def fact_target(record: JobRecord) -> Target:
+    return Target(record.path("ruta_destino"), record.params["database_analytics"], record.params["table"])
+
+
 def run_demand_job(spark: SparkSession, record: JobRecord, as_of: date | None = None) -> DemandLoad:
     """Load the vintage of the year before ``as_of``, by default today, as the record says."""
     vintage = (as_of or date.today()).year - 1
     folders = {name: vintage_path(root, vintage) for name, root in record.paths(DEMAND_SOURCE_KEYS).items()}
     forecasts = stamp(both_scenarios(read_datasets(spark, folders)), vintage=vintage)
-    target = Target(record.path("ruta_destino"), record.params["database_analytics"], record.params["table"])
-    mode, sanitize_names = record.params["write_mode"], record.flag("sanitize_columns")
-    write_table(projected_demand(forecasts), target, mode, PARTITION_BY, sanitize_names=sanitize_names)
+    target, mode = fact_target(record), record.params["write_mode"]
+    write_table(projected_demand(forecasts), target, mode, PARTITION_BY, sanitize_names=record.flag("sanitize_columns"))
     return DemandLoad(target)
 
 

@@ -11,13 +11,11 @@ from voltmart.operators.columns import stamp
 from voltmart.operators.ranks import with_median_and_deviation
 from voltmart.operators.reshape import repeat_rows, stack
 from voltmart.parallel import run_each
-from voltmart.plans.demand.forecasts import HOURS, MEASURE, SERIES, hourly
+from voltmart.plans.demand.forecasts import HOURS, MEASURE, REGION_NUMERALS, SERIES, hourly, typical_days
 from voltmart.scratch import Scratch
 from voltmart.sinks.catalog import Target
 from voltmart.sinks.tables import write_table
 
-# The numerals of regions 1 to 12.
-REGION_NUMERALS = ("I", "II", "III", "IV", "V", "VI", "VII", "VIII", "IX", "X", "XI", "XII")
 OUTLIER_DEVIATIONS = 10
 
 _BUS_HOUR = ["escenario", "vintage", "nombre_barra", "hora"]
@@ -82,6 +80,30 @@ def hour_gaps(forecasts: DataFrame) -> DataFrame:
     return gaps.selectExpr(*SERIES, "last_slot - missing_slots + 1 as first_slot", "last_slot", "missing_slots")
 
 
+def filled_hours(forecasts: DataFrame) -> DataFrame:
+    """An estimate for each hour that a typical day lacks, on the line between the known hours around it.
+
+    A typical day repeats, so hour 24 is followed by its own hour 1. ``gap_hours`` is the length of the run of
+    missing hours, and tells how far to trust the estimate. A month without any hour has nothing to go by.
+    """
+
+    def load_at(offset: str) -> str:
+        return f"loads[pmod(at + {offset}, {len(HOURS)})]"
+
+    def nearest_known(direction: int) -> str:
+        return f"filter(sequence({direction}, {direction * len(HOURS)}), step -> {load_at('step')} is not null)[0]"
+
+    missing = typical_days(forecasts).selectExpr("*", "posexplode(loads) as (at, mw)").where("mw is null")
+    bracketed = missing.selectExpr("*", f"{nearest_known(-1)} as back", f"{nearest_known(1)} as ahead")
+    return bracketed.selectExpr(
+        *SERIES,
+        "month",
+        "bigint(at + 1) as hora",
+        f"({load_at('back')} * ahead - {load_at('ahead')} * back) / (ahead - back) as estimated_mw",
+        "ahead - back - 1 as gap_hours",
+    )
+
+
 def outlying_rows(forecasts: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
     """The rows more than ``deviations`` median absolute deviations from the median of their bus and hour.
 

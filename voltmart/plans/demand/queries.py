@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.plans.demand import fact, models, quality, reports
+from voltmart.plans.demand import buses, fact, models, quality, reports
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.scratch import Scratch
 from voltmart.sinks.catalog import scratch_target
-from voltmart.sinks.tables import write_table
+from voltmart.sinks.tables import trial_table
 from voltmart.sources.extracts import DELIVERY_DATE, Extracts
 from voltmart.sources.parameters import DEMAND_SOURCE_KEYS, find_record, new_record, raw_folders
 
@@ -35,6 +35,11 @@ def demand_fact_load(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_
     return fact.run_demand_job(spark, record, as_of).target.read(spark).select(*fact.FACT_COLUMNS)
 
 
+def dim_buses_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each bus's projection bus and region, with the vintages in which they held, and read it back."""
+    return trial_table(buses.bus_dimension(_forecasts(spark, data_dir)), DATABASE, "dim_barras")
+
+
 def demand_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into a clean table and a quarantine, and count each verdict."""
     scratch = Scratch(spark, "demand")
@@ -48,11 +53,15 @@ def demand_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hour_gaps(_forecasts(spark, data_dir))
 
 
+def demand_hours_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An interpolated load for each hour that a typical day lacks."""
+    return quality.filled_hours(_forecasts(spark, data_dir))
+
+
 def demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the implausible forecast rows, and count them per bus and hour."""
-    outliers = scratch_target(Scratch(spark, "demand"), DATABASE, "demanda_atipica")
-    write_table(quality.outlying_rows(_forecasts(spark, data_dir)), outliers)
-    return quality.outlier_groups(outliers.read(spark))
+    outliers = trial_table(quality.outlying_rows(_forecasts(spark, data_dir)), DATABASE, "demanda_atipica")
+    return quality.outlier_groups(outliers)
 
 
 def demand_regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +89,11 @@ def demand_monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_matrix(_forecasts(spark, data_dir))
 
 
+def demand_annual_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's forecast as yearly energy in GWh, with its peak and load factor."""
+    return reports.annual_energy(_forecasts(spark, data_dir))
+
+
 def demand_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact points of each projection bus's load duration curve."""
     return reports.duration_curve(_forecasts(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.dates import MONTHS
+from voltmart.functions.dates import MONTHS, days_in_month
 from voltmart.functions.numbers import ratio_if_positive, round_to_thousandths
 from voltmart.operators.ranks import values_at_ranks
 from voltmart.operators.reshape import stack
@@ -91,6 +91,22 @@ def monthly_matrix(forecasts: DataFrame) -> DataFrame:
     return hours.groupBy(*SERIES).agg(F.count("load").alias("slots"), *means)
 
 
+def annual_energy(forecasts: DataFrame) -> DataFrame:
+    """The energy that each series stands for, with its peak and its load factor, over the ``months`` that it has.
+
+    A month is its typical day's mean load held for all its hours, so a missing hour doesn't count as zero.
+    """
+    hours = typical_days(forecasts).selectExpr(*SERIES, "month", "explode(loads) as mw")
+    months = hours.groupBy(*SERIES, "month").agg(F.expr("avg(mw) as mean_mw"), F.expr("max(mw) as peak_mw"))
+    years = months.withColumn("hours", days_in_month("ano", "month") * len(HOURS)).groupBy(*SERIES).agg(
+        F.expr("int(count(*)) as months"),
+        F.expr("sum(mean_mw * hours) / 1000 as energy_gwh"),
+        F.expr("sum(mean_mw * hours) / sum(hours) as mean_mw"),
+        F.expr("max(peak_mw) as peak_mw"),
+    )
+    return years.withColumn("load_factor", ratio_if_positive("mean_mw", "peak_mw"))
+
+
 def hourly_ramps(forecasts: DataFrame) -> DataFrame:
     """Each series' steepest rise and fall between consecutive hours of a typical day."""
     steps = f"zip_with(loads, array_prepend(loads, null), (mw, before) -> {round_to_thousandths('mw - before')})"

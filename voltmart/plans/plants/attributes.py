@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.dates import month_index, month_start
 from voltmart.functions.text import null_if_empty, tidy
-from voltmart.operators.columns import stamp
 from voltmart.operators.joins import lookup
 from voltmart.operators.reshape import keep_last
 from voltmart.plans.plants.concepts import STATUS
 from voltmart.plans.plants.sheets import VALUE, field_map, plant_sheets
 from voltmart.scratch import Scratch, materialize
-from voltmart.sinks.catalog import Target
-from voltmart.sinks.tables import write_table
+from voltmart.sinks.tables import write_dataset
 from voltmart.sinks.versioned import VersionedTable, id_block
 from voltmart.sources.extracts import Sources
+from voltmart.storage import join_path
 
 ATTRIBUTE = ["id_central", "id_concepto"]
 KNOWN_STATUSES = ("operativa", "en pruebas", "en construcción")
@@ -79,9 +78,9 @@ def attribute_conflicts(sources: Sources) -> DataFrame:
 class CurrentAttributes:
     """A stored table of each plant attribute's latest entry, and a side table of what each merge changed."""
 
-    def __init__(self, spark: SparkSession, sources: Sources, folder: str, changes: Target):
-        self.table = VersionedTable(spark, folder, bucket_by=id_block("id_central"))
-        self.changes = changes
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str):
+        self.table = VersionedTable(spark, join_path(folder, "attributes"), bucket_by=id_block("id_central"))
+        self.changes = join_path(folder, "changes")
         self._fields = field_map(sources, "id_concepto")
         self._sheets = materialize(plant_sheets(sources), "plant-sheets")
 
@@ -95,13 +94,17 @@ class CurrentAttributes:
         with Scratch(entries.sparkSession, "attribute-merge") as scratch:
             batch = scratch.store(summarize_entries(entries, self._fields, self._sheets).select(*ATTRIBUTE, "latest"))
             stored = self.table.stored_near(batch)
-            write_table(stamp(_changes(stored, batch), version=version), self.changes, "overwrite_partitions", ["version"])
+            write_dataset(_changes(stored, batch), join_path(self.changes, f"version={version}"), "overwrite")
             self.table.commit(keep_last(stored.unionByName(batch), ATTRIBUTE, ["latest"]))
         return version
 
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr(*ATTRIBUTE, f"latest.value as {VALUE}", "latest.fecha_registro")
+
     def changes_since(self, version: int) -> DataFrame:
-        """What the merges after this version changed."""
-        return self.changes.read(self.table.spark).where(F.col("version") > version).drop("version")
+        """What the finished merges after this version changed."""
+        changes = self.table.spark.read.parquet(self.changes)
+        return changes.where(F.col("version").between(version + 1, self.table.version)).drop("version")
 
 
 def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +112,19 @@ def unit_capacity_check(sources: Sources) -> DataFrame:
         when abs(units_mw - plant_mw) * 100 <= plant_mw * {CAPACITY_TOLERANCE_PCT} then 'match'
         else 'mismatch' end"""
     return plants.where("units > 0").withColumn("verdict", F.expr(verdict))
+
+
+def contradictions(plants: DataFrame, as_of: date) -> DataFrame:
+    """One row per plant and ``rule`` that its typed attributes break on ``as_of``. A missing value breaks none."""
+    after_own_use = "gross_mw * (100 - own_use_pct)"
+    rules = {
+        "net_above_gross": "net_mw > gross_mw",
+        "minimum_above_gross": "minimum_mw > gross_mw",
+        "own_use_takes_all": "own_use_pct >= 100",
+        "net_not_gross_less_own_use": f"abs(net_mw * 100 - {after_own_use}) > gross_mw * {CAPACITY_TOLERANCE_PCT}",
+        "operating_before_start": f"status = 'operativa' and start_date > date'{as_of}'",
+        "unbuilt_after_start": f"status = 'en construcción' and start_date <= date'{as_of}'",
+    }
+    broken = F.array_compact(F.array(*(F.when(F.expr(condition), rule) for rule, condition in rules.items())))
+    evidence = ["status", "gross_mw", "own_use_pct", "net_mw", "minimum_mw", "start_date"]
+    return plants.select("id_central", F.explode(broken).alias("rule"), *evidence)

@@ -11,8 +11,7 @@ from voltmart.operators.columns import exclude
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.plans.plants import attributes, capacity, models, profile, quality
 from voltmart.scratch import Scratch
-from voltmart.sinks.catalog import scratch_target
-from voltmart.sinks.tables import write_dataset, write_table
+from voltmart.sinks.tables import trial_table, write_dataset
 from voltmart.sources.extracts import DELIVERY_DATE, Extracts
 from voltmart.sources.parameters import PLANT_SOURCE_KEYS, find_record, new_record, raw_folders
 from voltmart.sources.parquet import read_dataset
@@ -25,12 +24,6 @@ EXPORT_EXCLUSIONS = (
 )
 
 
-def _published(rows: DataFrame, table: str) -> DataFrame:
-    target = scratch_target(Scratch(rows.sparkSession, "plants"), DATABASE, table)
-    write_table(rows, target)
-    return target.read(rows.sparkSession)
-
-
 def plant_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plant job from its eleven source folders, and read the 39-column profile back."""
     params = {
@@ -66,7 +59,7 @@ def plant_export_excluding_columns(
 
 def technical_sheet_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every sheet value with its installation, plant and labelled concept as one long table."""
-    return _published(attributes.sheet_fact(Extracts(spark, data_dir)), "fact_ficha_tecnica")
+    return trial_table(attributes.sheet_fact(Extracts(spark, data_dir)), DATABASE, "fact_ficha_tecnica")
 
 
 def plant_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +75,7 @@ def plant_status_monthly(spark: SparkSession, data_dir: str, as_of: date = DELIV
 
 def attribute_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly sketches per concept, and estimate distinct values and sheets from them alone."""
-    sketches = _published(attributes.yearly_sketches(Extracts(spark, data_dir)), "resumen_anual_conceptos")
+    sketches = trial_table(attributes.yearly_sketches(Extracts(spark, data_dir)), DATABASE, "resumen_anual_conceptos")
     return attributes.distinct_estimates(sketches)
 
 
@@ -116,6 +109,11 @@ def plant_typed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.typed_attributes(Extracts(spark, data_dir))
 
 
+def plant_sheet_contradictions(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_DATE) -> DataFrame:
+    """The plants whose sheets hold figures that can't all be true, such as a net power above the gross."""
+    return quality.contradictions(plant_typed_attributes(spark, data_dir), as_of)
+
+
 def capacity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plants and net capacity by region and plant type, with all subtotals."""
     return capacity.capacity_by_region_and_type(Extracts(spark, data_dir))

@@ -57,3 +57,26 @@ def daily_balance(declarations: DataFrame, carry_days: int = CARRY_DAYS) -> Data
         F.expr("sum(facilities) as facilities"),
         F.expr("sum(if(age > 0, facilities, 0)) as carried"),
     )
+
+
+def monthly_movements(declarations: DataFrame) -> DataFrame:
+    """Per series and month: the fuel drawn and refilled, the closing stock, and for how many days that would last.
+
+    Each change between two consecutive figures belongs to the month of the later one. ``days_of_cover`` is the
+    closing stock over the mean daily drawing, null if nothing was drawn. A standing figure that is null or negative
+    is no stock level, and is passed over like a skipped day.
+    """
+    figures = standing_figures(_keyed(declarations)).where("quantity >= 0")
+    in_order = Window.partitionBy(*SERIES).orderBy("stock_date")
+    since_last = {
+        "change": F.col("quantity") - F.lag("quantity").over(in_order),
+        "days": F.datediff("stock_date", F.lag("stock_date").over(in_order)),
+    }
+    months = figures.withColumns(since_last).groupBy(*SERIES, F.trunc("stock_date", "month").alias("month_start")).agg(
+        F.expr("count(*) as figures"),
+        F.expr("cast(sum(greatest(-change, 0)) as decimal(24,3)) as drawn"),
+        F.expr("cast(sum(greatest(change, 0)) as decimal(24,3)) as refilled"),
+        F.expr("max_by(quantity, stock_date) as closing"),
+        F.expr("sum(days) as days"),
+    )
+    return months.withColumn("days_of_cover", F.expr("try_divide(double(closing) * days, double(drawn))")).drop("days")

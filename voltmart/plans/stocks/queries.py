@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.plans.fuel.queries import DATABASE
-from voltmart.plans.stocks import balances, fact
-from voltmart.scratch import Scratch
-from voltmart.sinks.catalog import scratch_target
-from voltmart.sinks.tables import write_table
+from voltmart.plans.stocks import balances, compliance, fact
+from voltmart.sinks.tables import trial_table
 from voltmart.sources.extracts import Extracts
 
 
 def stock_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the declarations as a fact with the names from all five dimensions, and read it back."""
-    target = scratch_target(Scratch(spark, "stocks"), DATABASE, "fact_declaraciones_stock")
-    write_table(fact.stock_fact(Extracts(spark, data_dir)), target)
-    return target.read(spark)
+    return trial_table(fact.stock_fact(Extracts(spark, data_dir)), DATABASE, "fact_declaraciones_stock")
 
 
 def stock_company_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +27,16 @@ def stock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.daily_balance(Extracts(spark, data_dir)["declarations_stocks"])
 
 
+def stock_monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's fuel drawn and refilled per month, and the days that its closing stock would last."""
+    return balances.monthly_movements(Extracts(spark, data_dir)["declarations_stocks"])
+
+
+def stock_reporting_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and month, the days reported and the declarations that were resent, corrected or late."""
+    return compliance.reporting_by_company(Extracts(spark, data_dir)["declarations_stocks"])
+
+
 def dimension_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension members that no declaration uses, and the declared ids that no register knows."""
     return fact.usage_findings(Extracts(spark, data_dir))

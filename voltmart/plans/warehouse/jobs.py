@@ -18,6 +18,7 @@ from voltmart.plans.fuel.job import run_fuel_job
 from voltmart.plans.plants.profile import run_plant_job
 from voltmart.sinks.audit import count_load
 from voltmart.sinks.catalog import Target
+from voltmart.sinks.ledger import Ledger
 from voltmart.sources.parameters import JobRecord, find_record
 
 _log = logging.getLogger(__name__)
@@ -38,13 +39,15 @@ class Outcome:
         return f"job {job} in environment {environment} published {', '.join(table.name for table in self.tables)}"
 
 
-def run_job(spark: SparkSession, record: JobRecord, as_of: date | None = None) -> list[Target]:
+def run_job(
+    spark: SparkSession, record: JobRecord, as_of: date | None = None, ledger: Ledger | None = None
+) -> list[Target]:
     """Run the job that the record belongs to, and return the tables that it published."""
     if record.job == "demanda":
         return [run_demand_job(spark, record, as_of).target]
     if record.job == "centrales":
         return [run_plant_job(spark, record)]
-    return list(chain(*run_fuel_job(spark, record).tables.values()))
+    return list(chain(*run_fuel_job(spark, record, ledger).tables.values()))
 
 
 def log_failure(outcome: Outcome) -> None:
@@ -57,13 +60,15 @@ def refresh(
     *,
     root: str | None = None,
     as_of: date | None = None,
+    ledger: Ledger | None = None,
     prepare: Callable[[JobRecord], None] | None = None,
     notify: Callable[[Outcome], None] = log_failure,
 ) -> list[Outcome]:
     """Run the jobs with these keys side by side. One that fails is passed to ``notify`` and stops no other.
 
-    ``root`` is the folder that the records' paths are relative to. ``prepare`` is called with each record before
-    its job starts, for instance to fetch its sources.
+    ``root`` is the folder that the records' paths are relative to. With the ``ledger`` of a stopped run, the fuel
+    job writes only the tables that are still stale. ``prepare`` is called with each record before its job starts,
+    for instance to fetch its sources.
     """
     spark = records.sparkSession
 
@@ -72,7 +77,7 @@ def refresh(
             record = find_record(records, config_key, root)
             if prepare is not None:
                 prepare(record)
-            return Outcome(config_key, run_job(spark, record, as_of))
+            return Outcome(config_key, run_job(spark, record, as_of, ledger))
         except Exception as error:
             failure = Outcome(config_key, error=error)
             notify(failure)

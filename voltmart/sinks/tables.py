@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from voltmart.functions.names import sanitize
 from voltmart.operators.columns import sanitize_columns
-from voltmart.sinks.catalog import TableConflictError, Target, find_entry, register
+from voltmart.scratch import Scratch
+from voltmart.sinks.catalog import TableConflictError, Target, find_entry, register, scratch_target
 from voltmart.sinks.ledger import Ledger
 from voltmart.sources.parquet import read_dataset
 from voltmart.storage import join_path, list_names
@@ -66,6 +67,21 @@ def write_table(
     register(spark, target, schema, partition_by, entry)
 
 
+def trial_table(rows: DataFrame, database: str, table: str) -> DataFrame:
+    """Publish ``rows`` as a table in a new scratch folder, and read them back through the catalog."""
+    target = scratch_target(Scratch(rows.sparkSession, "trial"), database, table)
+    write_table(rows, target)
+    return target.read(rows.sparkSession)
+
+
+def adopt(spark: SparkSession, target: Target, partitions: Sequence[StructField] = ()) -> None:
+    """Register a folder that was written earlier, with these partition columns, unless the catalog knows it."""
+    if find_entry(spark, target) is None:
+        names = [field.name for field in partitions]
+        columns = read_dataset(spark, target.path).drop(*names).schema
+        register(spark, target, StructType([*columns, *partitions]), names, None)
+
+
 def compaction_ledger(spark: SparkSession, target: Target) -> Ledger:
     """The record of the table's compactions, in a folder of the table that readers skip."""
     return Ledger(spark, join_path(target.path, "_compaction"))
@@ -85,4 +101,4 @@ def _file_columns(spark: SparkSession, path: str, partition_by: Sequence[str]) -
     """The columns of files that the catalog doesn't know, such as those of an earlier session."""
     if not list_names(spark, path):
         return StructType()
-    return StructType([field for field in read_dataset(spark, path).schema if field.name not in partition_by])
+    return read_dataset(spark, path).drop(*partition_by).schema

@@ -77,6 +77,10 @@ class JobRecord:
         """Whether an optional setting is JSON ``true``."""
         return self.params.get(key) == "true"
 
+    def require(self, job: str) -> None:
+        if self.job != job:
+            raise UnusableRecordError(f"this needs a record of job {job!r}, not of {self.job!r}")
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add each record's ``job``, ``settings``, ``stage`` and ``absent`` keys, and a ``verdict`` on it."""

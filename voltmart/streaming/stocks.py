@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.functions.dates import as_instant
+from voltmart.plans.stocks.compliance import IS_LATE
 from voltmart.scratch import Scratch
 from voltmart.sinks.versioned import VersionedTable
 from voltmart.streaming.runs import StreamRun, write_batch
 
-IS_LATE = "received_at - declared_at > interval 72 hours"
-
 
 def _totals_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, bucket_by=F.year("declared_date"))
