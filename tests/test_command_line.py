@@ -28,7 +28,8 @@ def extracts(spark):
 def prepare(spark, extracts, job):
     """The job's record in a new warehouse, and the arguments that name it."""
     root, key = warehouse_with_sources_of(spark, extracts, job), f"{job}_qa"
-    return find_record(extracts["job_params"], key, root), [key, "--params", extracts.path("job_params"), "--root", root]
+    options = [key, "--params", extracts.path("job_params"), "--root", root]
+    return find_record(extracts["job_params"], key, root), options
 
 
 def forget(spark, *targets):

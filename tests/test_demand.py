@@ -38,7 +38,8 @@ class TestDemandJob:
     @pytest.fixture
     def record(self, spark, tmp_path, database):
         schema = "barra_proyeccion string, ano bigint, MedidaHoraria2 double"
-        frame(spark, schema, [("P1", 2030, 10.5)] * 2 + [("P1", None, 1.0)]).write.parquet(f"{tmp_path}/medio/year=2023")
+        medium = [("P1", 2030, 10.5)] * 2 + [("P1", None, 1.0)]
+        frame(spark, schema, medium).write.parquet(f"{tmp_path}/medio/year=2023")
         frame(spark, schema, [("P1", 2030, 99.0)]).write.parquet(f"{tmp_path}/medio/year=2022")
         frame(spark, f"nota string, {schema}", [("x", "P1", 2031, 12.0)]).write.parquet(f"{tmp_path}/alto/year=2023")
         params = {
@@ -69,7 +70,9 @@ class TestDemandJob:
 
 
 def test_a_stopped_backfill_redoes_only_the_unfinished_vintages(spark, new_target, tmp_path):
-    rows = forecasts(spark, *({"vintage": vintage, "ano": year} for vintage in (2021, 2022, 2023) for year in (2030, 2030, None)))
+    rows = forecasts(
+        spark, *({"vintage": vintage, "ano": year} for vintage in (2021, 2022, 2023) for year in (2030, 2030, None))
+    )
     target, ledger = new_target("fact"), Ledger(spark, str(tmp_path / "ledger"))
 
     def stop_inside_2022(batch, *options):

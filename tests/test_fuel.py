@@ -28,7 +28,8 @@ def sources(spark):
     tables = {
         "coordinated": (
             f"{NAMED}, register_status string",
-            [(1, "Andes", "A")] * 2 + [(1, "Andes SA", "A"), (2, "Costa", "I"), (None, "Valle", None), (4, "Lago", "a")],
+            [(1, "Andes", "A")] * 2
+            + [(1, "Andes SA", "A"), (2, "Costa", "I"), (None, "Valle", None), (4, "Lago", "a")],
         ),
         "power_stations": (NAMED, [(1, "Alfa"), (2, "Beta")]),
         "gas_pipelines": (NAMED, [(1, "Ducto")]),
@@ -40,7 +41,9 @@ def sources(spark):
         ),
         "declarations_groups": (NAMED, [(10, "Líquidos"), (None, "Sin grupo")]),
         "titles_stocks_reports": (NAMED, [(20, "Inicial")]),
-        "configurations": (f"{NAMED}, power_plant_id bigint", [(1, "U1-gas", 7), (2, "U1-diésel", 7), (None, "Suelta", 99)]),
+        "configurations": (
+            f"{NAMED}, power_plant_id bigint", [(1, "U1-gas", 7), (2, "U1-diésel", 7), (None, "Suelta", 99)]
+        ),
         "power_plant": (NAMED, [(7, "U1"), (8, "U2")]),
     }
     return {name: frame(spark, *table) for name, table in tables.items()}
@@ -61,14 +64,19 @@ def test_both_targets_hold_the_dimensions_also_after_a_second_run(spark, sources
     for _ in range(2):
         publish_dimensions(spark, build_all(sources), targets)
     assert_published(spark, targets, EXPECTED)
-    assert_rows(spark.read.parquet(f"{targets.rejects}/{FUEL_TYPES}"), [(None, "Leña", "null_id"), (3_000_000_000, "Carbón", "overflow")])
+    assert_rows(
+        spark.read.parquet(f"{targets.rejects}/{FUEL_TYPES}"),
+        [(None, "Leña", "null_id"), (3_000_000_000, "Carbón", "overflow")],
+    )
     records = [(table, len(rows), True, "test", targets.tables[table].primary.path) for table, rows in EXPECTED.items()]
     assert_rows(targets.audit.read(spark).select("table_name", "row_count", "status", "stage", "path"), records * 2)
 
 
 def test_the_whole_job_audits_the_true_sizes(spark, rough_dir):
     records = queries.fuel_dimensions_load(spark, rough_dir)
-    assert_matches_sql(records.select("table_name", "row_count"), load_sql("voltmart.plans.fuel", "dimension_sizes"), rough_dir)
+    assert_matches_sql(
+        records.select("table_name", "row_count"), load_sql("voltmart.plans.fuel", "dimension_sizes"), rough_dir
+    )
     assert_rows(records.select("database", "status", "error", "stage"), [("dw_dev_fuel", True, None, "dev")] * 5)
 
 
@@ -89,7 +97,9 @@ def test_an_empty_load_is_audited_and_published_only_if_allowed(spark, sources,
     publish_dimensions(spark, empty, targets)
     assert_published(spark, targets, {COMPANIES: []})
     assert spark.read.parquet(targets.tables[COMPANIES].staging.path).columns == ["id_empresa", "nombre_empresa"]
-    assert_rows(targets.audit.read(spark).select("status", "error"), [(True, None)] + [(False, "Failed: bucket empty")] * 2)
+    assert_rows(
+        targets.audit.read(spark).select("status", "error"), [(True, None)] + [(False, "Failed: bucket empty")] * 2
+    )
 
 
 def test_a_restart_finishes_the_stale_targets_and_leaves_the_fresh_ones(spark, sources, targets, tmp_path):
@@ -119,7 +129,9 @@ def day(number):
 
 
 def changes(spark, *rows):
-    return frame(spark, "row_pos bigint, id bigint, name string, register_status string, updated_at timestamp_ntz", rows)
+    return frame(
+        spark, "row_pos bigint, id bigint, name string, register_status string, updated_at timestamp_ntz", rows
+    )
 
 
 def test_a_late_change_neither_overrides_a_newer_one_nor_revives_a_company(spark, tmp_path):
@@ -140,7 +152,15 @@ def test_a_late_change_neither_overrides_a_newer_one_nor_revives_a_company(spark
 
 def test_late_changes_split_and_correct_stored_periods(spark, tmp_path):
     history = CompanyHistory(spark, str(tmp_path))
-    history.merge(changes(spark, (1, 1, "a", "A", day(1)), (2, 1, "a", "A", day(9)), (3, 2, "x", "A", day(1)), (4, 2, "y", "A", day(2))))
+    history.merge(
+        changes(
+            spark,
+            (1, 1, "a", "A", day(1)),
+            (2, 1, "a", "A", day(9)),
+            (3, 2, "x", "A", day(1)),
+            (4, 2, "y", "A", day(2)),
+        ),
+    )
     assert history.read().count() == 3
 
     history.merge(changes(spark, (5, 1, "a", None, day(5)), (6, 2, "x", "A", day(2)), (7, 2, "undated", "A", None)))
@@ -154,8 +174,28 @@ def test_late_changes_split_and_correct_stored_periods(spark, tmp_path):
 
 
 def test_a_plant_reached_by_several_names_is_one_candidate(spark):
-    plants = [(1, "Alfa"), (1, "Beta"), (1, "Gama"), (2, "Delta"), (2, "Eco"), (3, "Delta"), (3, "Zeta"), (4, "Eco"), (4, "Jota")]
+    plants = [
+        (1, "Alfa"),
+        (1, "Beta"),
+        (1, "Gama"),
+        (2, "Delta"),
+        (2, "Eco"),
+        (3, "Delta"),
+        (3, "Zeta"),
+        (4, "Eco"),
+        (4, "Jota"),
+    ]
     plants += [(5, "Eco"), (6, " - "), (None, "Kilo")]
-    stations = [(10, "ALFA"), (10, "béta"), (10, "gama"), (11, "Delta"), (11, "Eco"), (11, "Jota"), (12, "?"), (12, None), (12, "Kilo")]
+    stations = [
+        (10, "ALFA"),
+        (10, "béta"),
+        (10, "gama"),
+        (11, "Delta"),
+        (11, "Eco"),
+        (11, "Jota"),
+        (12, "?"),
+        (12, None),
+        (12, "Kilo"),
+    ]
     found = crosswalk(frame(spark, NAMED, stations), frame(spark, "id_central bigint, centralnombre string", plants))
     assert_rows(found, [(10, 1, "matched", 1), (11, 4, "ambiguous", None), (12, 0, "unmatched", None)])

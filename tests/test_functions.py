@@ -25,8 +25,11 @@ def test_numbers_take_a_comma_or_a_point_and_nothing_else(spark):
 
 
 def test_dates_must_be_real_days_in_one_of_three_layouts(spark):
-    read = dict.fromkeys(["09-05-2013", " 09/05/2013 ", "2013-05-09"], date(2013, 5, 9)) | {"01-01-1800": date(1800, 1, 1)}
-    refused = ["31-02-2013", "2013", "9-5-2013", "09-05/2013", "2013/05/09", "1799-12-31", "2200-01-01", "2013-05-09\n", None]
+    read = dict.fromkeys(["09-05-2013", " 09/05/2013 ", "2013-05-09"], date(2013, 5, 9))
+    read["01-01-1800"] = date(1800, 1, 1)
+    refused = [
+        "31-02-2013", "2013", "9-5-2013", "09-05/2013", "2013/05/09", "1799-12-31", "2200-01-01", "2013-05-09\n", None
+    ]
     check(spark, parse_date, read | dict.fromkeys(refused))
 
 
@@ -41,7 +44,9 @@ def test_a_missing_token_is_null(spark):
 
 def test_only_one_strict_json_object_is_decoded(spark):
     # The broken JSON is made up for the test.
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", "null", "7", "", None]
+    broken = [
+        '{"a": 1', '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", "null", "7", "", None
+    ]
     read = {' {"a": 1, "b": null, "c": "x"}\n': [("a", "1"), ("b", None), ("c", "x")], "{}": []}
     check(spark, parse_json_object, read | dict.fromkeys(broken))
 
@@ -64,11 +69,18 @@ def test_clock_arithmetic_ignores_an_hour_that_the_session_zone_skips(spark):
 
 
 def test_finite_measures(spark):
-    check(spark, is_finite, {-1e308: True, 0.0: True, math.inf: False, -math.inf: False, math.nan: False, None: None}, "double")
+    check(
+        spark,
+        is_finite,
+        {-1e308: True, 0.0: True, math.inf: False, -math.inf: False, math.nan: False, None: None},
+        "double",
+    )
 
 
 def test_a_null_id_is_reported_before_an_overflow(spark):
-    cases = [(2**31 - 1, -(2**31), None), (2**31, 1, "overflow"), (1, -(2**31) - 1, "overflow"), (2**40, None, "null_id")]
+    cases = [
+        (2**31 - 1, -(2**31), None), (2**31, 1, "overflow"), (1, -(2**31) - 1, "overflow"), (2**40, None, "null_id")
+    ]
     ids = frame(spark, "a bigint, b bigint", [case[:2] for case in cases])
     assert_rows(ids.withColumn("problem", id_problem("a", "b")), cases)
 

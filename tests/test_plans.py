@@ -36,7 +36,9 @@ def test_filters_and_columns_reach_the_scan(extracts):
     assert "updated_at" not in scan
 
 
-@pytest.mark.parametrize("report", [reports.scenario_gap, reports.coincident_peak, reports.regional_rollup, reports.hourly_ramps])
+@pytest.mark.parametrize(
+    "report", [reports.scenario_gap, reports.coincident_peak, reports.regional_rollup, reports.hourly_ramps]
+)
 def test_demand_reports_scan_once_and_join_nothing(extracts, report):
     plan = executed_plan(report(both_scenarios(extracts)))
     (scan,) = scans(plan, "demanda_alto")

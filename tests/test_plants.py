@@ -5,14 +5,24 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, extract, frame, tuples
-from voltmart.operators.columns import project
+from tests.support import assert_matches_sql, assert_rows, data_dir, extract, frame, tuples
+from voltmart.functions.names import sanitize
+from voltmart.operators.columns import project, rename
 from voltmart.plans.plants import attributes, models, profile, quality, queries
-from voltmart.plans.plants.concepts import PROFILE_LABELS, STATUS
+from voltmart.plans.plants.concepts import MASTER_COLUMNS, PROFILE_CONCEPTS, PROFILE_LABELS, STATUS
+from voltmart.plans.specification import load_sql
 from voltmart.sources.extracts import SCHEMAS, Extracts
 from voltmart.sources.parameters import PLANT_SOURCE_KEYS, JobRecord, raw_folders
 
-SHOWN = ["id_central", "centralnombre", "empresanombre", "propietario", "cantidad_unidades", "Distribuidora", "11.1.38 Región"]
+SHOWN = [
+    "id_central",
+    "centralnombre",
+    "empresanombre",
+    "propietario",
+    "cantidad_unidades",
+    "Distribuidora",
+    "11.1.38 Región",
+]
 EXPECTED = [
     (1, "Alfa", "Costa", "Andes", 2, "Z-first", "Maule"),
     (2, "Beta", None, "Andes", 1, None, None),
@@ -37,7 +47,17 @@ def sources(spark):
         (5, "Delta", "D", "d", 10, 10, 20, 30, 40),
         (6, None, "N", "n", 10, 10, 20, 30, 40),
     ]
-    equipment = [(101, 1, 3), (102, 1, 4), (103, 1, 4), (201, 2, 3), (301, 3, 3), (302, 3, 4), (303, 3, 4), (501, 5, 3), (601, 6, 3)]
+    equipment = [
+        (101, 1, 3),
+        (102, 1, 4),
+        (103, 1, 4),
+        (201, 2, 3),
+        (301, 3, 3),
+        (302, 3, 4),
+        (303, 3, 4),
+        (501, 5, 3),
+        (601, 6, 3),
+    ]
     values = [(1, 1, "Z-first"), (1, 1, "A-second"), (1, 2, "Maule"), (2, 1, None), (2, 1, "late"), (3, 2, "Biobío")]
     values += [(5, 3, "x"), (6, 1, "anon"), (7, 1, "unit-level")]
     tables = {
@@ -49,8 +69,13 @@ def sources(spark):
         "instalaciones": (SCHEMAS["instalaciones"], equipment),
         "ft_aplicadas": (SCHEMAS["ft_aplicadas"], [(1, 101), (2, 201), (3, 301), (5, 501), (6, 601), (7, 302)]),
         "ft_estandar_datos": ("id_fte_dato bigint, id_datotecnico bigint", [(1, 11), (2, 12), (3, 13), (4, 14)]),
-        "datos_tecnicos": ("id_datotecnico bigint, id_concepto bigint", [(11, 311), (12, 312), (13, 999), (14, STATUS)]),
-        "conceptos": ("id_concepto bigint, conceptonombre string", [(311, "Distribuidora"), (312, "11.1.38 Región"), (999, "Otro")]),
+        "datos_tecnicos": (
+            "id_datotecnico bigint, id_concepto bigint", [(11, 311), (12, 312), (13, 999), (14, STATUS)]
+        ),
+        "conceptos": (
+            "id_concepto bigint, conceptonombre string",
+            [(311, "Distribuidora"), (312, "11.1.38 Región"), (999, "Otro")],
+        ),
     }
     sheet_entries = entries(spark, *((position, *value) for position, value in enumerate(values)))
     return {name: frame(spark, *table) for name, table in tables.items()} | {"ft_aplicada_datos": sheet_entries}
@@ -61,7 +86,9 @@ def with_rows(spark, sources, name, *rows):
 
 
 class TestProfile:
-    def test_the_job_publishes_39_columns_and_takes_first_values_from_file_order(self, spark, sources, tmp_path, database):
+    def test_the_job_publishes_39_columns_and_takes_first_values_from_file_order(
+        self, spark, sources, tmp_path, database
+    ):
         for name, rows in sources.items():
             rows.drop("row_pos", "fecha_registro").coalesce(1).write.parquet(f"{tmp_path}/raw/{name}")
         params = {"ruta_destino": "out", "table": "perfil", "write_mode": "overwrite", "database": database}
@@ -84,12 +111,34 @@ class TestProfile:
         assert_rows(by_id.select(*columns), [(1, 2, "Sur"), (2, 0, "Sur"), (3, 2, "Sur"), (6, 0, "Sur")])
 
     def test_a_listed_concept_with_an_unlisted_label_keeps_its_plant(self, sources):
-        assert_rows(profile.plant_profile(sources, concepts=[999]).select("centralnombre", "Distribuidora"), [("Delta", None)])
+        assert_rows(
+            profile.plant_profile(sources, concepts=[999]).select("centralnombre", "Distribuidora"), [("Delta", None)]
+        )
 
     def test_every_plant_is_in_the_profile_or_reported_as_dropped(self, sources):
         assert_rows(quality.dropped_plants(sources), [(5, "Delta", "no_listed_concept"), (6, None, "null_name")])
 
 
+def test_the_corrected_profile_has_each_plants_own_values_under_plain_names(spark, rough_dir):
+    published = queries.plant_profile_corrected_load(spark, rough_dir)
+    labels = {sanitize(label): label for label in PROFILE_LABELS}
+    assert set(published.columns) == {*MASTER_COLUMNS, "cantidad_unidades", *labels} and "11_1_38_region" in labels
+
+    wide = rename(published, labels).drop(*MASTER_COLUMNS[1:]).distinct()
+    cells = wide.unpivot(["id_central", "cantidad_unidades"], None, "label", "text").dropna()
+    entries, units = (load_sql("voltmart.plans.plants", name) for name in ("plant_entries", "true_units"))
+    firsts = f"""
+        select id_central, coalesce(true_units, 0) as cantidad_unidades, conceptonombre as label,
+               first(text order by id_instalacion, id_ftaplicada, row_pos) as text
+        from ({entries})
+        join (select id_concepto, conceptonombre from plant_catalog where dataset = 'conceptos') using (id_concepto)
+        left join ({units}) as units(id_central, true_units) using (id_central)
+        semi join centrales using (id_central)
+        where id_concepto in {PROFILE_CONCEPTS} and conceptonombre in {PROFILE_LABELS}
+        group by all"""
+    assert_matches_sql(cells, f"from ({firsts}) where text is not null", rough_dir)
+
+
 def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
     target = new_target("all_labels")
     profile.publish_all_labels(sources, target)
@@ -97,7 +146,9 @@ def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
     assert target.read(spark).columns == first_columns
 
     relabelled = sources | {"conceptos": sources["conceptos"].where("id_concepto != 999")}
-    relabelled = with_rows(spark, relabelled, "conceptos", (999, "OTRO"), (999, "id_central"), (999, "A`b"), (999, None))
+    relabelled = with_rows(
+        spark, relabelled, "conceptos", (999, "OTRO"), (999, "id_central"), (999, "A`b"), (999, None)
+    )
     for _ in range(2):
         profile.publish_all_labels(relabelled, target)
     published = target.read(spark)
@@ -110,8 +161,17 @@ def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
 def test_merging_entries_emits_only_real_changes(spark, sources, tmp_path):
     old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
     current = attributes.CurrentAttributes(spark, sources, str(tmp_path))
-    base = current.merge(entries(spark, (1, 1, 1, "a", old), (2, 1, 2, "same", old), (3, 2, 1, "kept", new), (4, 3, 1, "b", None)))
-    later = entries(spark, (5, 1, 1, None, new), (6, 1, 2, "same", new), (7, 2, 1, "stale", old), (8, 3, 1, "c", old), (9, 3, 2, None, new))
+    base = current.merge(
+        entries(spark, (1, 1, 1, "a", old), (2, 1, 2, "same", old), (3, 2, 1, "kept", new), (4, 3, 1, "b", None))
+    )
+    later = entries(
+        spark,
+        (5, 1, 1, None, new),
+        (6, 1, 2, "same", new),
+        (7, 2, 1, "stale", old),
+        (8, 3, 1, "c", old),
+        (9, 3, 2, None, new),
+    )
     current.merge(later)
     current.merge(later)
 
@@ -131,7 +191,13 @@ def test_a_status_from_before_the_first_month_is_no_arrival(spark, sources):
         (5, 1, 4, "retirada", datetime(2021, 4, 1)),
         (6, 3, 4, "operativa", None),
     )
-    expected = [(1, "operativa", 1, 0), (1, "en pruebas", 1, 1), (2, "operativa", 1, 0), (2, "en pruebas", 1, 0), (3, "operativa", 2, 1)]
+    expected = [
+        (1, "operativa", 1, 0),
+        (1, "en pruebas", 1, 1),
+        (2, "operativa", 1, 0),
+        (2, "en pruebas", 1, 0),
+        (3, "operativa", 2, 1),
+    ]
     snapshot = attributes.status_by_month(sources, date(2021, 1, 1), date(2021, 3, 31))
     assert_rows(snapshot, [(date(2021, month, 1), *rest) for month, *rest in expected])
 
@@ -177,7 +243,8 @@ class TestTypeClassifier:
         plants = queries.plant_type_classifier(spark, data_dir(scale)).collect()
         unseen = [plant.predicted_type == plant.known_type for plant in plants if plant.held_out and plant.known_type]
         assert statistics.mean(unseen) >= least_accuracy
-        assert {plant.predicted_type for plant in plants} <= {plant.known_type for plant in plants if not plant.held_out} - {None}
+        trained = {plant.known_type for plant in plants if not plant.held_out} - {None}
+        assert {plant.predicted_type for plant in plants} <= trained
 
     def test_neither_case_nor_held_out_types_affect_a_prediction(self, spark, rough_dir, tmp_path):
         def predictions(sources, name):
@@ -186,16 +253,24 @@ class TestTypeClassifier:
 
         changed = Extracts(spark, rough_dir)
         changed["centrales"] = changed["centrales"].withColumns(
-            {"centraldescripcion": F.upper("centraldescripcion"), "id_centraltipo": F.expr("if(id_central % 5 = 0, 1, id_centraltipo)")}
+            {
+                "centraldescripcion": F.upper("centraldescripcion"),
+                "id_centraltipo": F.expr("if(id_central % 5 = 0, 1, id_centraltipo)"),
+            }
         )
         assert_rows(predictions(changed, "changed"), tuples(predictions(Extracts(spark, rough_dir), "plain")))
 
     @pytest.mark.parametrize(("known_type", "expected"), [(None, None), (99, None), (40, 40)])
     def test_without_text_or_without_training_plants(self, spark, sources, tmp_path, known_type, expected):
-        plants = [{"id_central": 1, "id_centraltipo": known_type}, {"id_central": 5, "id_centraltipo": 40, "centraldescripcion": "sol"}]
+        plants = [
+            {"id_central": 1, "id_centraltipo": known_type},
+            {"id_central": 5, "id_centraltipo": 40, "centraldescripcion": "sol"},
+        ]
         described = models.described_plants(sources | {"centrales": extract(spark, "centrales", plants)})
         predicted = models.classify_types(described, str(tmp_path / "model"))
-        assert_rows(predicted.select("id_central", "held_out", "predicted_type"), [(1, False, expected), (5, True, expected)])
+        assert_rows(
+            predicted.select("id_central", "held_out", "predicted_type"), [(1, False, expected), (5, True, expected)]
+        )
 
 
 class TestNetCapacityImputation:
@@ -204,15 +279,20 @@ class TestNetCapacityImputation:
     @pytest.mark.parametrize(("scale", "largest_error"), [("sf0.01", 0.05), ("sf0.1", 0.03)])
     def test_error_on_held_out_plants(self, spark, scale, largest_error):
         plants = queries.plant_net_capacity_imputation(spark, data_dir(scale)).collect()
-        errors = [abs(plant.predicted_mw / float(plant.net_mw) - 1) for plant in plants if plant.held_out and plant.net_mw]
+        errors = [
+            abs(plant.predicted_mw / float(plant.net_mw) - 1) for plant in plants if plant.held_out and plant.net_mw
+        ]
         assert statistics.median(errors) <= largest_error
         assert all(plant.predicted_mw >= 0 for plant in plants)
 
     def test_a_mistyped_figure_is_ignored_and_a_rare_type_takes_the_overall_ratio(self, spark, tmp_path):
-        nets = [(1, 90, False)] * 4 + [(1, 9000, False)] + [(2, 50, False)] * 3 + [(1, 1, True), (3, None, False), (None, 0, False)]
+        nets = [(1, 90, False)] * 4 + [(1, 9000, False)] + [(2, 50, False)] * 3
+        nets += [(1, 1, True), (3, None, False), (None, 0, False)]
         rows = [(at, kind, Decimal(100), net and Decimal(net), held) for at, (kind, net, held) in enumerate(nets)]
         predicted = models.impute_net_capacity(frame(spark, self.SCHEMA, rows), str(tmp_path))
-        assert_rows(predicted.select("id_central", "predicted_mw"), [(row[0], 50.0 if row[1] == 2 else 90.0) for row in rows])
+        assert_rows(
+            predicted.select("id_central", "predicted_mw"), [(row[0], 50.0 if row[1] == 2 else 90.0) for row in rows]
+        )
 
     def test_nothing_to_train_on(self, spark, tmp_path):
         plants = frame(spark, self.SCHEMA, [(5, 1, Decimal(100), Decimal(90), True)])

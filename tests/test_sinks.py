@@ -42,7 +42,8 @@ def test_partition_overwrite_replaces_an_unpartitioned_table_with_gzip_files(spa
     for rows in (OLD, NEW):
         write_table(frame(spark, SCHEMA, rows), target, "overwrite_partitions")
     assert_rows(target.read(spark), NEW)
-    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in parquet_files(target.path)} == {"GZIP"}
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in parquet_files(target.path)}
+    assert codecs == {"GZIP"}
 
 
 def test_an_unknown_mode_writes_nothing(spark, new_target):
@@ -103,7 +104,9 @@ def test_the_audit_keeps_earlier_records_and_flags_an_empty_load(spark, new_targ
 
     assert_rows(record(2), [("dw_dev_fuel", True, None, 2, "somewhere", "dim", "dev")])
     for _ in range(2):
-        assert_rows(record(0, "replayed"), [("dw_dev_fuel", False, "Failed: bucket empty", 0, "somewhere", "dim", "dev")])
+        assert_rows(
+            record(0, "replayed"), [("dw_dev_fuel", False, "Failed: bucket empty", 0, "somewhere", "dim", "dev")]
+        )
     assert_rows(audit.read(spark).select("row_count"), [(2,), (0,)])
     assert_rows(latest_records(spark, audit).select("row_count"), [(0,)])
 
@@ -173,7 +176,8 @@ class TestCompaction:
 
     def test_a_large_partition_keeps_several_files(self, spark, new_target):
         target = new_target("large")
-        write_table(spark.range(40_000, numPartitions=16).selectExpr("xxhash64(id) as x", "1 as part"), target, "append", ["part"])
+        rows = spark.range(40_000, numPartitions=16).selectExpr("xxhash64(id) as x", "1 as part")
+        write_table(rows, target, "append", ["part"])
         before = tuples(target.read(spark))
         compaction.compact(spark, target, file_bytes=100_000)
         assert len(parquet_files(target.path)) == 4

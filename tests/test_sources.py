@@ -60,7 +60,8 @@ def test_a_job_starts_only_from_exactly_one_valid_record(spark):
     assert record.flag("sanitize_columns") and not record.flag("fail_on_empty")
 
     incomplete = extract(spark, "job_params", [{"config_key": "demanda_dev", "params": "{}"}])
-    for records, complaint in ((valid.limit(0), "no record"), (valid.union(valid), "several"), (incomplete, "ruta_destino")):
+    complaints = {"no record": valid.limit(0), "several": valid.union(valid), "ruta_destino": incomplete}
+    for complaint, records in complaints.items():
         with pytest.raises(UnusableRecordError, match=complaint):
             find_record(records, "demanda_dev")
 

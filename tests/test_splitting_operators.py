@@ -67,7 +67,9 @@ def test_median_and_deviation(spark, loads, max_sorted):
         median = statistics.median(values)
         deviation = statistics.median(abs(value - median) for value in values)
         expected += [(key, value, len(values), median, deviation) for value in values]
-    found = with_median_and_deviation(frame(spark, "key string, mw double", loads), ["key"], "mw", "mid", "mad", max_sorted)
+    found = with_median_and_deviation(
+        frame(spark, "key string, mw double", loads), ["key"], "mw", "mid", "mad", max_sorted
+    )
     assert_rows(found.select("key", "mw", "row_count", "mid", "mad"), expected)
 
 
@@ -117,7 +119,9 @@ def test_sessions_do_not_depend_on_how_events_are_batched(spark, chance):
             expected.append([key, at, at, 1])
 
     def sessions(batch, *earlier):
-        spans = frame(spark, "key int, a timestamp_ntz, z timestamp_ntz, n bigint", [(key, at, at, 1) for key, at in batch])
+        spans = frame(
+            spark, "key int, a timestamp_ntz, z timestamp_ntz, n bigint", [(key, at, at, 1) for key, at in batch]
+        )
         return merge_spans(spans.unionByName(*earlier) if earlier else spans, "key", "a", "z", gap, ["n"])
 
     assert_rows(sessions(events), expected)
@@ -132,7 +136,9 @@ def test_connected_components(spark, chance, max_combined):
     links += [*links[:20], (alone[0], alone[0]), (alone[1], None)]
     chance.shuffle(links)
     components = [chain, hub, ring, *([node] for node in alone)]
-    found = connected_components(frame(spark, "id bigint", zip(ids)), frame(spark, "a bigint, b bigint", links), max_combined)
+    found = connected_components(
+        frame(spark, "id bigint", zip(ids)), frame(spark, "a bigint, b bigint", links), max_combined
+    )
     assert_rows(found, [(node, min(nodes), len(nodes)) for nodes in components for node in nodes])
 
 
@@ -161,7 +167,9 @@ def test_neighbours(spark, chance, max_compared):
 
     expected = []
     for number, plane, x, y in points:
-        others = [((x - x2) ** 2 + (y - y2) ** 2, other) for other, on, x2, y2 in points if on == plane and other != number]
+        others = [
+            ((x - x2) ** 2 + (y - y2) ** 2, other) for other, on, x2, y2 in points if on == plane and other != number
+        ]
         near = [pair for pair in others if pair[0] <= radius**2]
         expected.append((number, plane, len(near), *reversed(min(near, default=(None, None)))))
     rows = frame(spark, "id bigint, plane string, x bigint, y bigint", points)
@@ -185,5 +193,7 @@ def test_edit_distance_join_misses_no_pair(spark, chance, edits, max_side):
 
     left, right = names(), names()
     pairs = [(a, b, edit_distance(a, b)) for a in left for b in right]
-    found = within_edit_distance(frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right)), edits, max_side)
+    found = within_edit_distance(
+        frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right)), edits, max_side
+    )
     assert_rows(found, [pair for pair in pairs if pair[2] <= edits])

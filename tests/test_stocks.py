@@ -5,7 +5,9 @@ from tests.support import assert_rows, extract
 from voltmart.plans.stocks.balances import CorrectedStocks, monthly_movements
 from voltmart.plans.stocks.compliance import reporting_by_company
 
-FIGURE = {"coordinated_id": 1, "facility_id": 1, "fuels_type_id": 1, "stocks_type_id": 1, "stock_date": date(2024, 1, 1)}
+FIGURE = {
+    "coordinated_id": 1, "facility_id": 1, "fuels_type_id": 1, "stocks_type_id": 1, "stock_date": date(2024, 1, 1)
+}
 
 
 def day(number):

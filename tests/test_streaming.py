@@ -71,17 +71,28 @@ def test_an_inversion_alerts_once_whichever_side_comes_first(spark, feed):
     landings = {table: feed.landing(table) for table in SCENARIO_SOURCES.values()}
     feed.play(
         lambda run: demand.alert_on_inversions(spark, landings, feed.path("readings"), feed.path("alerts"), run),
-        {"demanda_medio": [load(10.0), load(9.0, hora=None)], "demanda_alto": [load(1.0, hora=2), load(1.0, hora=None)]},
+        {
+            "demanda_medio": [load(10.0), load(9.0, hora=None)],
+            "demanda_alto": [load(1.0, hora=2), load(1.0, hora=None)],
+        },
         {"demanda_alto": [load(8.0, tag_mes=" ENERO"), load(10.0), load(float("-inf")), load(1.0, vintage=2022)]},
         {"demanda_medio": [load(10.0), load(9.0), load(2.0, hora=2), load(float("nan"))], "demanda_alto": [load(8.0)]},
     )
     expected = [(1, 10.0, 8.0), (1, 9.0, 8.0), (2, 2.0, 1.0)]
-    assert_rows(demand.read_alerts(spark, feed.path("alerts")), [(2023, "B", 2030, "enero", *alert) for alert in expected])
+    assert_rows(
+        demand.read_alerts(spark, feed.path("alerts")), [(2023, "B", 2030, "enero", *alert) for alert in expected]
+    )
 
 
 def entry(row_pos, minute, value="v", sheet=1, field=1):
     time = None if minute is None else NOON + timedelta(minutes=minute)
-    return {"row_pos": row_pos, "id_ftaplicada": sheet, "id_fte_dato": field, "fta_datovalortexto": value, "fecha_registro": time}
+    return {
+        "row_pos": row_pos,
+        "id_ftaplicada": sheet,
+        "id_fte_dato": field,
+        "fta_datovalortexto": value,
+        "fecha_registro": time,
+    }
 
 
 def test_first_and_latest_attributes_ignore_the_order_of_arrival(spark, feed):
@@ -108,7 +119,10 @@ def test_a_late_entry_joins_two_sessions(spark, feed):
     expected = [(1, 0, 60, 4, 1), (1, 91, 91, 1, 0), (2**20, 30, 30, 1, 0)]
     assert_rows(
         sheets.read_edit_sessions(spark, feed.path("table")),
-        [(sheet, NOON + timedelta(minutes=a), NOON + timedelta(minutes=z), *counts) for sheet, a, z, *counts in expected],
+        [
+            (sheet, NOON + timedelta(minutes=a), NOON + timedelta(minutes=z), *counts)
+            for sheet, a, z, *counts in expected
+        ],
     )
 
 
@@ -126,7 +140,9 @@ def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database):
     for target in targets.tables[FACILITIES]:
         assert_rows(target.read(spark), [(1, "a"), (1, "A"), (2, None)])
     assert_rows(targets.audit.read(spark).select("row_count"), [(2,), (3,)])
-    assert_rows(spark.read.parquet(f"{targets.rejects}/{FACILITIES}_stream").select("reason"), [("overflow",), ("null_id",)])
+    assert_rows(
+        spark.read.parquet(f"{targets.rejects}/{FACILITIES}_stream").select("reason"), [("overflow",), ("null_id",)]
+    )
 
 
 def declaration(number, hours_later, quantity=None, fuel=1, declared_at=NOON):
@@ -149,6 +165,12 @@ def test_resent_declarations_count_once_and_late_ones_apart(spark, feed):
     assert_rows(spark.read.parquet(feed.path("late")).select("id"), [(4,), (6,)])
 
 
+def test_declarations_from_before_1970_count(spark, feed):
+    clocks = [datetime(1900, 1, 1), datetime(1970, 1, 1)]
+    feed.play(total_by_day(feed), *({"declarations_stocks": [{"declared_at": at, "received_at": at}]} for at in clocks))
+    assert_rows(stocks.read_daily_totals(spark, feed.path("totals")), [(at.date(), None, 1, None, 0) for at in clocks])
+
+
 def test_files_that_land_far_out_of_order_are_not_lost_in_silence(feed):
     with pytest.raises(RuntimeError, match="behind the watermark"):
         feed.play(total_by_day(feed), *({"declarations_stocks": [declaration(1, hours)]} for hours in (900, 1)))

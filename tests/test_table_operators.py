@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, frame, tuples
 from voltmart.operators.columns import cast_columns, exclude, project, rename, sanitize_columns, stamp
-from voltmart.operators.joins import broadcast_if_small, count_children, lookup
+from voltmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, count_children, lookup
 from voltmart.operators.pivot import first_values, widen
 from voltmart.operators.profiling import heavy_keys, profile_columns
 from voltmart.operators.reshape import copy_differences, keep_first, keep_last, repeat_rows, stack_tagged
@@ -74,6 +74,13 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, configure):
         assert joined.count() == 50
 
 
+def test_a_few_long_texts_are_too_much_to_broadcast_however_well_they_compress(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = spark.range(8).selectExpr("id", f"repeat('x', {MAX_BROADCAST_BYTES // 8}) as text")
+    joined = lookup(spark.range(100), broadcast_if_small(table), "id", "inner").select(F.length("text"))
+    assert "Broadcast" not in executed_plan(joined)
+
+
 def test_a_childless_parent_counts_zero(spark):
     parents = frame(spark, "key int", [(1,), (2,), (None,)])
     children = frame(spark, "key int", [(1,), (1,), (None,)])
@@ -109,7 +116,9 @@ def test_tables_compare_as_multisets(spark):
 @pytest.mark.parametrize("max_parents", [1, 16])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_first_values_are_ordered_from_the_top_level_down(spark, max_parents, nulls_match):
-    entries = [(7, "a", "late", 9), (7, "a", None, 8), (5, "a", "low sheet", 1), (5, "b", "only", 2), (None, "c", "lost", 0)]
+    entries = [
+        (7, "a", "late", 9), (7, "a", None, 8), (5, "a", "low sheet", 1), (5, "b", "only", 2), (None, "c", "lost", 0)
+    ]
     entries = frame(spark, "sheet int, label string, value string, at int", [*entries, (None, "a", "null last", 0)])
     levels = [
         frame(spark, "sheet int, site int", [(7, 1), (7, 1), (5, 2), (None, 1)]),
@@ -121,7 +130,9 @@ def test_first_values_are_ordered_from_the_top_level_down(spark, max_parents, nu
 
 
 def test_widening_keeps_unused_columns_and_keys_without_listed_attributes(spark):
-    values = frame(spark, "key int, label string, value string", [(1, "it's 1.2", "x"), (2, "other", "y"), (3, None, "z")])
+    values = frame(
+        spark, "key int, label string, value string", [(1, "it's 1.2", "x"), (2, "other", "y"), (3, None, "z")]
+    )
     wide = widen(values, "key", "label", "value", {"it's 1.2": "it's 1.2", "unused": "never"})
     assert wide.columns == ["key", "it's 1.2", "unused"]
     assert_rows(wide, [(1, "x", None), (2, None, None), (3, None, None)])

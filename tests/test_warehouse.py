@@ -31,14 +31,17 @@ def test_a_failed_job_is_reported_and_stops_no_other(spark, extracts):
     ]
     assert list_names(spark, root) == ["qa", "raw"]
     assert list_names(spark, join_path(root, "qa")) == ["fact_demanda_proyectada"]
-    assert [row[:2] for row in tuples(jobs.table_inventory(spark, outcomes))] == [("dw_qa_demand", "fact_demanda_proyectada")]
+    listed = [row[:2] for row in tuples(jobs.table_inventory(spark, outcomes))]
+    assert listed == [("dw_qa_demand", "fact_demanda_proyectada")]
     assert jobs.table_inventory(spark, reported).isEmpty()
 
 
 def test_a_record_can_ask_for_strict_keys(spark, rough_dir):
     extracts = Extracts(spark, rough_dir)
     strict = extracts["job_params"].withColumn("params", F.regexp_replace("params", r"^\{", '{"strict_keys": true,'))
-    (outcome,) = jobs.refresh(strict, ["combustible_qa"], root=warehouse_with_sources_of(spark, extracts, "combustible"))
+    (outcome,) = jobs.refresh(
+        strict, ["combustible_qa"], root=warehouse_with_sources_of(spark, extracts, "combustible")
+    )
     assert isinstance(outcome.error, RefusedLoadError) and "dim_scvic_centrales" in str(outcome)
 
 

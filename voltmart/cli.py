@@ -26,7 +26,7 @@ from voltmart.sources.parameters import JobRecord, find_record
 from voltmart.sources.parquet import read_dataset
 from voltmart.storage import join_path
 from voltmart.streaming import jobs as streams
-from voltmart.streaming.runs import StreamRun, finish
+from voltmart.streaming.runs import StreamRun, supervise
 
 QUERY_MODULES = (warehouse, demand, plants, fuel, stocks, entities)
 _ROWS_SHOWN = 40
@@ -96,9 +96,7 @@ def _follow(arguments: Namespace) -> int:
     """Process extract files as they land, going on from where the last run with this output stopped."""
     spark = build_session()
     run = StreamRun(join_path(arguments.output, "checkpoint"), arguments.every)
-    query = STREAMS[arguments.name](spark, Extracts(spark, arguments.data), arguments.output, run)
-    query.awaitTermination()
-    finish(query)
+    supervise(STREAMS[arguments.name](spark, Extracts(spark, arguments.data), arguments.output, run))
     return 0
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *[0-9]{1,9}([.,][0-9]{1,3})? *\z"
 _DAY_FIRST_DATE = r"\A([0-9]{2})([-/])([0-9]{2})\2([0-9]{4})\z"
 _ISO_DATE = r"\A(?:18|19|20|21)[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+_COMBINING_MARKS = r"\p{InCombiningDiacriticalMarks}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,7 +28,7 @@ def token(text: Column | str, position: int, separator: str = "_") -> Column:
 
 def fold_name(name: Column | str) -> Column:
     """A name without its styling: no case, no Spanish accents, and one space between words."""
-    unaccented = F.regexp_replace(F.translate(F.lower(name), "áéíóúüñ", "aeiouun"), r"[̀-ͯ]", "")
+    unaccented = F.regexp_replace(F.translate(F.lower(name), "áéíóúüñ", "aeiouun"), _COMBINING_MARKS, "")
     return F.trim(F.regexp_replace(unaccented, "[^a-z0-9]+", " "))
 
 

@@ -107,8 +107,8 @@ def roots_and_depths(parents: DataFrame) -> DataFrame:
     climbing = parents.where("parent is not null").selectExpr("node", "parent as ahead", "1L as steps", "false as done")
     while True:
         onward = finished.unionByName(climbing).toDF("ahead", "further", "more_steps", "arrived")
-        moved = lookup(climbing, onward, "ahead", "inner")
-        moved = scratch.store(moved.selectExpr("node", "further", "steps + more_steps", "arrived").toDF(*climbing.columns))
+        jump = ("node", "further as ahead", "steps + more_steps as steps", "arrived as done")
+        moved = scratch.store(lookup(climbing, onward, "ahead", "inner").selectExpr(*jump))
         if moved.where("done").isEmpty():
             break
         finished, climbing = finished.unionByName(moved.where("done")), moved.where("not done")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.names import quote
 from voltmart.operators.columns import rename
+from voltmart.scratch import Scratch
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(
@@ -36,7 +37,7 @@ def lookup(
     aliases = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
     tests = [f"{quote(key)} <=> {alias}" for key, alias in aliases.items()]
     if not nulls_match:
-        tests += [f"{alias} is not null" for alias in aliases.values()]
+        tests += [f"{quote(key)} is not null and {alias} is not null" for key, alias in aliases.items()]
     condition = F.expr(" and ".join(tests))
     if where is not None:
         condition &= where
@@ -49,13 +50,18 @@ def count_children(parents: DataFrame, children: DataFrame, on: str, name: str,
     return lookup(parents, counts, on, nulls_match=nulls_match).fillna({name: 0})
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Measure ``table`` and mark it for broadcast if it is small; otherwise leave it to a shuffle join.
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, scratch: Scratch | None = None
+) -> DataFrame:
+    """Compute ``table`` once, and mark it for broadcast if its rows and bytes are few. Otherwise joins shuffle it.
 
-    Spark can't tell the size of a join or an aggregate before running it, and by then has already shuffled
-    the large side. At most ``max_rows + 1`` rows are fetched, and a table that fits isn't computed again.
+    Spark can't tell the size of a join or an aggregate before running it, and by then has already shuffled the
+    large side. The table is measured where it is stored, in ``scratch`` if given, so none of it is fetched.
     """
-    fetched = table.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(fetched, table.schema))
+    stored = (scratch or Scratch(table.sparkSession, "measured")).store(table)
+    # One row too many settles the question, so a large table is not read again in full.
+    widths = stored.select(F.octet_length(F.to_json(F.struct("*"))).alias("width")).limit(max_rows + 1)
+    rows, size = widths.agg(F.count("*"), F.sum("width")).first()
+    if not rows:
+        return stored.limit(0)
+    return F.broadcast(stored) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else stored

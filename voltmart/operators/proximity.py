@@ -55,7 +55,7 @@ def _search(sites: DataFrame, radius: int, max_compared: int, scratch: Scratch)
     findings = []
     while True:
         members = _in_cells(sites, bits)
-        crowded = broadcast_if_small(_bounding_boxes(members).where(F.col("sites") > max_compared))
+        crowded = broadcast_if_small(_bounding_boxes(members).where(F.col("sites") > max_compared), scratch=scratch)
         if crowded.isEmpty():
             findings.append(_compare(probes, members, limit))
             break

@@ -26,16 +26,15 @@ def within_edit_distance(left: DataFrame, right: DataFrame, edits: int, max_side
     """
     scratch = Scratch(left.sparkSession, "edit-distance")
     # "width" is the length of "rest" among the bucket's right texts; a left text tries each width in reach.
-    probes = left.toDF("text").selectExpr(
-        "text", "true as probe", f"explode(sequence(greatest(length(text) - {edits}, 0), length(text) + {edits})) as width"
-    )
+    widths = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {edits})"
+    probes = left.toDF("text").selectExpr("text", "true as probe", f"explode({widths}) as width")
     indexed = right.toDF("text").selectExpr("text", "false as probe", "length(text) as width")
     entries = probes.unionByName(indexed).selectExpr("*", "text as rest", "bigint(width) as bucket")
 
     settled = []
     while True:
         entries = scratch.store(_cut(entries, edits))
-        crowded = broadcast_if_small(_crowded_buckets(entries, edits, max_side))
+        crowded = broadcast_if_small(_crowded_buckets(entries, edits, max_side), scratch=scratch)
         if crowded.isEmpty():
             break
         roomy, entries = split_by_keys(entries, crowded)

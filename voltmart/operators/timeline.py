@@ -48,7 +48,8 @@ def _run_in_chunks(rows: DataFrame, keys: Sequence[str], time: str, wanted: Mapp
     rows = rows.withColumn("_chunk", time_slot(time, _CHUNK_SECONDS))
     carried = {f"_carried_{name}": running for name, running in wanted.items()}
     totals = rows.groupBy(*chunk).agg(*(each.aggregate(each.value).alias(name) for name, each in carried.items()))
-    across = _run_whole(totals, keys, "_chunk", {name: each._replace(value=F.col(name)) for name, each in carried.items()})
+    over_totals = {name: each._replace(value=F.col(name)) for name, each in carried.items()}
+    across = _run_whole(totals, keys, "_chunk", over_totals)
     both = _run_whole(rows, chunk, time, wanted).join(across, chunk)
     combined = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in wanted.items()}
     return both.withColumns(combined).drop("_chunk", *carried)

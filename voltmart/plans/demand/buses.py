@@ -22,8 +22,11 @@ def bus_dimension(forecasts: DataFrame) -> DataFrame:
     places = keep_first(votes, ["nombre_barra", "vintage"], ["most_rows_first", *_PLACE])
 
     place, history = F.struct(*_PLACE), Window.partitionBy("nombre_barra").orderBy("vintage")
-    marks = {"moved": ~F.lag(place).over(history).eqNullSafe(place), "is_last": F.lead("vintage").over(history).isNull()}
-    versions = places.withColumns(marks).withColumn("version", F.count_if("moved").over(history).cast("int"))
+    versions = (
+        places.withColumn("moved", ~F.lag(place).over(history).eqNullSafe(place))
+        .withColumn("is_last", F.lead("vintage").over(history).isNull())
+        .withColumn("version", F.count_if("moved").over(history).cast("int"))
+    )
     return versions.groupBy("nombre_barra", "version", *_PLACE).agg(
         F.expr("min(vintage) as first_vintage"),
         F.expr("max(vintage) as last_vintage"),

@@ -10,6 +10,7 @@ from voltmart.operators.columns import stamp
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.reshape import stack
 from voltmart.plans.demand.forecasts import MEASURE
+from voltmart.scratch import Scratch
 from voltmart.sinks.versioned import VersionedTable
 
 _SERIES = ["escenario", "nombre_barra", "ano"]
@@ -29,10 +30,11 @@ class CurrentForecast:
         """
         batch = forecasts.dropna(subset=_SERIES)
         stored = self.table.stored_near(batch)
-        upsets = broadcast_if_small(_upsets(stored, batch))
-        kept = lookup(stored, upsets.where("not is_new"), _OFFER, "semi")
-        added = lookup(batch, upsets.where("is_new"), _OFFER, "anti")
-        self.table.commit(stack([kept, added]), regroup=False)
+        with Scratch(self.table.spark, "forecast-merge") as scratch:
+            upsets = broadcast_if_small(_upsets(stored, batch), scratch=scratch)
+            kept = lookup(stored, upsets.where("not is_new"), _OFFER, "semi")
+            added = lookup(batch, upsets.where("is_new"), _OFFER, "anti")
+            self.table.commit(stack([kept, added]), regroup=False)
 
     def summary(self) -> DataFrame:
         """Per stored series: its vintage, its number of rows, and the mean of its finite measures."""

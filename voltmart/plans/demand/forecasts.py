@@ -42,7 +42,9 @@ def hourly(forecasts: DataFrame, *required: str) -> DataFrame:
     return measured(forecasts, *required).where(F.col("hora").between(HOURS[0], HOURS[-1]))
 
 
-def typical_days(forecasts: DataFrame, keys: Sequence[str] = SERIES, arrays: Mapping[str, str] | None = None) -> DataFrame:
+def typical_days(
+    forecasts: DataFrame, keys: Sequence[str] = SERIES, arrays: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per non-null key and ``month``, with the day's 24 ``loads`` as an array.
 
     An hour given repeatedly takes its greatest measure, and a missing one is null. A day's hours are stored

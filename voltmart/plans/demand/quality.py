@@ -63,10 +63,13 @@ def hour_gaps(forecasts: DataFrame) -> DataFrame:
     A series is reduced to one bit per slot, so its rows are neither sorted nor shuffled. Written out as a
     ``pattern`` of ones and zeros, each of its runs of zeros is a gap.
     """
-    slots, width = len(MONTHS) * len(HOURS), 2 * len(HOURS)
     position = ((month_number("tag_mes") - 1) * len(HOURS) + F.col("hora") - 1).cast("int")
     present = hourly(forecasts, *SERIES).select(*SERIES, position.alias("bit")).where("bit >= 0")
-    words = (f"bit_or(if(bit div {width} = {word}, shiftleft(1L, bit % {width}), 0L))" for word in range(slots // width))
+    width = 2 * len(HOURS)
+    words = (
+        f"bit_or(if(bit div {width} = {word}, shiftleft(1L, bit % {width}), 0L))"
+        for word in range(len(MONTHS) * len(HOURS) // width)
+    )
     digits = ", ".join(f"rpad(reverse(bin({word})), {width}, '0')" for word in words)
     patterns = present.groupBy(*SERIES).agg(F.expr(f"concat({digits}) as pattern"))
 

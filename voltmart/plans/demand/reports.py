@@ -61,8 +61,11 @@ def vintage_revision(forecasts: DataFrame) -> DataFrame:
     series = ["escenario", "nombre_barra", "ano"]
     means = measured(forecasts, *series).groupBy(*series, "vintage").agg(F.avg(MEASURE).alias("mean_mw"))
     vintages = Window.partitionBy(*series).orderBy("vintage")
-    previous = {"previous_vintage": F.lag("vintage").over(vintages), "previous_mean_mw": F.lag("mean_mw").over(vintages)}
-    return means.withColumns(previous).withColumn("ratio", ratio_if_positive("mean_mw", "previous_mean_mw"))
+    return (
+        means.withColumn("previous_vintage", F.lag("vintage").over(vintages))
+        .withColumn("previous_mean_mw", F.lag("mean_mw").over(vintages))
+        .withColumn("ratio", ratio_if_positive("mean_mw", "previous_mean_mw"))
+    )
 
 
 def coincident_peak(forecasts: DataFrame) -> DataFrame:
@@ -77,7 +80,9 @@ def coincident_peak(forecasts: DataFrame) -> DataFrame:
     joint_loads = f"transform(array({sums}), mw -> {round_to_thousandths('mw')}) as joint"
     months = days.groupBy(*group, "month").agg(F.expr(joint_loads)).selectExpr(*group, f"{_peak_of('joint')} as peak")
 
-    years = stack([buses, months]).groupBy(*group).agg(F.expr("max(peak) as peak"), F.expr("sum(own_peak) as bus_peaks_mw"))
+    years = stack([buses, months]).groupBy(*group).agg(
+        F.expr("max(peak) as peak"), F.expr("sum(own_peak) as bus_peaks_mw")
+    )
     peaks = years.selectExpr(
         *group, "peak.value as peak_mw", "-peak.month as peak_month", "-peak.hour as peak_hour", "bus_peaks_mw"
     )

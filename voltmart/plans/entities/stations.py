@@ -21,10 +21,13 @@ def crosswalk(stations: DataFrame, plants: DataFrame) -> DataFrame:
     Only the rest, plants with several names that are reached by a station's rarer names, are looked at singly.
     """
     scratch = Scratch(plants.sparkSession, "crosswalk")
-    bearers = plants.select("id_central", fold_name("centralnombre").alias("name")).dropna().where("name != ''").distinct()
+    bearers = plants.select("id_central", fold_name("centralnombre").alias("name"))
+    bearers = bearers.where("id_central is not null and name != ''").distinct()
     bearers = scratch.store(count_children(bearers, bearers, "id_central", "names"))
     per_name = bearers.groupBy("name").agg(
-        F.expr("count_if(names = 1) as sole"), F.expr("count_if(names > 1) as shared"), F.expr("min(id_central) as first")
+        F.expr("count_if(names = 1) as sole"),
+        F.expr("count_if(names > 1) as shared"),
+        F.expr("min(id_central) as first"),
     )
 
     names = stations.where("id is not null").select(F.col("id").alias("station_id"), fold_name("name").alias("name"))
@@ -56,4 +59,5 @@ def near_matches(stations: DataFrame, plants: DataFrame, errors: int = MAX_TYPIN
     def folded(records: DataFrame, column: str, name: str) -> DataFrame:
         return records.select(fold_name(column).alias(name)).where(F.col(name) != "").distinct()
 
-    return within_edit_distance(folded(stations, "name", "station_name"), folded(plants, "centralnombre", "plant_name"), errors)
+    station_names, plant_names = folded(stations, "name", "station_name"), folded(plants, "centralnombre", "plant_name")
+    return within_edit_distance(station_names, plant_names, errors)

@@ -69,8 +69,8 @@ def stock_types(sources: Sources) -> Dimension:
         ("titles_stocks_reports", "id_titles_stocks_report", "nombre_titulo_grupo"),
     ):
         types = lookup(types, sources[source].select("id", "name").toDF(key, name), key, "inner", nulls_match=True)
-    types = types.select("id_declarations_stocks_types", "nombre_grupo", "id_titles_stocks_report", "nombre_titulo_grupo")
-    return Dimension(cast_columns(types, {"id_titles_stocks_report": "string"}))
+    columns = ("id_declarations_stocks_types", "nombre_grupo", "id_titles_stocks_report", "nombre_titulo_grupo")
+    return Dimension(cast_columns(types, {"id_titles_stocks_report": "string"}).select(*columns))
 
 
 def generating_units(sources: Sources) -> Dimension:

@@ -64,15 +64,17 @@ class FuelTargets:
     @classmethod
     def under(cls, root: str, database: str, staging_database: str) -> FuelTargets:
         """Targets in the folders ``<root>/<database>/<table>``."""
-        tables = {
-            table: Mirrored(*(Target(join_path(root, name, table), name, table) for name in (database, staging_database)))
-            for table in BUILDERS
-        }
+
+        def place(database: str, table: str) -> Target:
+            return Target(join_path(root, database, table), database, table)
+
+        tables = {table: Mirrored(place(database, table), place(staging_database, table)) for table in BUILDERS}
         return cls._with_logs(tables, join_path(root, database), database)
 
     @classmethod
     def _with_logs(cls, tables: Mapping[str, Mirrored], folder: str, database: str) -> FuelTargets:
-        return cls(tables, Target(join_path(folder, AUDIT_TABLE), database, AUDIT_TABLE), join_path(folder, _REJECTS_FOLDER))
+        audit = Target(join_path(folder, AUDIT_TABLE), database, AUDIT_TABLE)
+        return cls(tables, audit, join_path(folder, _REJECTS_FOLDER))
 
 
 def publish_dimensions(
@@ -118,7 +120,9 @@ def _audit(prepared: Mapping[str, DataFrame], targets: FuelTargets, fail_on_empt
         raise EmptyLoadError(f"no rows for {sorted(empty)}; nothing was published")
 
 
-def publish_strictly(spark: SparkSession, dimensions: dict[str, Dimension], targets: FuelTargets, **options) -> DataFrame:
+def publish_strictly(
+    spark: SparkSession, dimensions: dict[str, Dimension], targets: FuelTargets, **options
+) -> DataFrame:
     """Publish only the dimensions in which every id fits 32 bits, and report on those with such ids.
 
     ``options`` are those of :func:`publish_dimensions`.
@@ -126,7 +130,8 @@ def publish_strictly(spark: SparkSession, dimensions: dict[str, Dimension], targ
     report = key_report(dimensions).withColumn("published", F.expr("null_id_rows + overflow_rows = 0"))
     report = materialize(report, "key-report")
     refused = _refused(report)
-    publish_dimensions(spark, {table: each for table, each in dimensions.items() if table not in refused}, targets, **options)
+    passed = {table: dimension for table, dimension in dimensions.items() if table not in refused}
+    publish_dimensions(spark, passed, targets, **options)
     return report
 
 

@@ -136,7 +136,9 @@ def status_by_month(sources: Sources, first_month: date, last_month: date) -> Da
         F.coalesce(F.lead("since").over(history) - 1, last).alias("through"),
         (~F.lag("status").over(history).eqNullSafe(F.col("status"))).alias("is_new"),
     )
-    alike = spells.groupBy("status", "since", "through").agg(F.expr("count(*) as plants"), F.expr("count_if(is_new) as new"))
+    alike = spells.groupBy("status", "since", "through").agg(
+        F.expr("count(*) as plants"), F.expr("count_if(is_new) as new")
+    )
     months = alike.withColumn("month", F.expr("explode(sequence(since, through))")).where(F.col("month") >= first)
     return months.groupBy(month_start(F.col("month")).alias("month_start"), "status").agg(
         F.expr("sum(plants) as plants"), F.expr("sum(if(month = since, new, 0)) as arrivals")

@@ -89,7 +89,8 @@ def supply_margin(sources: Sources, forecasts: DataFrame, vintage: int) -> DataF
     loads = measured(forecasts.where(F.col("vintage") == vintage), "nombre_barra", "ano")
     peaks = loads.groupBy("escenario", "nombre_barra", "ano").agg(F.max(MEASURE).alias("peak_mw"))
     margins = peaks.join(supply, "nombre_barra", "left").fillna(0, ["plants", "capacity_mw"])
-    return margins.select(*peaks.columns, "plants", "capacity_mw", ratio_if_positive("capacity_mw", "peak_mw").alias("cover"))
+    cover = ratio_if_positive("capacity_mw", "peak_mw").alias("cover")
+    return margins.select(*peaks.columns, "plants", "capacity_mw", cover)
 
 
 def nearby_plants(sources: Sources, radius_m: int = 2000) -> DataFrame:
@@ -103,5 +104,9 @@ def nearby_plants(sources: Sources, radius_m: int = 2000) -> DataFrame:
     )
     located = points.where("x > 0 and y > 0").where(F.col("plane").rlike(r"\A[0-9]{2}[A-Z]\z"))
     return neighbours_within(located, radius_m * _MM_PER_M).selectExpr(
-        "id as id_central", "plane as zone", "neighbours", "nearest_id", f"sqrt(squared_distance) / {_MM_PER_M} as distance_m"
+        "id as id_central",
+        "plane as zone",
+        "neighbours",
+        "nearest_id",
+        f"sqrt(squared_distance) / {_MM_PER_M} as distance_m",
     )

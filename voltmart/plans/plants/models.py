@@ -73,4 +73,5 @@ def impute_net_capacity(plants: DataFrame, model_path: str) -> DataFrame:
     model = plants.sparkSession.read.schema(ratios.schema).parquet(model_path)
     typed = lookup(plants, model.where("not all_types").select("id_centraltipo", "ratio"), "id_centraltipo")
     ratio = F.coalesce("ratio", model.where("all_types").select("ratio").scalar())
-    return typed.select("id_central", "gross_mw", "net_mw", "held_out", (F.col("gross_mw") * ratio).alias("predicted_mw"))
+    predicted = (F.col("gross_mw") * ratio).alias("predicted_mw")
+    return typed.select("id_central", "gross_mw", "net_mw", "held_out", predicted)

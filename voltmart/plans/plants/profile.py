@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from voltmart.operators.columns import project
 from voltmart.operators.joins import count_children, lookup
 from voltmart.operators.pivot import widen
-from voltmart.plans.plants.concepts import (
-    MASTER_COLUMNS,
-    PLANT_INSTALLATION,
-    PROFILE_CONCEPTS,
-    PROFILE_LABELS,
-    UNIT_INSTALLATION,
-)
+from voltmart.plans.plants.concepts import MASTER_COLUMNS, PROFILE_CONCEPTS, PROFILE_LABELS, UNIT_INSTALLATION
 from voltmart.plans.plants.sheets import (
     VALUE,
     distinct_plants,
@@ -36,6 +30,7 @@ from voltmart.sources.parquet import read_datasets
 
 UNIT_COUNT = "cantidad_unidades"
 MAX_LABEL_COLUMNS = 4_000
+CORRECTED_RULES = {"pool_by": "id_central", "true_unit_counts": True, "nulls_match": False}
 
 
 class NameLookup(NamedTuple):
@@ -101,8 +96,13 @@ def pooled_unit_counts(
 
 
 def run_plant_job(spark: SparkSession, record: JobRecord) -> Target:
-    """Build the profile from the record's eleven sources and publish it as the record says."""
-    profile = plant_profile(read_datasets(spark, record.paths(PLANT_SOURCE_KEYS)))
+    """Build the profile from the record's eleven sources and publish it as the record says.
+
+    Its optional ``corrected_rules`` gives each plant id its own attributes and its true number of units, and keeps
+    null ids from matching.
+    """
+    rules = CORRECTED_RULES if record.flag("corrected_rules") else {}
+    profile = plant_profile(read_datasets(spark, record.paths(PLANT_SOURCE_KEYS)), **rules)
     target = Target(record.path("ruta_destino"), record.params["database"], record.params["table"])
     write_table(profile, target, record.params["write_mode"], sanitize_names=record.flag("sanitize_columns"))
     return target

@@ -69,7 +69,8 @@ def dropped_plants(sources: Sources) -> DataFrame:
     plants = materialize(plants, "plant-steps")
     kept_names = plants.where(F.col("steps") == complete).select("centralnombre").distinct()
     reason = F.when(F.col("centralnombre").isNull(), "null_name").otherwise(F.get(F.lit(_DEAD_ENDS), "steps"))
-    return lookup(plants, kept_names, "centralnombre", "anti").select("id_central", "centralnombre", reason.alias("reason"))
+    dropped = lookup(plants, kept_names, "centralnombre", "anti")
+    return dropped.select("id_central", "centralnombre", reason.alias("reason"))
 
 
 def unit_count_differences(sources: Sources) -> DataFrame:
@@ -89,9 +90,10 @@ def attribute_coverage(sources: Sources) -> DataFrame:
         F.expr("count(*) as entered"), F.expr(f"count_if(trim({VALUE}) != '') as filled")
     )
     concepts = F.explode(F.lit(list(PROFILE_CONCEPTS)).cast("array<bigint>")).alias("id_concepto")
-    expected = plants.groupBy("id_centraltipo").agg(F.expr("count(*) as plants")).select("id_centraltipo", concepts, "plants")
-    coverage = lookup(expected, found, ["id_centraltipo", "id_concepto"], nulls_match=True).fillna(0, ["entered", "filled"])
-    return coverage.withColumn("filled_share", F.expr("filled / plants"))
+    types = plants.groupBy("id_centraltipo").agg(F.expr("count(*) as plants"))
+    expected = types.select("id_centraltipo", concepts, "plants")
+    coverage = lookup(expected, found, ["id_centraltipo", "id_concepto"], nulls_match=True)
+    return coverage.fillna(0, ["entered", "filled"]).withColumn("filled_share", F.expr("filled / plants"))
 
 
 def unit_capacity_check(sources: Sources) -> DataFrame:

@@ -24,20 +24,24 @@ EXPORT_EXCLUSIONS = (
 )
 
 
-def plant_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the plant job from its eleven source folders, and read the 39-column profile back."""
-    params = {
-        **raw_folders(PLANT_SOURCE_KEYS),
-        "ruta_destino": "dev/perfil_centrales",
-        "table": "perfil_centrales",
-        "write_mode": "overwrite",
-        "database": DATABASE,
-    }
-    record = find_record(new_record(spark, "centrales_dev", params), "centrales_dev", Scratch(spark, "plants").path())
+def _load_profile(spark: SparkSession, data_dir: str, table: str, **flags: bool) -> DataFrame:
+    target = {"ruta_destino": f"dev/{table}", "table": table, "write_mode": "overwrite", "database": DATABASE}
+    records = new_record(spark, "centrales_dev", raw_folders(PLANT_SOURCE_KEYS) | target | flags)
+    record = find_record(records, "centrales_dev", Scratch(spark, "plants").path())
     Extracts(spark, data_dir).unpack(record.paths(PLANT_SOURCE_KEYS))
     return profile.run_plant_job(spark, record).read(spark)
 
 
+def plant_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the plant job from its eleven source folders, and read the 39-column profile back."""
+    return _load_profile(spark, data_dir, "perfil_centrales")
+
+
+def plant_profile_corrected_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the plant job without pooling namesakes, under column names that any catalog accepts."""
+    return _load_profile(spark, data_dir, "perfil_centrales_corregido", corrected_rules=True, sanitize_columns=True)
+
+
 def plant_master_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plant dimension with exactly one row per plant id."""
     return profile.master_dimension(Extracts(spark, data_dir))

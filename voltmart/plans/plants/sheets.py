@@ -68,7 +68,9 @@ def installation_values(
     return first_values(entries, fields.columns[-1], VALUE, "row_pos", levels, nulls_match)
 
 
-def plant_values(sources: Sources, fields: DataFrame, *higher_levels: DataFrame, nulls_match: bool = False) -> DataFrame:
+def plant_values(
+    sources: Sources, fields: DataFrame, *higher_levels: DataFrame, nulls_match: bool = False
+) -> DataFrame:
     """Each plant's first value, by installation, sheet and file order, on the sheets of the plant itself."""
     own = installations(sources, PLANT_INSTALLATION)
     return installation_values(sources, fields, own, *higher_levels, nulls_match=nulls_match)

@@ -22,6 +22,10 @@ DIMENSION_KEYS = {
     "fuel_type": ("fuels_type_id", ("fuels_types",)),
     "stock_type": ("stocks_type_id", ("declarations_stocks_types",)),
 }
+FACT_COLUMNS = (
+    "id", "stock_date", "quantity", "nombre_empresa", "nombre_central", "nombre_tipo_combustible", "nombre_grupo",
+    "nombre_titulo_grupo", "nombre_unidad_generadora",
+)
 
 
 def stock_fact(sources: Sources) -> DataFrame:
@@ -30,8 +34,13 @@ def stock_fact(sources: Sources) -> DataFrame:
     The registers repeat their keys, so each is first reduced to the smallest name per key. The lookups then
     neither add nor drop declarations.
     """
-    fact = sources["declarations_stocks"].distinct()
+    # The registers that grow come first, so that the catalog's names are not carried through their shuffles.
     dimensions = [
+        _parent_names(
+            sources["configurations"],
+            "configuration_id",
+            _names(sources["power_plant"], "power_plant_id", "nombre_unidad_generadora"),
+        ),
         _names(sources["coordinated"].where(IS_ACTIVE), "coordinated_id", "nombre_empresa"),
         _names(facility_records(sources), "facility_id", "nombre_central"),
         _names(sources["fuels_types"], "fuels_type_id", "nombre_tipo_combustible"),
@@ -41,15 +50,11 @@ def stock_fact(sources: Sources) -> DataFrame:
             _names(sources["declarations_groups"], "declarations_groups_type_id", "nombre_grupo"),
             _names(sources["titles_stocks_reports"], "titles_stocks_report_id", "nombre_titulo_grupo"),
         ),
-        _parent_names(
-            sources["configurations"],
-            "configuration_id",
-            _names(sources["power_plant"], "power_plant_id", "nombre_unidad_generadora"),
-        ),
     ]
+    fact = sources["declarations_stocks"].distinct()
     for names in run_each(fact.sparkSession, broadcast_if_small, dimensions):
         fact = lookup(fact, names, names.columns[0])
-    return fact.select("id", "stock_date", "quantity", *(name for names in dimensions for name in names.columns[1:]))
+    return fact.select(*FACT_COLUMNS)
 
 
 def _names(records: DataFrame, key: str, name: str) -> DataFrame:

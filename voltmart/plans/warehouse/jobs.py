@@ -9,8 +9,8 @@ from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from voltmart.operators.columns import stamp
 from voltmart.operators.reshape import stack
 from voltmart.parallel import run_each
 from voltmart.plans.demand.fact import run_demand_job
@@ -91,5 +91,5 @@ def table_inventory(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFra
     tables = {target: target.read(spark) for outcome in outcomes for target in outcome.tables}
     if not tables:
         return spark.createDataFrame([], "database string, table_name string, row_count bigint, column_count int")
-    sizes = (count_load(rows, target).withColumn("column_count", F.lit(len(rows.columns))) for target, rows in tables.items())
+    sizes = (stamp(count_load(rows, target), column_count=len(rows.columns)) for target, rows in tables.items())
     return stack(sizes).drop("path")

@@ -16,7 +16,9 @@ from voltmart.sources.parameters import SOURCE_KEYS, validate_records
 RAW_DATABASE = "dw_dev_raw"
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, stage: str = "prod", as_of: date = DELIVERY_DATE) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, stage: str = "prod", as_of: date = DELIVERY_DATE
+) -> DataFrame:
     """Run all three jobs from the delivery's parameter records into an empty warehouse, and list its tables."""
     extracts = Extracts(spark, data_dir)
     outcomes = jobs.refresh(

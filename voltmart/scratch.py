@@ -34,7 +34,10 @@ def is_scratch(path: str) -> bool:
 
 
 class Scratch:
-    """A new folder that belongs to one run, under ``parent`` if given. As a context manager, it is removed on leaving."""
+    """A new folder that belongs to one run. As a context manager, it is removed on leaving.
+
+    It lies in the shared directory, unless a ``parent`` is named.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self.name = f"{purpose}-{uuid.uuid4().hex}"

@@ -48,7 +48,7 @@ def data_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES, workers: int = 8) -> DataFrame:
-    """Rewrite each partition that has more files than its size calls for; return :func:`data_files` as found.
+    """Rewrite each partition whose files are on average under half full; return :func:`data_files` as found.
 
     ``workers`` partitions are rewritten at a time, each by one task per file that it will have, without a shuffle.
     """
@@ -71,7 +71,7 @@ def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES, w
 
     inventory = materialize(data_files(target.read(spark), entry.partition_by), "file-inventory")
     # One row per partition, which the catalog holds in memory as well.
-    due = inventory.where(F.col("files") > F.ceil(F.col("bytes") / file_bytes)).collect()
+    due = inventory.where(f"files > 1 and bytes / files < {file_bytes / 2}").collect()
     run_each(spark, rewrite, (found.asDict() for found in due), workers)
     spark.catalog.refreshTable(target.name)
     return inventory

@@ -115,7 +115,6 @@ class VersionedTable:
         return _Manifest(**json.loads(read_marker(self.spark, join_path(self.root, "versions", versions[-1]))))
 
     def _read(self, manifest: _Manifest, buckets: Collection[str]) -> DataFrame:
-        paths = [
-            join_path(self.root, "data", folder, bucket) for bucket, folder in manifest.folders.items() if bucket in buckets
-        ]
+        data = join_path(self.root, "data")
+        paths = [join_path(data, folder, bucket) for bucket, folder in manifest.folders.items() if bucket in buckets]
         return self.spark.read.schema(manifest.schema).parquet(*paths)

@@ -135,7 +135,7 @@ def raw_folders(source_keys: Mapping[str, str]) -> dict[str, str]:
 def new_record(
     spark: SparkSession,
     config_key: str,
-    params: Mapping[str, str],
+    params: Mapping[str, str | bool],
     database: str | None = None,
     database_staging: str | None = None,
 ) -> DataFrame:

@@ -63,12 +63,14 @@ def alert_on_inversions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = remember("readings", batch, batch_id)
         arrived = known.where(F.col("batch") == batch_id).select(*_SERIES, "is_high").distinct()
-        due = broadcast_if_small(_series_to_compare(remember("series", arrived, batch_id), batch_id))
-        batches = due.agg(F.collect_set("batch")).first()[0]
-        comparable = lookup(known.where(F.col("batch").isin(batches)), due, [*_SERIES, "batch"], "semi")
+        index = remember("series", arrived, batch_id)
         with Scratch(spark, "inversions") as scratch:
-            suspects = scratch.store(_suspects(comparable, batch_id))
-            write_batch(_new_inversions(suspects, batch_id), alerts_path, batch_id)
+            due = broadcast_if_small(_series_to_compare(index, batch_id), scratch=scratch)
+            batches = due.agg(F.collect_set("batch")).first()[0]
+            comparable = lookup(known.where(F.col("batch").isin(batches)), due, [*_SERIES, "batch"], "semi")
+            inverted = broadcast_if_small(_inverted_hours(comparable, batch_id), scratch=scratch)
+            involved = scratch.store(_involved(comparable, inverted))
+            write_batch(_new_inversions(involved, batch_id), alerts_path, batch_id)
 
     return run.for_each_batch(readings, handle)
 
@@ -81,24 +83,26 @@ def _series_to_compare(index: DataFrame, batch_id: int) -> DataFrame:
     return index.withColumn("is_due", is_due).where("is_due").select(*_SERIES, "batch")
 
 
-def _suspects(readings: DataFrame, batch_id: int) -> DataFrame:
-    """The distinct readings, of hours in the batch, that are part of some inversion, with their first batch.
-
-    Each hour's extremes decide, so readings are paired only where the pair can alert.
-    """
+def _inverted_hours(readings: DataFrame, batch_id: int) -> DataFrame:
+    """The hours of this batch that have an inversion. Their extremes tell, so no readings are paired yet."""
     hours = readings.groupBy(*_SLOT).agg(
         F.expr("min(if(is_high, mw, null)) as lowest_high"),
         F.expr("max(if(is_high, null, mw)) as highest_medium"),
         F.expr("max(batch) as last_batch"),
     )
-    inverted = broadcast_if_small(hours.where(f"last_batch = {batch_id} and lowest_high < highest_medium"))
-    involved = lookup(readings, inverted, _SLOT, "semi", where=F.expr("if(is_high, mw < highest_medium, mw > lowest_high)"))
+    return hours.where(f"last_batch = {batch_id} and lowest_high < highest_medium").drop("last_batch")
+
+
+def _involved(readings: DataFrame, inverted: DataFrame) -> DataFrame:
+    """The distinct readings that are part of some inversion, each with the batch ``since`` which it is known."""
+    has_partner = F.expr("if(is_high, mw < highest_medium, mw > lowest_high)")
+    involved = lookup(readings, inverted, _SLOT, "semi", where=has_partner)
     return involved.groupBy(*_SLOT, "is_high", "mw").agg(F.min("batch").alias("since"))
 
 
-def _new_inversions(suspects: DataFrame, batch_id: int) -> DataFrame:
-    medium = suspects.where("not is_high").selectExpr(*_SLOT, "mw as medio_mw", "since as medio_since")
-    high = suspects.where("is_high").selectExpr(*_SLOT, "mw as alto_mw", "since as alto_since")
+def _new_inversions(involved: DataFrame, batch_id: int) -> DataFrame:
+    medium = involved.where("not is_high").selectExpr(*_SLOT, "mw as medio_mw", "since as medio_since")
+    high = involved.where("is_high").selectExpr(*_SLOT, "mw as alto_mw", "since as alto_since")
     is_new = F.expr(f"alto_mw < medio_mw and greatest(medio_since, alto_since) = {batch_id}")
     return lookup(medium, high, _SLOT, "inner", where=is_new).select(*_SLOT, "medio_mw", "alto_mw")
 

@@ -12,6 +12,8 @@ from voltmart.sinks.tables import write_dataset
 from voltmart.sources.extracts import SCHEMAS
 from voltmart.storage import join_path
 
+_SECONDS_BETWEEN_CHECKS = 30
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -54,6 +56,20 @@ def finish(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+    _refuse_dropped_rows(query)
+
+
+def supervise(query: StreamingQuery) -> None:
+    """Wait for as long as the job runs, but stop it and raise as soon as a watermark drops rows."""
+    try:
+        while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
+            _refuse_dropped_rows(query)
+    finally:
+        query.stop()
+    _refuse_dropped_rows(query)
+
+
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
     dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if dropped:
         raise RuntimeError(f"{dropped} rows arrived behind the watermark; rebuild with a longer allowance for disorder")

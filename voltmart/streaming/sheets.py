@@ -27,7 +27,9 @@ def _attribute_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, bucket_by=id_block("id_central"))
 
 
-def track_attributes(spark: SparkSession, landing: str, sources: Sources, folder: str, run: StreamRun) -> StreamingQuery:
+def track_attributes(
+    spark: SparkSession, landing: str, sources: Sources, folder: str, run: StreamRun
+) -> StreamingQuery:
     """Keep each plant's first and latest value of every profile concept in ``folder``.
 
     The sheets, installations and catalog in ``sources`` are read once, when the job starts.

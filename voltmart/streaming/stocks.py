@@ -28,7 +28,9 @@ def total_by_day(
     """
     table = _totals_table(spark, totals_folder)
     declarations = run.read(spark, "declarations_stocks", landing).dropna(subset=["declared_at", "received_at"])
-    arrivals = declarations.withColumn("arrival", as_instant("received_at")).withWatermark("arrival", disorder)
+    # A watermark starts at 1970, and would drop the rows of an unset clock.
+    arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
+    arrivals = declarations.withColumn("arrival", arrival).withWatermark("arrival", disorder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "stock-batch") as scratch:
