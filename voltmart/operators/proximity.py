@@ -28,8 +28,8 @@ def neighbours_within(points: DataFrame, radius: int, max_compared: int = MAX_SI
     Returns ``id``, ``plane``, the number of ``neighbours``, and the ``nearest_id`` (the smallest on a tie)
     with its ``squared_distance``.
     """
-    if not 0 < radius < 2**29:
-        raise ValueError("the radius must be positive and below 2**29, for squared distances to fit 64 bits")
+    if radius <= 0 or radius**2 * max(max_compared, MAX_SITES_COMPARED) >= 2**62:
+        raise ValueError("the radius must be positive, and small enough for multiples of its square to fit 64 bits")
     scratch = Scratch(points.sparkSession, "neighbours")
     points = scratch.store(points.select("id", *_POSITION))
     sites = scratch.store(points.groupBy(*_POSITION).agg(F.min("id").alias("site"), F.count("*").alias("weight")))
@@ -57,11 +57,11 @@ def _search(sites: DataFrame, radius: int, max_compared: int, scratch: Scratch)
         members = _in_cells(sites, bits)
         crowded = broadcast_if_small(_bounding_boxes(members).where(F.col("sites") > max_compared), scratch=scratch)
         if crowded.isEmpty():
-            findings.append(_compare(probes, members, limit))
+            findings.append(_compare(probes, members, limit, max_compared))
             break
         sparse, dense = split_by_keys(members, crowded.select(*_CELL))
         judged = scratch.store(_judge(probes, crowded, limit))
-        findings.append(_compare(probes, sparse, limit))
+        findings.append(_compare(probes, sparse, limit, max_compared))
         findings.append(judged.where("inside and not counted").selectExpr("site", "points as reached"))
 
         unsettled = judged.where("not inside or may_be_nearest").withColumn("counted", F.col("inside"))
@@ -91,14 +91,24 @@ def _squared(dx: str, dy: str) -> str:
     return f"({dx}) * ({dx}) + ({dy}) * ({dy})"
 
 
-def _compare(probes: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+def _compare(probes: DataFrame, members: DataFrame, limit: int, max_compared: int) -> DataFrame:
+    """What each probe finds among the sites of its cell, which has at most ``max_compared``.
+
+    Distance and rank in the cell make one integer. So each match is aggregated as it is made, and never sorted.
+    """
+    rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy("other")) - 1
     others = members.selectExpr(*_CELL, "site as other", "x as other_x", "y as other_y", "weight")
     squared = _squared("x - other_x", "y - other_y")
-    return lookup(probes, others, _CELL, "inner", where=F.expr(f"{squared} <= if(counted, bound, {limit})")).selectExpr(
-        "site",
-        "if(counted, 0, weight) as reached",
-        f"if(other != site, struct({squared} as squared, other as id), null) as nearest",
+    in_reach = F.expr(f"{squared} <= if(counted, bound, {limit})")
+    # Probes compress so well that Spark would broadcast them, and leave all comparisons to the few tasks of the sites.
+    matches = lookup(probes, others.withColumn("rank", rank).hint("merge"), _CELL, "inner", where=in_reach)
+    order = f"if(other != site, ({squared}) * {max_compared} + rank, null)"
+    cells = matches.groupBy("site", "cell_x", "cell_y").agg(
+        F.expr("sum(if(counted, 0, weight)) as reached"),
+        F.expr(f"min({order}) div {max_compared} as squared"),
+        F.expr(f"min_by(other, {order}) as id"),
     )
+    return cells.selectExpr("site", "reached", "if(id is null, null, struct(squared, id)) as nearest")
 
 
 def _judge(probes: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:

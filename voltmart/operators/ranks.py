@@ -58,10 +58,11 @@ def _sort_around_ranks(values: DataFrame, spans: DataFrame, keys: Sequence[str],
     undecided = F.col("_low") < F.col("_high")
     crowded = undecided & (F.col("_size") > max_sorted)
     while not spans.where(crowded).isEmpty():
-        spans = scratch.store(spans.where(~crowded).unionByName(_narrow(values, spans.where(crowded), keys)))
+        narrowed = _narrow(values, spans.where(crowded), keys)
+        spans = broadcast_if_small(spans.where(~crowded).unionByName(narrowed), scratch=scratch)
     in_order = _sorted(_inside(values, spans.where(undecided), keys), [*keys, "_low"])
-    spans = lookup(spans, in_order, [*keys, "_low"], nulls_match=True)
-    return spans.withColumn("_sorted", F.coalesce("_sorted", F.array("_low")))
+    gathered = lookup(in_order, spans, [*keys, "_low"], "inner", nulls_match=True)
+    return gathered.unionByName(spans.where(~undecided).withColumn("_sorted", F.array("_low")))
 
 
 def _extent(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -131,13 +132,14 @@ def with_median_and_deviation(
 
         def medians(values: DataFrame, name: str) -> DataFrame:
             picks = values_at_ranks(values, keys, value, middle, max_sorted)
-            return scratch.store(picks.groupBy(*keys, "row_count").agg(F.sum(F.col(value) / 2).alias(name)))
+            return picks.groupBy(*keys, "row_count").agg(F.sum(F.col(value) / 2).alias(name))
 
         values = scratch.store(part.select(*keys, value))
-        centres = medians(values, median)
+        centres = broadcast_if_small(medians(values, median), scratch=scratch)
         centred = lookup(values, centres, keys, nulls_match=True)
         spreads = medians(centred.withColumn(value, F.abs(F.col(value) - F.col(median))), deviation).drop("row_count")
-        return lookup(lookup(part, centres, keys, nulls_match=True), spreads, keys, nulls_match=True)
+        both = broadcast_if_small(lookup(spreads, centres, keys, nulls_match=True), scratch=scratch)
+        return lookup(part, both, keys, nulls_match=True)
 
     max_rows = min(max_sorted, MAX_WHOLE_ROWS_GATHERED)
     found = by_group_size(rows, keys, max_rows, small=by_gathering, large=by_selection)

@@ -38,7 +38,7 @@ class StreamRun:
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start the job. After a stop, the last batch may come again under its id, and must then change nothing."""
-        return self.start(stream.writeStream.foreachBatch(handle))
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(handle))
 
 
 def batch_folder(root: str, batch_id: int) -> str:

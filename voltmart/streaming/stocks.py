@@ -39,7 +39,16 @@ def total_by_day(
                 write_batch(fresh.where(IS_LATE), late_folder, batch_id)
                 table.merge(_contributions(fresh), _add_up, batch_id)
 
-    return run.for_each_batch(arrivals.dropDuplicates(), handle)
+    return run.for_each_batch(_first_sightings(arrivals), handle)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines them before the shuffle.
+    """
+    rows = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return rows.agg(F.expr("min(batch_time) = max(batch_time) as is_new")).where("is_new").drop("is_new")
 
 
 def _contributions(declarations: DataFrame) -> DataFrame:
