@@ -36,7 +36,7 @@ def extract(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def parquet_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
 
 
 def executed_plan(result: DataFrame) -> str:

@@ -10,6 +10,7 @@ from voltmart.plans.demand.fact import fact_target
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.plans.fuel.dimensions import COMPANIES, FACILITIES
 from voltmart.plans.fuel.job import FuelTargets
+from voltmart.scratch import Scratch
 from voltmart.sinks.tables import write_table
 from voltmart.sources.extracts import SCHEMAS, Extracts
 from voltmart.sources.parameters import find_record
@@ -98,12 +99,13 @@ def landing(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", cli.STREAMS)
-def test_following_ends_when_caught_up_and_a_second_run_finds_nothing_new(landing, tmp_path, name):
-    arguments = ["follow", name, "--data", landing, "--output", str(tmp_path)]
+def test_following_ends_when_caught_up_and_a_second_run_finds_nothing_new(spark, landing, name):
+    output = Scratch(spark, "test-stream").path()
+    arguments = ["follow", name, "--data", landing, "--output", output, "--stage", "qa"]
     assert cli.main(arguments) == 0
-    written = parquet_files(tmp_path)
+    written = parquet_files(output)
     assert cli.main(arguments) == 0
-    assert written and parquet_files(tmp_path) == written
+    assert written and parquet_files(output) == written
 
 
 def test_query_stores_its_result(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, data_dir, extract, frame, tuples
 from voltmart.functions.names import sanitize
 from voltmart.operators.columns import project, rename
+from voltmart.operators.pivot import MAX_PARENTS
 from voltmart.plans.plants import attributes, models, profile, quality, queries
 from voltmart.plans.plants.concepts import MASTER_COLUMNS, PROFILE_CONCEPTS, PROFILE_LABELS, STATUS
 from voltmart.plans.specification import load_sql
@@ -181,6 +182,17 @@ def test_merging_entries_emits_only_real_changes(spark, sources, tmp_path):
     assert_rows(stored, [(1, 311, None), (1, 312, "same"), (2, 311, "kept"), (3, 311, "c"), (3, 312, None)])
 
 
+@pytest.mark.parametrize("sharers", [2, MAX_PARENTS + 1])
+def test_a_shared_sheet_counts_in_full_for_each_of_its_plants(spark, sources, sharers):
+    plants = range(100, 100 + sharers)
+    shared = with_rows(spark, sources, "instalaciones", *((101, plant, 3) for plant in plants))
+    old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
+    shared["ft_aplicada_datos"] = entries(
+        spark, (1, 1, 1, "a", old), (2, 1, 1, None, new), (3, 1, 1, "a", None), (4, 1, 1, "a", old), (5, 1, 2, "b", old)
+    )
+    assert_rows(attributes.attribute_conflicts(shared), [(plant, 311, 4, 2, "a", None) for plant in (1, *plants)])
+
+
 def test_a_status_from_before_the_first_month_is_no_arrival(spark, sources):
     sources["ft_aplicada_datos"] = entries(
         spark,

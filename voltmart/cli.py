@@ -21,12 +21,10 @@ from voltmart.plans.warehouse.jobs import refresh
 from voltmart.session import build_session
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.tables import COMPRESSION
-from voltmart.sources.extracts import Extracts
 from voltmart.sources.parameters import JobRecord, find_record
 from voltmart.sources.parquet import read_dataset
-from voltmart.storage import join_path
 from voltmart.streaming import jobs as streams
-from voltmart.streaming.runs import StreamRun, supervise
+from voltmart.streaming.runs import supervise
 
 QUERY_MODULES = (warehouse, demand, plants, fuel, stocks, entities)
 _ROWS_SHOWN = 40
@@ -94,9 +92,8 @@ def _merge(arguments: Namespace) -> int:
 
 def _follow(arguments: Namespace) -> int:
     """Process extract files as they land, going on from where the last run with this output stopped."""
-    spark = build_session()
-    run = StreamRun(join_path(arguments.output, "checkpoint"), arguments.every)
-    supervise(STREAMS[arguments.name](spark, Extracts(spark, arguments.data), arguments.output, run))
+    setup = streams.Setup(build_session(), arguments.data, arguments.output, arguments.stage, arguments.every)
+    supervise(STREAMS[arguments.name](setup))
     return 0
 
 
@@ -151,6 +148,7 @@ def _parser() -> ArgumentParser:
     follow = on_delivery("follow", _follow, STREAMS)
     follow.add_argument("--output", required=True, help="the folder for this job's tables and checkpoint")
     follow.add_argument("--every", help='keep running at this interval, such as "1 minute"; else end when caught up')
+    follow.add_argument("--stage", default="dev", help="whose parameter record to use, for a job that needs one")
     query = on_delivery("query", _query, QUERIES)
     query.add_argument("--output", help="a new folder for the result; without one, the first rows are shown")
     command("list", _list)

@@ -44,7 +44,7 @@ def first_values(
     levels = [level if nulls_match else level.dropna() for level in levels]
     values = entries.select(levels[0].columns[0], attribute, value, F.col(order_by).alias("_order"))
     route, reach = None, 1
-    for level, parents in zip(levels, _most_parents(levels)):
+    for level, parents in zip(levels, most_parents(levels)):
         child, reach = level.columns[0], reach * parents
         if reach > max_parents:
             values, route, reach = climb(values, route, child), None, parents
@@ -52,8 +52,8 @@ def first_values(
     return climb(values, route, route.columns[-1]).drop("_order")
 
 
-def _most_parents(levels: Sequence[DataFrame]) -> list[int]:
-    """For each level, the most rows that one child has."""
+def most_parents(levels: Sequence[DataFrame]) -> list[int]:
+    """For each level, the most rows that share one child, which is its first column."""
     children = stack(
         level.select(F.lit(number).alias("level"), F.xxhash64(quote(level.columns[0])).alias("child"))
         for number, level in enumerate(levels)

@@ -12,14 +12,14 @@ from voltmart.functions.text import null_if_empty, tidy
 from voltmart.operators.joins import lookup
 from voltmart.operators.reshape import keep_last
 from voltmart.plans.plants.concepts import STATUS
-from voltmart.plans.plants.sheets import VALUE, field_map, plant_sheets
-from voltmart.scratch import Scratch, materialize
+from voltmart.plans.plants.sheets import VALUE, field_map
+from voltmart.plans.plants.summaries import ATTRIBUTE, EntryRouter
+from voltmart.scratch import Scratch
 from voltmart.sinks.tables import write_dataset
 from voltmart.sinks.versioned import VersionedTable, id_block
 from voltmart.sources.extracts import Sources
 from voltmart.storage import join_path
 
-ATTRIBUTE = ["id_central", "id_concepto"]
 KNOWN_STATUSES = ("operativa", "en pruebas", "en construcción")
 # Sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -39,33 +39,9 @@ def sheet_fact(sources: Sources) -> DataFrame:
     return labelled.select("row_pos", *owners.columns, "id_concepto", "conceptonombre", VALUE)
 
 
-def summarize_entries(entries: DataFrame, fields: DataFrame, sheets: DataFrame, *by: str) -> DataFrame:
-    """Per plant, concept and ``by``: the number of ``entries``, and the ``first`` and the ``latest`` of them.
-
-    The first is by installation, sheet and file order; the latest by entry time, null being oldest, and file
-    order. ``fields`` is a :func:`field_map` and ``sheets`` are :func:`plant_sheets`. Entries are summarized per
-    sheet before they meet their plants, so a flooded sheet is small by the time it is shuffled.
-    """
-    per_sheet = lookup(entries, fields, "id_fte_dato", "inner").groupBy("id_ftaplicada", "id_concepto", *by).agg(
-        F.expr("count(*) as entries"),
-        F.expr(f"min(struct(row_pos, {VALUE} as value)) as first"),
-        F.expr(f"max(struct(fecha_registro, row_pos, {VALUE} as value)) as latest"),
-    )
-    first = F.expr("struct(id_instalacion, id_ftaplicada, first.row_pos, first.value)")
-    return combine_summaries(lookup(per_sheet, sheets, "id_ftaplicada", "inner").withColumn("first", first), *by)
-
-
-def combine_summaries(summaries: DataFrame, *by: str) -> DataFrame:
-    """Merge summaries of different entries. Neither their order nor their grouping matters."""
-    return summaries.groupBy(*ATTRIBUTE, *by).agg(
-        F.expr("sum(entries) as entries"), F.expr("min(first) as first"), F.expr("max(latest) as latest")
-    )
-
-
 def attribute_conflicts(sources: Sources) -> DataFrame:
     """The plant attributes that were entered with different values; null is a value too."""
-    fields = field_map(sources, "id_concepto")
-    per_value = summarize_entries(sources["ft_aplicada_datos"], fields, plant_sheets(sources), VALUE)
+    per_value = EntryRouter(sources).summarize(sources["ft_aplicada_datos"], VALUE)
     attributes = per_value.groupBy(*ATTRIBUTE).agg(
         F.expr("sum(entries) as entries"),
         F.expr("count(*) as distinct_values"),
@@ -81,8 +57,7 @@ class CurrentAttributes:
     def __init__(self, spark: SparkSession, sources: Sources, folder: str):
         self.table = VersionedTable(spark, join_path(folder, "attributes"), bucket_by=id_block("id_central"))
         self.changes = join_path(folder, "changes")
-        self._fields = field_map(sources, "id_concepto")
-        self._sheets = materialize(plant_sheets(sources), "plant-sheets")
+        self._router = EntryRouter(sources)
 
     def merge(self, entries: DataFrame) -> int:
         """Merge new sheet entries, and return the table version under which their changes are stored.
@@ -92,7 +67,7 @@ class CurrentAttributes:
         """
         version = self.table.version + 1
         with Scratch(entries.sparkSession, "attribute-merge") as scratch:
-            batch = scratch.store(summarize_entries(entries, self._fields, self._sheets).select(*ATTRIBUTE, "latest"))
+            batch = scratch.store(self._router.summarize(entries).select(*ATTRIBUTE, "latest"))
             stored = self.table.stored_near(batch)
             write_dataset(_changes(stored, batch), join_path(self.changes, f"version={version}"), "overwrite")
             self.table.commit(keep_last(stored.unionByName(batch), ATTRIBUTE, ["latest"]))
@@ -123,9 +98,8 @@ def status_by_month(sources: Sources, first_month: date, last_month: date) -> Da
     # All earlier entries fall into the month before the first, so a plant has at most a row per month shown.
     entries = sources["ft_aplicada_datos"].where(month_index("fecha_registro") <= last)
     entries = entries.withColumn("since", F.greatest(month_index("fecha_registro"), first - 1))
-    fields = field_map(sources, "id_concepto", concepts=[STATUS])
     text = tidy("latest.value")
-    month_ends = summarize_entries(entries, fields, plant_sheets(sources), "since").withColumn(
+    month_ends = EntryRouter(sources, [STATUS]).summarize(entries, "since").withColumn(
         "status", F.when(text.isin(*KNOWN_STATUSES), text).otherwise("otro")
     )
 

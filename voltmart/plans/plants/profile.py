@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from voltmart.operators.columns import project
 from voltmart.operators.joins import count_children, lookup
 from voltmart.operators.pivot import widen
+from voltmart.operators.reshape import stack
 from voltmart.plans.plants.concepts import MASTER_COLUMNS, PROFILE_CONCEPTS, PROFILE_LABELS, UNIT_INSTALLATION
 from voltmart.plans.plants.sheets import (
     VALUE,
@@ -66,33 +67,52 @@ def plant_profile(
 ) -> DataFrame:
     """The published profile: the master columns, the first label, the unit count and the other labels.
 
-    By default it has the rules that its users' reports were built on. Plants of one name pool their units and
-    attributes. A plant without units counts as one unit. Null ids match each other. A repeated row in a lookup
-    repeats the plant. A plant is left out if its name is null or has no entry for any of the ``concepts``.
-    The last three arguments turn off the first three rules. A label that never occurs gives a null column.
+    By default it has the rules that its users' reports were built on, which the last three arguments turn off:
+
+    - Plants of one name pool their units and attributes.
+    - Every row of a unit counts, and a plant without any counts as one unit.
+    - Null ids match each other.
+
+    A repeated row in a lookup repeats the plant. A plant is left out if its ``pool_by`` is null or has no entry for
+    any of the ``concepts``. A label that never occurs gives a null column.
     """
     plants = sources["centrales"].where(F.col(pool_by).isNotNull())
     fields = field_map(sources, "conceptonombre", concepts=concepts, nulls_match=nulls_match)
-    # Labels are long, so the entries carry a label's position through the shuffles: 0 for all unlisted ones.
-    position = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("conceptonombre"))
-    fields = fields.select("id_fte_dato", position.alias("label"))
     pools = [] if pool_by == "id_central" else [plants.select("id_central", pool_by)]
-    values = plant_values(sources, fields, *pools, nulls_match=nulls_match)
-    attributes = widen(values, pool_by, "label", VALUE, {label: number for number, label in enumerate(labels, 1)})
-    pooled = attributes.join(pooled_unit_counts(sources, pool_by, true_unit_counts, nulls_match), pool_by)
+    values = plant_values(sources, _numbered(fields, labels), *pools, nulls_match=nulls_match)
+    attributes = widen(values, pool_by, "label", VALUE, _positions(labels))
+    if true_unit_counts:
+        pooled = attributes.join(distinct_unit_counts(sources, pool_by), pool_by)
+    else:
+        pooled = attributes.join(pooled_unit_counts(sources, pool_by, nulls_match), pool_by)
 
     for each in NAME_LOOKUPS:
         plants = lookup(plants, each.table(sources), each.plant_key, nulls_match=nulls_match)
     return project(lookup(plants, pooled, pool_by, "inner"), [*MASTER_COLUMNS, *labels[:1], UNIT_COUNT, *labels[1:]])
 
 
-def pooled_unit_counts(
-    sources: Sources, pool_by: str = "centralnombre", true_counts: bool = False, nulls_match: bool = True
-) -> DataFrame:
-    """The unit rows of all plant rows that share ``pool_by``. Unless ``true_counts``, none counts as one."""
+def _numbered(fields: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """Replace each field's long label by its position in ``labels``, 0 if it has none, to keep the shuffles narrow."""
+    position = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("conceptonombre"))
+    return fields.select("id_fte_dato", position.alias("label"))
+
+
+def _positions(names: Iterable[str]) -> dict[str, int]:
+    return {name: position for position, name in enumerate(names, 1)}
+
+
+def pooled_unit_counts(sources: Sources, pool_by: str = "centralnombre", nulls_match: bool = True) -> DataFrame:
+    """The unit rows of all plant rows that share ``pool_by``. Repeats count, and a plant row without any counts one."""
     plants = sources["centrales"].where(F.col(pool_by).isNotNull())
     plants = count_children(plants, installations(sources, UNIT_INSTALLATION), "id_central", "units", nulls_match)
-    return plants.groupBy(pool_by).agg(F.sum(F.greatest("units", F.lit(0 if true_counts else 1))).alias(UNIT_COUNT))
+    return plants.groupBy(pool_by).agg(F.expr("sum(greatest(units, 1))").alias(UNIT_COUNT))
+
+
+def distinct_unit_counts(sources: Sources, pool_by: str) -> DataFrame:
+    """The distinct units of the plants that share ``pool_by``, 0 if there are none."""
+    plants = sources["centrales"].where(F.col(pool_by).isNotNull()).select(*{"id_central", pool_by}).distinct()
+    units = lookup(distinct_units(sources), plants, "id_central", "inner")
+    return stack([plants, units]).groupBy(pool_by).agg(F.count_distinct("id_instalacion").alias(UNIT_COUNT))
 
 
 def run_plant_job(spark: SparkSession, record: JobRecord) -> Target:
@@ -142,7 +162,8 @@ def publish_all_labels(sources: Sources, target: Target) -> None:
     fields = field_map(sources, "conceptonombre")
     columns = _label_columns(_labels_in_use(sources, fields), published)
 
-    attributes = widen(plant_values(sources, fields), "id_central", "conceptonombre", VALUE, columns)
+    values = plant_values(sources, _numbered(fields, columns.values()))
+    attributes = widen(values, "id_central", "label", VALUE, _positions(columns))
     plants = distinct_plants(sources).select("id_central").join(attributes, "id_central", "left")
     plants = plants.withColumns({name: F.lit(None).cast("string") for name in published if name not in plants.columns})
     write_table(project(plants, [*published, *(name for name in columns if name not in published)]), target)

@@ -1,7 +1,4 @@
-"""Start a streaming job on a growing delivery, in which each ``<table>.parquet`` is a folder that files land in.
-
-A job writes its tables to subfolders of ``output``.
-"""
+"""Start a streaming job on a growing delivery, in which each ``<table>.parquet`` is a folder that files land in."""
 
 from __future__ import annotations
 
@@ -10,46 +7,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.plans.demand.forecasts import SCENARIO_SOURCES
 from voltmart.plans.fuel.job import FuelTargets
-from voltmart.plans.fuel.queries import DATABASE, STAGING_DATABASE
 from voltmart.sources.extracts import Extracts
+from voltmart.sources.parameters import find_record
 from voltmart.storage import join_path
 from voltmart.streaming import demand, facilities, sheets, stocks
 from voltmart.streaming.runs import StreamRun
 
 
-def _forecast_landings(extracts: Extracts) -> dict[str, str]:
-    return {table: extracts.path(table) for table in SCENARIO_SOURCES.values()}
+class Setup:
+    """What a job follows, and the ``output`` folder in whose subfolders it keeps its tables and its checkpoint."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, stage: str, interval: str | None = None):
+        self.spark = spark
+        self.extracts = Extracts(spark, data_dir)
+        self.output = output
+        self.stage = stage
+        self.run = StreamRun(self.folder("checkpoint"), interval)
+
+    def folder(self, name: str) -> str:
+        return join_path(self.output, name)
+
+    def forecast_landings(self) -> dict[str, str]:
+        return {table: self.extracts.path(table) for table in SCENARIO_SOURCES.values()}
 
 
-def demand_fact(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
+def demand_fact(setup: Setup) -> StreamingQuery:
     """Append each forecast row to the partitioned demand ``fact`` exactly once."""
-    return demand.ingest_fact(spark, _forecast_landings(extracts), join_path(output, "fact"), run)
+    return demand.ingest_fact(setup.spark, setup.forecast_landings(), setup.folder("fact"), setup.run)
 
 
-def demand_inversions(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
+def demand_inversions(setup: Setup) -> StreamingQuery:
     """Store ``alerts`` for the hours in which the high scenario lies below the medium one."""
-    state, alerts = join_path(output, "state"), join_path(output, "alerts")
-    return demand.alert_on_inversions(spark, _forecast_landings(extracts), state, alerts, run)
+    state, alerts = setup.folder("state"), setup.folder("alerts")
+    return demand.alert_on_inversions(setup.spark, setup.forecast_landings(), state, alerts, setup.run)
 
 
-def plant_attributes(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
+def plant_attributes(setup: Setup) -> StreamingQuery:
     """Keep the first and latest values of each plant's profile ``attributes``."""
-    landing = extracts.path("ft_aplicada_datos")
-    return sheets.track_attributes(spark, landing, extracts, join_path(output, "attributes"), run)
+    landing = setup.extracts.path("ft_aplicada_datos")
+    return sheets.track_attributes(setup.spark, landing, setup.extracts, setup.folder("attributes"), setup.run)
 
 
-def edit_sessions(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
+def edit_sessions(setup: Setup) -> StreamingQuery:
     """Group the entries on each technical sheet into editing ``sessions``."""
-    return sheets.track_edit_sessions(spark, extracts.path("ft_aplicada_datos"), join_path(output, "sessions"), run)
+    landing = setup.extracts.path("ft_aplicada_datos")
+    return sheets.track_edit_sessions(setup.spark, landing, setup.folder("sessions"), setup.run)
 
 
-def new_facilities(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
-    """Add newly seen facilities to a primary and a staging dimension, with an audit record per batch."""
-    targets = FuelTargets.under(output, DATABASE, STAGING_DATABASE)
-    return facilities.add_facilities(spark, extracts.path("fuel_registry"), targets, run)
+def new_facilities(setup: Setup) -> StreamingQuery:
+    """Add newly seen facilities to the two tables that the stage's fuel record names under the output."""
+    record = find_record(setup.extracts["job_params"], f"combustible_{setup.stage}", setup.output)
+    landing = setup.extracts.path("fuel_registry")
+    return facilities.add_facilities(setup.spark, landing, FuelTargets.from_record(record), setup.run)
 
 
-def stock_totals(spark: SparkSession, extracts: Extracts, output: str, run: StreamRun) -> StreamingQuery:
+def stock_totals(setup: Setup) -> StreamingQuery:
     """Keep daily ``totals`` of the stock declarations per fuel, and set ``late`` ones apart."""
-    totals, late = join_path(output, "totals"), join_path(output, "late")
-    return stocks.total_by_day(spark, extracts.path("declarations_stocks"), totals, late, run)
+    landing = setup.extracts.path("declarations_stocks")
+    return stocks.total_by_day(setup.spark, landing, setup.folder("totals"), setup.folder("late"), setup.run)

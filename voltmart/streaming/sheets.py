@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.operators.timeline import merge_spans
-from voltmart.plans.plants.attributes import ATTRIBUTE, combine_summaries, summarize_entries
 from voltmart.plans.plants.concepts import PROFILE_CONCEPTS
-from voltmart.plans.plants.sheets import VALUE, field_map, plant_sheets
-from voltmart.scratch import Scratch, materialize
+from voltmart.plans.plants.sheets import VALUE
+from voltmart.plans.plants.summaries import ATTRIBUTE, EntryRouter, combine_summaries
+from voltmart.scratch import Scratch
 from voltmart.sinks.versioned import VersionedTable, id_block
 from voltmart.sources.extracts import Sources
 from voltmart.streaming.runs import StreamRun
@@ -34,13 +34,11 @@ def track_attributes(
 
     The sheets, installations and catalog in ``sources`` are read once, when the job starts.
     """
-    table = _attribute_table(spark, folder)
-    fields = field_map(sources, "id_concepto", concepts=PROFILE_CONCEPTS)
-    sheets = materialize(plant_sheets(sources), "plant-sheets")
+    table, router = _attribute_table(spark, folder), EntryRouter(sources, PROFILE_CONCEPTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "attribute-batch") as scratch:
-            table.merge(scratch.store(summarize_entries(batch, fields, sheets)), combine_summaries, batch_id)
+            table.merge(scratch.store(router.summarize(batch)), combine_summaries, batch_id)
 
     return run.for_each_batch(run.read(spark, "ft_aplicada_datos", landing), handle)
 
