@@ -10,6 +10,7 @@ from voltmart.plans.demand.fact import fact_target
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.plans.fuel.dimensions import COMPANIES, FACILITIES
 from voltmart.plans.fuel.job import FuelTargets
+from voltmart.plans.stocks.fact import stock_fact
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import write_table
 from voltmart.sources.extracts import SCHEMAS, Extracts
@@ -114,6 +115,14 @@ def test_query_stores_its_result(spark, tmp_path):
     assert spark.read.parquet(output).count() == 22
 
 
+def test_a_published_result_has_the_same_rows_after_a_second_run(spark, extracts, new_target):
+    target = new_target("fact")
+    destination = ["--output", target.path, "--table", target.database, target.table]
+    for _ in range(2):
+        assert cli.main(["query", "stock_fact_load", "--data", data_dir("sf0.001"), *destination]) == 0
+    assert_rows(target.read(spark), tuples(stock_fact(extracts)))
+
+
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.QUERIES)

@@ -197,16 +197,17 @@ class TestLoadShapeClusters:
     @pytest.mark.parametrize("levels", [[1, 1, 1], [1, 2], [1, 2, 2, 3]])
     def test_fewer_shapes_than_clusters(self, spark, tmp_path, levels):
         rows = [(f"bus {number}", [float(level)] * 24) for number, level in enumerate(levels)]
-        found = models.cluster_shapes(frame(spark, "nombre_barra string, shape array<double>", rows), str(tmp_path))
+        shapes = frame(spark, "nombre_barra string, shape array<double>", rows)
+        found = models.cluster_shapes(shapes, str(tmp_path / "centres"))
         assert_rows(found.select("distance"), [(0.0,)] * len(levels))
 
     @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
     def test_clusters_are_tight_and_each_bus_is_in_its_nearest(self, spark, tmp_path, scale):
         shapes = models.load_shapes(Extracts(spark, data_dir(scale))["demanda_medio"])
-        names, clusters, distances, _ = zip(*tuples(models.cluster_shapes(shapes, str(tmp_path))))
+        names, clusters, distances, _ = zip(*tuples(models.cluster_shapes(shapes, str(tmp_path / "centres"))))
         by_bus = dict(tuples(shapes))
         points, clusters = np.array([by_bus[bus] for bus in names]), np.array(clusters)
-        centres = {row.cluster: row.centre for row in spark.read.parquet(str(tmp_path)).collect()}
+        centres = {row.cluster: row.centre for row in spark.read.parquet(str(tmp_path / "centres")).collect()}
 
         assert set(centres) == set(clusters) <= set(range(5))
         for cluster, centre in centres.items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from voltmart.functions.dates import as_instant, month_index, month_number, month_start, time_slot
 from voltmart.functions.names import column, sanitize, sql_text
-from voltmart.functions.numbers import id_problem, is_finite, strict_int32
+from voltmart.functions.numbers import id_problem, is_finite, round_to_thousandths, strict_int32
 from voltmart.functions.text import fold_name, parse_date, parse_json_object, parse_number, token
 
 
@@ -96,3 +96,9 @@ def test_awkward_text_survives_as_a_name_and_as_a_literal(spark):
     awkward = "1.2 a`b, it's \\ [ñ]"
     assert spark.range(1).select(F.expr(sql_text(awkward)).alias(awkward)).select(column(awkward)).first()[0] == awkward
     assert sanitize("11.1.38 Región: año") == "11_1_38_region_ano"
+
+
+def test_rounding_goes_away_from_zero_and_leaves_huge_values_alone(spark):
+    cases = {0.0625: 0.063, -0.0625: -0.063, 0.3 - 0.1: 0.2, -0.0004: 0.0, 1e300: 1e300, None: None}
+    rounded = frame(spark, "x double", zip(cases)).selectExpr(round_to_thousandths("x"))
+    assert [repr(value) for (value,) in rounded.collect()] == list(map(repr, cases.values()))

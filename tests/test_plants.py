@@ -301,11 +301,11 @@ class TestNetCapacityImputation:
         nets = [(1, 90, False)] * 4 + [(1, 9000, False)] + [(2, 50, False)] * 3
         nets += [(1, 1, True), (3, None, False), (None, 0, False)]
         rows = [(at, kind, Decimal(100), net and Decimal(net), held) for at, (kind, net, held) in enumerate(nets)]
-        predicted = models.impute_net_capacity(frame(spark, self.SCHEMA, rows), str(tmp_path))
+        predicted = models.impute_net_capacity(frame(spark, self.SCHEMA, rows), str(tmp_path / "model"))
         assert_rows(
             predicted.select("id_central", "predicted_mw"), [(row[0], 50.0 if row[1] == 2 else 90.0) for row in rows]
         )
 
     def test_nothing_to_train_on(self, spark, tmp_path):
         plants = frame(spark, self.SCHEMA, [(5, 1, Decimal(100), Decimal(90), True)])
-        assert_rows(models.impute_net_capacity(plants, str(tmp_path)).select("predicted_mw"), [(None,)])
+        assert_rows(models.impute_net_capacity(plants, str(tmp_path / "model")).select("predicted_mw"), [(None,)])

@@ -165,6 +165,18 @@ def test_resent_declarations_count_once_and_late_ones_apart(spark, feed):
     assert_rows(spark.read.parquet(feed.path("late")).select("id"), [(4,), (6,)])
 
 
+def test_a_flood_of_resent_rows_shrinks_before_the_shuffle(spark, feed):
+    pq.write_table(
+        extract(spark, "declarations_stocks", [declaration(1, 1, 5)] * 1000).toArrow(),
+        f"{feed.landing('declarations_stocks')}/flood.parquet",
+    )
+    query = total_by_day(feed)(feed.run)
+    finish(query)
+    _, before_shuffle = query._jsq.explainInternal(False).split("Exchange")
+    assert "partial_min" in before_shuffle
+    assert_rows(stocks.read_daily_totals(spark, feed.path("totals")), [(NOON.date(), 1, 1, Decimal(5), 0)])
+
+
 def test_declarations_from_before_1970_count(spark, feed):
     clocks = [datetime(1900, 1, 1), datetime(1970, 1, 1)]
     feed.play(total_by_day(feed), *({"declarations_stocks": [{"declared_at": at, "received_at": at}]} for at in clocks))

@@ -19,8 +19,9 @@ from voltmart.plans.warehouse import maintenance, merges
 from voltmart.plans.warehouse import queries as warehouse
 from voltmart.plans.warehouse.jobs import refresh
 from voltmart.session import build_session
+from voltmart.sinks.catalog import Target
 from voltmart.sinks.ledger import Ledger
-from voltmart.sinks.tables import COMPRESSION
+from voltmart.sinks.tables import COMPRESSION, write_table
 from voltmart.sources.parameters import JobRecord, find_record
 from voltmart.sources.parquet import read_dataset
 from voltmart.streaming import jobs as streams
@@ -99,10 +100,15 @@ def _follow(arguments: Namespace) -> int:
 
 def _query(arguments: Namespace) -> int:
     """Run a report, a check or a trial load on a delivery of extracts."""
+    if arguments.table and not arguments.output:
+        raise SystemExit("--table needs --output, the table's folder")
     result = QUERIES[arguments.name](build_session(), arguments.data)
-    if arguments.output is None:
-        return _show(result)
-    result.write.parquet(arguments.output, compression=COMPRESSION)
+    if arguments.table:
+        write_table(result, Target(arguments.output, *arguments.table))
+    elif arguments.output:
+        result.write.parquet(arguments.output, compression=COMPRESSION)
+    else:
+        _show(result)
     return 0
 
 
@@ -151,6 +157,9 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--stage", default="dev", help="whose parameter record to use, for a job that needs one")
     query = on_delivery("query", _query, QUERIES)
     query.add_argument("--output", help="a new folder for the result; without one, the first rows are shown")
+    query.add_argument(
+        "--table", nargs=2, metavar=("DATABASE", "NAME"), help="register the output as this table, replacing its rows"
+    )
     command("list", _list)
     return parser
 

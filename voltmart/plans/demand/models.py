@@ -11,7 +11,6 @@ from voltmart.operators.joins import lookup
 from voltmart.parallel import run_each
 from voltmart.plans.demand.forecasts import HOURS, MEASURE, hourly, measured
 from voltmart.scratch import materialize
-from voltmart.sinks.tables import write_dataset
 
 MIN_TREND_POINTS = 3
 
@@ -43,7 +42,7 @@ def load_shapes(forecasts: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(shapes: DataFrame, centres_path: str, clusters: int = 5, starts: int = 3) -> DataFrame:
-    """Group :func:`load_shapes` with k-means, and store each cluster's mean shape at ``centres_path``.
+    """Group :func:`load_shapes` with k-means, and store each cluster's mean shape in the new folder ``centres_path``.
 
     k-means can settle in a poor grouping, so it is run from several ``starts`` and the tightest result is kept.
     Returns each bus's ``cluster``, its ``distance`` from that mean, and its ``peak_ratio``.
@@ -63,7 +62,7 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, clusters: int = 5, star
 
     centre = F.expr(f"array({', '.join(f'avg(shape[{hour - 1}])' for hour in HOURS)}) as centre")
     centres = assigned.groupBy("cluster").agg(F.count("*").alias("buses"), centre)
-    write_dataset(centres, centres_path, "overwrite")
+    centres.write.parquet(centres_path)
     return lookup(assigned, spark.read.schema(centres.schema).parquet(centres_path), "cluster").selectExpr(
         "nombre_barra",
         "cluster",

@@ -13,4 +13,5 @@ with loads as (
 select escenario, vintage, barra_proyeccion, ano, peak_mw, month::int as peak_month, hora::int as peak_hour,
        bus_peaks_mw, case when bus_peaks_mw > 0 then peak_mw / bus_peaks_mw end as coincidence
 from joint join own using (escenario, vintage, barra_proyeccion, ano)
-qualify row_number() over (partition by escenario, vintage, barra_proyeccion, ano order by peak_mw desc, month, hora) = 1
+qualify row_number() over (partition by escenario, vintage, barra_proyeccion, ano
+                           order by peak_mw desc, month, hora) = 1

@@ -1,6 +1,7 @@
 """Models that fill gaps in the plant register: a plant's type, and its net capacity.
 
 Every fifth plant id is held out of training, so each result shows how well its model does on unseen plants.
+A model is stored in a new folder, and never replaces an earlier one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from voltmart.functions.text import fold_name, parse_number
 from voltmart.operators.joins import lookup
 from voltmart.plans.plants.concepts import GROSS_MW, NET_MW
 from voltmart.plans.plants.sheets import plants_with
-from voltmart.sinks.tables import write_dataset
 from voltmart.sources.extracts import Sources
 
 _HELD_OUT = "id_central % 5 = 0 as held_out"
@@ -68,7 +68,7 @@ def impute_net_capacity(plants: DataFrame, model_path: str) -> DataFrame:
         F.expr("count(*) as plants"),
         F.expr("percentile_approx(double(net_mw) / double(gross_mw), 0.5) as ratio"),
     )
-    write_dataset(ratios.where(f"all_types or plants >= {MIN_PLANTS_PER_TYPE}"), model_path, "overwrite")
+    ratios.where(f"all_types or plants >= {MIN_PLANTS_PER_TYPE}").write.parquet(model_path)
 
     model = plants.sparkSession.read.schema(ratios.schema).parquet(model_path)
     typed = lookup(plants, model.where("not all_types").select("id_centraltipo", "ratio"), "id_centraltipo")

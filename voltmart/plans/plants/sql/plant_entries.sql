@@ -1,5 +1,6 @@
 -- The entries on each plant's own sheets.
-select distinct id_central, id_concepto, id_instalacion, id_ftaplicada, row_pos, fecha_registro, fta_datovalortexto as text
+select distinct id_central, id_concepto, id_instalacion, id_ftaplicada, row_pos, fecha_registro,
+       fta_datovalortexto as text
 from instalaciones
 join ft_aplicadas using (id_instalacion)
 join ft_aplicada_datos using (id_ftaplicada)

@@ -23,7 +23,8 @@ with children (link, parent, key) as (
         when 'conceptos' then id_concepto end from plant_catalog
 )
 select link, count(*) as child_rows, count(*) filter (child.key is null) as null_rows,
-       count(child.key) filter (matches is null) as orphan_rows, count(child.key) filter (matches > 1) as multiplied_rows,
+       count(child.key) filter (matches is null) as orphan_rows,
+       count(child.key) filter (matches > 1) as multiplied_rows,
        coalesce(sum(matches), 0)::bigint as joined_rows
 from children as child
 left join (select *, count(*) as matches from parents group by all) as counted

@@ -1,9 +1,11 @@
 -- Each plant row with every step toward a listed concept that it can take. Null ids match each other.
 select plant.id_central, plant.centralnombre, own.id_instalacion, sheet.id_ftaplicada, entry.row_pos,
-       entry.fta_datovalortexto as text, listed.conceptonombre as label, own.id_instalaciontipo is not null as has_installation,
+       entry.fta_datovalortexto as text, listed.conceptonombre as label,
+       own.id_instalaciontipo is not null as has_installation,
        sheet.found is not null as has_sheet, listed.id_concepto is not null as is_listed
 from centrales as plant
-left join (from instalaciones where id_instalaciontipo = 3) as own on own.id_central is not distinct from plant.id_central
+left join (from instalaciones where id_instalaciontipo = 3) as own
+  on own.id_central is not distinct from plant.id_central
 left join (select *, true as found from ft_aplicadas) as sheet
        on sheet.id_instalacion is not distinct from own.id_instalacion and sheet.found = (own.id_instalaciontipo = 3)
 left join (select *, true as found from ft_aplicada_datos) as entry

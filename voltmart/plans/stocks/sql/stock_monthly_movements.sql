@@ -1,6 +1,7 @@
 with figures as (
     select * from declarations_stocks
-    where facility_id is not null and fuels_type_id is not null and stocks_type_id is not null and stock_date is not null
+    where facility_id is not null and fuels_type_id is not null and stocks_type_id is not null
+      and stock_date is not null
     qualify row_number() over (partition by facility_id, fuels_type_id, stocks_type_id, stock_date
                                order by declared_at desc nulls last, id desc nulls last, quantity desc nulls last) = 1
 ), levels as (

@@ -4,9 +4,11 @@ with usable as materialized (
 select params ->> 'database_analytics' as database, params ->> 'table' as table_name,
        (select count(*) from (${voltmart.plans.demand/demand_fact_load})) as row_count, 13 as column_count
 from usable
-where config_key = 'demanda_prod' and 2023 in (select vintage from demanda_medio intersect select vintage from demanda_alto)
+where config_key = 'demanda_prod'
+  and 2023 in (select vintage from demanda_medio intersect select vintage from demanda_alto)
 union all
-select params ->> 'database', params ->> 'table', (select count(*) from (${voltmart.plans.plants/plant_profile_load})), 39
+select params ->> 'database', params ->> 'table',
+       (select count(*) from (${voltmart.plans.plants/plant_profile_load})), 39
 from usable
 where config_key = 'centrales_prod'
 union all
