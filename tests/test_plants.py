@@ -159,6 +159,13 @@ def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
     assert published.count() == 6
 
 
+def test_a_label_is_never_read_as_a_variable(spark, sources, new_target):
+    target = new_target("all_labels")
+    profile.publish_all_labels(with_rows(spark, sources, "conceptos", (999, "$${spark.app.name}")), target)
+    (name,) = (name for name in target.read(spark).columns if "spark.app.name" in name)
+    assert_rows(project(target.read(spark), ["id_central", name]).where("id_central = 5"), [(5, "x")])
+
+
 def test_merging_entries_emits_only_real_changes(spark, sources, tmp_path):
     old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
     current = attributes.CurrentAttributes(spark, sources, str(tmp_path))

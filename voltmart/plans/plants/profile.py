@@ -178,12 +178,16 @@ def _labels_in_use(sources: Sources, fields: DataFrame) -> list[str]:
 
 
 def _label_columns(labels: Sequence[str], published: Sequence[str]) -> dict[str, str]:
-    """Name each label's column after it. Spark ignores case, so a name already in use gets the label's digest."""
+    """Name each label's column after it, adding the label's digest where the name can't be used as it is.
+
+    That is so if it is taken, which Spark judges without case, or if Spark would read part of it as a variable.
+    """
     taken = {"", *(name.lower() for name in published)}
     columns = {}
     for label in labels:
-        is_free = label in published[1:] or label.lower() not in taken
-        name = label if is_free else f"{label} [{hashlib.sha1(label.encode()).hexdigest()[:8]}]"
+        name = label.replace("${", "$ {")
+        if name != label or (label.lower() in taken and label not in published[1:]):
+            name += f" [{hashlib.sha1(label.encode()).hexdigest()[:8]}]"
         taken.add(name.lower())
         columns[name] = label
     return columns
