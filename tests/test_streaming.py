@@ -126,6 +126,26 @@ def test_a_late_entry_joins_two_sessions(spark, feed):
     )
 
 
+def test_a_session_moves_on_into_the_next_month_and_older_months_are_not_rewritten(spark, feed):
+    def start(run):
+        return sheets.track_edit_sessions(spark, feed.landing("ft_aplicada_datos"), feed.path("table"), run)
+
+    midnight, last_year = -12 * 60, -600_000
+    feed.play(
+        start,
+        {"ft_aplicada_datos": [entry(1, last_year), entry(2, midnight - 20)]},
+        {"ft_aplicada_datos": [entry(3, None)]},
+        {"ft_aplicada_datos": [entry(4, midnight + 10)]},
+        {"ft_aplicada_datos": [entry(5, midnight - 50)]},
+    )
+    expected = [(last_year, last_year, 1), (midnight - 50, midnight + 10, 3)]
+    assert_rows(
+        sheets.read_edit_sessions(spark, feed.path("table")),
+        [(1, NOON + timedelta(minutes=a), NOON + timedelta(minutes=z), entries, 0) for a, z, entries in expected],
+    )
+    assert len(list(Path(feed.path("table")).glob(f"data/*/bucket={2023 * 12}"))) == 1
+
+
 def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database):
     def record(number, name, dataset="power_stations"):
         return {"row_pos": 0, "dataset": dataset, "id": number, "name": name}

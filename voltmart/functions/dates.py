@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ def days_in_month(year: Column | str, month: Column | str) -> Column:
     return F.day(F.last_day(F.make_date(F.pmod(year, F.lit(400)) + 2000, month, F.lit(1))))
 
 
+def interval(length: timedelta) -> Column:
+    return F.expr(f"interval {length.total_seconds():.6f} seconds")
+
+
 def time_slot(name: str, seconds: int) -> Column:
     """The number of the ``seconds``-long slot in which a zoneless timestamp falls."""
     return F.expr(f"cast({quote(name)} - timestamp_ntz'0001-01-01 00:00:00' as bigint) div {seconds}")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.dates import time_slot
+from voltmart.functions.dates import interval, time_slot
 from voltmart.operators.joins import lookup
 from voltmart.operators.skew import MAX_GROUP_ROWS, by_group_size, hot_keys, split_by_keys
 
@@ -135,5 +135,5 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: timedelta
     slots = combine(spans, time_slot(start, int(gap.total_seconds())))
     in_order = Window.partitionBy(key).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("_opens", F.col(start) - reached > F.expr(f"interval {gap.total_seconds():.6f} seconds"))
+    marked = slots.withColumn("_opens", F.col(start) - reached > interval(gap))
     return combine(marked, F.count_if("_opens").over(in_order))

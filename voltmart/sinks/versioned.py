@@ -68,6 +68,21 @@ class VersionedTable:
         if batch_id is None or batch_id > self._manifest().last_batch:
             self.commit(combine(self.stored_near(batch).unionByName(batch)), batch_id)
 
+    def merge_onwards(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], earliest: Column, batch_id: int
+    ) -> None:
+        """:meth:`merge` for buckets of time that don't wrap around, where ``combine`` may move rows to later ones.
+
+        ``earliest`` is the first bucket that a row of the batch can affect. All from there on are replaced.
+        """
+        manifest = self._manifest()
+        if batch_id <= manifest.last_batch:
+            return
+        start = batch.agg(F.min(earliest)).first()[0] if manifest.folders else None
+        tail = [] if start is None else [name for name in manifest.folders if int(name.partition("=")[2]) >= start]
+        rows = self._read(manifest, tail).unionByName(batch) if tail else batch
+        self.commit(combine(rows), batch_id, emptied=tail)
+
     def stored_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows in the buckets that ``batch`` touches. A new table takes the batch's columns."""
         manifest = self._manifest()
@@ -76,8 +91,10 @@ class VersionedTable:
         touched = batch.agg(F.collect_set(self._bucket())).first()[0]
         return self._read(manifest, {f"bucket={number}" for number in touched})
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None, regroup: bool = True) -> None:
-        """Replace the buckets in which ``rows`` has rows, all at once, and keep the others.
+    def commit(
+        self, rows: DataFrame, batch_id: int | None = None, *, emptied: Collection[str] = (), regroup: bool = True
+    ) -> None:
+        """Replace the buckets in which ``rows`` has rows, all at once, and keep the others unless ``emptied``.
 
         ``regroup`` shuffles the rows by bucket, or every task would write a small file to each. Turn it off where
         only a few buckets are written at a time.
@@ -87,11 +104,12 @@ class VersionedTable:
         path = join_path(self.root, "data", folder)
         bucketed = rows.withColumn("bucket", self._bucket())
         (bucketed.hint("rebalance", "bucket") if regroup else bucketed).write.partitionBy("bucket").parquet(path)
+        kept = {bucket: place for bucket, place in old.folders.items() if bucket not in emptied}
         new = _Manifest(
             version=old.version + 1,
             last_batch=old.last_batch if batch_id is None else batch_id,
             schema=rows.schema.toNullable().toDDL(),
-            folders=old.folders | dict.fromkeys(list_names(self.spark, path), folder),
+            folders=kept | dict.fromkeys(list_names(self.spark, path), folder),
         )
         write_marker(self.spark, join_path(self.root, "versions", f"{new.version:010}.json"), json.dumps(asdict(new)))
 

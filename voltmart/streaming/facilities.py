@@ -39,7 +39,9 @@ def add_batch(records: DataFrame, batch_id: int, targets: FuelTargets, stream: s
         def stored_and_missing(target: Target) -> tuple[DataFrame, DataFrame]:
             has_files = exists(spark, target.path)
             stored = spark.read.schema(members.schema).parquet(target.path) if has_files else members.limit(0)
-            return stored, lookup(members, stored, members.columns, "anti", nulls_match=True)
+            # Picking the batch's members out first spares the stored dimension a shuffle when the batch is small.
+            known = lookup(stored, members, members.columns, "semi", nulls_match=True)
+            return stored, lookup(members, known, members.columns, "anti", nulls_match=True)
 
         stored, missing = stored_and_missing(primary)
         record = audit_records(count_load(stored.unionByName(missing), primary))

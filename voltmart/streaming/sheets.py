@@ -6,11 +6,14 @@ that can be merged in any order, and the stored table is the job's only state.
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltmart.functions.dates import interval, month_index
 from voltmart.operators.timeline import merge_spans
 from voltmart.plans.plants.concepts import PROFILE_CONCEPTS
 from voltmart.plans.plants.sheets import VALUE
@@ -49,13 +52,16 @@ def read_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, bucket_by=id_block("id_ftaplicada"))
+    return VersionedTable(spark, folder, bucket_by=month_index("last_entry"), buckets=sys.maxsize)
 
 
 def track_edit_sessions(
     spark: SparkSession, landing: str, folder: str, run: StreamRun, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep each sheet's editing sessions in ``folder``. A late entry between two sessions can join them."""
+    """Keep each sheet's editing sessions in ``folder``. A late entry between two sessions can join them.
+
+    Sessions are stored by the month in which they end. A batch leaves alone all that ended before its oldest entry.
+    """
     table = _session_table(spark, folder)
     entries = run.read(spark, "ft_aplicada_datos", landing).dropna(subset=["id_ftaplicada", "fecha_registro"])
     moments = entries.selectExpr(
@@ -69,7 +75,10 @@ def track_edit_sessions(
     def into_sessions(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, "id_ftaplicada", "first_entry", "last_entry", gap, ["entries", "null_values"])
 
-    return run.for_each_batch(moments, lambda batch, batch_id: table.merge(batch, into_sessions, batch_id))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge_onwards(batch, into_sessions, month_index(F.col("first_entry") - interval(gap)), batch_id)
+
+    return run.for_each_batch(moments, handle)
 
 
 def read_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
