@@ -58,10 +58,11 @@ def test_flooding_keys_against_exact_counts(spark):
     for table, columns in preflight.WATCHED_KEYS.items():
         for column in columns:
             counts = Counter(key for (key,) in tuples(Extracts(spark, folder)[table].select(column)))
+            rows = counts.total()
             for key, count in counts.items():
                 if found := listed.pop((f"{table}.{column}", key), None):
                     estimate, total = found
-                    assert total == counts.total() and count >= 0.005 * total and abs(estimate - count) <= 0.005 * total
+                    assert total == rows and count >= 0.005 * total and abs(estimate - count) <= 0.005 * total
                 else:
-                    assert count <= 0.01 * counts.total()
+                    assert count <= 0.01 * rows
     assert not listed
