@@ -31,37 +31,35 @@ def values_at_ranks(
     values = rows.select(*keys, F.col(value).alias("_value"))
     wanted = F.array(*(F.expr(f"struct({tag} as tag, bigint({rank}) as rank)") for tag, rank in ranks.items()))
 
-    def sort_whole(small_groups: DataFrame) -> DataFrame:
-        counted = _sorted(small_groups, keys).withColumn("row_count", F.size("_sorted").cast("bigint"))
-        return counted.withColumn("_wanted", wanted)
-
-    def pick(spans: DataFrame) -> DataFrame:
-        # A span of equal values is not gathered, and stands for all of them with one.
-        found = "element_at(_sorted, int(least(w.rank, size(_sorted))))"
-        picks = F.expr(f"transform(_wanted, w -> struct(w.tag, row_count, {found}))")
-        return spans.select(*keys, F.inline(picks).alias("tag", "row_count", value))
-
     large = broadcast_if_small(_extent(values, keys).where(F.col("_size") > max_sorted))
     if large.isEmpty():
-        return pick(sort_whole(values))
-    small = sort_whole(lookup(values, large, keys, "anti", nulls_match=True))
-    spans = large.withColumn("row_count", F.col("_size")).withColumn("_wanted", wanted)
-    return pick(small).unionByName(pick(_sort_around_ranks(values, spans, keys, max_sorted)))
+        gathered = _sorted(values, keys).withColumns({"row_count": F.lit(None), "_wanted": F.lit(None)})
+    else:
+        spans = large.withColumn("row_count", F.col("_size")).withColumn("_wanted", wanted)
+        gathered = _sorted_around_ranks(values, spans, keys, max_sorted)
 
+    # A group that was gathered whole has no count and no ranks yet. A span of equal values has just one of them.
+    counted = gathered.withColumn("row_count", F.coalesce("row_count", F.size("_sorted")).cast("bigint"))
+    ranked = counted.withColumn("_wanted", F.coalesce("_wanted", wanted))
+    found = F.expr("element_at(_sorted, int(least(rank, size(_sorted))))").alias(value)
+    return ranked.select("*", F.inline("_wanted")).select(*keys, "tag", "row_count", found)
 
-def _sort_around_ranks(values: DataFrame, spans: DataFrame, keys: Sequence[str], max_sorted: int) -> DataFrame:
-    """Narrow spans until each is small, and add its ``_sorted`` values.
+
+def _sorted_around_ranks(values: DataFrame, spans: DataFrame, keys: Sequence[str], max_sorted: int) -> DataFrame:
+    """Narrow the large groups' ``spans`` until each is small, then gather those and the other groups in one pass.
 
     A span is a range of one group's values with the ranks ``_wanted`` inside it. Spans never overlap.
     """
     scratch = Scratch(values.sparkSession, "ranks")
+    marked = lookup(values, spans.select(*keys, "row_count"), keys, nulls_match=True)
     undecided = F.col("_low") < F.col("_high")
     crowded = undecided & (F.col("_size") > max_sorted)
     while not spans.where(crowded).isEmpty():
         narrowed = _narrow(values, spans.where(crowded), keys)
         spans = broadcast_if_small(spans.where(~crowded).unionByName(narrowed), scratch=scratch)
-    in_order = _sorted(_inside(values, spans.where(undecided), keys), [*keys, "_low"])
-    gathered = lookup(in_order, spans, [*keys, "_low"], "inner", nulls_match=True)
+
+    needed = _inside(marked, spans.where(undecided), keys, "left").where("row_count is null or _low is not null")
+    gathered = lookup(_sorted(needed, [*keys, "_low"]), spans, [*keys, "_low"], nulls_match=True)
     return gathered.unionByName(spans.where(~undecided).withColumn("_sorted", F.array("_low")))
 
 
@@ -80,9 +78,9 @@ def _sorted(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _gather(values, keys, F.sort_array(F.collect_list("_value")).alias("_sorted"))
 
 
-def _inside(values: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _inside(values: DataFrame, spans: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     within = F.expr("_value between _low and _high")
-    return lookup(values, spans.select(*keys, "_low", "_high"), keys, "inner", nulls_match=True, where=within)
+    return lookup(values, spans.select(*keys, "_low", "_high"), keys, how, nulls_match=True, where=within)
 
 
 def _narrow(values: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
