@@ -49,8 +49,10 @@ def imatch_fingerprints(
     texts = documents.select(*map(quote, keys), _distinct_terms(F.col("text"))).toDF(*aliases, "terms")
     # As the output of a generator the hash is computed once per text, and not again for each of its terms.
     texts = texts.withColumn("all_terms", F.explode(F.array(F.xxhash64(F.sort_array("terms")))))
-    terms = texts.select(*aliases, "all_terms", F.explode_outer("terms").alias("term"))
+    terms = texts.select(*aliases, "all_terms", F.posexplode_outer("terms").alias("position", "term"))
     coded = lookup(terms, lexicon.select("term", F.hash("term").alias("code")), "term")
+    # A text's first row stays in any case, so that one without a term of the lexicon isn't lost.
+    coded = coded.where("code is not null or coalesce(position, 0) = 0")
     kept = coded.groupBy(*aliases, "all_terms").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
     def subset(number: int) -> Column:

@@ -87,15 +87,15 @@ def dedup_lines(
     empty. Lines of any length are compared whole. Rows with the same id and text are one document and get the same
     result; different texts under one id are ordered by their hash. Rows without an id are left as they are.
     """
-    if not 0 < similarity <= 1:
-        raise ValueError("the similarity must be above 0 and at most 1")
-    identity = {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
-    texts = documents.select(*(value.alias(name) for name, value in identity.items()), "text")
-    with Scratch(documents.sparkSession, "lines") as scratch:
-        removed = _later_occurrences(texts.dropna(), similarity, simhash, part_items, scratch)
-        rows, found = attach(documents, _by_document(removed), identity)
-    positions = F.coalesce(F.col(found)["line_nos"], F.array().cast("array<int>"))
-    return _without_lines(rows, positions).drop(found)
+    rows, found = _with_later_occurrences(documents, similarity, simhash, part_items)
+    n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
+    return _without_lines(rows.withColumns({"n_lines": n_lines, "removed_lines": F.col(found)}), found).drop(found)
+
+
+def without_repeated_lines(documents: DataFrame, similarity: float = 0.85, simhash: SimHash = SimHash()) -> DataFrame:
+    """As ``dedup_lines``, but adds no columns and drops the documents that it leaves without a letter or digit."""
+    rows, found = _with_later_occurrences(documents, similarity, simhash, PART_ITEMS)
+    return _without_lines(rows, found).where((F.size(found) == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop(found)
 
 
 def normalised_words(lines: pa.Array) -> Words:
@@ -108,6 +108,20 @@ def normalised_words(lines: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(lines, rf"{_UNSPACED}|[^\PZ ]", r" \0 "), clean)
 
 
+def _with_later_occurrences(
+    documents: DataFrame, similarity: float, simhash: SimHash, part_items: int
+) -> tuple[DataFrame, str]:
+    """The documents with one more column, the positions of the lines to remove, and that column's name."""
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    identity = {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
+    texts = documents.select(*(value.alias(name) for name, value in identity.items()), "text")
+    with Scratch(documents.sparkSession, "lines") as scratch:
+        removed = _later_occurrences(texts.dropna(subset=["doc_id", "text"]), similarity, simhash, part_items, scratch)
+        rows, found = attach(documents, _by_document(removed), identity)
+    return rows.withColumn(found, F.coalesce(F.col(found)["line_nos"], F.array().cast("array<int>"))), found
+
+
 def _later_occurrences(
     texts: DataFrame, similarity: float, simhash: SimHash, part_items: int, scratch: Scratch
 ) -> DataFrame:
@@ -134,16 +148,14 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
 
 
-def _without_lines(rows: DataFrame, removed: Column) -> DataFrame:
-    name = unused_name(rows, "lines")
-    lines = F.col(name)
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
-    result = {
-        "text": F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n"),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-        "removed_lines": removed,
-    }
-    return rows.withColumn(name, F.split("text", "\n")).withColumns(result).drop(name)
+def _without_lines(rows: DataFrame, removed: str) -> DataFrame:
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    # Passing the lines as an argument splits the text once, and not again for every line that stays.
+    shortened = F.transform(F.array(F.split("text", "\n")), remaining)[0]
+    return rows.withColumn("text", F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")))
 
 
 def _places(chunk: pa.RecordBatch, documents: np.ndarray, line_nos: np.ndarray) -> pa.RecordBatch:

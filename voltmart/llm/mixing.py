@@ -27,7 +27,10 @@ from voltmart.scratch import Scratch, materialize
 
 GROUP_DOCUMENTS = 4096
 _CONSTRAINTS = 2
-_LAST_FLIGHTS = 8
+_LEADING_MOVES = 48
+_LAST_FLIGHTS = 4
+_CLOSE_ENOUGH = 0.005
+_PINNED = 1e-6
 _DECIDED = 1e-9
 
 
@@ -86,30 +89,36 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.withColumn(copy, F.explode(copies)).drop(copy, planned)
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, keep_count: bool = True) -> np.ndarray:
     """Drive all but two chances to 0 or 1, keeping their sum, their sum weighted by size, and each one's expectation.
 
-    All disjoint triples of undecided neighbours move at once, each until one of its three is decided.
+    The largest documents move first, each against all the others, so that small ones are left for the landing. Without
+    ``keep_count`` those moves keep only the weighted sum. Then all disjoint triples of undecided neighbours move at once.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > _CONSTRAINTS:
+    balanced = np.stack([sizes / max(sizes.max(), 1), np.ones(len(sizes)) * keep_count], axis=1)
+    for _ in range(_LEADING_MOVES):
+        if len(undecided := _undecided(chances)) <= _CONSTRAINTS:
+            break
+        room = np.sqrt(chances[undecided] * (1 - chances[undecided]))
+        constraints, push = balanced[undecided] * room[:, None], 1.0 * (undecided == undecided[sizes[undecided].argmax()])
+        free = push - constraints @ np.linalg.lstsq(constraints, push)[0]
+        if np.abs(free).max() < _PINNED:
+            break
+        chances[undecided] = _move(chances[None, undecided], (free * room)[None], random)
+
+    while len(undecided := _undecided(chances)) > _CONSTRAINTS:
         triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
-        current = chances[triples]
         # The cross product is orthogonal to both constraints. For equal sizes they coincide, and any swap will do.
-        direction = np.cross(sizes[triples].astype(float), np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        with np.errstate(divide="ignore"):
-            forward = (np.where(direction > 0, 1 - current, current) / np.abs(direction)).min(axis=1)
-            backward = (np.where(direction > 0, current, 1 - current) / np.abs(direction)).min(axis=1)
-        step = np.where(random.random(len(triples)) * (forward + backward) < backward, forward, -backward)
-        moved = current + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - moved.round()) < _DECIDED, np.abs(moved.round()), moved)
+        directions = np.cross(sizes[triples].astype(float), np.ones(3))
+        directions[~directions.any(axis=1)] = (1, -1, 0)
+        chances[triples] = _move(chances[triples], directions, random)
     return chances
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round the few undecided chances in the way that keeps the words, and then the documents, closest."""
-    undecided = np.flatnonzero((chances > 0) & (chances < 1))
+    undecided = _undecided(chances)
 
     def imbalance(rounding: tuple[int, ...]) -> tuple[float, float]:
         change = np.array(rounding) - chances[undecided]
@@ -120,6 +129,20 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _undecided(chances: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((chances > 0) & (chances < 1))
+
+
+def _move(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row forward or back until one of its chances is decided, at odds that leave the expectation alone."""
+    with np.errstate(divide="ignore"):
+        forward = (np.where(directions > 0, 1 - chances, chances) / np.abs(directions)).min(axis=1)
+        backward = (np.where(directions > 0, chances, 1 - chances) / np.abs(directions)).min(axis=1)
+    steps = np.where(random.random(len(chances)) * (forward + backward) < backward, forward, -backward)
+    moved = chances + steps[:, None] * directions
+    return np.where(np.abs(moved - moved.round()) < _DECIDED, np.abs(moved.round()), moved)
+
+
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the budget is spent. Each pass caps more sources, or is the last."""
     ceiling, level, capped_before = F.col("source_size") * float(max_repeats), 0.0, -1
@@ -148,14 +171,27 @@ def _decide(units: DataFrame, most_parts: int, group_documents: int, scratch: Sc
 
 
 def _fly_group(group: pa.Table) -> pa.Table:
-    """Fly one group. A source's last group flies a few times, and the flight that lands closest is kept."""
+    """Fly one group, and land it if it is its source's last."""
     group = group.sort_by([("size", "descending"), ("draw", "ascending")])
     chances, sizes = group["chance"].to_numpy(), group["size"].to_numpy()
     random = np.random.default_rng(int(group["draw"].to_numpy().view(np.uint64).sum()))
     if group["parts"][0].as_py() > 1:
         result = fly(chances, sizes, random)
     else:
-        landings = (land(fly(chances, sizes, random), sizes) for _ in range(_LAST_FLIGHTS))
-        result = min(landings, key=lambda landed: abs(((landed - chances) * sizes).sum()))
+        result = _fly_and_land(chances, sizes, random, _CLOSE_ENOUGH * group["target"][0].as_py())
     position = group.schema.get_field_index("chance")
     return group.set_column(position, group.field(position), pa.array(result))
+
+
+def _fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, tolerance: float) -> np.ndarray:
+    """The first landing that misses the words by at most ``tolerance``, or else the closest.
+
+    Only a source that a few documents dominate needs a second flight. In the end its count gives way to its words.
+    """
+    misses, landings = [], []
+    for keep_count in [True] * _LAST_FLIGHTS + [False] * _LAST_FLIGHTS:
+        landings.append(land(fly(chances, sizes, random, keep_count), sizes))
+        misses.append(abs(((landings[-1] - chances) * sizes).sum()))
+        if misses[-1] <= tolerance:
+            break
+    return landings[np.argmin(misses)]

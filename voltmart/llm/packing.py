@@ -25,6 +25,7 @@ GROUP_BYTES = 16 * 2**20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 _LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids", "ascending")]
 _PIECES_PER_BATCH = 1024
+_LAST_RESORT = 1e18
 
 
 def pack_documents(
@@ -72,16 +73,23 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset of each piece, placed in the given order. Of equally good gaps the tightest wins."""
+    """The sequence and the offset of each piece, placed in the given order. Of equally good gaps the tightest wins.
+
+    The rule would keep opening sequences for pieces yet to come. So once there are enough to hold all tokens, a new one
+    is an option only for a piece that fits nowhere else. A sequence within 1/256 of full is not counted as open, or the
+    rule would shun near misses; it may still take a piece.
+    """
+    enough, negligible = -(-int(lengths.sum()) // capacity), capacity // 256
     open_by_gap: list[list[int]] = [[] for _ in range(capacity)]
     # What the sum of squares gains when a sequence leaves a gap, and when one arrives at it. A new sequence leaves
-    # the gap ``capacity`` and a full one arrives at 0; neither is counted.
+    # the gap ``capacity``, which is not counted.
     leaving = np.append(np.full(capacity, np.inf), 0)
-    arriving = np.append(0, np.ones(capacity))
+    arriving = 1.0 * (np.arange(capacity + 1) > negligible)
 
     def recount(gap: int) -> None:
-        count = len(open_by_gap[gap])
-        leaving[gap], arriving[gap] = 1 - 2 * count if count else np.inf, 1 + 2 * count
+        count, counted = len(open_by_gap[gap]), gap > negligible
+        leaving[gap] = counted * (1 - 2 * count) if count else np.inf
+        arriving[gap] = counted * (1 + 2 * count)
 
     sequences, offsets, opened = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
     for piece, length in enumerate(lengths.tolist()):
@@ -89,6 +97,8 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
         gap = remaining + length
         if gap == capacity:
             sequence, opened = opened, opened + 1
+            if opened == enough:
+                leaving[capacity] = _LAST_RESORT
         else:
             sequence = open_by_gap[gap].pop()
             recount(gap)

@@ -25,7 +25,8 @@ from voltmart.llm.tokenizer import ID_TYPE
 
 MAX_ALPHABET = 2**20
 _MAGIC = b"VTB1"
-_HEADER = struct.Struct("<4s4I")
+_HEADER = "<4s4I"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _LANE_IDS = 1024
 _ONE = 2**20
 _SLOT_BITS = 18
@@ -46,7 +47,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     for step in np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T:
         model.encode(step.astype(np.int64), coder)
     words, counts = coder.finish()
-    header = _HEADER.pack(_MAGIC, len(ids), alphabet, lanes, zlib.crc32(ids))
+    header = struct.pack(_HEADER, _MAGIC, len(ids), alphabet, lanes, zlib.crc32(ids))
     body = header + counts.astype("<u2").tobytes() + words.astype("<u4").tobytes()
     return body + zlib.crc32(body).to_bytes(4, "little")
 
@@ -56,9 +57,9 @@ def decode_block(block: bytes) -> np.ndarray:
     body = memoryview(block)[:-4]
     if body[:4] != _MAGIC or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
         raise ValueError("damaged token block: its bytes fail their checksum")
-    _, length, alphabet, lanes, checksum = _HEADER.unpack_from(body)
-    counts = np.frombuffer(body, "<u2", lanes, _HEADER.size)
-    coder = RangeDecoder(np.frombuffer(body, "<u4", offset=_HEADER.size + counts.nbytes), counts)
+    _, length, alphabet, lanes, checksum = struct.unpack_from(_HEADER, body)
+    counts = np.frombuffer(body, "<u2", lanes, _HEADER_BYTES)
+    coder = RangeDecoder(np.frombuffer(body, "<u4", offset=_HEADER_BYTES + counts.nbytes), counts)
     model, steps = _MixedModel(alphabet, lanes), np.empty((-(-length // lanes), lanes), ID_TYPE)
     for step in steps:
         step[:] = model.decode(coder)
@@ -68,6 +69,15 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
+def _search(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``searchsorted``, at twice the speed: sorted values take like paths through the table."""
+    bits = len(values).bit_length()
+    tagged = np.sort(values << bits | np.arange(len(values)))
+    positions = np.empty(len(values), np.int64)
+    positions[tagged & (2**bits - 1)] = table.searchsorted(tagged >> bits)
+    return positions
+
+
 class _Successors:
     """Orders 0 and 1, blended by Witten-Bell weights: the more kinds of id have followed one, the more order 0 counts.
 
@@ -134,7 +144,7 @@ class _MixedModel:
     def encode(self, ids: np.ndarray, coder: RangeEncoder) -> None:
         table, total = self._table, self._predict()
         pairs = self._last * table.stride + ids
-        entries = table.pairs.searchsorted(pairs)
+        entries = _search(table.pairs, pairs)
         [escaped] = (table.pairs[entries] != pairs).nonzero()
         entries[escaped] = table.escapes[self._last[escaped]]
         coder.put(*self._part(entries), total)
@@ -145,7 +155,7 @@ class _MixedModel:
     def decode(self, coder: RangeDecoder) -> np.ndarray:
         table, point = self._table, coder.peek(self._predict())
         point -= np.minimum(np.maximum(point - self._guess_low, 0), self._bonus)
-        entries = table.edges.searchsorted(self._base + point, "right") - 1
+        entries = _search(table.edges, self._base + point + 1) - 1
         coder.take(*self._part(entries))
         ids = table.ids[entries]
         [escaped] = (ids == table.escape).nonzero()

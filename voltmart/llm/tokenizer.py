@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -56,6 +56,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(json.loads(definition))
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._without_added = Tokenizer(self._tokenizer.model)
+        self._without_added.pre_tokenizer = self._tokenizer.pre_tokenizer
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -77,7 +79,9 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
+        ends = _word_ends(data)
+        ends[text_offsets] = True
+        cuts = np.flatnonzero(ends)
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
@@ -104,10 +108,13 @@ class Encoder:
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         """Encode the words in one call, and tell their ids apart by the bytes that each token stands for."""
-        sequence = [word.decode() for word in words]
-        [encoding] = self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
+        joined, offsets = b"".join(words), offsets_of(list(map(len, words)))
+        # Words stay joined wherever the split pattern will part them again.
+        breaks = offsets[~_word_ends(np.frombuffer(joined, np.uint8))[offsets]].tolist()
+        runs = [joined[start:end].decode() for start, end in pairwise(breaks)]
+        [encoding] = self._without_added.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return binary_column(ids, edges).to_numpy(zero_copy_only=False).tolist()
 
 
@@ -119,18 +126,17 @@ def _keeps_words_apart(definition: dict) -> bool:
     return standard and not (splitter["add_prefix_space"] or definition["normalizer"] or any(extras))
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Byte positions at which the split pattern ends a piece, whatever comes before and after.
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """A mask of the byte offsets at which the split pattern ends a piece, whatever comes before and after.
 
-    Those are the ends of texts, an ASCII letter before any other ASCII character, and a character that is surely not
-    white space before a space or line feed.
+    Those lie between an ASCII letter and any other ASCII character, and between a character that is surely not white
+    space and a space or line feed.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     visible = data - np.uint8(0x21) < 0x5E
     # Two-byte characters from U+00C0 on, none of which is white space.
     visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
     after = data[1:]
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = letter[:-1] & ~letter[1:] & (after < 0x80) | visible[:-1] & ((after == 0x20) | (after == 0x0A))
-    cuts[text_offsets] = True
-    return np.flatnonzero(cuts)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = letter[:-1] & ~letter[1:] & (after < 0x80) | visible[:-1] & ((after == 0x20) | (after == 0x0A))
+    return ends
