@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import binary_column, offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
 from voltmart.llm.linking import KEY_COLUMNS, PART_ITEMS, key_rows, linked_components, mark_shared
-from voltmart.llm.rows import unused_name
+from voltmart.llm.rows import map_wide, unused_name
 from voltmart.llm.words import Words
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.skew import by_group_size
@@ -53,7 +53,7 @@ def jaccard_components(
     join = _SketchJoin(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        marked = mark_shared(texts.mapInArrow(join.fullest_blocks, f"doc_id bigint, size bigint, {KEY_COLUMNS}"))
+        marked = mark_shared(texts.transform(map_wide, join.fullest_blocks, f"doc_id bigint, size bigint, {KEY_COLUMNS}"))
         sizes = marked.groupBy("doc_id").agg(F.max("size").alias("n_shingles"), F.bool_or("shared").alias("shared"))
         sizes = scratch.store(sizes)
 
@@ -91,7 +91,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
 def _shingle_sets(texts: DataFrame, join: _SketchJoin) -> DataFrame:
     """Each document's sorted ``shingles``, and a ``digest`` that equal sets share."""
-    sets = texts.mapInArrow(join.whole_sets, "doc_id bigint, shingles binary")
+    sets = texts.transform(map_wide, join.whole_sets, "doc_id bigint, shingles binary")
     sets = sets.groupBy("doc_id").agg(F.expr("max(struct(length(shingles), shingles)).shingles as shingles"))
     return sets.withColumn("digest", F.unhex(F.sha2("shingles", 256)))
 
@@ -99,7 +99,7 @@ def _shingle_sets(texts: DataFrame, join: _SketchJoin) -> DataFrame:
 def _rarest_blocks(items: DataFrame, join: _SketchJoin, scratch: Scratch) -> DataFrame:
     """Those of each sketch's ``needed`` rarest blocks that another sketch has too."""
     schema = "node bigint, bytes bigint, band bigint, needed bigint, keys array<bigint>"
-    sketches = scratch.store(items.mapInArrow(join.all_blocks, schema))
+    sketches = scratch.store(items.transform(map_wide, join.all_blocks, schema))
     blocks = sketches.selectExpr("node", "bytes", "band", "needed", "size(keys) as blocks", "keys")
     blocks = blocks.withColumn("key", F.explode("keys")).drop("keys")
     counts = blocks.groupBy("key").agg(F.count("*").alias("sketches")).where("sketches > 1")

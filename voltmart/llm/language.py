@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from voltmart.functions.names import quote
 from voltmart.llm.addresses import domain_of, host_of, suffix_of
 from voltmart.llm.arrays import flat_bytes, text_chunks
-from voltmart.llm.rows import attach
+from voltmart.llm.rows import attach, map_wide
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.scratch import materialize
 
@@ -100,7 +100,7 @@ def train_text_model(documents: DataFrame, max_languages: int = 200) -> TextMode
             np.add.at(totals, np.repeat(language * _CELLS, np.diff(offsets)) + cells, 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial_counts = labelled.where(F.col("lang").isin(*languages)).mapInArrow(count, "cell bigint, n bigint")
+    partial_counts = labelled.where(F.col("lang").isin(*languages)).transform(map_wide, count, "cell bigint, n bigint")
     seen = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _CELLS))
     counts.flat[seen["cell"].to_numpy()] = seen["n"].to_numpy()
@@ -221,7 +221,7 @@ def _score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
             yield chunk.drop_columns("text").append_column("worded", pa.array(worded)).append_column("by_text", by_text)
 
     schema = StructType(list(rows.drop("text").schema)).add("worded", "boolean").add("by_text", ArrayType(DoubleType()))
-    return rows.mapInArrow(score, schema)
+    return rows.transform(map_wide, score, schema)
 
 
 def _with_host_priors(scored: DataFrame, classes: int, trust: Trust) -> DataFrame:

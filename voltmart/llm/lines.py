@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from voltmart.llm.arrays import offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
 from voltmart.llm.edit_distance import within_edits
 from voltmart.llm.linking import KEY_COLUMNS, PART_ITEMS, key_rows, linked_components, mark_shared
-from voltmart.llm.rows import attach, unused_name
+from voltmart.llm.rows import attach, map_wide
 from voltmart.llm.words import Words
 from voltmart.operators.joins import broadcast_if_small
 from voltmart.scratch import Scratch
@@ -126,14 +126,14 @@ def _later_occurrences(
     texts: DataFrame, similarity: float, simhash: SimHash, part_items: int, scratch: Scratch
 ) -> DataFrame:
     """The places of the lines that are not the first of their group."""
-    keyed = texts.mapInArrow(partial(_line_keys, simhash), f"{_PLACE_COLUMNS}, {KEY_COLUMNS}")
+    keyed = texts.transform(map_wide, partial(_line_keys, simhash), f"{_PLACE_COLUMNS}, {KEY_COLUMNS}")
     suspects = scratch.store(mark_shared(keyed).where("shared").select(*_PLACE))
 
     wanted = texts.join(broadcast_if_small(_by_document(suspects), scratch=scratch), ["doc_id", "version"])
-    occurrences = wanted.mapInArrow(_chosen_lines, f"{_PLACE_COLUMNS}, line string")
+    occurrences = wanted.transform(map_wide, _chosen_lines, f"{_PLACE_COLUMNS}, line string")
     distinct = occurrences.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     schema = f"line string, first struct<{_PLACE_COLUMNS}>, copies bigint, keys array<bigint>"
-    lines = distinct.mapInArrow(partial(_with_keys, simhash), schema)
+    lines = distinct.transform(map_wide, partial(_with_keys, simhash), schema)
     lines = scratch.store(lines.withColumn("node", F.monotonically_increasing_id()))
 
     sized = lines.selectExpr("node", "-copies as rank", "octet_length(line) as bytes", "keys")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import run_starts
+from voltmart.llm.rows import map_wide
 from voltmart.operators.graph import connected_components
 from voltmart.operators.joins import lookup
 from voltmart.scratch import Scratch
@@ -153,7 +154,7 @@ def _compare(tiles: DataFrame, items: DataFrame, matcher: MatcherFactory) -> Dat
 
     filled = lookup(tiles, items, "node", "inner").repartition(*tile_columns)
     in_order = filled.sortWithinPartitions(*tile_columns, F.desc("visitor"), F.col("node") != F.col("centre"), "node")
-    return in_order.mapInArrow(compare, "a bigint, b bigint")
+    return in_order.transform(map_wide, compare, "a bigint, b bigint")
 
 
 def _spanning_links(tile: list[dict], new_matcher: MatcherFactory) -> Iterator[tuple[int, int]]:

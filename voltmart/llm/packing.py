@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import binary_column, offsets_of, owners_of, ranges, text_chunks
+from voltmart.llm.rows import map_wide
 from voltmart.llm.tokenizer import SharedTokenizer
 
 GROUP_BYTES = 16 * 2**20
@@ -59,7 +60,7 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     # Even an empty text takes a row's worth of memory.
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
-    return texts.repartition(size // group_bytes + 1).mapInArrow(pack, _PIECES)
+    return texts.repartition(size // group_bytes + 1).transform(map_wide, pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

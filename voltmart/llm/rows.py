@@ -1,14 +1,28 @@
-"""Add columns to a caller's rows without disturbing the ones that they have."""
+"""Hand a caller's rows to tasks, and add columns to them without disturbing the ones that they have."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltmart.operators.joins import broadcast_if_small, lookup
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def map_wide(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows as wide as whole texts.
+
+    Spark's default batches would take hundreds of megabytes per task outside the heap, so this lowers their size for
+    the session, unless it has been set.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` doesn't have in any letter case."""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import owners_of, ranges
+from voltmart.llm.rows import map_wide
 from voltmart.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -65,7 +66,7 @@ def top_inner_products(
     indexed = indexed.selectExpr(f"explode(sequence(block % {series}, {tasks - 1}, {series}))", "block", "arrays")
     dealt = asking.union(indexed).toDF("task", "turn", "arrays").repartitionById(tasks, "task")
     schema = "query_id bigint, vec_id bigint, score bigint"
-    found = dealt.sortWithinPartitions("task", "turn").mapInArrow(partial(_search_tasks, k), schema)
+    found = dealt.sortWithinPartitions("task", "turn").transform(map_wide, partial(_search_tasks, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import text_chunks
-from voltmart.llm.rows import attach
+from voltmart.llm.rows import attach, map_wide
 from voltmart.scratch import Scratch
 
 CONTEXT_CHARS = 80
@@ -109,7 +109,7 @@ class SecretScanner:
 
         texts = documents.select(F.col("doc_id").cast("long"), F.hash("text"), F.col(path).cast("string"), "text")
         schema = f"{_FINDINGS}, path string, features array<double>"
-        findings = texts.toDF("doc_id", "version", "path", "text").mapInArrow(search, schema)
+        findings = texts.toDF("doc_id", "version", "path", "text").transform(map_wide, search, schema)
         if self.forest is None:
             scored = findings.withColumn("probability", F.lit(1.0))
         else:

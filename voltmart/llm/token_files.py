@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import binary_column, offsets_of, text_chunks
+from voltmart.llm.rows import map_wide
 from voltmart.llm.token_blocks import decode_block, encode_block
 from voltmart.llm.tokenizer import SharedTokenizer
 
@@ -52,7 +53,7 @@ def write_token_files(documents: DataFrame, tokenizer: SharedTokenizer, path: st
             yield _block_row(held, start)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encode, _BLOCKS)
+    blocks = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").transform(map_wide, encode, _BLOCKS)
     index = {"shard": F.spark_partition_id(), "first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")}
     blocks.withColumns(index).write.options(**_ENVELOPE).parquet(path)
 
@@ -82,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
 
     if between:
         blocks = blocks.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
-    documents = blocks.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    documents = blocks.transform(map_wide, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     return documents.where(F.col("doc_id").between(*between)) if between else documents
 
 

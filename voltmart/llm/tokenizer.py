@@ -38,6 +38,8 @@ class SharedTokenizer:
         # A worker keeps a broadcast value from task to task, and with it the words that the encoder has seen.
         state = self._shared.value
         if "encoder" not in state:
+            # A task has one core, so the library's thread pool would only get in the way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
         ids, lengths = state["encoder"].encode(texts)
         return np.insert(ids, offsets_of(lengths)[1:], self._end_id), lengths + 1
