@@ -17,7 +17,9 @@ CHUNK_BYTES = 2**21
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def owners_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 
-from voltmart.llm.arrays import offsets_of, run_starts
+from voltmart.llm.arrays import offsets_of, owners_of, run_starts
 from voltmart.llm.range_coder import RangeDecoder, RangeEncoder
 from voltmart.llm.tokenizer import ID_TYPE
 
@@ -27,13 +27,14 @@ MAX_ALPHABET = 2**20
 _MAGIC = b"VTB1"
 _HEADER = "<4s4I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_LANE_IDS = 1024
+_LANE_IDS = 512
 _ONE = 2**20
 _SLOT_BITS = 18
 _TRUST_BITS = 3
 _MAX_TRUST = 2**_TRUST_BITS - 1
-_ODDS_BITS = 8
-_MAX_ODDS = 64 << _ODDS_BITS
+_MAX_WEIGHT = 64 * _ONE
+_STEPS_PER_WEIGHING = 8
+_CELL_BITS = 32
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -44,7 +45,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"token ids must be below {MAX_ALPHABET}")
     lanes = len(ids) // _LANE_IDS + 1
     model, coder = _MixedModel(alphabet, lanes), RangeEncoder(lanes)
-    for step in np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T:
+    for step in _transposed(np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1)):
         model.encode(step.astype(np.int64), coder)
     words, counts = coder.finish()
     header = struct.pack(_HEADER, _MAGIC, len(ids), alphabet, lanes, zlib.crc32(ids))
@@ -63,19 +64,22 @@ def decode_block(block: bytes) -> np.ndarray:
     model, steps = _MixedModel(alphabet, lanes), np.empty((-(-length // lanes), lanes), ID_TYPE)
     for step in steps:
         step[:] = model.decode(coder)
-    ids = steps.T.ravel()[:length]
+    ids = _transposed(steps).ravel()[:length]
     if zlib.crc32(ids) != checksum:
         raise ValueError("damaged token block: its ids fail their checksum")
     return ids
 
 
-def _search(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """``searchsorted``, at twice the speed: sorted values take like paths through the table."""
-    bits = len(values).bit_length()
-    tagged = np.sort(values << bits | np.arange(len(values)))
-    positions = np.empty(len(values), np.int64)
-    positions[tagged & (2**bits - 1)] = table.searchsorted(tagged >> bits)
-    return positions
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 32):
+        result[:, start : start + 32] = matrix[start : start + 32].T
+    return result
+
+
+def _slots_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> (64 - _SLOT_BITS)).view(np.int64)
 
 
 class _Successors:
@@ -83,31 +87,63 @@ class _Successors:
 
     There is an entry for each pair of ids seen so far, sorted, and after those of each first id one for an escape,
     which holds the share of all ids that haven't followed it. ``edges`` are the running sums of the entries' widths.
+
+    Binary searches would take most of the time, so both ways to find an entry try a direct table first.
     """
 
     def __init__(self, alphabet: int):
         self.escape, self.stride = alphabet, alphabet + 1
-        self.pairs = np.arange(alphabet) * self.stride + self.escape
+        self._pairs = np.arange(alphabet) * self.stride + self.escape
         self._counts = np.zeros(alphabet, np.int64)
         self._weigh()
 
     def add(self, pairs: np.ndarray) -> np.ndarray:
         """Count more pairs. Returns the new position of each earlier entry."""
         pairs, counts = np.unique(pairs, return_counts=True)
-        merged = np.sort(np.concatenate([self.pairs, pairs]))
+        merged = np.sort(np.concatenate([self._pairs, pairs]), kind="stable")
         merged = merged[run_starts(merged)]
-        moved, totals = np.searchsorted(merged, self.pairs), np.zeros(len(merged), np.int64)
+        moved, totals = np.searchsorted(merged, self._pairs), np.zeros(len(merged), np.int64)
         totals[moved] = self._counts
         totals[np.searchsorted(merged, pairs)] += counts
-        self.pairs, self._counts = merged, totals
+        self._pairs, self._counts = merged, totals
         self._weigh()
         return moved
 
+    def entries_of(self, pairs: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each pair, and the positions of the pairs that have none and get the escape."""
+        if self._by_slot is None:
+            self._by_slot = np.zeros(2**_SLOT_BITS, np.int32)
+            # Common pairs are entered last, and so keep their slots.
+            for least in (1, 4, 32):
+                [entries] = (self._counts >= least).nonzero()
+                self._by_slot[_slots_of(self._pairs[entries])] = entries
+        entries = self._by_slot.take(slots).astype(np.int64)
+        [missed] = (self._pairs.take(entries) != pairs).nonzero()
+        entries[missed] = found = self._pairs.searchsorted(pairs[missed])
+        escaped = missed[self._pairs.take(found) != pairs[missed]]
+        entries[escaped] = self._escapes[pairs[escaped] // self.stride]
+        return entries, escaped
+
+    def entries_at(self, contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The entry between whose edges each point lies."""
+        if self._by_cell is None:
+            cells = self._cells(self._pairs // self.stride, self.edges[1:])
+            self._by_cell = owners_of(np.diff(cells, prepend=0)).astype(np.int32)
+        entries = self._by_cell.take(self._cells(contexts, points) - 1, mode="clip").astype(np.int64)
+        entries += self.edges[1:].take(entries) <= points
+        [missed] = (self.edges[1:].take(entries) <= points).nonzero()
+        entries[missed] = self.edges.searchsorted(points[missed], "right") - 1
+        return entries
+
+    def _cells(self, contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """A coarse position that rises with the point, and gives busy contexts more cells."""
+        return points * self._cell_scales.take(contexts) + self._cell_origins.take(contexts) >> _CELL_BITS
+
     def _weigh(self) -> None:
-        context = self.pairs // self.stride
-        self.ids = self.pairs - context * self.stride
-        self.escapes = np.flatnonzero(self.ids == self.escape)
-        bounds = np.append(0, self.escapes + 1)
+        context = self._pairs // self.stride
+        self.ids = self._pairs - context * self.stride
+        self._escapes = np.flatnonzero(self.ids == self.escape)
+        bounds = np.append(0, self._escapes + 1)
 
         seen = np.zeros(self.stride, np.int64)
         np.add.at(seen, self.ids, self._counts)
@@ -116,84 +152,91 @@ class _Successors:
         self.order0_edges = offsets_of(self.order0_widths)
 
         prior = order0[self.ids]
-        prior[self.escapes] = _ONE - np.diff(offsets_of(prior)[bounds])
+        prior[self._escapes] = _ONE - np.diff(offsets_of(prior)[bounds])
         kinds, followers = np.diff(bounds), np.diff(offsets_of(self._counts)[bounds])
-        self.widths = (self._counts * _ONE + kinds[context] * prior) // (followers + kinds)[context] + 1
-        self.edges = offsets_of(self.widths)
+        self.edges = offsets_of((self._counts * _ONE + kinds[context] * prior) // (followers + kinds)[context] + 1)
         self.bases, self.totals = self.edges[bounds[:-1]], np.diff(self.edges[bounds])
 
+        # The products with whole points may wrap around 64 bits; their differences are still exact.
+        self._cell_scales = (np.minimum(followers, 2 * kinds) << _CELL_BITS) // self.totals
+        self._cell_origins = offsets_of(self.totals * self._cell_scales)[:-1] - self.bases * self._cell_scales
+        self._cell_origins += 1 << _CELL_BITS
+        self._by_slot = self._by_cell = None
+
 
 class _MixedModel:
     """Mixes the id that order 2 predicts into the blend of orders 0 and 1.
 
     A hash table holds, for the last two ids, a guess at the next one and the trust that the guess has earned. The
     guess's part of the range is widened by a weight that is learned per level of trust, from how much more often such
-    guesses came true than the lower orders expected. Guesses and weights adapt at every step, the lower orders
-    whenever the ids seen have grown by half.
+    guesses came true than the lower orders expected. Guesses adapt at every step, weights every few steps, and the
+    lower orders whenever the ids seen have doubled.
     """
 
     def __init__(self, alphabet: int, lanes: int):
         self._table = _Successors(alphabet)
-        self._last = self._last_pair = np.zeros(lanes, np.int64)
+        self._last = self._slot = np.zeros(lanes, np.int64)
         self._slots = np.zeros(2**_SLOT_BITS, np.int32)
-        self._surplus = np.zeros(_MAX_TRUST + 1, np.int64)
-        self._misses = np.ones(_MAX_TRUST + 1, np.int64)
+        self._surplus, self._misses, self._weights = np.zeros((3, _MAX_TRUST + 1), np.int64)
         self._uncounted: list[np.ndarray] = []
-        self._counted_steps = 0
+        self._steps = 0
 
     def encode(self, ids: np.ndarray, coder: RangeEncoder) -> None:
         table, total = self._table, self._predict()
         pairs = self._last * table.stride + ids
-        entries = _search(table.pairs, pairs)
-        [escaped] = (table.pairs[entries] != pairs).nonzero()
-        entries[escaped] = table.escapes[self._last[escaped]]
-        coder.put(*self._part(entries), total)
+        entries, escaped = table.entries_of(pairs, slot := _slots_of(pairs))
+        coder.put(*self._settle(entries), total)
         new = ids[escaped]
         coder.put(table.order0_edges[new], table.order0_widths[new], table.order0_edges[-1], escaped)
-        self._learn(entries, ids)
+        self._advance(ids, pairs, slot)
 
     def decode(self, coder: RangeDecoder) -> np.ndarray:
         table, point = self._table, coder.peek(self._predict())
-        point -= np.minimum(np.maximum(point - self._guess_low, 0), self._bonus)
-        entries = _search(table.edges, self._base + point + 1) - 1
-        coder.take(*self._part(entries))
-        ids = table.ids[entries]
+        point += self._base
+        point = np.minimum(point, np.maximum(point - self._bonus, self._guess_edge))
+        entries = table.entries_at(self._last, point)
+        coder.take(*self._settle(entries))
+        ids = table.ids.take(entries)
         [escaped] = (ids == table.escape).nonzero()
         ids[escaped] = new = table.order0_edges.searchsorted(coder.peek(table.order0_edges[-1], escaped), "right") - 1
         coder.take(table.order0_edges[new], table.order0_widths[new], escaped)
-        self._learn(entries, ids)
+        pairs = self._last * table.stride + ids
+        self._advance(ids, pairs, _slots_of(pairs))
         return ids
 
     def _predict(self) -> np.ndarray:
         """Look up each lane's contexts, and return the total width of its mixture."""
         table = self._table
-        self._slot = self._last_pair * 0x2545F4914F6CDD1D >> (64 - _SLOT_BITS) & (2**_SLOT_BITS - 1)
-        state = self._slots[self._slot].astype(np.int64)
+        if 2 * len(self._uncounted) >= self._steps >= 4:
+            moved = table.add(np.concatenate(self._uncounted)).astype(np.int32)
+            self._slots = moved[self._slots >> _TRUST_BITS] << _TRUST_BITS | self._slots & _MAX_TRUST
+            self._uncounted = []
+        state = self._slots.take(self._slot).astype(np.int64)
         self._guess, self._trust = state >> _TRUST_BITS, state & _MAX_TRUST
-        self._base, total = table.bases[self._last], table.totals[self._last]
-        self._guess_low = table.edges[self._guess] - self._base
+        self._base, total = table.bases.take(self._last), table.totals.take(self._last)
+        self._guess_edge = table.edges.take(self._guess)
         # A slot that is unused, or was taken by another context, points outside the last id's entries.
-        self._usable = (self._guess_low >= 0) & (self._guess_low < total)
-        odds = np.minimum(np.maximum(self._surplus, 0) // (self._misses * (_ONE >> _ODDS_BITS)), _MAX_ODDS)
-        self._bonus = (odds * (_ONE >> _ODDS_BITS))[self._trust] * self._usable
+        self._usable = (self._guess_edge - self._base).view(np.uint64) < total.view(np.uint64)
+        self._bonus = self._weights.take(self._trust) * self._usable
         return total + self._bonus
 
-    def _part(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = self._table.edges[entries] - self._base + self._bonus * (entries > self._guess)
-        return low, self._table.widths[entries] + self._bonus * (entries == self._guess)
-
-    def _learn(self, entries: np.ndarray, ids: np.ndarray) -> None:
-        hit = entries == self._guess
-        np.add.at(self._surplus, self._trust, (hit * _ONE - self._table.widths[self._guess]) * self._usable)
-        np.add.at(self._misses, self._trust, (self._usable & ~hit).astype(np.int64))
-        trust = np.minimum(self._trust + hit, _MAX_TRUST) >> ~hit
-        guess = entries + (self._guess - entries) * (self._trust > 0)
-        self._slots[self._slot] = (guess << _TRUST_BITS | trust).astype(np.int32)
-
-        self._last, self._last_pair = ids, self._last * self._table.stride + ids
-        self._uncounted.append(self._last_pair)
-        if 2 * len(self._uncounted) > self._counted_steps:
-            moved = self._table.add(np.concatenate(self._uncounted)).astype(np.int32)
-            self._slots = moved[self._slots >> _TRUST_BITS] << _TRUST_BITS | self._slots & _MAX_TRUST
-            self._counted_steps += len(self._uncounted)
-            self._uncounted = []
+    def _settle(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Teach order 2 the entries that came true, and return their parts of the mixture."""
+        edges, hit = self._table.edges, entries == self._guess
+        if self._steps % _STEPS_PER_WEIGHING == 0:
+            expected = edges[1:].take(self._guess) - self._guess_edge
+            np.add.at(self._surplus, self._trust, (hit * _ONE - expected) * self._usable)
+            np.add.at(self._misses, self._trust, (self._usable & ~hit).astype(np.int64))
+            self._weights = np.clip(self._surplus // (self._misses + 1), 0, _MAX_WEIGHT)
+        trust = self._trust.astype(np.uint8)
+        guess = entries.astype(np.int32)
+        guess += (self._guess.astype(np.int32) - guess) * (trust > 0)
+        self._slots[self._slot] = guess << _TRUST_BITS | (trust + (hit & (trust < _MAX_TRUST))) >> ~hit
+
+        low = edges.take(entries)
+        return low - self._base + self._bonus * (entries > self._guess), edges[1:].take(entries) - low + self._bonus * hit
+
+    def _advance(self, ids: np.ndarray, pairs: np.ndarray, slot: np.ndarray) -> None:
+        self._last, self._slot = ids, slot
+        self._uncounted.append(pairs)
+        self._steps += 1

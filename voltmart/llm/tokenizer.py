@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from voltmart.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 512
 
@@ -70,7 +71,7 @@ class Encoder:
         texts = texts.fill_null("")
         whole = np.full(len(texts), not self._by_words)
         for token in self._added:
-            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+            whole |= pc.match_substring_regex(texts, re.escape(token)).to_numpy(zero_copy_only=False)
         if not whole.any():
             return self._encode_by_words(texts)
         ids, lengths = self._encode_by_words(pc.if_else(whole, "", texts))
@@ -85,14 +86,14 @@ class Encoder:
         ends[text_offsets] = True
         cuts = np.flatnonzero(ends)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        encoded, edges = flat_bytes(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        edges //= ID_TYPE.itemsize
         word = words.indices.to_numpy().astype(np.int64)
-        lengths = sizes[word]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[word], lengths)]
+        lengths = np.diff(edges).take(word)
+        ids = encoded.view(ID_TYPE).take(ranges(edges.take(word), lengths))
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, text_offsets)])
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: list[bytes]) -> pa.Array:
         """The ids of each word, as bytes."""
         if len(self._known) > _REMEMBERED_WORDS:
             # Common words were met first, so the later half is the one to forget.
@@ -106,7 +107,7 @@ class Encoder:
                 encoded[position] = ids
                 if len(word) <= _LONGEST_REMEMBERED:
                     self._known[word] = ids
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         """Encode the words in one call, and tell their ids apart by the bytes that each token stands for."""
