@@ -1,6 +1,6 @@
 with vectors as (
-    select vec_id, list_transform(embedding, x -> floor(64 * x::double)) as vector from embeddings
-    where len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    select vec_id, list_transform(embedding, lambda x: floor(64 * x::double)) as vector from embeddings
+    where len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored as (
     select q.vec_id as query_id, c.vec_id, list_inner_product(q.vector, c.vector)::bigint as score
     from vectors q join vectors c on q.vec_id != c.vec_id where q.vec_id % 20 = 0
