@@ -107,6 +107,6 @@ def compact_fact(spark: SparkSession, target: Target) -> DataFrame:
     before = compact(spark, target)
     fact = target.read(spark)
     report = control_totals(fact).drop("medio_rows", "alto_rows")
-    for name, files in (("files_before", before), ("files_after", data_files(fact, PARTITION_BY))):
+    for name, files in (("files_before", before), ("files_after", data_files(spark, target, PARTITION_BY))):
         report = lookup(report, files.select(*PARTITION_BY, F.col("files").alias(name)), PARTITION_BY, nulls_match=True)
     return report

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.operators.reshape import stack
-from voltmart.parallel import run_all, run_each
+from voltmart.parallel import run_all
 from voltmart.plans.fuel.dimensions import BUILDERS, Dimension, build_all, key_report
-from voltmart.scratch import Scratch, materialize
+from voltmart.scratch import materialize
 from voltmart.sinks.audit import AUDIT_TABLE, append_audit, audit_records, count_load
 from voltmart.sinks.catalog import Target
 from voltmart.sinks.ledger import Ledger
-from voltmart.sinks.mirrors import is_published, publish
-from voltmart.sinks.tables import TableWriter, write_dataset, write_table
+from voltmart.sinks.mirrors import Publication
+from voltmart.sinks.tables import write_dataset
 from voltmart.sources.parameters import FUEL_SOURCE_KEYS, FUEL_TARGET_KEYS, JobRecord
 from voltmart.sources.parquet import read_datasets
 from voltmart.storage import join_path, parent_path
@@ -84,32 +85,34 @@ def publish_dimensions(
     *,
     fail_on_empty: bool = False,
     ledger: Ledger | None = None,
-    workers: int = len(BUILDERS),
-    write: TableWriter = write_table,
+    before_each: Callable[[Target], None] | None = None,
 ) -> None:
-    """Audit dimensions and publish each to its primary table, then to its staging table.
+    """Audit dimensions and publish them in their order, each to its primary table and then to its staging table.
 
-    All are computed and audited before the first is published, so a bad source changes no table. An empty
-    dimension is audited as failed and still published, unless ``fail_on_empty``. With a ``ledger``, a run that
-    stopped is resumed: finished targets are skipped, and a stale staging table is copied from its primary.
+    All files are written side by side and audited before the first is published, so a bad source changes no table.
+    An empty dimension is audited as failed and still published, unless ``fail_on_empty``. With a ``ledger``, a run
+    that stopped is resumed: finished targets are skipped, and a stale staging table is copied from its primary.
+    ``before_each`` is told of every target just before it is replaced.
     """
-    due = [table for table in dimensions if not is_published(targets.tables[table].primary, ledger)]
-
-    def set_rejects_aside(table: str) -> None:
-        if dimensions[table].rejected is not None:
-            write_dataset(dimensions[table].rejected, join_path(targets.rejects, table), "overwrite")
-
-    with Scratch(spark, "fuel-dimensions") as scratch:
-        computing = [partial(scratch.store, dimensions[table].rows) for table in due]
-        rejecting = [partial(set_rejects_aside, table) for table in due]
-        prepared = dict(zip(due, run_all(spark, *computing, *rejecting)))
-        if prepared:
-            _audit(prepared, targets, fail_on_empty)
-
-        def release(table: str) -> None:
-            publish(prepared.get(table, dimensions[table].rows), targets.tables[table], ledger, write)
-
-        run_each(spark, release, dimensions, workers)
+    with ExitStack() as cleanup:
+        publications = {
+            table: cleanup.enter_context(Publication(spark, targets.tables[table], ledger)) for table in dimensions
+        }
+        unfinished = [table for table in dimensions if publications[table].due]
+        computing = (partial(publications[table].compute, dimensions[table].rows) for table in unfinished)
+        computed = dict(zip(unfinished, run_all(spark, *computing)))
+        new = {table: computed[table] for table in unfinished if targets.tables[table].primary in publications[table].due}
+
+        copying = [partial(publications[table].copy, rows) for table, rows in computed.items()]
+        rejecting = [
+            partial(write_dataset, dimensions[table].rejected, join_path(targets.rejects, table), "overwrite")
+            for table in new
+            if dimensions[table].rejected is not None
+        ]
+        auditing = [partial(_audit, new, targets, fail_on_empty)] if new else []
+        run_all(spark, *auditing, *rejecting, *copying)
+        for publication in publications.values():
+            publication.release(before_each)
 
 
 def _audit(prepared: Mapping[str, DataFrame], targets: FuelTargets, fail_on_empty: bool) -> None:

@@ -1,49 +1,51 @@
 """Compact the small files of a partitioned table, without a moment at which a stop could lose rows.
 
-A partition's compacted rows go to a spare folder first, and the catalog reads them there while the partition's own
-folder is replaced. So whenever the job stops, the catalog shows every row once. A ledger beside the table names the
-replacements under way: loads are refused until the next compaction has finished them, even if the catalog is lost.
+A partition's rows are encoded once, into a spare folder. The catalog reads them there while the partition's own folder
+is overwritten, and the files are then renamed into it. A ledger beside the table names the replacements under way:
+loads are refused until the next compaction has finished them, even if the catalog is lost.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from voltmart.parallel import run_each
 from voltmart.scratch import Scratch, materialize
 from voltmart.sinks.catalog import TableConflictError, Target, find_entry, point_partition
-from voltmart.sinks.tables import compaction_ledger, write_dataset
-from voltmart.storage import join_path, parent_path
+from voltmart.sinks.tables import begin_overwrite, compaction_ledger, write_dataset
+from voltmart.storage import join_path, list_names, move_contents, parent_path
 
 FILE_BYTES = 128 * 2**20
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _Partition:
     values: dict[str, str | None]
     folder: str
-    schema: str
-    wanted_files: int
+    files: int
 
-    def copy(self, spark: SparkSession, source: str, destination: str) -> None:
-        rows = spark.read.schema(self.schema).parquet(source)
-        write_dataset(rows.coalesce(self.wanted_files), destination, "overwrite")
 
+def data_files(spark: SparkSession, target: Target, partition_by: Sequence[str]) -> DataFrame:
+    """Per partition of a table: its ``files``, their ``bytes``, and one ``sample`` path. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(target.path)
 
-def data_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Per partition of a Parquet scan: its ``files`` that hold rows, their ``bytes``, and one ``sample`` path."""
-    first_rows = rows.where("_metadata.row_index = 0")
-    return first_rows.groupBy(*partition_by).agg(
-        F.expr("count(*) as files"),
-        F.expr("sum(_metadata.file_size) as bytes"),
-        F.expr("min(_metadata.file_path) as sample"),
+    def value(field: StructField) -> Column:
+        escaped = F.regexp_extract("path", f".*/{re.escape(field.name)}=([^/]*)/", 1)
+        text = F.url_decode(F.replace(F.nullif(escaped, F.lit(_NULL_FOLDER)), F.lit("+"), F.lit("%2B")))
+        return text.cast(field.dataType).alias(field.name)
+
+    return listing.groupBy(*map(value, target.read(spark).select(*partition_by).schema)).agg(
+        F.expr("count(*) as files"), F.expr("sum(length) as bytes"), F.expr("min(path) as sample")
     )
 
 
@@ -61,15 +63,16 @@ def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES, w
 
     def rewrite(found: dict) -> None:
         values = {name: None if found[name] is None else str(found[name]) for name in entry.partition_by}
-        folder = "/".join(parent_path(unquote(found["sample"])).split("/")[-depth:])
-        partition = _Partition(values, folder, schema, math.ceil(found["bytes"] / file_bytes))
+        folder = "/".join(parent_path(found["sample"]).split("/")[-depth:])
         spare = Scratch(spark, "spare", parent=ledger.folder)
-        partition.copy(spark, join_path(target.path, folder), spare.path())
+        rows = spark.read.schema(schema).parquet(join_path(target.path, folder))
+        write_dataset(rows.coalesce(math.ceil(found["bytes"] / file_bytes)), spare.path(), "append")
+        partition = _Partition(values, folder, len(list_names(spark, spare.path())))
         ledger.begin(spare.name, json.dumps(asdict(partition)))
         _bring_home(spark, target, partition, spare.name, is_registered=True)
         spare.discard()
 
-    inventory = materialize(data_files(target.read(spark), entry.partition_by), "file-inventory")
+    inventory = materialize(data_files(spark, target, entry.partition_by), "file-inventory")
     # One row per partition, which the catalog holds in memory as well.
     due = inventory.where(f"files > 1 and bytes / files < {file_bytes / 2}").collect()
     run_each(spark, rewrite, (found.asDict() for found in due), workers)
@@ -85,12 +88,15 @@ def finish_stopped_compaction(spark: SparkSession, target: Target) -> None:
 
 
 def _bring_home(spark: SparkSession, target: Target, partition: _Partition, spare: str, is_registered: bool) -> None:
-    """Replace the partition's own folder by the rows of the spare one."""
+    """Replace the files of the partition's own folder by those of the spare one."""
     ledger = compaction_ledger(spark, target)
     source, home = join_path(ledger.folder, spare), join_path(target.path, partition.folder)
-    if is_registered:
-        point_partition(spark, target, partition.values, source)
-    partition.copy(spark, source, home)
+    # Once a file has moved, the partition's own folder holds nothing but new files.
+    if len(list_names(spark, source)) == partition.files:
+        if is_registered:
+            point_partition(spark, target, partition.values, source)
+        begin_overwrite(spark, home)
+    move_contents(spark, source, home)
     if is_registered:
         point_partition(spark, target, partition.values, home)
     ledger.add(spare)

@@ -2,34 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.operators.reshape import copy_differences
-from voltmart.sinks.catalog import Target
+from voltmart.sinks.catalog import Entry, Target, find_entry, register
 from voltmart.sinks.ledger import Ledger
-from voltmart.sinks.tables import TableWriter, write_table
+from voltmart.sinks.tables import Replacement, write_table
 
 
-def publish(
-    rows: DataFrame, targets: Sequence[Target], ledger: Ledger | None = None, write: TableWriter = write_table
-) -> None:
-    """Replace the first target by ``rows``, then each of the others by a copy of the first.
+class Publication:
+    """New files for a table and its copies, which become visible one target after the other.
 
     Parquet has no transaction across folders. With a ``ledger``, a second attempt skips the targets that are
-    done, and the copies equal the first target even if ``rows`` has changed in between.
+    done, and the copies equal the first target even if the rows have changed in between. As a context manager, it
+    drops the files that it never began to release.
     """
-    primary = targets[0]
-    for target in targets:
-        if not is_published(target, ledger):
-            write(rows if target == primary else primary.read(rows.sparkSession), target)
-            if ledger is not None:
-                ledger.add(_step(target))
 
+    def __init__(self, spark: SparkSession, targets: Sequence[Target], ledger: Ledger | None = None):
+        self._spark, self._primary, self._ledger = spark, targets[0], ledger
+        self.due = [target for target in targets if ledger is None or _step(target) not in ledger]
+        self._ready: dict[Target, tuple[Entry | None, Replacement]] = {}
 
-def is_published(target: Target, ledger: Ledger | None) -> bool:
-    return ledger is not None and _step(target) in ledger
+    def compute(self, rows: DataFrame) -> DataFrame:
+        """Write the first target's new files, unless it is done, and return the rows that all targets will hold."""
+        return self._prepare(rows, self._primary).read() if self._primary in self.due else self._primary.read(self._spark)
+
+    def copy(self, computed: DataFrame) -> None:
+        """Write the other targets' new files."""
+        for target in self.due:
+            if target != self._primary:
+                self._prepare(computed, target)
+
+    def release(self, before_each: Callable[[Target], None] | None = None) -> None:
+        """Swap in and register the targets in their order."""
+        for target in self.due:
+            if before_each is not None:
+                before_each(target)
+            entry, files = self._ready.pop(target)
+            files.swap_in()
+            register(self._spark, target, files.schema, (), entry)
+            if self._ledger is not None:
+                self._ledger.add(_step(target))
+
+    def _prepare(self, rows: DataFrame, target: Target) -> Replacement:
+        self._ready[target] = find_entry(self._spark, target), Replacement(rows, target.path)
+        return self._ready[target][1]
+
+    def __enter__(self) -> Publication:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for _, files in self._ready.values():
+            files.discard()
+
+
+def publish(rows: DataFrame, targets: Sequence[Target], ledger: Ledger | None = None) -> None:
+    """Replace the first target by ``rows``, then each of the others by a copy of the first."""
+    with Publication(rows.sparkSession, targets, ledger) as publication:
+        publication.copy(publication.compute(rows))
+        publication.release()
 
 
 def _step(target: Target) -> str:

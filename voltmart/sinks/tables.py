@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from voltmart.functions.names import sanitize
@@ -17,26 +18,67 @@ from voltmart.scratch import Scratch
 from voltmart.sinks.catalog import TableConflictError, Target, find_entry, register, scratch_target
 from voltmart.sinks.ledger import Ledger
 from voltmart.sources.parquet import read_dataset
-from voltmart.storage import join_path, list_names
+from voltmart.storage import exists, join_path, list_names, move_contents, parent_path
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 COMPRESSION = "gzip"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Anything with the signature of write_table. Jobs take one, so that a caller can wrap their writes.
 TableWriter = Callable[..., None]
 
 
 def write_dataset(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> None:
-    """Write gzip Parquet files in one of the ``WRITE_MODES``.
+    """Write gzip Parquet files in one of the ``WRITE_MODES``. If ``rows`` can't be computed, the old files stay.
 
     ``overwrite_partitions`` replaces just the partitions that ``rows`` has, or everything if there are no
     partition columns.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
-    overwriting = "dynamic" if mode == "overwrite_partitions" else "static"
-    writer = rows.write.mode("append" if mode == "append" else "overwrite").partitionBy(*partition_by)
-    writer.options(compression=COMPRESSION, partitionOverwriteMode=overwriting).parquet(path)
+    writer = rows.write.partitionBy(*partition_by).option("compression", COMPRESSION)
+    if mode == "overwrite_partitions" and partition_by:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    elif mode == "append" or not exists(rows.sparkSession, path):
+        writer.parquet(path, "append")
+    else:
+        Replacement(rows, path, partition_by).swap_in()
+
+
+class Replacement:
+    """The new files of a folder, written in full beside it, where no reader sees them.
+
+    Spark's own overwrite empties a folder before it computes the first row, so a damaged source would destroy the table.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()):
+        self._spark, self._path, self.schema = rows.sparkSession, path, rows.schema
+        self._scratch = Scratch(self._spark, "_incoming", parent=parent_path(path))
+        try:
+            write_dataset(rows, self._scratch.path(), "append", partition_by)
+        except Exception:
+            self.discard()
+            raise
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(self._scratch.path())
+
+    def swap_in(self) -> None:
+        """Overwrite the folder with the new files. They are renamed, not written again."""
+        begin_overwrite(self._spark, self._path)
+        move_contents(self._spark, self._scratch.path(), self._path)
+        self.discard()
+
+    def discard(self) -> None:
+        self._scratch.discard()
+
+
+def begin_overwrite(spark: SparkSession, path: str) -> None:
+    """The first half of an overwrite whose new files are ready: Spark's overwrite mode, with no rows of its own."""
+    if exists(spark, path):
+        # Without rows, only a partitioned write leaves no data file.
+        writer = spark.range(0).withColumn("part", F.col("id")).write.partitionBy("part")
+        writer.options(partitionOverwriteMode="static", **{_SUCCESS_MARKER: "false"}).parquet(path, "overwrite")
 
 
 def write_table(

@@ -51,6 +51,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move_contents(spark: SparkSession, source: str, destination: str) -> None:
+    """Move what a Spark write left in ``source``, its success marker last. Nothing is replaced."""
+    file_system, folder = locate(spark, destination)
+    file_system.mkdirs(folder)
+    marker = ["_SUCCESS"] if exists(spark, join_path(source, "_SUCCESS")) else []
+    for name in (*list_names(spark, source), *marker):
+        old, new = (locate(spark, join_path(parent, name))[1] for parent in (source, destination))
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"could not move {name} from {source} to {destination}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears whole or not at all. An existing one is never replaced."""
     file_system, location = locate(spark, path)
