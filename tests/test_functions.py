@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from voltmart.functions.dates import as_instant, month_index, month_number, month_start, time_slot
+from voltmart.functions.dates import month_index, month_number, month_start, time_slot
 from voltmart.functions.names import column, sanitize, sql_text
 from voltmart.functions.numbers import id_problem, is_finite, round_to_thousandths, strict_int32
 from voltmart.functions.text import fold_name, parse_date, parse_json_object, parse_number, token
@@ -64,8 +64,6 @@ def test_clock_arithmetic_ignores_an_hour_that_the_session_zone_skips(spark):
     times = [datetime(2023, 9, 2, 23, 30), datetime(2023, 9, 3, 0, 30), datetime(2023, 9, 3, 1, 30, 0, 5)]
     slots = frame(spark, "at timestamp_ntz", zip(times)).select(time_slot("at", 3600)).collect()
     assert [row[0] - slots[0][0] for row in slots] == [0, 1, 2]
-    micros = {time: int(time.replace(tzinfo=timezone.utc).timestamp()) * 10**6 + time.microsecond for time in times}
-    check(spark, lambda name: F.unix_micros(as_instant(name)), micros, "timestamp_ntz")
 
 
 def test_finite_measures(spark):

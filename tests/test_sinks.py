@@ -12,8 +12,8 @@ from voltmart.sinks.audit import append_audit, audit_records, count_load, latest
 from voltmart.sinks.catalog import TableConflictError, Target, scratch_target
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.mirrors import publish, reconcile
-from voltmart.sinks.tables import write_dataset, write_table
-from voltmart.sinks.versioned import VersionedTable
+from voltmart.sinks.tables import write_table
+from voltmart.sinks.versioned import LayeredTable, VersionedTable
 
 SCHEMA = "value string, vintage string, year bigint"
 PARTITIONS = ["vintage", "year"]
@@ -46,6 +46,18 @@ def test_partition_overwrite_replaces_an_unpartitioned_table_with_gzip_files(spa
     assert codecs == {"GZIP"}
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "overwrite_partitions"])
+@pytest.mark.parametrize("partition_by", [[], PARTITIONS])
+def test_a_failed_overwrite_leaves_the_files_as_they_were(spark, new_target, mode, partition_by):
+    target = new_target("fact")
+    write_table(frame(spark, SCHEMA, OLD), target, mode, partition_by)
+    files = parquet_files(target.path)
+    with pytest.raises(Exception, match="unreadable"):
+        write_table(frame(spark, SCHEMA, NEW).where("year > 0 or raise_error('unreadable')"), target, mode, partition_by)
+    assert parquet_files(str(Path(target.path).parent)) == files
+    assert_rows(target.read(spark), OLD)
+
+
 def test_an_unknown_mode_writes_nothing(spark, new_target):
     target = new_target("fact")
     with pytest.raises(ValueError, match="upsert"):
@@ -148,16 +160,26 @@ class TestCompaction:
         self.assert_compacted(spark, target)
         assert tidy < parquet_files(target.path) and len(parquet_files(target.path)) == 5
 
+    def test_each_partition_is_encoded_once(self, spark, target, monkeypatch):
+        encoded, write_dataset = set(), compaction.write_dataset
+
+        def note_files(rows, path, mode):
+            write_dataset(rows, path, mode)
+            encoded.update(file.name for file in parquet_files(path))
+
+        tidy = {file.name for file in parquet_files(f"{target.path}/vintage=2024")}
+        monkeypatch.setattr(compaction, "write_dataset", note_files)
+        compaction.compact(spark, target)
+        assert encoded == {file.name for file in parquet_files(target.path)} - tidy
+
     @pytest.fixture
     def stopped(self, spark, target, monkeypatch):
-        def stop_with_the_folder_emptied(rows, path, *options):
-            if "/vintage=" in path:
-                write_dataset(rows.limit(0), path, *options)
-                raise InterruptedError
-            write_dataset(rows, path, *options)
+        def stop_with_the_folder_emptied(spark, source, home):
+            assert not parquet_files(home)
+            raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(compaction, "write_dataset", stop_with_the_folder_emptied)
+            patch.setattr(compaction, "move_contents", stop_with_the_folder_emptied)
             compaction.compact(spark, target)
         return target
 
@@ -174,11 +196,19 @@ class TestCompaction:
         write_table(frame(spark, SCHEMA, NEW), stopped, "append", PARTITIONS)
         assert_rows(stopped.read(spark), OLD + OLD + NEW + NEW)
 
-    def test_a_large_partition_keeps_several_files(self, spark, new_target):
+    def test_a_large_partition_keeps_several_files_even_after_a_stop_between_them(self, spark, new_target, monkeypatch):
+        def stop_after_one_file(spark, source, home):
+            file = min(parquet_files(source))
+            file.rename(Path(home) / file.name)
+            raise InterruptedError
+
         target = new_target("large")
         rows = spark.range(40_000, numPartitions=16).selectExpr("xxhash64(id) as x", "1 as part")
         write_table(rows, target, "append", ["part"])
         before = tuples(target.read(spark))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(compaction, "move_contents", stop_after_one_file)
+            compaction.compact(spark, target, file_bytes=100_000)
         compaction.compact(spark, target, file_bytes=100_000)
         assert len(parquet_files(target.path)) == 4
         assert_rows(target.read(spark), before)
@@ -218,3 +248,13 @@ class TestVersionedTable:
             table.read()
         self.merge(table, [])
         assert table.read().dtypes == [("key", "int"), ("n", "bigint")] and table.read().isEmpty()
+
+
+def test_small_layers_are_folded_without_the_large_one_and_a_replay_is_skipped(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_layers=3)
+    table.merge(spark.range(20_000).selectExpr("id as key", "1L as n"), 0)
+    large = set(table.read().inputFiles())
+    for batch_id in (1, 2, 2, 3):
+        table.merge(frame(spark, "key bigint, n bigint", [(7, 10)]), batch_id)
+    assert len(table.superseded_folders()) == 3 and large < set(table.read().inputFiles())
+    assert_rows(table.read(frame(spark, "key bigint", [(7,), (8,)])), [(7, 31), (8, 1)])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, extract, frame
+from tests.support import assert_rows, executed_plan, extract, frame, tuples
 from voltmart.plans.demand.forecasts import HIGH, MEASURE, MEDIUM, SCENARIO_SOURCES
 from voltmart.plans.fuel.dimensions import FACILITIES
 from voltmart.plans.fuel.job import FuelTargets
@@ -84,6 +84,26 @@ def test_an_inversion_alerts_once_whichever_side_comes_first(spark, feed):
     )
 
 
+def test_a_batch_looks_at_the_history_of_its_own_series_only(spark, feed, monkeypatch):
+    landings, seen = {table: feed.landing(table) for table in SCENARIO_SOURCES.values()}, []
+    series_to_compare = demand._series_to_compare
+
+    def note_history(history):
+        seen.append((sorted(tuples(history.select("nombre_barra", "ano", "batch"))), history.inputFiles()))
+        return series_to_compare(history)
+
+    monkeypatch.setattr(demand, "_series_to_compare", note_history)
+    feed.play(
+        lambda run: demand.alert_on_inversions(spark, landings, feed.path("readings"), feed.path("alerts"), run),
+        {"demanda_medio": [load(5.0), load(5.0, nombre_barra="C")]},
+        {"demanda_medio": [load(5.0, ano=2031)]},
+        {"demanda_alto": [load(4.0)]},
+    )
+    rows, files = seen[-1]
+    assert rows == [("B", 2030, 0), ("B", 2030, 2)] and not any("ano=2031" in file for file in files)
+    assert demand.read_alerts(spark, feed.path("alerts")).count() == 1
+
+
 def entry(row_pos, minute, value="v", sheet=1, field=1):
     time = None if minute is None else NOON + timedelta(minutes=minute)
     return {
@@ -146,7 +166,33 @@ def test_a_session_moves_on_into_the_next_month_and_older_months_are_not_rewritt
     assert len(list(Path(feed.path("table")).glob(f"data/*/bucket={2023 * 12}"))) == 1
 
 
-def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database):
+def test_an_old_entry_leaves_later_months_alone_and_finds_a_long_session(spark, feed):
+    def start(run):
+        landing = feed.landing("ft_aplicada_datos")
+        return sheets.track_edit_sessions(spark, landing, feed.path("table"), run, gap=timedelta(days=2))
+
+    day = 24 * 60
+    months_long = [entry(number, -number * day) for number in range(200)]
+    feed.play(
+        start,
+        {"ft_aplicada_datos": [*months_long, entry(200, 10 * day, sheet=2)]},
+        {"ft_aplicada_datos": [entry(201, -190 * day), entry(202, -190 * day, sheet=2)]},
+    )
+    sessions = sheets.read_edit_sessions(spark, feed.path("table"))
+    assert_rows(sessions.select("id_ftaplicada", "entries"), [(1, 201), (2, 1), (2, 1)])
+    assert len(list(Path(feed.path("table")).glob(f"data/*/bucket={2024 * 12 + 2}"))) == 1
+
+
+def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database, monkeypatch):
+    scans, stored = spark.sparkContext.accumulator(0), facilities._stored
+
+    def count_scans(batches):
+        for batch in batches:
+            scans.add(batch["nombre_central"].to_pylist().count("a"))
+            yield batch
+
+    monkeypatch.setattr(facilities, "_stored", lambda rows, target: stored(rows, target).mapInArrow(count_scans, rows.schema))
+
     def record(number, name, dataset="power_stations"):
         return {"row_pos": 0, "dataset": dataset, "id": number, "name": name}
 
@@ -159,6 +205,8 @@ def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database):
     )
     for target in targets.tables[FACILITIES]:
         assert_rows(target.read(spark), [(1, "a"), (1, "A"), (2, None)])
+    # Three batches scan the primary once each, and the last two the staging table, which the first one creates.
+    assert scans.value == 5
     assert_rows(targets.audit.read(spark).select("row_count"), [(2,), (3,)])
     assert_rows(
         spark.read.parquet(f"{targets.rejects}/{FACILITIES}_stream").select("reason"), [("overflow",), ("null_id",)]
@@ -185,16 +233,11 @@ def test_resent_declarations_count_once_and_late_ones_apart(spark, feed):
     assert_rows(spark.read.parquet(feed.path("late")).select("id"), [(4,), (6,)])
 
 
-def test_a_flood_of_resent_rows_shrinks_before_the_shuffle(spark, feed):
-    pq.write_table(
-        extract(spark, "declarations_stocks", [declaration(1, 1, 5)] * 1000).toArrow(),
-        f"{feed.landing('declarations_stocks')}/flood.parquet",
-    )
-    query = total_by_day(feed)(feed.run)
-    finish(query)
-    _, before_shuffle = query._jsq.explainInternal(False).split("Exchange")
-    assert "partial_min" in before_shuffle
-    assert_rows(stocks.read_daily_totals(spark, feed.path("totals")), [(NOON.date(), 1, 1, Decimal(5), 0)])
+def test_a_flood_of_resent_rows_shrinks_before_the_shuffle(spark):
+    flood = extract(spark, "declarations_stocks", [declaration(1, 1, 5)] * 1000)
+    fresh = stocks._first_sightings(flood, flood.limit(0))
+    _, before_shuffle = executed_plan(fresh).split("Exchange")
+    assert "HashAggregate" in before_shuffle and fresh.count() == 1
 
 
 def test_declarations_from_before_1970_count(spark, feed):
@@ -203,6 +246,13 @@ def test_declarations_from_before_1970_count(spark, feed):
     assert_rows(stocks.read_daily_totals(spark, feed.path("totals")), [(at.date(), None, 1, None, 0) for at in clocks])
 
 
-def test_files_that_land_far_out_of_order_are_not_lost_in_silence(feed):
-    with pytest.raises(RuntimeError, match="behind the watermark"):
-        feed.play(total_by_day(feed), *({"declarations_stocks": [declaration(1, hours)]} for hours in (900, 1)))
+def test_neither_a_future_clock_nor_a_file_30_days_out_of_order_loses_rows(spark, feed):
+    month_ago = NOON - timedelta(days=30)
+    deliveries = [
+        [declaration(1, 1, 5), declaration(2, 20 * 24, 100)],
+        [declaration(3, 2, 7), declaration(4, 3, 1)],
+        [declaration(5, -30 * 24, 9, declared_at=month_ago), declaration(1, 1, 5)],
+    ]
+    feed.play(total_by_day(feed), *({"declarations_stocks": rows} for rows in deliveries))
+    expected = [(NOON.date(), 1, 3, Decimal(13), 1), (month_ago.date(), 1, 1, Decimal(9), 0)]
+    assert_rows(stocks.read_daily_totals(spark, feed.path("totals")), expected)

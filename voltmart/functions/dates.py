@@ -44,9 +44,3 @@ def interval(length: timedelta) -> Column:
 def time_slot(name: str, seconds: int) -> Column:
     """The number of the ``seconds``-long slot in which a zoneless timestamp falls."""
     return F.expr(f"cast({quote(name)} - timestamp_ntz'0001-01-01 00:00:00' as bigint) div {seconds}")
-
-
-def as_instant(name: str) -> Column:
-    """A zoneless timestamp read as UTC, for the Spark features that insist on instants."""
-    since_epoch = f"cast({quote(name)} - timestamp_ntz'1970-01-01 00:00:00' as decimal(18,6))"
-    return F.expr(f"timestamp_seconds({since_epoch})")

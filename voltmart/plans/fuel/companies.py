@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltmart.operators.columns import rename
+from voltmart.operators.columns import rename, stamp
+from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.reshape import keep_last
 from voltmart.operators.timeline import validity_periods
 from voltmart.plans.fuel.dimensions import IS_ACTIVE
-from voltmart.sinks.versioned import VersionedTable, id_block
+from voltmart.scratch import Scratch
+from voltmart.sinks.versioned import LayeredTable
 from voltmart.storage import join_path
 
 _KEY = "id_empresa"
@@ -33,10 +36,10 @@ class CurrentCompanies:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, bucket_by=id_block(_KEY))
+        self.table = LayeredTable(spark, folder, lambda rows: keep_last(rows, [_KEY], ["updated_at", "row_pos"]))
 
     def merge(self, coordinated: DataFrame) -> None:
-        self.table.merge(company_changes(coordinated), lambda rows: keep_last(rows, [_KEY], ["updated_at", "row_pos"]))
+        self.table.merge(company_changes(coordinated))
 
     def read(self) -> DataFrame:
         return self.table.read().where(IS_ACTIVE).select(_KEY, "nombre_empresa", "updated_at")
@@ -50,14 +53,23 @@ class CompanyHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.saves = VersionedTable(spark, join_path(folder, "saves"), bucket_by=id_block(_KEY))
-        self.periods = VersionedTable(spark, join_path(folder, "periods"), bucket_by=id_block(_KEY))
+        self.saves = LayeredTable(spark, join_path(folder, "saves"), timed_saves)
+        self.periods = LayeredTable(spark, join_path(folder, "periods"), _newest_revisions)
 
     def merge(self, coordinated: DataFrame) -> None:
-        """Add changes and redo the periods of the buckets they touch. After a stop, merge the same batch again."""
-        changes = company_changes(coordinated)
-        self.saves.merge(changes, timed_saves)
-        self.periods.commit(validity_periods(self.saves.stored_near(changes), _KEY, "updated_at", _TRACKED))
+        """Add changes and redo the periods of their companies only. After a stop, merge the same batch again."""
+        changes, revision = company_changes(coordinated), self.periods.version
+        self.saves.merge(changes)
+        with Scratch(changes.sparkSession, "company-history") as scratch:
+            changed = broadcast_if_small(changes.select(_KEY).distinct(), scratch=scratch) if revision else None
+            periods = validity_periods(self.saves.read(changed), _KEY, "updated_at", _TRACKED)
+            self.periods.append(stamp(periods, revision=revision))
 
     def read(self) -> DataFrame:
-        return self.periods.read().selectExpr("*", "valid_to is null as is_current")
+        return self.periods.read().drop("revision").selectExpr("*", "valid_to is null as is_current")
+
+
+def _newest_revisions(periods: DataFrame) -> DataFrame:
+    """Each company's periods as they were last worked out."""
+    newest = periods.groupBy(_KEY).agg(F.max("revision").alias("revision"))
+    return lookup(periods, newest, newest.columns, "semi")

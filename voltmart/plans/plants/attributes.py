@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.dates import month_index, month_start
 from voltmart.functions.text import null_if_empty, tidy
-from voltmart.operators.joins import lookup
+from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.reshape import keep_last
 from voltmart.plans.plants.concepts import STATUS
 from voltmart.plans.plants.sheets import VALUE, field_map
 from voltmart.plans.plants.summaries import ATTRIBUTE, EntryRouter
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import write_dataset
-from voltmart.sinks.versioned import VersionedTable, id_block
+from voltmart.sinks.versioned import LayeredTable
 from voltmart.sources.extracts import Sources
 from voltmart.storage import join_path
 
@@ -51,11 +51,16 @@ def attribute_conflicts(sources: Sources) -> DataFrame:
     return attributes.where("distinct_values > 1")
 
 
+def attribute_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The table of :class:`CurrentAttributes`, for upkeep that needs no sources."""
+    return LayeredTable(spark, join_path(folder, "attributes"), lambda rows: keep_last(rows, ATTRIBUTE, ["latest"]))
+
+
 class CurrentAttributes:
     """A stored table of each plant attribute's latest entry, and a side table of what each merge changed."""
 
     def __init__(self, spark: SparkSession, sources: Sources, folder: str):
-        self.table = VersionedTable(spark, join_path(folder, "attributes"), bucket_by=id_block("id_central"))
+        self.table = attribute_table(spark, folder)
         self.changes = join_path(folder, "changes")
         self._router = EntryRouter(sources)
 
@@ -63,14 +68,18 @@ class CurrentAttributes:
         """Merge new sheet entries, and return the table version under which their changes are stored.
 
         The changes are written first and replace their version's partition, so a merge can be repeated after a
-        stop at any point without losing or doubling any.
+        stop at any point without losing or doubling any. Only entries newer than the stored ones are written.
         """
         version = self.table.version + 1
         with Scratch(entries.sparkSession, "attribute-merge") as scratch:
             batch = scratch.store(self._router.summarize(entries).select(*ATTRIBUTE, "latest"))
-            stored = self.table.stored_near(batch)
-            write_dataset(_changes(stored, batch), join_path(self.changes, f"version={version}"), "overwrite")
-            self.table.commit(keep_last(stored.unionByName(batch), ATTRIBUTE, ["latest"]))
+            stored = batch.limit(0)
+            if version > 1:
+                stored = self.table.read(broadcast_if_small(batch.select(*ATTRIBUTE), scratch=scratch))
+            paired = batch.join(stored.withColumnRenamed("latest", "old"), ATTRIBUTE, "left")
+            newer = scratch.store(paired.where("old is null or latest > old"))
+            write_dataset(_changes(newer), join_path(self.changes, f"version={version}"), "overwrite")
+            self.table.append(newer.drop("old"))
         return version
 
     def read(self) -> DataFrame:
@@ -82,9 +91,8 @@ class CurrentAttributes:
         return changes.where(F.col("version").between(version + 1, self.table.version)).drop("version")
 
 
-def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    paired = batch.join(stored.withColumnRenamed("latest", "old"), ATTRIBUTE, "left")
-    return paired.where("old is null or (latest > old and not latest.value <=> old.value)").selectExpr(
+def _changes(newer: DataFrame) -> DataFrame:
+    return newer.where("old is null or not latest.value <=> old.value").selectExpr(
         *ATTRIBUTE,
         "if(old is null, 'insert', 'update') as change_type",
         "old.value as old_value",

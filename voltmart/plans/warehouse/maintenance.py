@@ -1,8 +1,9 @@
-"""Upkeep of the tables that the load jobs publish, from the same parameter records."""
+"""Upkeep of the tables that the load jobs publish, from the same parameter records, and of the merged ones."""
 
 from __future__ import annotations
 
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField
@@ -11,16 +12,34 @@ from voltmart.functions.names import sanitize
 from voltmart.operators.reshape import stack_tagged
 from voltmart.parallel import run_each
 from voltmart.plans.demand import fact
+from voltmart.plans.demand.current import CurrentForecast
 from voltmart.plans.demand.forecasts import both_scenarios
+from voltmart.plans.fuel.companies import CompanyHistory, CurrentCompanies
 from voltmart.plans.fuel.job import FuelTargets
+from voltmart.plans.plants.attributes import attribute_table
+from voltmart.plans.stocks.balances import CorrectedStocks
 from voltmart.sinks.catalog import Target
 from voltmart.sinks.compaction import finish_stopped_compaction
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.mirrors import reconcile
 from voltmart.sinks.tables import adopt, write_table
+from voltmart.sinks.versioned import LayeredTable
 from voltmart.sources.parameters import DEMAND_SOURCE_KEYS, JobRecord
 from voltmart.sources.parquet import read_vintages
 from voltmart.storage import join_path, list_names, parent_path
+from voltmart.streaming import sheets, stocks
+
+# The tables that each merge keeps in its folder, and each streaming job in its output.
+MERGED_TABLES = {
+    "current_forecast": lambda spark, folder: [CurrentForecast(spark, folder).table],
+    "current_companies": lambda spark, folder: [CurrentCompanies(spark, folder).table],
+    "company_history": lambda spark, folder: attrgetter("saves", "periods")(CompanyHistory(spark, folder)),
+    "corrected_stocks": lambda spark, folder: [CorrectedStocks(spark, folder).table],
+    "current_attributes": lambda spark, folder: [attribute_table(spark, folder)],
+    "plant_attributes": lambda spark, folder: [sheets.summary_table(spark, join_path(folder, "attributes"))],
+    "edit_sessions": lambda spark, folder: [sheets.session_table(spark, join_path(folder, "sessions"))],
+    "stock_totals": lambda spark, folder: [stocks.totals_table(spark, join_path(folder, "totals"))],
+}
 
 
 def backfill_demand(spark: SparkSession, record: JobRecord, ledger: Ledger) -> DataFrame:
@@ -62,3 +81,15 @@ def reconcile_fuel(spark: SparkSession, record: JobRecord) -> DataFrame:
         return reconcile(spark, primary, staging, report).selectExpr("count(*) as differing_rows")
 
     return stack_tagged(dict(zip(targets.tables, run_each(spark, repair, targets.tables))), "table_name")
+
+
+def fold_merged(spark: SparkSession, name: str, folder: str) -> list[str]:
+    """Fold the layers of a merged table into one, and return the folders that it has retired.
+
+    Removing those is left to the storage's retention, since a running query may still be reading them.
+    """
+    tables = MERGED_TABLES[name](spark, folder)
+    for table in tables:
+        if isinstance(table, LayeredTable):
+            table.fold()
+    return [retired for table in tables for retired in table.superseded_folders()]

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     # Adaptive execution splits the partitions of hot join keys and sizes the output files.
     "spark.sql.adaptive.enabled": "true",
@@ -16,9 +14,6 @@ SETTINGS = {
     # The extracts compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
-    # A week of declarations is more streaming state than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of each column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

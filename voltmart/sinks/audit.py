@@ -31,13 +31,13 @@ def audit_records(loads: DataFrame) -> DataFrame:
     return loads.withColumns(verdict).select(*RECORD_COLUMNS)
 
 
-def count_load(rows: DataFrame, target: Target) -> DataFrame:
-    """The one-row input of :func:`audit_records` for loading ``rows`` into ``target``."""
+def count_load(rows: DataFrame, target: Target, each: Column | None = None) -> DataFrame:
+    """The one-row input of :func:`audit_records` for loading ``rows`` into ``target``; a row may stand for ``each``."""
     return rows.agg(
         F.lit(target.database).alias("database"),
         F.lit(target.table).alias("table_name"),
         F.lit(target.path).alias("path"),
-        F.count("*").alias("row_count"),
+        (F.count("*") if each is None else F.zeroifnull(F.sum(each))).alias("row_count"),
     )
 
 

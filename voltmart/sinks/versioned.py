@@ -1,8 +1,7 @@
-"""Merge batches into a Parquet table without ever overwriting a file.
+"""Merge batches into Parquet tables without ever overwriting a file.
 
-A merge reads the table that it replaces, so it can't safely write in place. It writes the buckets that the
-batch touches to a new folder, and then commits a small manifest that names the folder of every bucket. A
-merge that stops half-way leaves the table as it was.
+A merge writes to a new folder and then commits a small manifest that names the folders in use, so one that stops
+half-way leaves the table as it was. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,18 +14,16 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.storage import join_path, list_names, read_marker, write_marker
+from voltmart.operators.joins import lookup
+from voltmart.storage import folder_bytes, join_path, list_names, read_marker, write_marker
 
-_IDS_PER_BLOCK = 65_536
-
-
-def id_block(name: str) -> Column:
-    """A ``bucket_by`` that keeps neighbouring ids together, as changes tend to fall on recent ones."""
-    return F.expr(f"{name} div {_IDS_PER_BLOCK}")
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """``folders`` says, for each part of the table, in which write's folder it lies."""
+
     version: int = 0
     last_batch: int = -1
     schema: str = ""
@@ -34,105 +31,145 @@ class _Manifest:
 
 
 @dataclass(frozen=True, eq=False)
-class VersionedTable:
-    """A table under ``root`` with one writer at a time.
-
-    ``bucket_by`` is an integer expression over the table's key, such as a month number. Its values wrap
-    around at ``buckets``. Neither may change once the table has rows.
-    """
-
+class _StoredParts:
     spark: SparkSession
     root: str
-    bucket_by: Column
-    buckets: int = 256
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
         return self._manifest().version
 
-    def read(self) -> DataFrame:
+    def has_merged(self, batch_id: int | None) -> bool:
+        """Whether a batch is a replay. Give batches rising ids where merging one twice would count it twice."""
+        return batch_id is not None and batch_id <= self._manifest().last_batch
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to remove between merges."""
+        current, data = self._manifest().folders, join_path(self.root, "data")
+        return [
+            join_path(data, folder, part)
+            for folder in list_names(self.spark, data)
+            for part in list_names(self.spark, join_path(data, folder))
+            if current.get(part) != folder
+        ]
+
+    def _manifest(self) -> _Manifest:
+        versions = list_names(self.spark, join_path(self.root, "versions"))
+        if not versions:
+            return _Manifest()
+        return _Manifest(**json.loads(read_marker(self.spark, join_path(self.root, "versions", versions[-1]))))
+
+    def _path(self, *names: str) -> str:
+        return join_path(self.root, "data", *names)
+
+    def _read(self, parts: Collection[str] | None = None) -> DataFrame:
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing was merged into {self.root} yet")
-        return self._read(manifest, manifest.folders)
+        paths = [self._path(folder, part) for part, folder in manifest.folders.items() if parts is None or part in parts]
+        return self.spark.read.schema(manifest.schema).parquet(*paths)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the buckets that ``batch`` touches by ``combine`` of their stored rows and the batch's.
+    def _commit(self, folder: str, rows: DataFrame, batch_id: int | None, dropped: Collection[str]) -> None:
+        """Switch to the parts in ``folder``, and stop reading the ``dropped`` ones."""
+        old = self._manifest()
+        kept = {part: place for part, place in old.folders.items() if part not in dropped}
+        new = _Manifest(
+            version=old.version + 1,
+            last_batch=old.last_batch if batch_id is None else batch_id,
+            schema=rows.schema.toNullable().toDDL(),
+            folders=kept | dict.fromkeys(list_names(self.spark, self._path(folder)), folder),
+        )
+        write_marker(self.spark, join_path(self.root, "versions", f"{new.version:010}.json"), json.dumps(asdict(new)))
 
-        Give a rising ``batch_id`` where merging a batch twice would count it twice: a batch that is not newer
-        than the last one is then skipped.
-        """
-        if batch_id is None or batch_id > self._manifest().last_batch:
-            self.commit(combine(self.stored_near(batch).unionByName(batch)), batch_id)
 
-    def merge_onwards(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], earliest: Column, batch_id: int
-    ) -> None:
-        """:meth:`merge` for buckets of time that don't wrap around, where ``combine`` may move rows to later ones.
+@dataclass(frozen=True, eq=False)
+class VersionedTable(_StoredParts):
+    """A table whose batches fall into few buckets, such as recent months. A merge rewrites those buckets.
 
-        ``earliest`` is the first bucket that a row of the batch can affect. All from there on are replaced.
-        """
-        manifest = self._manifest()
-        if batch_id <= manifest.last_batch:
-            return
-        start = batch.agg(F.min(earliest)).first()[0] if manifest.folders else None
-        tail = [] if start is None else [name for name in manifest.folders if int(name.partition("=")[2]) >= start]
-        rows = self._read(manifest, tail).unionByName(batch) if tail else batch
-        self.commit(combine(rows), batch_id, emptied=tail)
+    ``bucket_by`` is an integer expression over the table's key. Its values wrap around at ``buckets``. Neither may
+    change once the table has rows.
+    """
+
+    bucket_by: Column
+    buckets: int = 256
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of these buckets, or of all."""
+        return self._read(None if buckets is None else _names(buckets))
+
+    def merge(self, batch: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+        """Replace the buckets that ``batch`` touches by ``combine`` of their stored rows and the batch's."""
+        if not self.has_merged(batch_id):
+            self.commit(combine(self.stored_near(batch).unionByName(batch)), batch_id)
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows in the buckets that ``batch`` touches. A new table takes the batch's columns."""
-        manifest = self._manifest()
-        if not manifest.version:
-            return batch.limit(0)
-        touched = batch.agg(F.collect_set(self._bucket())).first()[0]
-        return self._read(manifest, {f"bucket={number}" for number in touched})
+        return self.read(batch.agg(F.collect_set(self._bucket())).first()[0]) if self.version else batch.limit(0)
 
     def commit(
-        self, rows: DataFrame, batch_id: int | None = None, *, emptied: Collection[str] = (), regroup: bool = True
+        self, rows: DataFrame, batch_id: int | None = None, *, emptied: Collection[int] = (), regroup: bool = True
     ) -> None:
         """Replace the buckets in which ``rows`` has rows, all at once, and keep the others unless ``emptied``.
 
         ``regroup`` shuffles the rows by bucket, or every task would write a small file to each. Turn it off where
         only a few buckets are written at a time.
         """
-        old = self._manifest()
-        folder = uuid.uuid4().hex
-        path = join_path(self.root, "data", folder)
-        bucketed = rows.withColumn("bucket", self._bucket())
-        (bucketed.hint("rebalance", "bucket") if regroup else bucketed).write.partitionBy("bucket").parquet(path)
-        kept = {bucket: place for bucket, place in old.folders.items() if bucket not in emptied}
-        new = _Manifest(
-            version=old.version + 1,
-            last_batch=old.last_batch if batch_id is None else batch_id,
-            schema=rows.schema.toNullable().toDDL(),
-            folders=kept | dict.fromkeys(list_names(self.spark, path), folder),
-        )
-        write_marker(self.spark, join_path(self.root, "versions", f"{new.version:010}.json"), json.dumps(asdict(new)))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention job to remove between merges."""
-        current, data = self._manifest().folders, join_path(self.root, "data")
-        return [
-            join_path(data, folder, bucket)
-            for folder in list_names(self.spark, data)
-            for bucket in list_names(self.spark, join_path(data, folder))
-            if current.get(bucket) != folder
-        ]
+        folder, bucketed = uuid.uuid4().hex, rows.withColumn("bucket", self._bucket())
+        writer = (bucketed.hint("rebalance", "bucket") if regroup else bucketed).write
+        writer.partitionBy("bucket").parquet(self._path(folder))
+        self._commit(folder, rows, batch_id, _names(emptied))
 
     def _bucket(self) -> Column:
         return F.pmod(F.zeroifnull(self.bucket_by), self.buckets)
 
-    def _manifest(self) -> _Manifest:
-        versions = list_names(self.spark, join_path(self.root, "versions"))
-        if not versions:
-            return _Manifest()
-        return _Manifest(**json.loads(read_marker(self.spark, join_path(self.root, "versions", versions[-1]))))
 
-    def _read(self, manifest: _Manifest, buckets: Collection[str]) -> DataFrame:
-        data = join_path(self.root, "data")
-        paths = [join_path(data, folder, bucket) for bucket, folder in manifest.folders.items() if bucket in buckets]
-        return self.spark.read.schema(manifest.schema).parquet(*paths)
+@dataclass(frozen=True, eq=False)
+class LayeredTable(_StoredParts):
+    """A table whose batches are scattered over all its keys. A merge writes its own rows only, as a new layer.
+
+    Reading applies ``combine`` to all layers. It must give the same result however its rows were grouped and combined
+    before. Beyond ``max_layers`` the newer layers are folded into one; a large layer joins in only once the newer ones
+    have grown to its size, so a row is rarely rewritten.
+    """
+
+    combine: Combine
+    max_layers: int = 16
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or its rows for these keys. They are picked out before anything is combined."""
+        rows = self._read()
+        if keys is not None:
+            rows = lookup(rows, keys, keys.columns, "semi")
+        return self.combine(rows) if len(self._manifest().folders) > 1 else rows
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        self.append(self.combine(batch), batch_id)
+
+    def append(self, combined: DataFrame, batch_id: int | None = None) -> None:
+        """:meth:`merge` for a batch that is combined already."""
+        if self.has_merged(batch_id):
+            return
+        self._add_layer(combined, batch_id)
+        layers = self._manifest().folders
+        if len(layers) > self.max_layers:
+            sizes = [folder_bytes(self.spark, self._path(folder, part)) for part, folder in layers.items()]
+            outgrown = (number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :]))
+            self._fold(list(layers)[next(outgrown, len(layers) - 2) :])
+
+    def fold(self) -> None:
+        """Combine all layers into one, which readers then need not shuffle."""
+        if len(layers := list(self._manifest().folders)) > 1:
+            self._fold(layers)
+
+    def _fold(self, layers: list[str]) -> None:
+        self._add_layer(self.combine(self._read(layers)), None, layers)
+
+    def _add_layer(self, rows: DataFrame, batch_id: int | None, replaced: Collection[str] = ()) -> None:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self._path(folder, f"layer-{self.version + 1}"))
+        self._commit(folder, rows, batch_id, replaced)
+
+
+def _names(buckets: Collection[int]) -> set[str]:
+    return {f"bucket={number}" for number in buckets}

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.functions.text import tidy
+from voltmart.operators.columns import stamp
 from voltmart.operators.joins import broadcast_if_small, lookup
+from voltmart.parallel import run_all
 from voltmart.plans.demand.fact import PARTITION_BY, projected_demand
 from voltmart.plans.demand.forecasts import HIGH, MEASURE, SCENARIO_SOURCES, both_scenarios, measured
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import COMPRESSION
 from voltmart.sources.extracts import SCHEMAS
 from voltmart.storage import join_path
-from voltmart.streaming.runs import StreamRun, batch_folder, write_batch
+from voltmart.streaming.runs import Memory, StreamRun, batch_folder, write_batch
 
 _SERIES = ["vintage", "nombre_barra", "ano"]
 _SLOT = [*_SERIES, "month_name", "hora"]
@@ -48,26 +50,30 @@ def alert_on_inversions(
     """Store, once, each pair of measures for an hour in which the high scenario lies below the medium one.
 
     A partner may come any time later, so no watermark could bound the state of a stream-stream join. The readings
-    are kept as Parquet in ``state_folder`` instead, with an index of the series in each batch. A batch compares only
-    its own series, once both scenarios have them, and rereads only the batches that hold those.
+    are kept as Parquet in ``state_folder`` instead, with an index, by vintage and year, of the series in each batch. A
+    batch looks up only its own series, and for those that both scenarios have it rereads the batches that hold them.
     """
     rows = measured(_forecasts(spark, landings, run).withColumn("month_name", tidy("tag_mes")), *_SLOT)
     readings = rows.select(*_SLOT, (F.col("escenario") == HIGH).alias("is_high"), F.col(MEASURE).alias("mw"))
 
-    def remember(name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return those of all batches with their ``batch``."""
-        root = join_path(state_folder, name)
-        rows.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-        return spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(root)
+    index, stored = Memory(join_path(state_folder, "series"), ["vintage", "ano"]), join_path(state_folder, "readings")
+
+    def readings_of(*batch_ids: int) -> DataFrame:
+        reader = spark.read.schema(f"{readings.schema.toDDL()}, batch bigint").option("basePath", stored)
+        return reader.parquet(*(batch_folder(stored, batch_id) for batch_id in batch_ids))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = remember("readings", batch, batch_id)
-        arrived = known.where(F.col("batch") == batch_id).select(*_SERIES, "is_high").distinct()
-        index = remember("series", arrived, batch_id)
+        batch.write.mode("overwrite").parquet(batch_folder(stored, batch_id))
         with Scratch(spark, "inversions") as scratch:
-            due = broadcast_if_small(_series_to_compare(index, batch_id), scratch=scratch)
-            batches = due.agg(F.collect_set("batch")).first()[0]
-            comparable = lookup(known.where(F.col("batch").isin(batches)), due, [*_SERIES, "batch"], "semi")
+            arrived = broadcast_if_small(readings_of(batch_id).select(*_SERIES, "is_high").distinct(), scratch=scratch)
+            earlier = index.recall(arrived, batch_id)
+            due, _ = run_all(
+                spark,
+                lambda: broadcast_if_small(_series_to_compare(_history(arrived, earlier, batch_id)), scratch=scratch),
+                lambda: index.remember(arrived, batch_id),
+            )
+            known = readings_of(*due.agg(F.collect_set("batch")).first()[0])
+            comparable = lookup(known, due, [*_SERIES, "batch"], "semi")
             inverted = broadcast_if_small(_inverted_hours(comparable, batch_id), scratch=scratch)
             involved = scratch.store(_involved(comparable, inverted))
             write_batch(_new_inversions(involved, batch_id), alerts_path, batch_id)
@@ -75,12 +81,16 @@ def alert_on_inversions(
     return run.for_each_batch(readings, handle)
 
 
-def _series_to_compare(index: DataFrame, batch_id: int) -> DataFrame:
-    """The series of this batch that have rows in both scenarios, with every batch that holds some."""
-    history = Window.partitionBy(*_SERIES)
-    has_both = F.min("is_high").over(history) != F.max("is_high").over(history)
-    is_due = has_both & (F.max("batch").over(history) == batch_id)
-    return index.withColumn("is_due", is_due).where("is_due").select(*_SERIES, "batch")
+def _history(arrived: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """The index rows of the series that have just arrived, this batch's included."""
+    return lookup(earlier, arrived.select(*_SERIES), _SERIES, "semi").unionByName(stamp(arrived, batch=batch_id))
+
+
+def _series_to_compare(history: DataFrame) -> DataFrame:
+    """The series that have rows in both scenarios, with every batch that holds some."""
+    series = Window.partitionBy(*_SERIES)
+    has_both = F.min("is_high").over(series) != F.max("is_high").over(series)
+    return history.withColumn("has_both", has_both).where("has_both").select(*_SERIES, "batch")
 
 
 def _inverted_hours(readings: DataFrame, batch_id: int) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltmart.operators.joins import lookup
+from voltmart.operators.joins import broadcast_if_small, lookup
+from voltmart.parallel import run_each
 from voltmart.plans.fuel.dimensions import FACILITIES, FACILITY_SOURCES, facility_members
 from voltmart.plans.fuel.job import FuelTargets
 from voltmart.scratch import Scratch
@@ -34,17 +35,27 @@ def add_batch(records: DataFrame, batch_id: int, targets: FuelTargets, stream: s
     write_batch(dimension.rejected, join_path(targets.rejects, f"{FACILITIES}_stream"), batch_id)
 
     with Scratch(spark, "facility-batch") as scratch:
-        members = scratch.store(dimension.rows)
+        members = broadcast_if_small(dimension.rows, scratch=scratch)
 
-        def stored_and_missing(target: Target) -> tuple[DataFrame, DataFrame]:
-            has_files = exists(spark, target.path)
-            stored = spark.read.schema(members.schema).parquet(target.path) if has_files else members.limit(0)
-            # Picking the batch's members out first spares the stored dimension a shuffle when the batch is small.
-            known = lookup(stored, members, members.columns, "semi", nulls_match=True)
-            return stored, lookup(members, known, members.columns, "anti", nulls_match=True)
+        def compare(target: Target) -> tuple[DataFrame, DataFrame]:
+            tally = scratch.store(_tally(_stored(members, target), members))
+            known = tally.where("member is not null").select("member.*")
+            return tally, scratch.store(lookup(members, known, members.columns, "anti", nulls_match=True))
 
-        stored, missing = stored_and_missing(primary)
-        record = audit_records(count_load(stored.unionByName(missing), primary))
+        (tally, missing), (_, missing_in_staging) = run_each(spark, compare, [primary, staging])
+        sizes = tally.select("count").union(missing.select(F.lit(1)))
+        record = audit_records(count_load(sizes, primary, each=F.col("count")))
         append_audit(record, targets.audit, run_id=batch_folder(stream, batch_id))
         write_table(missing, primary, "append")
-        write_table(stored_and_missing(staging)[1], staging, "append")
+        write_table(missing_in_staging, staging, "append")
+
+
+def _stored(members: DataFrame, target: Target) -> DataFrame:
+    spark = members.sparkSession
+    return spark.read.schema(members.schema).parquet(*[target.path] if exists(spark, target.path) else [])
+
+
+def _tally(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``count`` of stored rows per ``member`` of the batch, and of all others under null, from a single scan."""
+    named = members.withColumn("member", F.struct(*members.columns))
+    return lookup(stored, named, members.columns, nulls_match=True).groupBy("member").count()

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltmart.sinks.tables import write_dataset
 from voltmart.sources.extracts import SCHEMAS
-from voltmart.storage import join_path
-
-_SECONDS_BETWEEN_CHECKS = 30
+from voltmart.storage import exists, join_path
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class StreamRun:
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start the job. After a stop, the last batch may come again under its id, and must then change nothing."""
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(handle))
+        return self.start(stream.writeStream.foreachBatch(handle))
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -50,26 +49,44 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     write_dataset(rows, batch_folder(root, batch_id), "overwrite")
 
 
+@dataclass(frozen=True)
+class Memory:
+    """Rows that later batches must be able to look up, however late those come.
+
+    They are stored under ``root`` in folders by the columns ``by``, which hold a few non-null integers such as months.
+    A batch lists and reads only the folders of its own rows, so its cost doesn't grow with the job's age.
+    """
+
+    root: str
+    by: Sequence[str]
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Store rows. A replayed batch stores them again, so recalled rows may repeat."""
+        stamped = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stamped.hint("rebalance", *self.by).write.parquet(self.root, "append", list(self.by))
+
+    def recall(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored in the folders of ``rows``, with their ``batch``."""
+        spark = rows.sparkSession
+        wanted = rows.select(*self.by).distinct().collect() if batch_id else []
+        folders = (join_path(self.root, *(f"{name}={row[name]}" for name in self.by)) for row in wanted)
+        reader = spark.read.schema(f"{rows.schema.toNullable().toDDL()}, batch bigint")
+        if stored := [folder for folder in folders if exists(spark, folder)]:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*stored).where(F.col("batch") < batch_id)
+
+
 def finish(query: StreamingQuery) -> None:
-    """Work off what has landed and stop. Raises if rows came so far out of order that a watermark dropped them."""
+    """Work off what has landed and stop."""
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    _refuse_dropped_rows(query)
 
 
 def supervise(query: StreamingQuery) -> None:
-    """Wait for as long as the job runs, but stop it and raise as soon as a watermark drops rows."""
+    """Wait for as long as the job runs, and stop it if the wait is interrupted."""
     try:
-        while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
-            _refuse_dropped_rows(query)
+        query.awaitTermination()
     finally:
         query.stop()
-    _refuse_dropped_rows(query)
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows arrived behind the watermark; rebuild with a longer allowance for disorder")

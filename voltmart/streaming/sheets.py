@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.functions.dates import interval, month_index
+from voltmart.operators.joins import broadcast_if_small
+from voltmart.operators.skew import split_by_keys
 from voltmart.operators.timeline import merge_spans
+from voltmart.parallel import run_all
 from voltmart.plans.plants.concepts import PROFILE_CONCEPTS
 from voltmart.plans.plants.sheets import VALUE
 from voltmart.plans.plants.summaries import ATTRIBUTE, EntryRouter, combine_summaries
 from voltmart.scratch import Scratch
-from voltmart.sinks.versioned import VersionedTable, id_block
+from voltmart.sinks.versioned import LayeredTable, VersionedTable
 from voltmart.sources.extracts import Sources
 from voltmart.streaming.runs import StreamRun
 
 SESSION_GAP = timedelta(minutes=30)
+# The few sessions that last longer than this have a bucket of their own, since an entry of any month may fall into them.
+_LONG_SESSION, _LONG_SESSIONS = timedelta(days=1), 0
 
 
-def _attribute_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, bucket_by=id_block("id_central"))
+def summary_table(spark: SparkSession, folder: str) -> LayeredTable:
+    return LayeredTable(spark, folder, combine_summaries)
 
 
 def track_attributes(
@@ -37,22 +42,23 @@ def track_attributes(
 
     The sheets, installations and catalog in ``sources`` are read once, when the job starts.
     """
-    table, router = _attribute_table(spark, folder), EntryRouter(sources, PROFILE_CONCEPTS)
+    table, router = summary_table(spark, folder), EntryRouter(sources, PROFILE_CONCEPTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark, "attribute-batch") as scratch:
-            table.merge(scratch.store(router.summarize(batch)), combine_summaries, batch_id)
+        table.append(router.summarize(batch), batch_id)
 
     return run.for_each_batch(run.read(spark, "ft_aplicada_datos", landing), handle)
 
 
 def read_attributes(spark: SparkSession, folder: str) -> DataFrame:
     values = ("first.value as first_value", "latest.value as latest_value")
-    return _attribute_table(spark, folder).read().selectExpr(*ATTRIBUTE, "entries", *values)
+    return summary_table(spark, folder).read().selectExpr(*ATTRIBUTE, "entries", *values)
 
 
-def _session_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, bucket_by=month_index("last_entry"), buckets=sys.maxsize)
+def session_table(spark: SparkSession, folder: str) -> VersionedTable:
+    is_long = F.col("last_entry") - F.col("first_entry") > interval(_LONG_SESSION)
+    bucket = F.when(is_long, _LONG_SESSIONS).otherwise(month_index("last_entry"))
+    return VersionedTable(spark, folder, bucket_by=bucket, buckets=sys.maxsize)
 
 
 def track_edit_sessions(
@@ -60,9 +66,10 @@ def track_edit_sessions(
 ) -> StreamingQuery:
     """Keep each sheet's editing sessions in ``folder``. A late entry between two sessions can join them.
 
-    Sessions are stored by the month in which they end. A batch leaves alone all that ended before its oldest entry.
+    Sessions are stored by the month in which they end. A batch opens only the months that its entries can reach, and
+    there works out the sessions of its own sheets only.
     """
-    table = _session_table(spark, folder)
+    table = session_table(spark, folder)
     entries = run.read(spark, "ft_aplicada_datos", landing).dropna(subset=["id_ftaplicada", "fecha_registro"])
     moments = entries.selectExpr(
         "id_ftaplicada",
@@ -76,10 +83,26 @@ def track_edit_sessions(
         return merge_spans(spans, "id_ftaplicada", "first_entry", "last_entry", gap, ["entries", "null_values"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge_onwards(batch, into_sessions, month_index(F.col("first_entry") - interval(gap)), batch_id)
+        if not table.version:
+            table.commit(into_sessions(batch), batch_id)
+        elif not table.has_merged(batch_id):
+            with Scratch(spark, "session-batch") as scratch:
+                buckets, edited = run_all(
+                    spark,
+                    lambda: [_LONG_SESSIONS, *_months_in_reach(batch, gap)],
+                    lambda: broadcast_if_small(batch.select("id_ftaplicada").distinct(), scratch=scratch),
+                )
+                untouched, touched = split_by_keys(table.read(buckets), edited)
+                table.commit(untouched.unionByName(into_sessions(touched.unionByName(batch))), batch_id, emptied=buckets)
 
     return run.for_each_batch(moments, handle)
 
 
+def _months_in_reach(moments: DataFrame, gap: timedelta) -> list[int]:
+    """The months in which a session that isn't long can end, if one of these entries is to join it."""
+    earliest, latest = (month_index(F.col("first_entry") + interval(shift)) for shift in (-gap, gap + _LONG_SESSION))
+    return moments.select(F.explode(F.sequence(earliest, latest)).alias("month")).agg(F.collect_set("month")).first()[0]
+
+
 def read_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _session_table(spark, folder).read()
+    return session_table(spark, folder).read()

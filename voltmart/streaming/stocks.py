@@ -6,49 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltmart.functions.dates import as_instant
+from voltmart.functions.dates import month_index
+from voltmart.operators.joins import lookup
+from voltmart.parallel import run_all
 from voltmart.plans.stocks.compliance import IS_LATE
 from voltmart.scratch import Scratch
 from voltmart.sinks.versioned import VersionedTable
-from voltmart.streaming.runs import StreamRun, write_batch
+from voltmart.storage import join_path
+from voltmart.streaming.runs import Memory, StreamRun, write_batch
 
 
-def _totals_table(spark: SparkSession, folder: str) -> VersionedTable:
+def totals_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, bucket_by=F.year("declared_date"))
 
 
 def total_by_day(
-    spark: SparkSession, landing: str, totals_folder: str, late_folder: str, run: StreamRun, disorder: str = "7 days"
+    spark: SparkSession, landing: str, totals_folder: str, late_folder: str, run: StreamRun
 ) -> StreamingQuery:
     """Total the declarations per day and fuel. Resent rows count once; late ones go to ``late_folder``.
 
-    Files land in ``received_at`` order, give or take ``disorder``, and a resent row has the same ``received_at``.
-    A watermark on that clock therefore bounds the memory of seen rows without losing any. The totals are keyed by
-    the sender's clock and stay open, so a day's row is still updated when a declaration comes weeks late.
+    Files may land in any order and clocks may be wrong, so there is no watermark. A resent row has the same
+    ``received_at``: the rows seen are stored by its month, and a batch is compared with those of its own days only.
     """
-    table = _totals_table(spark, totals_folder)
+    table, seen = totals_table(spark, totals_folder), Memory(join_path(totals_folder, "seen"), ["received_month"])
     declarations = run.read(spark, "declarations_stocks", landing).dropna(subset=["declared_at", "received_at"])
-    # A watermark starts at 1970, and would drop the rows of an unset clock.
-    arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
-    arrivals = declarations.withColumn("arrival", arrival).withWatermark("arrival", disorder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_merged(batch_id):
+            return
         with Scratch(spark, "stock-batch") as scratch:
-            fresh = scratch.store(batch.drop("arrival"))
-            if batch_id == 0 or not fresh.isEmpty():
-                write_batch(fresh.where(IS_LATE), late_folder, batch_id)
-                table.merge(_contributions(fresh), _add_up, batch_id)
+            fresh = scratch.store(_first_sightings(batch, seen.recall(batch, batch_id)))
+            late = fresh.where(IS_LATE).drop("received_month")
+            run_all(spark, lambda: seen.remember(fresh, batch_id), lambda: write_batch(late, late_folder, batch_id))
+            table.merge(_contributions(fresh), _add_up, batch_id)
 
-    return run.for_each_batch(_first_sightings(arrivals), handle)
+    return run.for_each_batch(declarations.withColumn("received_month", month_index("received_at")), handle)
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch that first brings it.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines them before the shuffle.
-    """
-    rows = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return rows.agg(F.expr("min(batch_time) = max(batch_time) as is_new")).where("is_new").drop("is_new")
+def _first_sightings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's distinct rows that no earlier one had. Copies are combined before the shuffle."""
+    day = F.to_date("received_at")
+    of_these_days = earlier.where(day.isin(batch.agg(F.collect_set(day)).first()[0]))
+    return lookup(batch.distinct(), of_these_days, batch.columns, "anti", nulls_match=True)
 
 
 def _contributions(declarations: DataFrame) -> DataFrame:
@@ -70,4 +69,4 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 
 
 def read_daily_totals(spark: SparkSession, totals_folder: str) -> DataFrame:
-    return _totals_table(spark, totals_folder).read()
+    return totals_table(spark, totals_folder).read()
