@@ -1,15 +1,17 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.deliveries import warehouse_with_sources_of
-from tests.support import data_dir, tuples
+from tests.support import assert_rows, data_dir, parquet_files, tuples
+from voltmart.plans.demand.queries import demand_fact_load
 from voltmart.plans.fuel.job import RefusedLoadError
-from voltmart.plans.warehouse import jobs, preflight, queries
+from voltmart.plans.warehouse import jobs, merges, preflight, queries
 from voltmart.scratch import Scratch
-from voltmart.sources.extracts import Extracts
+from voltmart.sources.extracts import Extracts, MissingColumnError
 from voltmart.storage import join_path, list_names
 
 
@@ -36,6 +38,42 @@ def test_a_failed_job_is_reported_and_stops_no_other(spark, extracts):
     assert jobs.table_inventory(spark, reported).isEmpty()
 
 
+@pytest.mark.parametrize(("job", "source"), [("demanda", "demanda_alto/year=2023"), ("centrales", "ft_aplicada_datos")])
+def test_a_damaged_source_fails_the_job_and_spares_the_published_table(spark, extracts, job, source):
+    root = warehouse_with_sources_of(spark, extracts, job)
+    overwriting = F.regexp_replace("params", r'("write_mode": *)"\w+"', '$1"overwrite"')
+
+    def run():
+        records = extracts["job_params"].withColumn("params", overwriting)
+        return jobs.refresh(records, [f"{job}_qa"], root=root, as_of=date(2024, 6, 1))[0]
+
+    (target,) = run().tables
+    published = tuples(target.read(spark))
+    # The pages of one file are corrupted on purpose; its footer stays readable.
+    file = min(parquet_files(join_path(root, "raw", source)))
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.with_name("damaged.parquet").write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+
+    assert "FAILED_READ_FILE" in str(run().error) and published
+    assert_rows(target.read(spark), published)
+
+
+def test_a_missing_column_fails_before_any_write(spark, tmp_path):
+    registry = pq.read_table(f"{data_dir('sf0.001')}/fuel_registry.parquet")
+    pq.write_table(registry.drop_columns("register_status"), tmp_path / "fuel_registry.parquet")
+    with pytest.raises(MissingColumnError, match="register_status"):
+        merges.current_companies(spark, str(tmp_path), str(tmp_path / "table"))
+    assert not (tmp_path / "table").exists()
+
+
+def test_an_extra_demand_column_reaches_the_fact(spark, tmp_path):
+    for name in ("demanda_medio.parquet", "demanda_alto.parquet"):
+        forecasts = pq.read_table(f"{data_dir('sf0.001')}/{name}")
+        pq.write_table(forecasts.append_column("lote", [["L1"] * len(forecasts)]), tmp_path / name)
+    assert_rows(demand_fact_load(spark, str(tmp_path)).select("lote").distinct(), [("L1",)])
+
+
 def test_a_record_can_ask_for_strict_keys(spark, rough_dir):
     extracts = Extracts(spark, rough_dir)
     strict = extracts["job_params"].withColumn("params", F.regexp_replace("params", r"^\{", '{"strict_keys": true,'))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.operators.columns import project
 from voltmart.plans.demand import buses, fact, models, quality, reports
 from voltmart.plans.demand.forecasts import both_scenarios
 from voltmart.scratch import Scratch
@@ -32,7 +33,8 @@ def demand_fact_load(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_
     }
     record = find_record(new_record(spark, "demanda_dev", params), "demanda_dev", Scratch(spark, "demand").path())
     Extracts(spark, data_dir).unpack(record.paths(DEMAND_SOURCE_KEYS))
-    return fact.run_demand_job(spark, record, as_of).target.read(spark).select(*fact.FACT_COLUMNS)
+    loaded = fact.run_demand_job(spark, record, as_of).target.read(spark)
+    return project(loaded, list(dict.fromkeys([*fact.FACT_COLUMNS, *loaded.columns])))
 
 
 def dim_buses_load(spark: SparkSession, data_dir: str) -> DataFrame:

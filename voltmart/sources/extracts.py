@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltmart.parallel import run_each
-from voltmart.sources.parquet import VINTAGE_FOLDER
+from voltmart.sources.parquet import VINTAGE_FOLDER, read_dataset
 from voltmart.storage import join_path
 
 # The day that a delivery is taken to describe, unless the caller names another.
@@ -68,6 +69,10 @@ DATASETS = {
 Sources = Mapping[str, DataFrame]
 
 
+class MissingColumnError(ValueError):
+    """An extract lacks a declared column. Reading it as null would, for instance, deactivate every company."""
+
+
 class Extracts(dict[str, DataFrame]):
     """The tables and datasets of a delivery by name, each opened when it is first asked for."""
 
@@ -81,9 +86,18 @@ class Extracts(dict[str, DataFrame]):
             table, columns = DATASETS[name]
             self[name] = self[table].where(F.col("dataset") == name).select(*columns)
         else:
-            self[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self[name] = self._open(name)
         return self[name]
 
+    def _open(self, table: str) -> DataFrame:
+        """The declared columns with their declared types, and then any others that the files have."""
+        declared = StructType.fromDDL(SCHEMAS[table])
+        found = {field.name.lower(): field for field in read_dataset(self._spark, self.path(table)).schema}
+        if missing := [name for name in declared.names if name not in found]:
+            raise MissingColumnError(f"{self.path(table)} lacks the columns {missing}")
+        others = [field for name, field in found.items() if name not in declared.names]
+        return self._spark.read.schema(StructType([*declared, *others])).parquet(self.path(table))
+
     def path(self, table: str) -> str:
         return join_path(self._folder, f"{table}.parquet")
 
