@@ -36,6 +36,11 @@ def test_movements_cross_month_ends_and_pass_over_impossible_figures(spark):
     assert_rows(months.selectExpr("month(month_start)", *months.columns[4:]), expected)
 
 
+def test_declarations_without_a_full_key_correct_nothing(spark):
+    rows = declarations(spark, {"id": 1, "facility_id": None}, {"id": 2, "facility_id": None})
+    assert_rows(reporting_by_company(rows).select("declarations", "corrections"), [(2, 0)])
+
+
 def test_a_resent_row_is_neither_a_declaration_nor_a_correction(spark):
     timely = {"id": 1, "declared_at": day(1), "received_at": day(4)}
     late_correction = {"id": 2, "declared_at": day(2), "received_at": day(6)}

@@ -14,15 +14,16 @@ def reporting_by_company(declarations: DataFrame) -> DataFrame:
     """Per company and month reported on: the days covered, and the declarations resent, corrected or late.
 
     A resent row equals another in every column and is no declaration of its own. Every declaration for a figure
-    beyond the first is a correction. The figures are counted before the companies, so a company that sends most
-    of the rows is spread over all tasks.
+    beyond the first is a correction; one that doesn't name its figure in full corrects nothing. The figures are
+    counted before the companies, so a company that sends most of the rows is spread over all tasks.
     """
+    figure = F.when(F.expr(" and ".join(f"{name} is not null" for name in FIGURE)), F.struct(*FIGURE))
     dated = declarations.dropna(subset=["coordinated_id", "stock_date"])
     distinct = dated.groupBy(*dated.columns).agg(F.expr("count(*) - 1 as resent_rows"))
     return distinct.groupBy("coordinated_id", F.trunc("stock_date", "month").alias("month_start")).agg(
         F.expr("bit_count(bit_or(shiftleft(1L, day(stock_date)))) as days_reported"),
         F.expr("count(*) as declarations"),
         F.expr("sum(resent_rows) as resent_rows"),
-        (F.count("*") - F.count_distinct(F.struct(*FIGURE))).alias("corrections"),
+        (F.count(figure) - F.count_distinct(figure)).alias("corrections"),
         F.expr(f"count_if({IS_LATE}) as late_declarations"),
     )
