@@ -2,10 +2,11 @@ import statistics
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, data_dir, extract, frame, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_rows, data_dir, extract, frame, parquet_files, tuples
 from voltmart.functions.names import sanitize
 from voltmart.operators.columns import project, rename
 from voltmart.operators.pivot import MAX_PARENTS
@@ -100,6 +101,18 @@ class TestProfile:
         assert published.columns[9:] == [PROFILE_LABELS[0], "cantidad_unidades", *PROFILE_LABELS[1:]]
         assert_rows(project(published, SHOWN), EXPECTED)
 
+    @pytest.mark.parametrize(("stored_order", "expected"), [("false", "Z-first"), ("true", "stored first")])
+    def test_parents_can_rank_by_their_place_in_the_files(self, spark, sources, tmp_path, database, stored_order, expected):
+        sources = with_rows(spark, sources, "ft_aplicada_datos", (99, 9, 1, "stored first", None))
+        for name, rows in sources.items():
+            (tmp_path / "raw" / name).mkdir(parents=True)
+            pq.write_table(rows.toArrow(), tmp_path / "raw" / name / "2.parquet")
+        pq.write_table(arrow_table(SCHEMAS["ft_aplicadas"], [(9, 101)]), tmp_path / "raw/ft_aplicadas/1.parquet")
+        params = {"ruta_destino": "out", "table": "perfil", "write_mode": "overwrite", "database": database}
+        params |= raw_folders(PLANT_SOURCE_KEYS) | {"stored_order": stored_order}
+        published = profile.run_plant_job(spark, JobRecord("centrales", params, root=str(tmp_path))).read(spark)
+        assert_rows(published.where("id_central = 1").select("Distribuidora"), [(expected,)])
+
     def test_a_repeated_lookup_key_repeats_the_plant_but_not_its_units(self, spark, sources):
         doubled = profile.plant_profile(with_rows(spark, sources, "comunas", (30, "Talca")))
         assert_rows(project(doubled, SHOWN), EXPECTED * 2)
@@ -159,6 +172,14 @@ def test_the_table_of_all_labels_only_gains_columns(spark, sources, new_target):
     assert published.count() == 6
 
 
+def test_thousands_of_labels_are_all_published(spark, sources, new_target):
+    target = new_target("all_labels")
+    profile.publish_all_labels(with_rows(spark, sources, "conceptos", *((999, f"n{n}") for n in range(3998))), target)
+    published = target.read(spark)
+    assert len(published.columns) == 1 + 4001
+    assert_rows(published.where("id_central = 5").select("n0", "n3997"), [("x", "x")])
+
+
 def test_a_label_is_never_read_as_a_variable(spark, sources, new_target):
     target = new_target("all_labels")
     profile.publish_all_labels(with_rows(spark, sources, "conceptos", (999, "$${spark.app.name}")), target)
@@ -181,7 +202,9 @@ def test_merging_entries_emits_only_real_changes(spark, sources, tmp_path):
         (9, 3, 2, None, new),
     )
     current.merge(later)
+    before_replay = parquet_files(str(tmp_path))
     current.merge(later)
+    assert not any(pq.read_metadata(file).num_rows for file in parquet_files(str(tmp_path)) - before_replay)
 
     changes = [(1, 311, "update", "a", None), (3, 311, "update", "b", "c"), (3, 312, "insert", None, None)]
     assert_rows(current.changes_since(base), changes)

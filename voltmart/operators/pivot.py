@@ -26,7 +26,8 @@ def first_values(
     """Each entity's first value of each attribute, where values are entered some ``levels`` below the entity.
 
     A level has two columns, a child and its parent, and the entries carry the first level's child. "First" is by
-    the children from the top level down, nulls last, and then by ``order_by``. A null value wins like any other.
+    the children from the top level down, nulls last, and then by ``order_by``. A null value wins like any other. A
+    level with a third column ranks its rows by that instead of by the child.
 
     The levels are joined with each other, so that the entries are joined only once and reduced after that. But if
     an entry could so reach over ``max_parents`` rows, the values are reduced before the level that multiplies them.
@@ -37,11 +38,12 @@ def first_values(
         order = []
         if route is not None:
             values = lookup(values, route.distinct(), route.columns[0], "inner", nulls_match=nulls_match)
-            order = [f"{key} is null, {key}" for key in map(quote, reversed(route.columns[:-1]))]
+            order = [ranks[key] for key in reversed(route.columns[:-1]) if key in ranks]
         ranked = values.select(child, attribute, value, F.expr(f"struct({', '.join([*order, '_order'])}) as _order"))
         return keep_first(ranked, [child, attribute], ["_order"])
 
-    levels = [level if nulls_match else level.dropna() for level in levels]
+    ranked_levels = [_ranked(level if nulls_match else level.dropna()) for level in levels]
+    levels, ranks = [level for level, _ in ranked_levels], {level.columns[0]: rank for level, rank in ranked_levels}
     values = entries.select(levels[0].columns[0], attribute, value, F.col(order_by).alias("_order"))
     route, reach = None, 1
     for level, parents in zip(levels, most_parents(levels)):
@@ -52,6 +54,15 @@ def first_values(
     return climb(values, route, route.columns[-1]).drop("_order")
 
 
+def _ranked(level: DataFrame) -> tuple[DataFrame, str]:
+    """The level with its child first and its parent last, and the SQL by which its rows rank."""
+    child, parent, *position = map(quote, level.columns)
+    if not position:
+        return level, f"{child} is null, {child}"
+    rank = quote(f"_position_of_{level.columns[0]}")
+    return level.groupBy(child, parent).agg(F.expr(f"min({position[0]}) as {rank}")).select(child, rank, parent), rank
+
+
 def most_parents(levels: Sequence[DataFrame]) -> list[int]:
     """For each level, the most rows that share one child, which is its first column."""
     children = stack(

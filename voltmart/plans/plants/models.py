@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from voltmart.sources.extracts import Sources
 _HELD_OUT = "id_central % 5 = 0 as held_out"
 # A type with fewer training plants takes the ratio of all plants.
 MIN_PLANTS_PER_TYPE = 3
+# Words are hashed, so all of them count and none is fetched. Most cells stay empty, which calls for light smoothing.
+_WORD_CELLS, _SMOOTHING = 2**15, 0.02
 
 
 def described_plants(sources: Sources) -> DataFrame:
@@ -41,8 +43,8 @@ def classify_types(plants: DataFrame, model_path: str) -> DataFrame:
     else:
         indexer = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_CELLS),
+            NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
         ]
         Pipeline(stages=stages).fit(indexer.transform(training)).save(model_path)

@@ -19,7 +19,9 @@ from voltmart.plans.plants.sheets import (
     distinct_plants,
     distinct_units,
     field_map,
+    in_stored_order,
     installations,
+    level,
     plant_values,
     plants_with,
 )
@@ -30,7 +32,6 @@ from voltmart.sources.parameters import PLANT_SOURCE_KEYS, JobRecord
 from voltmart.sources.parquet import read_datasets
 
 UNIT_COUNT = "cantidad_unidades"
-MAX_LABEL_COLUMNS = 4_000
 CORRECTED_RULES = {"pool_by": "id_central", "true_unit_counts": True, "nulls_match": False}
 
 
@@ -61,6 +62,7 @@ def plant_profile(
     *,
     concepts: Collection[int] = PROFILE_CONCEPTS,
     labels: Sequence[str] = PROFILE_LABELS,
+    stored_order: bool = False,
     pool_by: str = "centralnombre",
     true_unit_counts: bool = False,
     nulls_match: bool = True,
@@ -75,10 +77,15 @@ def plant_profile(
 
     A repeated row in a lookup repeats the plant. A plant is left out if its ``pool_by`` is null or has no entry for
     any of the ``concepts``. A label that never occurs gives a null column.
+
+    Of several values the first wins, by the ids of plant, installation and sheet and then by the entry's position. With
+    ``stored_order`` those three count by their positions in their Parquet files too, whatever their ids.
     """
+    if stored_order:
+        sources = in_stored_order(sources)
     plants = sources["centrales"].where(F.col(pool_by).isNotNull())
     fields = field_map(sources, "conceptonombre", concepts=concepts, nulls_match=nulls_match)
-    pools = [] if pool_by == "id_central" else [plants.select("id_central", pool_by)]
+    pools = [] if pool_by == "id_central" else [level(plants, "id_central", pool_by)]
     values = plant_values(sources, _numbered(fields, labels), *pools, nulls_match=nulls_match)
     attributes = widen(values, pool_by, "label", VALUE, _positions(labels))
     if true_unit_counts:
@@ -119,10 +126,11 @@ def run_plant_job(spark: SparkSession, record: JobRecord) -> Target:
     """Build the profile from the record's eleven sources and publish it as the record says.
 
     Its optional ``corrected_rules`` gives each plant id its own attributes and its true number of units, and keeps
-    null ids from matching.
+    null ids from matching. ``stored_order`` is for extracts that aren't stored by id.
     """
     rules = CORRECTED_RULES if record.flag("corrected_rules") else {}
-    profile = plant_profile(read_datasets(spark, record.paths(PLANT_SOURCE_KEYS)), **rules)
+    sources = read_datasets(spark, record.paths(PLANT_SOURCE_KEYS))
+    profile = plant_profile(sources, stored_order=record.flag("stored_order"), **rules)
     target = Target(record.path("ruta_destino"), record.params["database"], record.params["table"])
     write_table(profile, target, record.params["write_mode"], sanitize_names=record.flag("sanitize_columns"))
     return target
@@ -170,11 +178,9 @@ def publish_all_labels(sources: Sources, target: Target) -> None:
 
 
 def _labels_in_use(sources: Sources, fields: DataFrame) -> list[str]:
+    """Each becomes a column, so the list is as long as the table's schema. The label catalog bounds it."""
     used = lookup(sources["ft_aplicada_datos"].select("id_fte_dato"), fields, "id_fte_dato", "inner")
-    labels = used.select("conceptonombre").dropna().distinct().take(MAX_LABEL_COLUMNS + 1)
-    if len(labels) > MAX_LABEL_COLUMNS:
-        raise ValueError(f"over {MAX_LABEL_COLUMNS} labels don't fit one table; use the technical sheet fact instead")
-    return sorted(row.conceptonombre for row in labels)
+    return sorted(row.conceptonombre for row in used.select("conceptonombre").dropna().distinct().collect())
 
 
 def _label_columns(labels: Sequence[str], published: Sequence[str]) -> dict[str, str]:

@@ -7,11 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.functions.names import quote
 from voltmart.functions.text import parse_number
 from voltmart.operators.joins import lookup
 from voltmart.operators.profiling import link_integrity
 from voltmart.operators.reshape import stack
-from voltmart.plans.plants.concepts import GROSS_MW, PLANT_INSTALLATION, PROFILE_CONCEPTS, UNIT_INSTALLATION
+from voltmart.plans.plants.concepts import (
+    GROSS_MW,
+    PLANT_INSTALLATION,
+    PROFILE_CONCEPTS,
+    PROFILE_LABELS,
+    UNIT_INSTALLATION,
+)
 from voltmart.plans.plants.profile import NAME_LOOKUPS, UNIT_COUNT, pooled_unit_counts, with_unit_count
 from voltmart.plans.plants.sheets import (
     VALUE,
@@ -130,3 +137,15 @@ def contradictions(plants: DataFrame, as_of: date) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(F.expr(condition), rule) for rule, condition in rules.items())))
     evidence = ["status", "gross_mw", "own_use_pct", "net_mw", "minimum_mw", "start_date"]
     return plants.select("id_central", F.explode(broken).alias("rule"), *evidence)
+
+
+def differing_values(first: DataFrame, second: DataFrame, first_name: str, second_name: str) -> DataFrame:
+    """The plant names and labels for which two published profiles of the same plants differ, with both values."""
+
+    def values(profile: DataFrame, name: str) -> DataFrame:
+        return profile.select("centralnombre", F.array(*map(quote, PROFILE_LABELS)).alias(name)).distinct()
+
+    paired = values(first, first_name).join(values(second, second_name), "centralnombre")
+    labelled = paired.withColumn("conceptonombre", F.lit(list(PROFILE_LABELS)))
+    cells = labelled.select("centralnombre", F.inline(F.arrays_zip("conceptonombre", first_name, second_name)))
+    return cells.where(~F.col(first_name).eqNullSafe(F.col(second_name)))

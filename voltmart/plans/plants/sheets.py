@@ -6,6 +6,7 @@ standard field leads through a technical datum to a concept, which has a label.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,18 @@ from voltmart.sources.extracts import Sources
 from voltmart.sources.parquet import with_file_order
 
 VALUE = "fta_datovalortexto"
+_STORED_AT = "_stored_at"
+
+
+def in_stored_order(sources: Sources) -> Sources:
+    """The same sources, but plants, installations and sheets rank by file name and position instead of by id."""
+    parents = ("centrales", "instalaciones", "ft_aplicadas")
+    return ChainMap({name: with_file_order(sources[name], _STORED_AT) for name in parents}, sources)
+
+
+def level(rows: DataFrame, child: str, parent: str) -> DataFrame:
+    """One step on the way from an entry to its plant, with its position if the rows are :func:`in_stored_order`."""
+    return rows.select(child, parent, *{_STORED_AT}.intersection(rows.columns))
 
 
 def distinct_plants(sources: Sources) -> DataFrame:
@@ -64,7 +77,7 @@ def installation_values(
     """Each installation's first value, by sheet and file order, for what a one-column :func:`field_map` names."""
     entries = with_file_order(sources["ft_aplicada_datos"], "row_pos")
     entries = lookup(entries, fields, "id_fte_dato", "inner", nulls_match=nulls_match)
-    levels = [sources["ft_aplicadas"].select("id_ftaplicada", "id_instalacion"), *higher_levels]
+    levels = [level(sources["ft_aplicadas"], "id_ftaplicada", "id_instalacion"), *higher_levels]
     return first_values(entries, fields.columns[-1], VALUE, "row_pos", levels, nulls_match)
 
 
@@ -72,7 +85,8 @@ def plant_values(
     sources: Sources, fields: DataFrame, *higher_levels: DataFrame, nulls_match: bool = False
 ) -> DataFrame:
     """Each plant's first value, by installation, sheet and file order, on the sheets of the plant itself."""
-    own = installations(sources, PLANT_INSTALLATION)
+    own = sources["instalaciones"].where(F.col("id_instalaciontipo") == PLANT_INSTALLATION)
+    own = level(own, "id_instalacion", "id_central")
     return installation_values(sources, fields, own, *higher_levels, nulls_match=nulls_match)
 
 

@@ -6,38 +6,7 @@ with firsts as (
                                order by id_central nulls last, id_instalacion nulls last, id_ftaplicada nulls last,
                                         row_pos) = 1
 ), wide as (
-    -- The labels that the profile publishes as columns.
-    pivot firsts on label in (
-        'Estado (operativa/en pruebas/en construcción)',
-        '11.1.2 Puntos de conexión al SI a través de los cuales inyecta energía.',
-        '11.1.4 Potencia máxima bruta, para cada tipo de combustible que pueda operar',
-        '11.1.5 Consumos propios como % de la potencia máxima bruta',
-        '11.1.6 Capacidad máxima, potencia neta efectiva',
-        '11.1.7 Potencia mínima técnica, para cada combustible que pueda operar',
-        '11.1.11 Fecha de entrada en operación',
-        'Distribuidora',
-        'Diagrama PQ equivalente de la central',
-        '10.1.35 Tipo de conversión de energía',
-        '10.1.35 Convencional / ERNC',
-        '11.1.35 Combustible (solo para termoeléctricas)',
-        '10.1.35 Medio de generación según DS 125-2019 y DS 88-2020',
-        '11.1.38 Tipo de tecnología de la central',
-        '11.1.38 Región',
-        '11.1.8 Provincia',
-        '11.1.8 Comuna',
-        '11.1.38 Número de comunas de emplazamiento',
-        '11.1.38 Sala de máquinas: comuna',
-        '11.1.38 Bocatoma: comuna',
-        '11.1.38 Represa: comuna',
-        '11.1.38 Embalse comuna 1',
-        '11.1.38 Embalse comuna 2',
-        '11.1.38 Embalse comuna 3',
-        '11.1.39 Coordenada este',
-        '11.1.39 Coordenada norte',
-        '11.1.39 Zona o huso [ej: 18H, 19J]',
-        '11.1.40 Parámetros de partida y detención',
-        '1 Diagrama unilineal, señalando capacidad nominal de equipos primarios  (*.dwg y *.pdf)'
-    ) using max(text) group by centralnombre
+    pivot firsts on label in (${profile_labels}) using max(text) group by centralnombre
 )
 select plant.id_central, centralnombre, control.empresanombre, owner.empresanombre as propietario, business.gruponombre,
        town.comunanombre, kind.centraltiponombre, centralnemotecnico, centraldescripcion,
