@@ -1,3 +1,4 @@
+import json
 import shutil
 from pathlib import Path
 
@@ -41,10 +42,12 @@ def forget(spark, *targets):
 
 
 def test_run_exits_with_an_error_if_a_job_fails(spark, extracts, capsys):
-    _, options = prepare(spark, extracts, "demanda")
+    record, options = prepare(spark, extracts, "demanda")
     assert cli.main(["run", *options, "--as-of", "2023-02-01"]) == 0
-    assert "fact_demanda_proyectada" in capsys.readouterr().out
+    reply = {"table": "fact_demanda_proyectada", "type_charge": "full", "path": fact_target(record).path}
+    assert json.loads(capsys.readouterr().out)["reply"] == reply
     assert cli.main(["run", *options, "--as-of", "1999-02-01"]) == 1
+    assert json.loads(capsys.readouterr().out)["succeeded"] is False
 
 
 def test_a_backfilled_fact_is_compacted_in_a_later_session(spark, extracts, tmp_path):

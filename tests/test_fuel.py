@@ -1,17 +1,19 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, parquet_files
+from tests.support import assert_matches_sql, assert_rows, extract, frame, parquet_files
 from voltmart.plans.entities.stations import crosswalk
 from voltmart.plans.fuel import queries
 from voltmart.plans.fuel.companies import CompanyHistory, CurrentCompanies
 from voltmart.plans.fuel.dimensions import COMPANIES, FACILITIES, FUEL_TYPES, GENERATING_UNITS, STOCK_TYPES, build_all
 from voltmart.plans.fuel.job import EmptyLoadError, FuelTargets, publish_dimensions, publish_strictly
+from voltmart.plans.fuel.keys import extend_key_map
 from voltmart.plans.specification import load_sql
+from voltmart.plans.warehouse.maintenance import fold_merged
 from voltmart.sinks.ledger import Ledger
-from voltmart.sinks.tables import write_table
 
 NAMED = "id bigint, name string"
 EXPECTED = {
@@ -102,16 +104,26 @@ def test_an_empty_load_is_audited_and_published_only_if_allowed(spark, sources,
     )
 
 
+def test_the_ten_targets_are_published_in_order(spark, sources, targets):
+    tables = (COMPANIES, FACILITIES, FUEL_TYPES, STOCK_TYPES, GENERATING_UNITS)
+    in_order, published_before = [target for table in tables for target in targets.tables[table]], []
+
+    def look(_):
+        published_before.append([target for target in in_order if spark.catalog.tableExists(target.name)])
+
+    publish_dimensions(spark, build_all(sources), targets, before_each=look)
+    assert published_before == [in_order[:done] for done in range(10)]
+
+
 def test_a_restart_finishes_the_stale_targets_and_leaves_the_fresh_ones(spark, sources, targets, tmp_path):
     ledger, facilities = Ledger(spark, str(tmp_path / "ledger")), targets.tables[FACILITIES]
 
-    def stop_between_two_writes(rows, target):
+    def stop_between_two_writes(target):
         if target == facilities.staging:
             raise InterruptedError
-        write_table(rows, target)
 
     with pytest.raises(InterruptedError):
-        publish_dimensions(spark, build_all(sources), targets, ledger=ledger, workers=1, write=stop_between_two_writes)
+        publish_dimensions(spark, build_all(sources), targets, ledger=ledger, before_each=stop_between_two_writes)
     assert [target for pair in targets.tables.values() for target in pair if Path(target.path).exists()] == [
         *targets.tables[COMPANIES],
         facilities.primary,
@@ -173,6 +185,48 @@ def test_late_changes_split_and_correct_stored_periods(spark, tmp_path):
     assert_rows(history.read(), expected)
 
 
+@pytest.mark.parametrize(
+    ("kind", "name", "rows_per_change"), [(CurrentCompanies, "current_companies", 1), (CompanyHistory, "company_history", 3)]
+)
+def test_a_merge_writes_what_its_batch_changes(spark, tmp_path, kind, name, rows_per_change):
+    def saves(step, number):
+        columns = (f"{number}L as row_pos", "id", f"'v{number}' as name", "'A' as register_status")
+        return spark.range(0, 100_000, step).selectExpr(*columns, f"timestamp_ntz'{day(number)}' as updated_at")
+
+    def rows_written(batch):
+        before = parquet_files(str(tmp_path))
+        table.merge(batch)
+        return sum(pq.read_metadata(file).num_rows for file in parquet_files(str(tmp_path)) - before)
+
+    table = kind(spark, str(tmp_path))
+    table.merge(saves(1, 1))
+    first_files = set(table.read().inputFiles())
+    assert [rows_written(saves(1000, 2)) for _ in range(2)] == [100 * rows_per_change] * 2
+    assert first_files < set(table.read().inputFiles())
+
+    retired = fold_merged(spark, name, str(tmp_path))
+    assert all(any(folder in file for folder in retired) for file in first_files)
+    assert not any(folder in file for folder in retired for file in table.read().inputFiles())
+    assert_rows(table.read().selectExpr("count(distinct id_empresa)", "count_if(nombre_empresa = 'v2')"), [(100_000, 100)])
+
+
+def test_keys_last_and_have_no_gaps(spark, new_target, configure):
+    def registry(*members):
+        return extract(spark, "fuel_registry", ({"dataset": dataset, "id": number} for dataset, number in members))
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    units, target = [("power_plant", number) for number in range(50)], new_target("keys")
+    loads = {
+        1: registry(*units[::-1], ("power_stations", 5), ("gas_pipelines", 5), ("gas_pipelines", 5), ("other", 1)),
+        2: registry(("power_stations", 5), ("gas_pipelines", 2**40), ("gas_pipelines", -1), ("coordinated", None)),
+    }
+    for load in (1, 2, 1):
+        extend_key_map(loads[load], target, load)
+    facilities = [("gas_pipelines", 5, 1, 1), ("power_stations", 5, 2, 1), ("gas_pipelines", -1, 3, 2)]
+    expected = [("facility", *row) for row in [*facilities, ("gas_pipelines", 2**40, 4, 2)]]
+    assert_rows(target.read(spark), expected + [("unit", *unit, unit[1] + 1, 1) for unit in units])
+
+
 def test_a_plant_reached_by_several_names_is_one_candidate(spark):
     plants = [
         (1, "Alfa"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import json
+import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from voltmart.plans.demand import queries as demand
 from voltmart.plans.entities import queries as entities
 from voltmart.plans.fuel import queries as fuel
+from voltmart.plans.fuel.keys import extend_key_map
 from voltmart.plans.plants import queries as plants
 from voltmart.plans.stocks import queries as stocks
 from voltmart.plans.warehouse import maintenance, merges
@@ -22,6 +25,7 @@ from voltmart.session import build_session
 from voltmart.sinks.catalog import Target
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.tables import COMPRESSION, write_table
+from voltmart.sources.extracts import Extracts
 from voltmart.sources.parameters import JobRecord, find_record
 from voltmart.sources.parquet import read_dataset
 from voltmart.streaming import jobs as streams
@@ -60,13 +64,14 @@ def _record(arguments: Namespace) -> JobRecord:
 
 
 def _run(arguments: Namespace) -> int:
-    """Run load jobs from their parameter records. A job that fails stops no other, and the exit code is then 1."""
+    """Run load jobs and print a JSON line for each. A job that fails stops no other, and the exit code is then 1."""
     spark = build_session()
     ledger = Ledger(spark, arguments.ledger) if arguments.ledger else None
     records = read_dataset(spark, arguments.params)
     outcomes = refresh(records, arguments.config_keys, root=arguments.root, as_of=arguments.as_of, ledger=ledger)
     for outcome in outcomes:
-        print(outcome)
+        print(outcome, file=sys.stderr)
+        print(json.dumps(outcome.report))
     return int(any(outcome.error is not None for outcome in outcomes))
 
 
@@ -91,6 +96,20 @@ def _merge(arguments: Namespace) -> int:
     return _show(MERGES[arguments.name](build_session(), arguments.data, arguments.table))
 
 
+def _keys(arguments: Namespace) -> int:
+    """Give the new members of a delivery's fuel registers lasting warehouse keys."""
+    spark, target = build_session(), Target(arguments.output, *arguments.table)
+    extend_key_map(Extracts(spark, arguments.data)["fuel_registry"], target, arguments.load)
+    return _show(target.read(spark).groupBy("dimension", "first_load").count())
+
+
+def _fold(arguments: Namespace) -> int:
+    """Fold a merged table's layers into one, and print the folders that it no longer reads."""
+    for folder in maintenance.fold_merged(build_session(), arguments.name, arguments.table):
+        print(folder)
+    return 0
+
+
 def _follow(arguments: Namespace) -> int:
     """Process extract files as they land, going on from where the last run with this output stopped."""
     setup = streams.Setup(build_session(), arguments.data, arguments.output, arguments.stage, arguments.every)
@@ -151,6 +170,14 @@ def _parser() -> ArgumentParser:
     from_records("reconcile", _reconcile).add_argument("config_key", help="the key of a combustible record")
 
     on_delivery("merge", _merge, MERGES).add_argument("--table", required=True, help="the stored table's folder")
+    keys = command("keys", _keys)
+    keys.add_argument("--data", required=True, help="the folder that holds the extracts")
+    keys.add_argument("--output", required=True, help="the key map's folder")
+    keys.add_argument("--table", required=True, nargs=2, metavar=("DATABASE", "NAME"), help="its name in the catalog")
+    keys.add_argument("--load", required=True, type=int, help="this load's number, stored with the keys that it adds")
+    fold = command("fold", _fold)
+    fold.add_argument("name", choices=maintenance.MERGED_TABLES, help="the merge or streaming job that keeps the table")
+    fold.add_argument("--table", required=True, help="the folder that was given to it")
     follow = on_delivery("follow", _follow, STREAMS)
     follow.add_argument("--output", required=True, help="the folder for this job's tables and checkpoint")
     follow.add_argument("--every", help='keep running at this interval, such as "1 minute"; else end when caught up')

@@ -20,6 +20,20 @@ MAX_WHOLE_ROWS_GATHERED = 10_000
 _BINS = 1024
 
 
+def with_row_numbers(rows: DataFrame, key: str, order_by: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    """Number each key's rows from 1 in the order ``order_by``, without bringing a key to one task.
+
+    The rows are sorted into ranges and stored. A window then adds up one count per key and range.
+    """
+    in_order = rows.repartitionByRange(key, *order_by).sortWithinPartitions(key, *order_by)
+    placed = scratch.store(in_order.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy(key, "_range").agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_last")
+    shifts = broadcast_if_small(ranges.select(key, "_range", shift.alias("_shift")), scratch=scratch)
+    shifted = lookup(placed, shifts, [key, "_range"], "inner", nulls_match=True)
+    return shifted.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[int, str], max_sorted: int = MAX_GROUP_ROWS
 ) -> DataFrame:

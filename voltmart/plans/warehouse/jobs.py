@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import chain
@@ -26,12 +26,19 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of a job: the tables that it published, or the error that stopped it."""
+    """What became of a job: the tables that it published and its reply if it has one, or the error that stopped it."""
 
     config_key: str
     tables: Sequence[Target] = ()
+    reply: Mapping[str, str] | None = None
     error: Exception | None = None
 
+    @property
+    def report(self) -> dict[str, object]:
+        """What a scheduler is told."""
+        error = None if self.error is None else str(self.error)
+        return {"config_key": self.config_key, "succeeded": error is None, "reply": self.reply, "error": error}
+
     def __str__(self) -> str:
         job, _, environment = self.config_key.partition("_")
         if self.error is not None:
@@ -41,13 +48,14 @@ class Outcome:
 
 def run_job(
     spark: SparkSession, record: JobRecord, as_of: date | None = None, ledger: Ledger | None = None
-) -> list[Target]:
-    """Run the job that the record belongs to, and return the tables that it published."""
+) -> tuple[list[Target], Mapping[str, str] | None]:
+    """Run the job that the record belongs to. Returns the tables that it published, and the demand job's reply."""
     if record.job == "demanda":
-        return [run_demand_job(spark, record, as_of).target]
+        load = run_demand_job(spark, record, as_of)
+        return [load.target], load.reply
     if record.job == "centrales":
-        return [run_plant_job(spark, record)]
-    return list(chain(*run_fuel_job(spark, record, ledger).tables.values()))
+        return [run_plant_job(spark, record)], None
+    return list(chain(*run_fuel_job(spark, record, ledger).tables.values())), None
 
 
 def log_failure(outcome: Outcome) -> None:
@@ -77,7 +85,7 @@ def refresh(
             record = find_record(records, config_key, root)
             if prepare is not None:
                 prepare(record)
-            return Outcome(config_key, run_job(spark, record, as_of, ledger))
+            return Outcome(config_key, *run_job(spark, record, as_of, ledger))
         except Exception as error:
             failure = Outcome(config_key, error=error)
             notify(failure)
