@@ -14,12 +14,12 @@ TRICKY = [*" \n\t\r'.,_-0aZsé \u0085 ́\x00\x1c中😀", "  ", "'s", "'ll",
 
 
 @cache
-def encoder(name):
-    return tokenizer.Encoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"))
+def encoder(name, remembered):
+    return tokenizer.Encoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"), remembered)
 
 
-def assert_same_ids(texts, name="byte_bpe_50k.json"):
-    ids, lengths = encoder(name).encode(pa.array(texts, pa.string()))
+def assert_same_ids(texts, name="byte_bpe_50k.json", remembered=10_000):
+    ids, lengths = encoder(name, remembered).encode(pa.array(texts, pa.string()))
     expected = [library_tokenizer(name).encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
@@ -30,10 +30,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(texts):
     assert_same_ids(texts)
 
 
-def test_a_full_memory_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 50)
+def test_a_full_memory_changes_nothing():
     for seed in range(3):
-        assert_same_ids([prose(seed, 2000, "de"), "a <|endoftext|> b", "y" * 5000])
+        assert_same_ids([prose(seed, 2000, "de"), "a <|endoftext|> b", "y" * 5000], remembered=50)
 
 
 @pytest.mark.parametrize("texts", [["Hello,  World", None, "", "ça va"], [None]])

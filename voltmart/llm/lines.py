@@ -38,39 +38,42 @@ _PLACE_COLUMNS = "doc_id bigint, version int, line_no int"
 class SimHash:
     """The layout of the hash. More ``blocks`` find lines with more edits, and cost a shuffled row each.
 
-    A block with fewer than ``min_votes`` voters says too little about a line, and is joined together with the blocks
-    after it. Raising that number makes unrelated lines meet less often, and edits of short lines harder to find.
+    A block whose voters have fewer than ``min_bytes`` of text, such as a few pairs of short words, says too little about
+    a line and is joined together with the blocks after it. Raising that number makes unrelated lines meet less often,
+    and edits of short lines harder to find.
     """
 
     blocks: int = 12
-    min_votes: int = 3
+    min_bytes: int = 32
 
     def keys(self, words: Words) -> np.ndarray:
         """A row of join keys for each line, one per block."""
-        bits, voters = self._vote(words)
+        bits, sizes = self._vote(words)
         keys = np.tile(scramble(np.arange(self.blocks)), len(words.counts))
         heard, lacking = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for step in range(self.blocks):
             block = lacking - lacking % self.blocks + (lacking + step) % self.blocks
             keys[lacking] = scramble(keys[lacking] ^ bits[block])
-            heard[lacking] += voters[block]
-            lacking = lacking[heard[lacking] < self.min_votes]
+            heard[lacking] += sizes[block]
+            lacking = lacking[heard[lacking] < self.min_bytes]
         return keys.reshape(-1, self.blocks).view(np.int64)
 
     def _vote(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The majority bits of every block of every line, and how many distinct word pairs voted on them."""
-        pairs, firsts = words.gram_hashes(2)
-        features = scramble(pairs[ranges(firsts - 1, words.counts + 1)]).view(np.int64)
+        """The majority bits of every block of every line, and the bytes of the distinct word pairs that voted."""
+        hashes, firsts = words.gram_hashes(2)
+        pairs = ranges(firsts - 1, words.counts + 1)
+        features = scramble(hashes[pairs]).view(np.int64)
         block = owners_of(words.counts + 1) * self.blocks + (features >> 32) % self.blocks
-        ballots = np.sort(block << 32 | features & 0xFFFFFFFF)
+        # A ballot holds its block, 32 votes, and up to 15 bytes of size.
+        ballots = np.sort((block << 32 | features & 0xFFFFFFFF) << 4 | np.minimum(words.gram_bytes(2)[pairs], 15))
         ballots = ballots[run_starts(ballots)]
-        voters = np.bincount(ballots >> 32, minlength=len(words.counts) * self.blocks)
+        voters = np.bincount(ballots >> 36, minlength=len(words.counts) * self.blocks)
         edges, half = offsets_of(voters), (voters // 2).astype(np.uint32)
-        votes, bits = np.insert(ballots.astype(np.uint32), 0, 0), np.zeros(len(voters), np.uint32)
+        votes, bits = np.insert((ballots >> 4).astype(np.uint32), 0, 0), np.zeros(len(voters), np.uint32)
         for bit in range(32):
             ayes = np.diff(np.cumsum(votes >> bit & 1, dtype=np.uint32)[edges])
             bits = bits << 1 | (ayes > half)
-        return bits, voters
+        return bits, np.diff(offsets_of(ballots & 15)[edges])
 
 
 def dedup_lines(
@@ -200,10 +203,12 @@ class _LineMatcher:
         self._tallies = np.bincount(owners_of(lengths) * 64 + characters, minlength=64 * len(items)).reshape(-1, 64)
 
     def plausible(self, item: int, others: np.ndarray) -> np.ndarray:
+        plausible = (self._keys[others] == self._keys[item]).any(axis=1)
+        joined = others[plausible]
         # One edit changes at most two tallies, each by one.
-        changes = np.abs(self._tallies[others] - self._tallies[item]).sum(axis=1)
-        close = changes <= 2 * np.maximum(self._edits[others], self._edits[item])
-        return close & (self._keys[others] == self._keys[item]).any(axis=1)
+        changes = np.abs(self._tallies[joined] - self._tallies[item]).sum(axis=1)
+        plausible[plausible] = changes <= 2 * np.maximum(self._edits[joined], self._edits[item])
+        return plausible
 
     def similar(self, item: int, other: int) -> bool:
         return within_edits(self._lines[item], self._lines[other], max(self._edits[item], self._edits[other]))

@@ -65,5 +65,5 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's place and checksum."""
     folder = Scratch(spark, "token-files").path("tokens")
-    write_token_files(read_table(spark, sf_dir, "documents"), SharedTokenizer(spark), folder)
+    write_token_files(read_table(spark, sf_dir, "documents"), SharedTokenizer(spark, remembered=1_000_000), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

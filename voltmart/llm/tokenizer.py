@@ -18,7 +18,7 @@ from voltmart.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 512
 
@@ -26,13 +26,14 @@ _WORDS_PER_CALL = 512
 class SharedTokenizer:
     """A vocabulary file, read where the application starts and sent to the executors once.
 
-    ``path`` defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. ``end_id`` closes every text.
+    ``path`` defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. ``end_id`` closes every text. Each
+    worker keeps the ids of up to ``remembered`` words, at about 200 bytes a word.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, end_id: int = 0):
+    def __init__(self, spark: SparkSession, path: str | None = None, end_id: int = 0, remembered: int = REMEMBERED_WORDS):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
-        self._end_id = end_id
+        self._end_id, self._remembered = end_id, remembered
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has. A null text is empty."""
@@ -41,7 +42,7 @@ class SharedTokenizer:
         if "encoder" not in state:
             # A task has one core, so the library's thread pool would only get in the way.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = Encoder(state["definition"])
+            state["encoder"] = Encoder(state["definition"], self._remembered)
         ids, lengths = state["encoder"].encode(texts)
         return np.insert(ids, offsets_of(lengths)[1:], self._end_id), lengths + 1
 
@@ -53,7 +54,8 @@ class Encoder:
     words not seen before go to the library, which is several times faster. Other tokenizers get the texts whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -95,9 +97,9 @@ class Encoder:
 
     def _recall(self, words: list[bytes]) -> pa.Array:
         """The ids of each word, as bytes."""
-        if len(self._known) > _REMEMBERED_WORDS:
+        if len(self._known) > self._remembered:
             # Common words were met first, so the later half is the one to forget.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+            self._known = dict(islice(self._known.items(), self._remembered // 2))
         encoded = list(map(self._known.get, words))
         missing = [position for position, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(missing), _WORDS_PER_CALL):

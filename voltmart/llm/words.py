@@ -39,10 +39,17 @@ class Words:
         """
         distinct = self._distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        offsets = offsets_of(self.counts)
-        padded = np.insert(hashes[self._indices], np.repeat(offsets, width - 1), 0)
-        windows = np.zeros(len(padded) - width + 1, np.uint64)
+        firsts = offsets_of(self.counts + width - 1)[:-1] + width - 1
+        return self._over_windows(hashes, width, np.uint64(0x9E3779B97F4A7C15)), firsts
+
+    def gram_bytes(self, width: int) -> np.ndarray:
+        """The bytes of the words in each of the same windows."""
+        return self._over_windows(pc.binary_length(self._distinct).to_numpy(), width, 1)
+
+    def _over_windows(self, by_distinct_word: np.ndarray, width: int, factor: int) -> np.ndarray:
+        padded = np.insert(by_distinct_word.take(self._indices), np.repeat(offsets_of(self.counts), width - 1), 0)
+        windows = np.zeros(len(padded) - width + 1, padded.dtype)
         for position in range(width):
-            windows *= np.uint64(0x9E3779B97F4A7C15)
+            windows *= factor
             windows += padded[position : position + len(windows)]
-        return windows, offsets[:-1] + (width - 1) * np.arange(1, len(offsets))
+        return windows
