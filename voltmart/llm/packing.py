@@ -11,9 +11,11 @@ group, so the texts are shuffled once and the ids never.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ from voltmart.llm.tokenizer import SharedTokenizer
 
 GROUP_BYTES = 16 * 2**20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
-_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids", "ascending")]
-_PIECES_PER_BATCH = 1024
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+_PIECES_PER_BATCH = 256
 _LAST_RESORT = 1e18
 
 
@@ -39,28 +41,16 @@ def pack_documents(
     ``length``, ``ids`` as little-endian 32-bit integers, ``sequence_id``, and ``offset`` in the sequence.
 
     A null or empty text is a piece of just the end id. Every row is packed, also a repeated one or one without an id.
-    Pieces of equal length are placed in the order of their ids. Other columns are ignored.
+    Pieces of equal length are placed in the order of ``doc_id``. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold a token")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [_cut(chunk, tokenizer, capacity) for chunk in text_chunks(batches)]
-        if not pieces:
-            return
-        pieces = pa.concat_batches(pieces)
-        pieces = pieces.sort_by(_LONGEST_FIRST)
-        sequences, offsets = place_by_sum_of_squares(pieces["length"].to_numpy(), capacity)
-        pieces = pieces.append_column("sequence_id", pa.array(sequences + (TaskContext.get().partitionId() << 32)))
-        pieces = pieces.append_column("offset", pa.array(offsets))
-        order = np.lexsort((offsets, sequences))
-        for start in range(0, len(order), _PIECES_PER_BATCH):
-            yield pieces.take(order[start : start + _PIECES_PER_BATCH])
-
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     # Even an empty text takes a row's worth of memory.
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
-    return texts.repartition(size // group_bytes + 1).transform(map_wide, pack, _PIECES)
+    groups = texts.repartition(size // group_bytes + 1)
+    return groups.transform(map_wide, partial(_pack_group, tokenizer, capacity), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -110,18 +100,30 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
     return sequences, offsets
 
 
-def _cut(chunk: pa.RecordBatch, tokenizer: SharedTokenizer, capacity: int) -> pa.RecordBatch:
-    ids, totals = tokenizer.encode(chunk["text"])
+def _pack_group(tokenizer: SharedTokenizer, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The group's ids are held once. Only the pieces' descriptions are sorted."""
+    described, ids = [], []
+    for chunk in text_chunks(batches):
+        encoded, totals = tokenizer.encode(chunk["text"])
+        described.append(_cut(chunk["doc_id"], totals, capacity))
+        ids += np.split(encoded, offsets_of(described[-1]["length"].to_numpy())[1:-1])
+    if not described:
+        return
+    pieces = pa.concat_batches(described)
+    longest_first = pc.sort_indices(pieces, _LONGEST_FIRST).to_numpy()
+    sequences, offsets = place_by_sum_of_squares(pieces["length"].to_numpy()[longest_first], capacity)
+    sequences += TaskContext.get().partitionId() << 32
+    for turns in np.array_split(np.lexsort((offsets, sequences)), len(ids) // _PIECES_PER_BATCH + 1):
+        batch = pieces.take(longest_first[turns])
+        joined = np.concatenate([ids[piece] for piece in longest_first[turns]])
+        placed = [binary_column(joined, offsets_of(batch["length"].to_numpy())), sequences[turns], offsets[turns]]
+        yield pa.record_batch([*batch.columns, *placed], names=[*batch.schema.names, "ids", "sequence_id", "offset"])
+
+
+def _cut(doc_ids: pa.Array, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     document, piece = owners_of(counts), ranges(0, counts)
     end = totals[document] - (counts[document] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    return pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"].take(document),
-            "piece": piece.astype(np.int32),
-            "start": start,
-            "length": end - start,
-            "ids": binary_column(ids, offsets_of(end - start)),
-        }
-    )
+    numbered = {"doc_id": doc_ids.take(document), "piece": piece.astype(np.int32)}
+    return pa.record_batch({**numbered, "start": start, "length": end - start})
