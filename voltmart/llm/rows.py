@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmart.operators.joins import broadcast_if_small, lookup
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
 
 
 def map_wide(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
@@ -19,9 +20,16 @@ def map_wide(rows: DataFrame, function: Callable, schema: StructType | str) -> D
     Spark's default batches would take hundreds of megabytes per task outside the heap, so this lowers their size for
     the session, unless it has been set.
     """
+
+    def frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator hoards what it frees. With the system's, Arrow and numpy reuse each other's memory.
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(frugally, schema)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -44,3 +52,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> tup
     table = broadcast_if_small(facts.select(*(F.col(key).alias(alias) for key, alias in aliases.items()), values))
     keyed = rows.withColumns({aliases[key]: value for key, value in keys.items()})
     return lookup(keyed, table, list(aliases.values()), nulls_match=True).drop(*aliases.values()), name
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column as a generator's output. Spark would copy a plain expression into each filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
