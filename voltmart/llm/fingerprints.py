@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.names import quote
+from voltmart.llm.rows import computed_once
 from voltmart.operators.joins import broadcast_if_small, lookup
 
 
@@ -47,8 +48,7 @@ def imatch_fingerprints(
     """
     aliases = [f"key_{number}" for number in range(len(keys))]
     texts = documents.select(*map(quote, keys), _distinct_terms(F.col("text"))).toDF(*aliases, "terms")
-    # As the output of a generator the hash is computed once per text, and not again for each of its terms.
-    texts = texts.withColumn("all_terms", F.explode(F.array(F.xxhash64(F.sort_array("terms")))))
+    texts = computed_once(texts, "all_terms", F.xxhash64(F.sort_array("terms")))
     terms = texts.select(*aliases, "all_terms", F.posexplode_outer("terms").alias("position", "term"))
     coded = lookup(terms, lexicon.select("term", F.hash("term").alias("code")), "term")
     # A text's first row stays in any case, so that one without a term of the lexicon isn't lost.

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from voltmart.functions.names import quote
 from voltmart.llm.addresses import domain_of, host_of, suffix_of
 from voltmart.llm.arrays import flat_bytes, text_chunks
-from voltmart.llm.rows import attach, map_wide
+from voltmart.llm.rows import attach, computed_once, map_wide
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.scratch import materialize
 
@@ -161,7 +161,7 @@ def identify_languages(
         return F.when(F.col("worded"), name).otherwise(UNDETERMINED)
 
     posterior = F.array_max("weights") / F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight)
-    decided = evidence.withColumn("weights", F.array(*weights)).select(
+    decided = computed_once(evidence, "weights", F.array(*weights)).select(
         "identity",
         likeliest("weights").alias("language"),
         F.when(F.col("worded"), posterior).otherwise(0.0).alias("confidence"),
