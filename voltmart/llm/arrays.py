@@ -6,13 +6,13 @@ Lists of lists are held flat: one array of all values, and one of the lists' len
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2**21
+_ROW_BYTES = 32
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -49,12 +49,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into chunks of about ``CHUNK_BYTES`` of text, which bounds a task's working arrays."""
+    """Regroup whole rows into chunks of about ``CHUNK_BYTES`` of text, which bounds a task's working arrays."""
+    held, size = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
+        start = 0
+        while start < batch.num_rows:
+            end = min(offsets.searchsorted(offsets[start] + CHUNK_BYTES - size), batch.num_rows)
+            held.append(batch.slice(start, end - start))
+            size, start = size + offsets[end] - offsets[start], end
+            if size >= CHUNK_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
