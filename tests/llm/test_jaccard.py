@@ -29,7 +29,8 @@ def families():
     for step in range(25):
         texts.append(chain := reworded(chain, 3 + step % 4, step))
     counted = [f"w{number}" for number in range(300)]
-    texts += [" ".join(counted[:size]) for size in (1, 2, 3, 4, 8, 9, 11, 12, 20, 22, 24, 29, 62, 68, 120, 133, 250, 300)]
+    sizes = (1, 2, 3, 4, 8, 9, 11, 12, 20, 22, 24, 29, 62, 68, 120, 133, 250, 300)
+    texts += [" ".join(counted[:size]) for size in sizes]
     texts += [None, None, "", " \t\n", "Ab CD", "ab\x0bcd ", "É", "é", "a b", "a b", "la " * 500, "la " * 7]
     texts += [long := prose("long", 60_000), reworded(long, 500, "long"), "x" * 300_000]
     ids = random.Random(1).sample(range(-(2**62), 2**62, 2**40), len(texts))

@@ -76,7 +76,7 @@ def test_page_evidence(spark):
 
 def test_accuracy_on_held_out_documents_without_hints(spark):
     documents = read_table(spark, data_dir("sf0.01"), "documents")
-    held_out = documents.where("doc_id % 2 = 1").selectExpr("lang", "text", "string(null) declared", "string(null) host")
+    held_out = documents.where("doc_id % 2 = 1").selectExpr("*", "string(null) declared", "string(null) host")
     result = identify_languages(held_out, train_text_model(documents.where("doc_id % 2 = 0")), ["lang"])
     assert result.selectExpr("avg(int(accepted and language = lang))").first()[0] >= 0.99
 

@@ -44,7 +44,8 @@ def test_odd_rows(spark):
     rows = [(1, "a\tb\x0bc d", "x"), (1, "a b c", "x"), (None, "w " * 100_000, None), (2, None, "empty")]
     rows += [(3, "a b", "unweighted")]
     documents = with_columns(table(spark, rows, SOURCED), "size", "copies", "copy")
-    weights = table(spark, [("x", 1.0), (None, 1.0), ("empty", 1.0), ("unweighted", None)], "source string, weight double")
+    listed = [("x", 1.0), (None, 1.0), ("empty", 1.0), ("unweighted", None)]
+    weights = table(spark, listed, "source string, weight double")
     plan = plan_mix(documents, weights, share=5, max_repeats=2)
     assert {row.doc_id: (row.size, row.target, row.copies) for row in plan.collect()} == {
         1: (6, 12, 2),
@@ -69,4 +70,5 @@ def test_no_rows(spark):
 def test_the_corpus_mix_is_close_even_for_small_sources(spark):
     sources = source_mix(spark, data_dir("sf0.01")).groupBy("source_size", "target").sum("size", "taken").collect()
     assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row.source_size for row in sources))
-    assert all(size == source_size and abs(taken - target) < 0.03 * target for source_size, target, size, taken in sources)
+    for source_size, target, size, taken in sources:
+        assert size == source_size and abs(taken - target) < 0.03 * target

@@ -42,7 +42,8 @@ def test_pieces_and_sequences_hold_every_id(spark):
     for doc_id, text in rows:
         ids = token_ids(text)
         ends = range(len(ids), 0, -64)[::-1]
-        expected.update((doc_id, at, max(end - 64, 0), tuple(ids[max(end - 64, 0) : end])) for at, end in enumerate(ends))
+        for piece, end in enumerate(ends):
+            expected[doc_id, piece, max(end - 64, 0), tuple(ids[max(end - 64, 0) : end])] += 1
     found = pieces.collect()
     assert Counter((*row[:3], tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in found) == expected
 

@@ -14,7 +14,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in sorted(queries.items()):
-        scores = [(-sum(a * b for a, b in zip(query, other)), own) for own, other in candidates.items() if own != query_id]
+        others = ((own, vector) for own, vector in candidates.items() if own != query_id)
+        scores = [(-sum(a * b for a, b in zip(query, vector)), own) for own, vector in others]
         yield from ((query_id, rank, own, -score) for rank, (score, own) in enumerate(sorted(scores)[:k], 1))
 
 

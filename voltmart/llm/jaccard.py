@@ -38,7 +38,7 @@ _COARSE, _FINE = 1.25, 2.0
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, part_items: int = PART_ITEMS
 ) -> DataFrame:
-    """Group the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, directly or in a chain.
+    """Group the documents whose shingle sets reach a Jaccard similarity of ``threshold``, directly or in a chain.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A set holds the distinct runs of
     ``shingle_words`` words, as 64-bit hashes; a shorter text is one shingle. Returns ``doc_id``, ``n_shingles`` and
@@ -53,7 +53,8 @@ def jaccard_components(
     join = _SketchJoin(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        marked = mark_shared(texts.transform(map_wide, join.fullest_blocks, f"doc_id bigint, size bigint, {KEY_COLUMNS}"))
+        keyed = texts.transform(map_wide, join.fullest_blocks, f"doc_id bigint, size bigint, {KEY_COLUMNS}")
+        marked = mark_shared(keyed)
         sizes = marked.groupBy("doc_id").agg(F.max("size").alias("n_shingles"), F.bool_or("shared").alias("shared"))
         sizes = scratch.store(sizes)
 

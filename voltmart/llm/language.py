@@ -141,8 +141,10 @@ def identify_languages(
     """
     classes = [*model.languages, UNDETERMINED]
     identity = F.struct(*map(quote, keys)).alias("identity")
-    scored = _score_texts(rows.select(identity, "text", _primary_tag(F.col("declared")).alias("declared"), "host"), model)
-    own_votes = F.transform("by_text", lambda chance: F.round(chance * F.col("worded").cast("int") * _VOTE).cast("long"))
+    declared = _primary_tag(F.col("declared")).alias("declared")
+    scored = _score_texts(rows.select(identity, "text", declared, "host"), model)
+    vote = F.col("worded").cast("int") * _VOTE
+    own_votes = F.transform("by_text", lambda chance: F.round(chance * vote).cast("long"))
     scored = materialize(scored.withColumn("own_votes", own_votes), "language-evidence")
 
     suffix_languages = [F.lit(x) for name, codes in COUNTRY_SUFFIXES.items() for code in codes for x in (code, name)]

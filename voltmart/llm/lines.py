@@ -38,7 +38,7 @@ _PLACE_COLUMNS = "doc_id bigint, version int, line_no int"
 class SimHash:
     """The layout of the hash. More ``blocks`` find lines with more edits, and cost a shuffled row each.
 
-    A block whose voters have fewer than ``min_bytes`` of text, such as a few pairs of short words, says too little about
+    A block whose voters have under ``min_bytes`` of text, such as a few pairs of short words, says too little about
     a line and is joined together with the blocks after it. Raising that number makes unrelated lines meet less often,
     and edits of short lines harder to find.
     """

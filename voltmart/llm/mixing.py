@@ -93,7 +93,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, kee
     """Drive all but two chances to 0 or 1, keeping their sum, their sum weighted by size, and each one's expectation.
 
     The largest documents move first, each against all the others, so that small ones are left for the landing. Without
-    ``keep_count`` those moves keep only the weighted sum. Then all disjoint triples of undecided neighbours move at once.
+    ``keep_count`` those moves keep only the weighted sum. Then all triples of undecided neighbours move at once.
     """
     chances = chances.copy()
     balanced = np.stack([sizes / max(sizes.max(), 1), np.ones(len(sizes)) * keep_count], axis=1)
@@ -101,7 +101,8 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, kee
         if len(undecided := _undecided(chances)) <= _CONSTRAINTS:
             break
         room = np.sqrt(chances[undecided] * (1 - chances[undecided]))
-        constraints, push = balanced[undecided] * room[:, None], 1.0 * (undecided == undecided[sizes[undecided].argmax()])
+        constraints = balanced[undecided] * room[:, None]
+        push = 1.0 * (undecided == undecided[sizes[undecided].argmax()])
         free = push - constraints @ np.linalg.lstsq(constraints, push)[0]
         if np.abs(free).max() < _PINNED:
             break

@@ -59,7 +59,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+        "sequence_id",
+        ids.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
     )
 
 
@@ -100,7 +103,9 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
     return sequences, offsets
 
 
-def _pack_group(tokenizer: SharedTokenizer, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_group(
+    tokenizer: SharedTokenizer, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The group's ids are held once. Only the pieces' descriptions are sorted."""
     described, ids = [], []
     for chunk in text_chunks(batches):

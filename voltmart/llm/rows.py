@@ -55,5 +55,5 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> tup
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator's output. Spark would copy a plain expression into each filter that uses it."""
+    """Add a costly column as a generator's output. Spark would copy a plain expression into each filter on it."""
     return rows.withColumn(name, F.explode(F.array(value)))

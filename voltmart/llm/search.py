@@ -62,7 +62,7 @@ def top_inner_products(
 
     # Task ``query block * series + s`` gets the candidate blocks whose number leaves the remainder s.
     tasks = query_blocks * series
-    asking = asking.selectExpr(f"explode(sequence(block * {series}, (block + 1) * {series} - 1)) as task", "-1", "arrays")
+    asking = asking.selectExpr(f"explode(sequence(block * {series}, (block + 1) * {series} - 1))", "-1", "arrays")
     indexed = indexed.selectExpr(f"explode(sequence(block % {series}, {tasks - 1}, {series}))", "block", "arrays")
     dealt = asking.union(indexed).toDF("task", "turn", "arrays").repartitionById(tasks, "task")
     schema = "query_id bigint, vec_id bigint, score bigint"

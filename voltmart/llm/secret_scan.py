@@ -33,8 +33,14 @@ CONTEXT_CHARS = 80
 RULES = {
     "private_key": ("PRIVATE KEY-----", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{32,}[\w+/=])"),
     "url_password": ("://", r"://[^\s/:@]+:([^\s/@]{4,})@"),
-    "assignment": ("[:=]", r"""(?i)(?:key|token|secret|passw|pwd|credential)\w{0,40}["']? *[:=]>? *["']?([^\s"',;]{6,})"""),
-    "opaque_run": ("[0-9]|[a-z][A-Z]", r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))([\w+/-]+={0,2})"),
+    "assignment": (
+        "[:=]",
+        r"""(?i)(?:key|token|secret|passw|pwd|credential)\w{0,40}["']? *[:=]>? *["']?([^\s"',;]{6,})""",
+    ),
+    "opaque_run": (
+        "[0-9]|[a-z][A-Z]",
+        r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))([\w+/-]+={0,2})",
+    ),
 }
 
 # Families of words in a candidate's path or next to it. The forest learns what each family means.

@@ -234,7 +234,8 @@ class _MixedModel:
         self._slots[self._slot] = guess << _TRUST_BITS | (trust + (hit & (trust < _MAX_TRUST))) >> ~hit
 
         low = edges.take(entries)
-        return low - self._base + self._bonus * (entries > self._guess), edges[1:].take(entries) - low + self._bonus * hit
+        width = edges[1:].take(entries) - low + self._bonus * hit
+        return low - self._base + self._bonus * (entries > self._guess), width
 
     def _advance(self, ids: np.ndarray, pairs: np.ndarray, slot: np.ndarray) -> None:
         self._last, self._slot = ids, slot

@@ -53,8 +53,9 @@ def write_token_files(documents: DataFrame, tokenizer: SharedTokenizer, path: st
             yield _block_row(held, start)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").transform(map_wide, encode, _BLOCKS)
-    index = {"shard": F.spark_partition_id(), "first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")}
+    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    blocks = in_order.transform(map_wide, encode, _BLOCKS).withColumn("shard", F.spark_partition_id())
+    index = {"first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")}
     blocks.withColumns(index).write.options(**_ENVELOPE).parquet(path)
 
 

@@ -30,7 +30,9 @@ class SharedTokenizer:
     worker keeps the ids of up to ``remembered`` words, at about 200 bytes a word.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, end_id: int = 0, remembered: int = REMEMBERED_WORDS):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, end_id: int = 0, remembered: int = REMEMBERED_WORDS
+    ):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
         self._end_id, self._remembered = end_id, remembered

@@ -56,7 +56,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to every capture, from its ``url`` and ``fetched_at``, which has the type of the entries' times.
+    """Add a ``verdict`` to every capture, from its ``url`` and ``fetched_at``, which is typed like the entries' times.
 
     A rule covers its host with all subdomains, and its path with everything below, in whole labels and segments. Of
     the rules that hold, the one with the longest host and then the longest path decides; between equal ones a block
