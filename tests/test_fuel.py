@@ -186,7 +186,8 @@ def test_late_changes_split_and_correct_stored_periods(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "name", "rows_per_change"), [(CurrentCompanies, "current_companies", 1), (CompanyHistory, "company_history", 3)]
+    ("kind", "name", "rows_per_change"),
+    [(CurrentCompanies, "current_companies", 1), (CompanyHistory, "company_history", 3)],
 )
 def test_a_merge_writes_what_its_batch_changes(spark, tmp_path, kind, name, rows_per_change):
     def saves(step, number):
@@ -207,7 +208,8 @@ def test_a_merge_writes_what_its_batch_changes(spark, tmp_path, kind, name, rows
     retired = fold_merged(spark, name, str(tmp_path))
     assert all(any(folder in file for folder in retired) for file in first_files)
     assert not any(folder in file for folder in retired for file in table.read().inputFiles())
-    assert_rows(table.read().selectExpr("count(distinct id_empresa)", "count_if(nombre_empresa = 'v2')"), [(100_000, 100)])
+    totals = table.read().selectExpr("count(distinct id_empresa)", "count_if(nombre_empresa = 'v2')")
+    assert_rows(totals, [(100_000, 100)])
 
 
 def test_keys_last_and_have_no_gaps(spark, new_target, configure):

@@ -102,7 +102,7 @@ class TestProfile:
         assert_rows(project(published, SHOWN), EXPECTED)
 
     @pytest.mark.parametrize(("stored_order", "expected"), [("false", "Z-first"), ("true", "stored first")])
-    def test_parents_can_rank_by_their_place_in_the_files(self, spark, sources, tmp_path, database, stored_order, expected):
+    def test_parents_can_rank_by_file_position(self, spark, sources, tmp_path, database, stored_order, expected):
         sources = with_rows(spark, sources, "ft_aplicada_datos", (99, 9, 1, "stored first", None))
         for name, rows in sources.items():
             (tmp_path / "raw" / name).mkdir(parents=True)

@@ -53,7 +53,8 @@ def test_a_failed_overwrite_leaves_the_files_as_they_were(spark, new_target, mod
     write_table(frame(spark, SCHEMA, OLD), target, mode, partition_by)
     files = parquet_files(target.path)
     with pytest.raises(Exception, match="unreadable"):
-        write_table(frame(spark, SCHEMA, NEW).where("year > 0 or raise_error('unreadable')"), target, mode, partition_by)
+        failing = frame(spark, SCHEMA, NEW).where("year > 0 or raise_error('unreadable')")
+        write_table(failing, target, mode, partition_by)
     assert parquet_files(str(Path(target.path).parent)) == files
     assert_rows(target.read(spark), OLD)
 
@@ -251,7 +252,10 @@ class TestVersionedTable:
 
 
 def test_small_layers_are_folded_without_the_large_one_and_a_replay_is_skipped(spark, tmp_path):
-    table = LayeredTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_layers=3)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = LayeredTable(spark, str(tmp_path), add_up, max_layers=3)
     table.merge(spark.range(20_000).selectExpr("id as key", "1L as n"), 0)
     large = set(table.read().inputFiles())
     for batch_id in (1, 2, 2, 3):

@@ -191,7 +191,10 @@ def test_each_target_gets_the_facilities_that_it_lacks(spark, feed, database, mo
             scans.add(batch["nombre_central"].to_pylist().count("a"))
             yield batch
 
-    monkeypatch.setattr(facilities, "_stored", lambda rows, target: stored(rows, target).mapInArrow(count_scans, rows.schema))
+    def watched(rows, target):
+        return stored(rows, target).mapInArrow(count_scans, rows.schema)
+
+    monkeypatch.setattr(facilities, "_stored", watched)
 
     def record(number, name, dataset="power_stations"):
         return {"row_pos": 0, "dataset": dataset, "id": number, "name": name}

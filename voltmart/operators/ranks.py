@@ -26,7 +26,8 @@ def with_row_numbers(rows: DataFrame, key: str, order_by: Sequence[str], name: s
     The rows are sorted into ranges and stored. A window then adds up one count per key and range.
     """
     in_order = rows.repartitionByRange(key, *order_by).sortWithinPartitions(key, *order_by)
-    placed = scratch.store(in_order.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+    placed = scratch.store(in_order.withColumns(places))
     ranges = placed.groupBy(key, "_range").agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
     shift = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_last")
     shifts = broadcast_if_small(ranges.select(key, "_range", shift.alias("_shift")), scratch=scratch)

@@ -101,7 +101,7 @@ def publish_dimensions(
         unfinished = [table for table in dimensions if publications[table].due]
         computing = (partial(publications[table].compute, dimensions[table].rows) for table in unfinished)
         computed = dict(zip(unfinished, run_all(spark, *computing)))
-        new = {table: computed[table] for table in unfinished if targets.tables[table].primary in publications[table].due}
+        new = {table: computed[table] for table in computed if targets.tables[table].primary in publications[table].due}
 
         copying = [partial(publications[table].copy, rows) for table, rows in computed.items()]
         rejecting = [

@@ -42,7 +42,8 @@ def extend_key_map(registry: DataFrame, target: Target, load: int) -> None:
     members = registry.select(dimension.alias("dimension"), *_MEMBER).dropna().distinct()
     with Scratch(spark, "key-map") as scratch:
         numbered = with_row_numbers(members.join(stored, _MEMBER, "anti"), "dimension", _MEMBER, "number", scratch)
-        taken = broadcast_if_small(stored.groupBy("dimension").agg(F.max("surrogate_key").alias("taken")), scratch=scratch)
+        highest = stored.groupBy("dimension").agg(F.max("surrogate_key").alias("taken"))
+        taken = broadcast_if_small(highest, scratch=scratch)
         keyed = lookup(numbered, taken, "dimension").withColumn("key", F.zeroifnull("taken") + F.col("number"))
         keys = strict_int32("key").alias("surrogate_key")
         write_table(keyed.select("dimension", *_MEMBER, keys, F.lit(load).alias("first_load")), target, "append")

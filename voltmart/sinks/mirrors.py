@@ -27,7 +27,9 @@ class Publication:
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """Write the first target's new files, unless it is done, and return the rows that all targets will hold."""
-        return self._prepare(rows, self._primary).read() if self._primary in self.due else self._primary.read(self._spark)
+        if self._primary in self.due:
+            return self._prepare(rows, self._primary).read()
+        return self._primary.read(self._spark)
 
     def copy(self, computed: DataFrame) -> None:
         """Write the other targets' new files."""

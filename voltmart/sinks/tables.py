@@ -48,7 +48,7 @@ def write_dataset(rows: DataFrame, path: str, mode: str, partition_by: Sequence[
 class Replacement:
     """The new files of a folder, written in full beside it, where no reader sees them.
 
-    Spark's own overwrite empties a folder before it computes the first row, so a damaged source would destroy the table.
+    Spark's own overwrite empties a folder before it computes a row, so a damaged source would destroy the table.
     """
 
     def __init__(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()):

@@ -67,7 +67,8 @@ class _StoredParts:
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing was merged into {self.root} yet")
-        paths = [self._path(folder, part) for part, folder in manifest.folders.items() if parts is None or part in parts]
+        wanted = (part for part in manifest.folders if parts is None or part in parts)
+        paths = [self._path(manifest.folders[part], part) for part in wanted]
         return self.spark.read.schema(manifest.schema).parquet(*paths)
 
     def _commit(self, folder: str, rows: DataFrame, batch_id: int | None, dropped: Collection[str]) -> None:

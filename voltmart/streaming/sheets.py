@@ -27,7 +27,7 @@ from voltmart.sources.extracts import Sources
 from voltmart.streaming.runs import StreamRun
 
 SESSION_GAP = timedelta(minutes=30)
-# The few sessions that last longer than this have a bucket of their own, since an entry of any month may fall into them.
+# The few sessions longer than this have a bucket of their own, since an entry of any month may fall into them.
 _LONG_SESSION, _LONG_SESSIONS = timedelta(days=1), 0
 
 
@@ -93,7 +93,8 @@ def track_edit_sessions(
                     lambda: broadcast_if_small(batch.select("id_ftaplicada").distinct(), scratch=scratch),
                 )
                 untouched, touched = split_by_keys(table.read(buckets), edited)
-                table.commit(untouched.unionByName(into_sessions(touched.unionByName(batch))), batch_id, emptied=buckets)
+                redone = into_sessions(touched.unionByName(batch))
+                table.commit(untouched.unionByName(redone), batch_id, emptied=buckets)
 
     return run.for_each_batch(moments, handle)
 
