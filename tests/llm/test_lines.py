@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, reworded, smallest_reachable, table, with_columns
 from voltmart.llm.edit_distance import edit_distance, within_edits
-from voltmart.llm.lines import SimHash, dedup_lines, normalised_words, without_repeated_lines
+from voltmart.llm.line_words import Normaliser
+from voltmart.llm.lines import SimHash, dedup_lines, majority_bits, without_repeated_lines
+
+normalised_words = Normaliser().words
 
 
 def textbook_distance(first, second):
@@ -27,11 +31,40 @@ def test_edit_distance(first, second):
     assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(*[st.lists(st.sampled_from(["", "a", "an", "the"]), max_size=12).map(" ".join)] * 2)
+def test_editing_whole_words_never_understates_the_distance(first, second):
+    distance = textbook_distance(first, second)
+    assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
+
+
 def test_normalisation():
     lines = pa.array(["  Ça VA,\ttrès  bien!\r", "--- ***", "ﬁn ２", "你好吗"])
     assert normalised_words(lines).joined().to_pylist() == ["ca va tres bien", "", "fin 2", "你 好 吗"]
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.text(max_size=40), max_size=5))
+def test_a_line_has_the_same_keys_wherever_it_stands_and_once_normalised(texts):
+    words = normalised_words(pa.array(texts, pa.string()))
+    lines, keys = words.joined(), SimHash().keys(words)
+    assert len(lines) == sum(text.count("\n") + 1 for text in texts)
+    assert words.counts.tolist() == [len(line.split()) for line in lines.to_pylist()]
+    assert words.pair_bytes().sum() == 2 * len("".join(lines.to_pylist()).replace(" ", "").encode())
+    backwards = pa.array(lines.to_pylist()[::-1], pa.string())
+    assert (SimHash().keys(Normaliser().split(backwards))[::-1] == keys).all()
+
+
+@pytest.mark.parametrize("longest", [3, 255, 256, 65_535, 65_536])
+def test_majority_bits_equal_a_count_of_each_bit(longest):
+    edges = np.cumsum([0, 0, 1, 2, longest, longest, 0])
+    votes = np.random.default_rng(0).integers(0, 2**32, edges[-1], np.uint32)
+    votes[-longest:] = 0xFFFF00FF
+    stretches = np.split(votes, edges[1:-1])
+    counted = [sum(int(2 * (own >> bit & 1).sum() > len(own)) << bit for bit in range(32)) for own in stretches]
+    assert majority_bits(votes, edges).tolist() == counted
+
+
 @pytest.mark.parametrize(("length", "changes", "recall"), [(10, 1, 0.8), (20, 1, 0.99), (40, 2, 0.95), (100, 3, 0.95)])
 def test_edited_lines_share_a_block_and_others_do_not(length, changes, recall):
     lines = [prose(number, length) for number in range(500)]

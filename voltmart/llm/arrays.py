@@ -48,17 +48,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Regroup whole rows into chunks of about ``CHUNK_BYTES`` of text, which bounds a task's working arrays."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Regroup whole rows into chunks of about ``chunk_bytes`` of text, which bounds a task's working arrays."""
     held, size = [], 0
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
         start = 0
         while start < batch.num_rows:
-            end = min(offsets.searchsorted(offsets[start] + CHUNK_BYTES - size), batch.num_rows)
+            end = min(offsets.searchsorted(offsets[start] + chunk_bytes - size), batch.num_rows)
             held.append(batch.slice(start, end - start))
             size, start = size + offsets[end] - offsets[start], end
-            if size >= CHUNK_BYTES:
+            if size >= chunk_bytes:
                 yield pa.concat_batches(held)
                 held, size = [], 0
     if held:

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
 from os.path import commonprefix
 
+# How many words of each string may be passed over to get back in step, the fewest first.
+_SKIPS = sorted(product(range(5), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
+_COLUMNS_PER_TEST = 32
+
 
 def within_edits(first: str, second: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions of characters turn one into the other."""
     if abs(len(first) - len(second)) > edits:
         return False
-    # Replacing word by word is one way to edit. For long lines it is usually good enough, and takes linear time.
-    words, other_words = first.split(" "), second.split(" ")
-    if len(words) == len(other_words):
-        if sum(max(len(word), len(other)) for word, other in zip(words, other_words) if word != other) <= edits:
-            return True
-    return edit_distance(first, second) <= edits
+    # Editing whole words is usually good enough for long lines, and takes linear time.
+    return _by_whole_words(first.split(" "), second.split(" "), edits) or edit_distance(first, second, edits) <= edits
+
+
+def _by_whole_words(words: list[str], others: list[str], allowed: int) -> bool:
+    """Whether the ``allowed`` edits suffice if each stretch up to the next two equal words is replaced as a whole."""
+    edits, here, there, end, other_end = 0, 0, 0, len(words), len(others)
+    while here < end and there < other_end:
+        skip = other_skip = 1
+        if words[here] != others[there]:
+            in_step = ((a, b) for a, b in _SKIPS if words[here + a : here + a + 2] == others[there + b : there + b + 2])
+            skip, other_skip = next(in_step, (1, 1))
+            old, new = words[here : here + skip], others[there : there + other_skip]
+            # Words that come or go take a space with them.
+            edits += max(len(" ".join(old)), len(" ".join(new))) + (not old or not new)
+            if edits > allowed:
+                return False
+        here, there = here + skip, there + other_skip
+    return edits + sum(len(word) + 1 for word in words[here:] + others[there:]) <= allowed
 
 
-def edit_distance(first: str, second: str) -> int:
-    """The distance by the bit-vector algorithm of Myers (1999), after the common ends are cut off."""
+def edit_distance(first: str, second: str, limit: float = math.inf) -> int:
+    """The distance by the bit-vector algorithm of Myers (1999), or some number above ``limit`` if it is above that."""
     for _ in range(2):
         common = len(commonprefix([first, second]))
         first, second = first[common:][::-1], second[common:][::-1]
@@ -29,11 +48,18 @@ def edit_distance(first: str, second: str) -> int:
 
     # Bit i of ``rises`` or ``falls`` says how row i of the current column differs from the row above it.
     everywhere = (1 << len(pattern)) - 1
-    rises, falls = everywhere, 0
-    for character in text:
-        matches = places.get(character, 0) | falls
-        diagonal = (((matches & rises) + rises) ^ rises) | matches
-        grows = (falls | (diagonal | rises) ^ everywhere) << 1 | 1
-        shrinks = (rises & diagonal) << 1
-        rises, falls = (shrinks | (diagonal | grows) ^ everywhere) & everywhere, grows & diagonal & everywhere
-    return len(text) + rises.bit_count() - falls.bit_count()
+    rises, falls, distance = everywhere, 0, len(pattern) - len(text)
+    for start in range(0, len(text), _COLUMNS_PER_TEST):
+        column = min(start + _COLUMNS_PER_TEST, len(text))
+        for character in text[start:column]:
+            matches = places.get(character, 0) | falls
+            diagonal = (((matches & rises) + rises) ^ rises) | matches
+            grows = (falls | (diagonal | rises) ^ everywhere) << 1 | 1
+            shrinks = (rises & diagonal) << 1
+            rises, falls = (shrinks | (diagonal | grows) ^ everywhere) & everywhere, grows & diagonal & everywhere
+        # The cells on the diagonal that ends in the result never get smaller.
+        above = everywhere >> (len(text) - column)
+        distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+        if distance > limit:
+            break
+    return distance

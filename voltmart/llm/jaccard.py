@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import binary_column, offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
-from voltmart.llm.linking import KEY_COLUMNS, PART_ITEMS, key_rows, linked_components, mark_shared
+from voltmart.llm.linking import PART_ITEMS, linked_components
 from voltmart.llm.rows import map_wide, unused_name
+from voltmart.llm.shared_keys import Keyed, items_with_shared_keys
 from voltmart.llm.words import Words
 from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.operators.skew import by_group_size
@@ -33,6 +34,7 @@ from voltmart.scratch import Scratch, materialize
 
 # Blocks of a sketch for each one that may differ, in the first and in the second join.
 _COARSE, _FINE = 1.25, 2.0
+_SIZED = {"doc_id": "bigint", "size": "int", "shared": "boolean"}
 
 
 def jaccard_components(
@@ -53,10 +55,8 @@ def jaccard_components(
     join = _SketchJoin(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        keyed = texts.transform(map_wide, join.fullest_blocks, f"doc_id bigint, size bigint, {KEY_COLUMNS}")
-        marked = mark_shared(keyed)
-        sizes = marked.groupBy("doc_id").agg(F.max("size").alias("n_shingles"), F.bool_or("shared").alias("shared"))
-        sizes = scratch.store(sizes)
+        marked = items_with_shared_keys(texts, join.fullest_blocks, _SIZED).groupBy("doc_id")
+        sizes = scratch.store(marked.agg(F.expr("bigint(max(size)) as n_shingles"), F.expr("any(shared) as shared")))
 
         suspects = broadcast_if_small(sizes.where("shared").select("doc_id"), scratch=scratch)
         sets = scratch.store(_shingle_sets(texts.join(suspects, "doc_id", "semi"), join))
@@ -134,15 +134,18 @@ class _SketchJoin:
     width: int
     threshold: Fraction
 
-    def fullest_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fullest_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
         for chunk in text_chunks(batches):
             shingles, sizes = self._sets(chunk["text"])
             sketches = self._sketches(shingles, sizes, _COARSE)
             sketch = owners_of(sketches.blocks)
             fullest_first = np.argsort((sketch << 32) - sketches.flips, kind="stable")
             chosen = fullest_first[ranges(offsets_of(sketches.blocks)[:-1], sketches.needed)]
-            items = pa.record_batch({"doc_id": chunk["doc_id"], "size": sizes})
-            yield key_rows(items, sketches.owners[sketch[chosen]], sketches.keys[chosen])
+            items, everyone = {"doc_id": chunk["doc_id"].to_numpy(), "size": sizes}, np.ones(len(sizes), bool)
+            yield Keyed(items | {"shared": everyone}, sketches.owners[sketch[chosen]], sketches.keys[chosen])
+            # A key that each document has twice gets its size reported, also if it shares no block.
+            twice = np.arange(len(sizes)).repeat(2)
+            yield Keyed(items | {"shared": ~everyone}, twice, np.zeros_like(twice))
 
     def whole_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

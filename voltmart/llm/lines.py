@@ -20,18 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.llm.arrays import offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
+from voltmart.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
 from voltmart.llm.edit_distance import within_edits
-from voltmart.llm.linking import KEY_COLUMNS, PART_ITEMS, key_rows, linked_components, mark_shared
+from voltmart.llm.line_words import LineWords, Normaliser
+from voltmart.llm.linking import PART_ITEMS, linked_components
 from voltmart.llm.rows import attach, map_wide
-from voltmart.llm.words import Words
+from voltmart.llm.shared_keys import Keyed, items_with_shared_keys
 from voltmart.operators.joins import broadcast_if_small
 from voltmart.scratch import Scratch
 
-# Scripts that are written without spaces. Each of their characters counts as a word.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-_PLACE = ["doc_id", "version", "line_no"]
-_PLACE_COLUMNS = "doc_id bigint, version int, line_no int"
+_PLACE_TYPES = {"doc_id": "bigint", "version": "int", "line_no": "int"}
+_PLACE = list(_PLACE_TYPES)
+_PLACE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _PLACE_TYPES.items())
+_MEMBERSHIP_TYPES = {"block": "bigint", "node": "bigint", "rank": "bigint", "bytes": "int"}
+# Several arrays have a number per character. Those of so little text stay in the processor's cache.
+_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -46,34 +49,51 @@ class SimHash:
     blocks: int = 12
     min_bytes: int = 32
 
-    def keys(self, words: Words) -> np.ndarray:
+    def keys(self, words: LineWords) -> np.ndarray:
         """A row of join keys for each line, one per block."""
         bits, sizes = self._vote(words)
-        keys = np.tile(scramble(np.arange(self.blocks)), len(words.counts))
-        heard, lacking = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for step in range(self.blocks):
-            block = lacking - lacking % self.blocks + (lacking + step) % self.blocks
+        keys = scramble(np.tile(scramble(np.arange(self.blocks)), len(words.counts)) ^ bits)
+        following = np.roll(np.arange(len(keys)).reshape(-1, self.blocks), -1, axis=1).ravel()
+        lacking = block = np.flatnonzero((sizes < self.min_bytes) & np.repeat(words.counts > 0, self.blocks))
+        heard = sizes[lacking]
+        for _ in range(1, self.blocks):
+            block = following[block]
             keys[lacking] = scramble(keys[lacking] ^ bits[block])
-            heard[lacking] += sizes[block]
-            lacking = lacking[heard[lacking] < self.min_bytes]
+            heard += sizes[block]
+            still = np.flatnonzero(heard < self.min_bytes)
+            lacking, block, heard = lacking[still], block[still], heard[still]
         return keys.reshape(-1, self.blocks).view(np.int64)
 
-    def _vote(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _vote(self, words: LineWords) -> tuple[np.ndarray, np.ndarray]:
         """The majority bits of every block of every line, and the bytes of the distinct word pairs that voted."""
-        hashes, firsts = words.gram_hashes(2)
-        pairs = ranges(firsts - 1, words.counts + 1)
-        features = scramble(hashes[pairs]).view(np.int64)
-        block = owners_of(words.counts + 1) * self.blocks + (features >> 32) % self.blocks
+        features, blocks = scramble(words.pair_hashes()), len(words.counts) * self.blocks
+        block = np.arange(0, blocks, self.blocks).repeat(words.counts + 1)
+        block += (features >> 32).view(np.int64) * self.blocks >> 32
         # A ballot holds its block, 32 votes, and up to 15 bytes of size.
-        ballots = np.sort((block << 32 | features & 0xFFFFFFFF) << 4 | np.minimum(words.gram_bytes(2)[pairs], 15))
+        ballots = (block << 32 | features.view(np.int64) & 0xFFFFFFFF) << 4 | np.minimum(words.pair_bytes(), 15)
+        ballots.sort()
         ballots = ballots[run_starts(ballots)]
-        voters = np.bincount(ballots >> 36, minlength=len(words.counts) * self.blocks)
-        edges, half = offsets_of(voters), (voters // 2).astype(np.uint32)
-        votes, bits = np.insert((ballots >> 4).astype(np.uint32), 0, 0), np.zeros(len(voters), np.uint32)
-        for bit in range(32):
-            ayes = np.diff(np.cumsum(votes >> bit & 1, dtype=np.uint32)[edges])
-            bits = bits << 1 | (ayes > half)
-        return bits, np.diff(offsets_of(ballots & 15)[edges])
+        edges = offsets_of(np.bincount(ballots >> 36, minlength=blocks))
+        return majority_bits((ballots >> 4).astype(np.uint32), edges), np.diff(offsets_of(ballots & 15)[edges])
+
+
+def majority_bits(votes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each stretch of 32-bit votes between two edges, the bits that more than half of them have set.
+
+    One 64-bit sum counts several bits at once, each in a lane that is wide enough for the longest stretch.
+    """
+    voters = np.diff(edges).view(np.uint64)
+    lane = 8 * np.min_scalar_type(voters.max(initial=0)).itemsize
+    ones, passes = np.uint64((2**64 - 1) // (2**lane - 1)), lane // 2
+    votes = votes.astype(np.uint64)
+    votes |= votes >> passes << 32
+    # With this head start, a count reaches its lane's top bit exactly if it is a majority.
+    head_start = (2 ** (lane - 1) - 1 - (voters >> 1)) * ones
+    running, bits = np.zeros(len(votes) + 1, np.uint64), np.zeros(len(voters), np.uint64)
+    for shift in range(passes):
+        np.cumsum(votes >> shift & ones, out=running[1:])
+        bits |= ((np.diff(running[edges]) + head_start) >> (lane - 1) & ones) << shift
+    return (bits | bits >> 32 << passes).astype(np.uint32)
 
 
 def dedup_lines(
@@ -91,7 +111,7 @@ def dedup_lines(
     result; different texts under one id are ordered by their hash. Rows without an id are left as they are.
     """
     rows, found = _with_later_occurrences(documents, similarity, simhash, part_items)
-    n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
+    n_lines = F.zeroifnull(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1)
     return _without_lines(rows.withColumns({"n_lines": n_lines, "removed_lines": F.col(found)}), found).drop(found)
 
 
@@ -101,16 +121,6 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.85, simha
     return _without_lines(rows, found).where((F.size(found) == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop(found)
 
 
-def normalised_words(lines: pa.Array) -> Words:
-    """The words of each line as they are compared."""
-
-    def clean(words: pa.Array) -> pa.Array:
-        folded = pc.utf8_lower(pc.utf8_normalize(words, "NFKD"))
-        return pc.replace_substring_regex(folded, r"[^\pL\pN\pM]|[\x{0300}-\x{036F}\x{FE00}-\x{FE0F}]", "")
-
-    return Words(pc.replace_substring_regex(lines, rf"{_UNSPACED}|[^\PZ ]", r" \0 "), clean)
-
-
 def _with_later_occurrences(
     documents: DataFrame, similarity: float, simhash: SimHash, part_items: int
 ) -> tuple[DataFrame, str]:
@@ -129,8 +139,7 @@ def _later_occurrences(
     texts: DataFrame, similarity: float, simhash: SimHash, part_items: int, scratch: Scratch
 ) -> DataFrame:
     """The places of the lines that are not the first of their group."""
-    keyed = texts.transform(map_wide, partial(_line_keys, simhash), f"{_PLACE_COLUMNS}, {KEY_COLUMNS}")
-    suspects = scratch.store(mark_shared(keyed).where("shared").select(*_PLACE))
+    suspects = scratch.store(items_with_shared_keys(texts, partial(_line_keys, simhash), _PLACE_TYPES))
 
     wanted = texts.join(broadcast_if_small(_by_document(suspects), scratch=scratch), ["doc_id", "version"])
     occurrences = wanted.transform(map_wide, _chosen_lines, f"{_PLACE_COLUMNS}, line string")
@@ -140,7 +149,7 @@ def _later_occurrences(
     lines = scratch.store(lines.withColumn("node", F.monotonically_increasing_id()))
 
     sized = lines.selectExpr("node", "-copies as rank", "octet_length(line) as bytes", "keys")
-    memberships = sized.withColumn("key", F.explode("keys")).drop("keys")
+    memberships = items_with_shared_keys(sized, _memberships, _MEMBERSHIP_TYPES).withColumnRenamed("block", "key")
     matcher = partial(_LineMatcher, similarity)
     components = linked_components(memberships, lines.select("node", "line", "keys"), matcher, scratch, part_items)
     groups = lines.join(components, "node", "left").groupBy(F.coalesce("component", "node"))
@@ -148,7 +157,7 @@ def _later_occurrences(
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    return places.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
 def _without_lines(rows: DataFrame, removed: str) -> DataFrame:
@@ -161,36 +170,44 @@ def _without_lines(rows: DataFrame, removed: str) -> DataFrame:
     return rows.withColumn("text", F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")))
 
 
-def _places(chunk: pa.RecordBatch, documents: np.ndarray, line_nos: np.ndarray) -> pa.RecordBatch:
-    places = chunk.select(["doc_id", "version"]).take(documents)
-    return places.append_column("line_no", pa.array(line_nos, pa.int32()))
-
-
-def _line_keys(simhash: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        lines = pc.split_pattern(chunk["text"], "\n")
-        counts = lines.value_lengths().to_numpy()
-        words = normalised_words(lines.flatten())
+def _line_keys(simhash: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+    normaliser = Normaliser()
+    for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
+        data, offsets = flat_bytes(chunk["text"])
+        counts = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), offsets)) + 1
+        places = {name: chunk[name].to_numpy().repeat(counts) for name in ("doc_id", "version")}
+        words = normaliser.words(chunk["text"])
         worded = np.flatnonzero(words.counts)
-        places = _places(chunk, owners_of(counts)[worded], ranges(0, counts)[worded])
-        yield key_rows(places, np.repeat(np.arange(len(worded)), simhash.blocks), simhash.keys(words)[worded].ravel())
+        keys = simhash.keys(words)[worded].ravel()
+        yield Keyed(places | {"line_no": ranges(0, counts)}, worded.repeat(simhash.blocks), keys)
 
 
 def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    normaliser = Normaliser()
+    for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
         lines = pc.split_pattern(chunk["text"], "\n")
         documents = owners_of(chunk["line_nos"].value_lengths().to_numpy())
-        line_nos = chunk["line_nos"].flatten().to_numpy()
-        chosen = lines.flatten().take(lines.offsets.to_numpy()[documents] + line_nos)
-        yield _places(chunk, documents, line_nos).append_column("line", normalised_words(chosen).joined())
+        line_nos = chunk["line_nos"].flatten()
+        chosen = lines.flatten().take(lines.offsets.to_numpy()[documents] + line_nos.to_numpy())
+        places = chunk.select(["doc_id", "version"]).take(documents).append_column("line_no", line_nos)
+        yield places.append_column("line", normaliser.words(chosen).joined())
 
 
 def _with_keys(simhash: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, "line"):
-        keys = simhash.keys(Words(chunk["line"], lambda words: words)).ravel()
+    normaliser = Normaliser()
+    for chunk in text_chunks(batches, "line", _CHUNK_BYTES):
+        keys = simhash.keys(normaliser.split(chunk["line"])).ravel()
         yield chunk.append_column("keys", pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * simhash.blocks, keys))
 
 
+def _memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+    """Each block of a line is an item of its own. Most lines have only exact copies, and their blocks go no further."""
+    for batch in batches:
+        keys, counts = batch["keys"].flatten().to_numpy(), batch["keys"].value_lengths().to_numpy()
+        of_line = {name: batch[name].to_numpy().repeat(counts) for name in ("node", "rank", "bytes")}
+        yield Keyed(of_line | {"block": keys}, np.arange(len(keys)), keys)
+
+
 class _LineMatcher:
     """Rules pairs out by their blocks and by how often they hold each character, and edits the rest."""
 

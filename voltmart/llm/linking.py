@@ -1,7 +1,7 @@
 """From join keys to connected groups of similar items, without listing the pairs of any group.
 
-A similarity join gives each item some keys, such that similar items share one. ``mark_shared`` finds the items that
-share any key at all, from rows that carry no content. ``linked_components`` then compares only those.
+A similarity join gives each item some keys, such that similar items share one. ``shared_keys`` finds the items that
+share any key at all, without moving their content. ``linked_components`` then compares only those.
 """
 
 from __future__ import annotations
@@ -13,17 +13,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.llm.arrays import run_starts
 from voltmart.llm.rows import map_wide
 from voltmart.operators.graph import connected_components
 from voltmart.operators.joins import lookup
 from voltmart.scratch import Scratch
 
-KEY_COLUMNS = "key bigint, shared boolean"
 PART_ITEMS = 256
 PART_BYTES = 16 * 2**20
 _LINKS_PER_TASK = 500_000
@@ -42,40 +39,6 @@ class Matcher(Protocol):
 MatcherFactory = Callable[[list[dict]], Matcher]
 
 
-def key_rows(items: pa.RecordBatch, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """The input of ``mark_shared`` for some items. ``owners`` has the position in ``items`` of each key's item.
-
-    A key that repeats among these items is settled here and sent on once, so a hot key floods no task.
-    """
-    order = np.argsort(keys)
-    keys, owners = keys[order].view(np.int64), owners[order]
-    first = run_starts(keys)
-    repeats = np.flatnonzero(~first)
-    rows = np.concatenate([np.arange(items.num_rows), owners[first]])
-    shared = np.zeros(len(rows), bool)
-    shared[owners[repeats]] = shared[owners[repeats - 1]] = True
-    key = pa.concat_arrays([pa.nulls(items.num_rows, pa.int64()), pa.array(keys[first])])
-    return items.take(rows).append_column("key", key).append_column("shared", pa.array(shared))
-
-
-def mark_shared(rows: DataFrame) -> DataFrame:
-    """One row per item of ``key_rows``, with ``shared``: whether one of its keys occurs a second time."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = []
-        for batch in batches:
-            batch = pa.concat_batches([*previous, batch])
-            previous = [batch.take([batch.num_rows - 1])]
-            key = batch["key"]
-            same = pc.equal(key[1:], key[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
-            yield batch.filter(pc.or_(key.is_null(), np.append(same, False) | np.append(False, same)))
-
-    item = [name for name in rows.columns if name not in ("key", "shared")]
-    in_key_order = rows.repartition(F.coalesce("key", F.xxhash64(*item))).sortWithinPartitions("key")
-    marked = in_key_order.mapInArrow(mark, rows.schema)
-    return marked.groupBy(*item).agg(F.expr("bool_or(shared or key is not null) as shared"))
-
-
 def linked_components(
     memberships: DataFrame, items: DataFrame, matcher: MatcherFactory, scratch: Scratch, part_items: int = PART_ITEMS
 ) -> DataFrame:

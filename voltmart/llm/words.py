@@ -27,11 +27,6 @@ class Words:
         self._indices = indices[filled]
         self.counts = np.diff(offsets_of(filled)[split.offsets.to_numpy()])
 
-    def joined(self) -> pa.Array:
-        """Each text's words with single spaces between them."""
-        lists = pa.ListArray.from_arrays(offsets_of(self.counts), self._distinct.take(self._indices))
-        return pc.binary_join(lists, pa.scalar(" ", self._distinct.type))
-
     def gram_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every window of ``width`` words, and which window starts at each text's first word.
 
@@ -39,17 +34,9 @@ class Words:
         """
         distinct = self._distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        firsts = offsets_of(self.counts + width - 1)[:-1] + width - 1
-        return self._over_windows(hashes, width, np.uint64(0x9E3779B97F4A7C15)), firsts
-
-    def gram_bytes(self, width: int) -> np.ndarray:
-        """The bytes of the words in each of the same windows."""
-        return self._over_windows(pc.binary_length(self._distinct).to_numpy(), width, 1)
-
-    def _over_windows(self, by_distinct_word: np.ndarray, width: int, factor: int) -> np.ndarray:
-        padded = np.insert(by_distinct_word.take(self._indices), np.repeat(offsets_of(self.counts), width - 1), 0)
-        windows = np.zeros(len(padded) - width + 1, padded.dtype)
+        padded = np.insert(hashes.take(self._indices), np.repeat(offsets_of(self.counts), width - 1), 0)
+        windows = np.zeros(len(padded) - width + 1, np.uint64)
         for position in range(width):
-            windows *= factor
+            windows *= np.uint64(0x9E3779B97F4A7C15)
             windows += padded[position : position + len(windows)]
-        return windows
+        return windows, offsets_of(self.counts + width - 1)[:-1] + width - 1
