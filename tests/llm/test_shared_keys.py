@@ -9,8 +9,8 @@ from voltmart.llm.arrays import scramble
 from voltmart.llm.shared_keys import HELD_KEYS, Keyed, items_with_shared_keys
 
 
-@pytest.mark.parametrize("held_keys", [HELD_KEYS, 3])
-def test_items_equal_those_of_a_plain_count(spark, held_keys):
+@pytest.mark.parametrize(("expected_keys", "held_keys"), [(10**9, HELD_KEYS), (0, 3)])
+def test_items_equal_those_of_a_plain_count(spark, expected_keys, held_keys):
     def ten_at_a_time(batches):
         for part in (batch.slice(start, 10) for batch in batches for start in range(0, len(batch), 10)):
             yield Keyed({"item": part["item"].to_numpy()}, np.arange(len(part)), scramble(part["key"].to_numpy()))
@@ -20,5 +20,5 @@ def test_items_equal_those_of_a_plain_count(spark, held_keys):
     rows += [(item, -1) for item in range(200)] + [(2**62, -2)] * 2
     counts = Counter(key for _, key in rows)
     keyed = table(spark, rows, "item bigint, key bigint")
-    found = items_with_shared_keys(keyed, ten_at_a_time, {"item": "bigint"}, held_keys)
+    found = items_with_shared_keys(keyed, ten_at_a_time, {"item": "bigint"}, expected_keys, held_keys)
     assert {row.item for row in found.collect()} == {item for item, key in rows if counts[key] > 1}

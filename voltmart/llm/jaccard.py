@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import binary_column, offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
 from voltmart.llm.linking import PART_ITEMS, linked_components
-from voltmart.llm.rows import map_wide, unused_name
+from voltmart.llm.rows import map_wide, text_bytes, unused_name
 from voltmart.llm.shared_keys import Keyed, items_with_shared_keys
 from voltmart.llm.words import Words
 from voltmart.operators.joins import broadcast_if_small, lookup
@@ -34,6 +34,7 @@ from voltmart.scratch import Scratch, materialize
 
 # Blocks of a sketch for each one that may differ, in the first and in the second join.
 _COARSE, _FINE = 1.25, 2.0
+_USUAL_WORD_BYTES = 6
 _SIZED = {"doc_id": "bigint", "size": "int", "shared": "boolean"}
 
 
@@ -55,7 +56,8 @@ def jaccard_components(
     join = _SketchJoin(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        marked = items_with_shared_keys(texts, join.fullest_blocks, _SIZED).groupBy("doc_id")
+        expected_keys = join.max_difference(text_bytes(texts) // _USUAL_WORD_BYTES) + 3 * texts.count()
+        marked = items_with_shared_keys(texts, join.fullest_blocks, _SIZED, expected_keys).groupBy("doc_id")
         sizes = scratch.store(marked.agg(F.expr("bigint(max(size)) as n_shingles"), F.expr("any(shared) as shared")))
 
         suspects = broadcast_if_small(sizes.where("shared").select("doc_id"), scratch=scratch)
@@ -190,16 +192,16 @@ class _SketchJoin:
         lowest, own = (np.frexp(size)[1].astype(np.int64) for size in (smallest_partner, sizes[filled]))
         owners, bands = np.repeat(filled, own - lowest + 1), ranges(lowest, own - lowest + 1)
         largest, lengths = (1 << bands) - 1, sizes[owners]
-        blocks = np.ceil(spare * (self._max_difference(largest) + 1)).astype(np.int64)
+        blocks = np.ceil(spare * (self.max_difference(largest) + 1)).astype(np.int64)
 
         members = shingles[ranges(offsets_of(sizes)[owners], lengths)]
         block = (members >> 32).view(np.int64) * np.repeat(blocks, lengths) >> 32
         flips = np.bincount(block + np.repeat(offsets_of(blocks)[:-1], lengths), minlength=blocks.sum())
         running = np.insert(np.bitwise_xor.accumulate(scramble(members & 0xFFFFFFFF)), 0, 0)[offsets_of(flips)]
         keys = scramble(running[1:] ^ running[:-1]) + scramble(ranges(bands << 40, blocks))
-        return _Sketches(owners, bands, self._max_difference(np.minimum(lengths, largest)) + 1, blocks, keys, flips)
+        return _Sketches(owners, bands, self.max_difference(np.minimum(lengths, largest)) + 1, blocks, keys, flips)
 
-    def _max_difference(self, size: np.ndarray) -> np.ndarray:
+    def max_difference(self, size: np.ndarray | int) -> np.ndarray | int:
         """The largest symmetric difference of a linked pair whose smaller set has at most this size."""
         return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
 

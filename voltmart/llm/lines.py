@@ -24,7 +24,7 @@ from voltmart.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, run_s
 from voltmart.llm.edit_distance import within_edits
 from voltmart.llm.line_words import LineWords, Normaliser
 from voltmart.llm.linking import PART_ITEMS, linked_components
-from voltmart.llm.rows import attach, map_wide
+from voltmart.llm.rows import attach, map_wide, text_bytes
 from voltmart.llm.shared_keys import Keyed, items_with_shared_keys
 from voltmart.operators.joins import broadcast_if_small
 from voltmart.scratch import Scratch
@@ -35,6 +35,7 @@ _PLACE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _PLACE_TYPES.items
 _MEMBERSHIP_TYPES = {"block": "bigint", "node": "bigint", "rank": "bigint", "bytes": "int"}
 # Several arrays have a number per character. Those of so little text stay in the processor's cache.
 _CHUNK_BYTES = 2**18
+_USUAL_LINE_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,8 @@ def _later_occurrences(
     texts: DataFrame, similarity: float, simhash: SimHash, part_items: int, scratch: Scratch
 ) -> DataFrame:
     """The places of the lines that are not the first of their group."""
-    suspects = scratch.store(items_with_shared_keys(texts, partial(_line_keys, simhash), _PLACE_TYPES))
+    expected_keys = text_bytes(texts) * simhash.blocks // _USUAL_LINE_BYTES
+    suspects = scratch.store(items_with_shared_keys(texts, partial(_line_keys, simhash), _PLACE_TYPES, expected_keys))
 
     wanted = texts.join(broadcast_if_small(_by_document(suspects), scratch=scratch), ["doc_id", "version"])
     occurrences = wanted.transform(map_wide, _chosen_lines, f"{_PLACE_COLUMNS}, line string")
@@ -149,7 +151,8 @@ def _later_occurrences(
     lines = scratch.store(lines.withColumn("node", F.monotonically_increasing_id()))
 
     sized = lines.selectExpr("node", "-copies as rank", "octet_length(line) as bytes", "keys")
-    memberships = items_with_shared_keys(sized, _memberships, _MEMBERSHIP_TYPES).withColumnRenamed("block", "key")
+    shared_blocks = items_with_shared_keys(sized, _memberships, _MEMBERSHIP_TYPES, lines.count() * simhash.blocks)
+    memberships = shared_blocks.withColumnRenamed("block", "key")
     matcher = partial(_LineMatcher, similarity)
     components = linked_components(memberships, lines.select("node", "line", "keys"), matcher, scratch, part_items)
     groups = lines.join(components, "node", "left").groupBy(F.coalesce("component", "node"))

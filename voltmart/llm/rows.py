@@ -32,6 +32,11 @@ def map_wide(rows: DataFrame, function: Callable, schema: StructType | str) -> D
     return rows.mapInArrow(frugally, schema)
 
 
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all of the column ``text``. Costs one pass over it."""
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` doesn't have in any letter case."""
     taken = {name.lower() for name in rows.columns}

@@ -1,7 +1,7 @@
 """Find the items that share a join key with another, where each item has many keys.
 
 A Spark row per key would cost more than making the keys did. So a task sends its keys in packets: one row for all that
-fall into the same bucket, a small share of a shuffle partition. Spark brings each bucket's packets together. The items
+fall into the same bucket, a range of a few megabytes of keys. Spark brings each bucket's packets together. The items
 that are found travel the same way, since most are found once for each of their keys.
 
 A key that repeats within a task is settled there and sent on once, so a hot key floods no bucket.
@@ -23,7 +23,7 @@ from voltmart.llm.arrays import binary_column, run_starts, scramble
 from voltmart.llm.rows import map_wide
 
 HELD_KEYS = 2**19
-_BUCKETS_PER_PARTITION = 32
+_KEYS_PER_BUCKET = 2**17
 _PACKETS = "bucket int, packet binary"
 _NUMPY_TYPES = {"bigint": "<i8", "int": "<i4", "boolean": "?"}
 # Keeps the hashes of items apart from keys that are hashes of the same numbers.
@@ -42,14 +42,15 @@ KeyMaker = Callable[[Iterator[pa.RecordBatch]], Iterator[Keyed]]
 
 
 def items_with_shared_keys(
-    rows: DataFrame, make_keys: KeyMaker, columns: dict[str, str], held_keys: int = HELD_KEYS
+    rows: DataFrame, make_keys: KeyMaker, columns: dict[str, str], expected_keys: int, held_keys: int = HELD_KEYS
 ) -> DataFrame:
     """Those items, of all that ``make_keys`` finds in ``rows``, that have a key which occurs a second time.
 
     ``columns`` has the SQL types of the items' columns, which hold no nulls and aren't named ``key``. An item may be
-    returned more than once. A task holds about ``held_keys`` keys, beside the distinct ones of one bucket.
+    returned more than once. A task holds about ``held_keys`` keys, beside the distinct ones of one bucket. A rough
+    number of ``expected_keys`` decides how many buckets there are, and has no effect on the result.
     """
-    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = expected_keys // _KEYS_PER_BUCKET + 1
     record = np.dtype([("key", "<u8"), *((name, _NUMPY_TYPES[kind]) for name, kind in columns.items())])
     steps = _Steps(make_keys, record, buckets, held_keys)
     keys = _together(rows.transform(map_wide, steps.send_keys, _PACKETS))
