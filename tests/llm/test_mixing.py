@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -62,6 +63,13 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(cyclic_weights(documents, (5, 2, 1)).collect()) == {"B": 5, "a10": 2, "a2": 1, "b": 5, "é": 2, None: 1}
 
 
+def test_weights_cycle_across_many_ranges_of_sources(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sources = [*sorted(f"host-{number}" for number in range(1000)), "\uff21", "😀", None]
+    weights = cyclic_weights(table(spark, [(0, "", source) for source in sources * 2], SOURCED), (5, 2, 1)).collect()
+    assert len(weights) == len(sources) and dict(weights) == dict(zip(sources, cycle((5, 2, 1))))
+
+
 def test_no_rows(spark):
     documents = table(spark, [], SOURCED)
     assert apply_mix(documents, production_mix(documents)).collect() == []

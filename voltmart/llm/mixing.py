@@ -18,11 +18,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.rows import attach, unused_name
 from voltmart.operators.joins import broadcast_if_small, lookup
+from voltmart.operators.ranks import with_row_numbers
 from voltmart.scratch import Scratch, materialize
 
 GROUP_DOCUMENTS = 4096
@@ -35,10 +36,16 @@ _DECIDED = 1e-9
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources, by code point and with null last, the weights of ``cycle`` over and over."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), position % len(cycle))
-    return documents.select("source").distinct().withColumn("weight", weight)
+    """Give the sources, by code point and with null last, the weights of ``cycle`` over and over.
+
+    Sources may be as many as a crawl's hosts, so they are numbered range by range and never meet in one task.
+    """
+    scratch = Scratch(documents.sparkSession, "source-weights")
+    sources = scratch.store(documents.select("source").distinct())
+    sources = sources.selectExpr("source", "0 as corpus", "source is null as unnamed")
+    numbered = with_row_numbers(sources, "corpus", ["unnamed", "source"], "number", scratch)
+    weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("number") - 1) % len(cycle)).cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(
