@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmart.operators.joins import broadcast_if_small, lookup
+from voltmart.scratch import Scratch
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+_BINS_PER_DOUBLING = 8
 
 
 def map_wide(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
@@ -59,6 +61,21 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> tup
     return lookup(keyed, table, list(aliases.values()), nulls_match=True).drop(*aliases.values()), name
 
 
+def highest(rows: DataFrame, score: str, count: int, scratch: Scratch) -> DataFrame:
+    """The ``count`` rows with the highest positive ``score``. Ties go to the row with the smallest columns.
+
+    A plain limit would bring ``count`` rows of every partition to one task. A histogram of the scores' logarithms,
+    which has few bins at any size, first shows which rows can be among the highest at all.
+    """
+    rows, level = scratch.store(rows), F.floor(F.log2(score) * _BINS_PER_DOUBLING)
+    contenders, reached = rows, 0
+    for lowest, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        if (reached := reached + size) >= count:
+            contenders = rows.where(level >= lowest)
+            break
+    return contenders.orderBy(F.desc(score), *rows.drop(score).columns).limit(count)
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column as a generator's output. Spark would copy a plain expression into each filter on it."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import text_chunks
-from voltmart.llm.rows import attach, map_wide
+from voltmart.llm.rows import attach, highest, map_wide
 from voltmart.scratch import Scratch
 
 CONTEXT_CHARS = 80
@@ -61,7 +61,8 @@ def corpus_dictionary(documents: DataFrame, size: int = 50_000) -> frozenset[str
     """The ``size`` commonest words of 4 to 20 ASCII letters in all texts, with the words of ``WORD_FAMILIES``."""
     pattern = F.lit(rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b")
     words = documents.select(F.explode(F.regexp_extract_all("text", pattern, 0)).alias("word"))
-    commonest = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").take(size)
+    with Scratch(documents.sparkSession, "dictionary") as scratch:
+        commonest = highest(words.groupBy(F.lower("word").alias("word")).count(), "count", size, scratch).collect()
     return frozenset(row.word for row in commonest).union(*WORD_FAMILIES.values())
 
 
@@ -89,7 +90,8 @@ class SecretScanner:
                 yield pa.record_batch({"features": rows, "label": batch["is_secret"].cast(pa.float64())})
 
         with Scratch(labelled.sparkSession, "secret-forest") as scratch:
-            sample = usable.orderBy(F.xxhash64(*columns)).limit(max_findings)
+            luck = 1 / (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1)
+            sample = highest(usable.withColumn("luck", luck), "luck", max_findings, scratch)
             examples = scratch.store(sample.mapInArrow(describe, "features array<double>, label double"))
             if examples.select("label").distinct().count() < 2:
                 return cls(dictionary)
