@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, reworded, smallest_reachable, table, with_columns
 from voltmart.llm.edit_distance import edit_distance, within_edits
+from voltmart.llm.edit_join import similar_labels
 from voltmart.llm.line_words import Normaliser
 from voltmart.llm.lines import SimHash, dedup_lines, majority_bits, without_repeated_lines
+from voltmart.scratch import Scratch
 
 normalised_words = Normaliser().words
 
@@ -84,11 +86,11 @@ def test_removed_lines_equal_brute_force(spark, part_items):
     documents = {doc_id: [line((doc_id, number)) for number in range(4)] for doc_id in range(60)}
     places = [(doc_id, number) for doc_id in documents for number in range(4)]
     words = normalised_words(pa.array([documents[doc_id][number] for doc_id, number in places]))
-    normal, keys = dict(zip(places, words.joined().to_pylist())), dict(zip(places, SimHash().keys(words)))
+    normal = dict(zip(places, words.joined().to_pylist()))
 
     def linked(a, b):
         longer = max(len(normal[a]), len(normal[b]))
-        return (keys[a] == keys[b]).any() and 100 * edit_distance(normal[a], normal[b]) <= 15 * longer
+        return 100 * edit_distance(normal[a], normal[b]) <= 15 * longer
 
     first = smallest_reachable(places, linked)
     rows = table(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in documents.items()])
@@ -98,6 +100,57 @@ def test_removed_lines_equal_brute_force(spark, part_items):
         assert row.text == "\n".join(x for at, x in enumerate(documents[row.doc_id]) if at not in row.removed_lines)
 
 
+def mistyped(line, edits, chance):
+    """The line with typing errors that are made up for the test."""
+    for _ in range(edits):
+        at = chance.randrange(len(line))
+        line = line[:at] + chance.choice(["", "x", "ж" + line[at]]) + line[at + 1 :] or "x"
+    return line
+
+
+def first_alike(lines, percent=85):
+    """For each line, the first of its group by edit similarity alone."""
+
+    def linked(a, b):
+        edits = (100 - percent) * max(len(lines[a]), len(lines[b])) // 100
+        return abs(len(lines[a]) - len(lines[b])) <= edits and edit_distance(lines[a], lines[b]) <= edits
+
+    return smallest_reachable(range(len(lines)), linked)
+
+
+def assert_equals_brute_force(spark, lines):
+    first = first_alike(normalised_words(pa.array(lines)).joined().to_pylist())
+    removed = {row.doc_id for row in dedup_lines(table(spark, enumerate(lines))).collect() if row.removed_lines}
+    expected = set(first) - set(first.values())
+    assert removed == expected, f"{len(removed)} of {len(expected)} removed"
+    return removed
+
+
+def test_long_lines_with_edits_all_over_are_found(spark):
+    chance, lines = random.Random(0), []
+    for length in (20, 50, 100, 200, 300, 1000):
+        for percent in (3, 8, 14, 15, 16, 17, 25):
+            line = prose((length, percent), length)
+            lines += [line, mistyped(line, len(line) * percent // 100, chance)]
+    assert 24 <= len(assert_equals_brute_force(spark, lines)) <= 36
+
+
+@pytest.mark.parametrize(("percent", "part_chars"), [(85, 3000), (85, 2**20), (60, 8000)])
+def test_links_do_not_depend_on_the_parts(spark, percent, part_chars):
+    chance, lines = random.Random(percent), ["a", "b", "abcdef", "abcdefg", "a" * 17, "a" * 20]
+    for number in range(70):
+        line = prose(number, chance.choice([1, 2, 4, 9, 30, 100]))
+        edits = len(line) * (100 - percent) // 100
+        # Evenly spread edits spoil the most grams, and those at one end move the others furthest.
+        spread = "".join("x" if at % 6 == 3 and at // 6 < edits else letter for at, letter in enumerate(line))
+        variants = [spread, line[edits:], line[edits + 1 :], "x" * edits + line, mistyped(line, edits + 1, chance)]
+        lines += [line, variants[number % 5]]
+    with Scratch(spark, "test") as scratch:
+        rows = table(spark, enumerate(lines), "label bigint, line string")
+        links = set(map(frozenset, similar_labels(rows, percent / 100, scratch, part_chars).collect()))
+    assert smallest_reachable(range(len(lines)), lambda a, b: {a, b} in links) == first_alike(lines, percent)
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [

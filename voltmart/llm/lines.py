@@ -3,9 +3,10 @@
 Lines are normalised and given a SimHash of several 32-bit blocks. Its projection is sparse: each pair of neighbouring
 words votes on the bits of one block. A changed word so disturbs at most four blocks, and by the pigeonhole principle
 lines with few changes agree on one of the others. Lines that agree on a block are linked if their edit similarity is
-high enough, and each connected group keeps its first occurrence.
+high enough. That connects floods of near copies cheaply, but misses short lines and those with many edits.
 
-Only the blocks of all lines are shuffled. Text is shuffled for the lines that share a block with another.
+So all lines that are still apart then go through ``edit_join``, which misses no pair. Each connected group keeps its
+first occurrence.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, run_starts, scramble, text_chunks
 from voltmart.llm.edit_distance import within_edits
+from voltmart.llm.edit_join import allowed_edits, similar_labels
 from voltmart.llm.line_words import LineWords, Normaliser
-from voltmart.llm.linking import PART_ITEMS, linked_components
-from voltmart.llm.rows import attach, map_wide, text_bytes
+from voltmart.llm.linking import PART_ITEMS, components_of, linked_components
+from voltmart.llm.rows import attach, map_wide
 from voltmart.llm.shared_keys import Keyed, items_with_shared_keys
 from voltmart.operators.joins import broadcast_if_small
 from voltmart.scratch import Scratch
@@ -35,7 +36,6 @@ _PLACE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _PLACE_TYPES.items
 _MEMBERSHIP_TYPES = {"block": "bigint", "node": "bigint", "rank": "bigint", "bytes": "int"}
 # Several arrays have a number per character. Those of so little text stay in the processor's cache.
 _CHUNK_BYTES = 2**18
-_USUAL_LINE_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -102,10 +102,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep, of each group of like lines, the one that comes first by ``doc_id`` and position.
 
-    Lines end at line feeds. They are compared in lower case, without accents, punctuation and extra white space. Equal
-    lines are always linked; others if they share a block of their SimHash and ``1 - edits / longer length`` is at
-    least ``similarity``. Returns every row with its remaining ``text``, ``n_lines`` as it had them, and the positions
-    of its ``removed_lines`` from 0. Columns of those names are replaced, and all others pass through.
+    Lines end at line feeds. They are compared in lower case, without accents, punctuation and extra white space. Any two
+    are linked if ``1 - edits / longer length`` is at least ``similarity``; the time for that grows with the square of
+    the distinct lines of like length. Returns every row with its remaining ``text``, ``n_lines`` as it had them, and
+    the positions of its ``removed_lines`` from 0. Columns of those names are replaced, and all others pass through.
 
     A line without letters or digits always stays. A null text stays null, and a text that loses every line becomes
     empty. Lines of any length are compared whole. Rows with the same id and text are one document and get the same
@@ -140,11 +140,7 @@ def _later_occurrences(
     texts: DataFrame, similarity: float, simhash: SimHash, part_items: int, scratch: Scratch
 ) -> DataFrame:
     """The places of the lines that are not the first of their group."""
-    expected_keys = text_bytes(texts) * simhash.blocks // _USUAL_LINE_BYTES
-    suspects = scratch.store(items_with_shared_keys(texts, partial(_line_keys, simhash), _PLACE_TYPES, expected_keys))
-
-    wanted = texts.join(broadcast_if_small(_by_document(suspects), scratch=scratch), ["doc_id", "version"])
-    occurrences = wanted.transform(map_wide, _chosen_lines, f"{_PLACE_COLUMNS}, line string")
+    occurrences = texts.transform(map_wide, _worded_lines, f"{_PLACE_COLUMNS}, line string")
     distinct = occurrences.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     schema = f"line string, first struct<{_PLACE_COLUMNS}>, copies bigint, keys array<bigint>"
     lines = distinct.transform(map_wide, partial(_with_keys, simhash), schema)
@@ -155,8 +151,12 @@ def _later_occurrences(
     memberships = shared_blocks.withColumnRenamed("block", "key")
     matcher = partial(_LineMatcher, similarity)
     components = linked_components(memberships, lines.select("node", "line", "keys"), matcher, scratch, part_items)
-    groups = lines.join(components, "node", "left").groupBy(F.coalesce("component", "node"))
-    return suspects.join(groups.agg(F.min("first").alias("first")).select("first.*"), _PLACE, "anti")
+    known = broadcast_if_small(components, scratch=scratch)
+    labelled = lines.join(known, "node", "left").select("line", "first", F.coalesce("component", "node").alias("label"))
+
+    merged = components_of(scratch.store(similar_labels(labelled, similarity, scratch))).toDF("label", "component")
+    groups = labelled.join(merged, "label", "left").groupBy(F.coalesce("component", "label"))
+    return occurrences.select(*_PLACE).join(groups.agg(F.min("first").alias("first")).select("first.*"), _PLACE, "anti")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -173,27 +173,15 @@ def _without_lines(rows: DataFrame, removed: str) -> DataFrame:
     return rows.withColumn("text", F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")))
 
 
-def _line_keys(simhash: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+def _worded_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     normaliser = Normaliser()
     for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
         data, offsets = flat_bytes(chunk["text"])
         counts = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), offsets)) + 1
-        places = {name: chunk[name].to_numpy().repeat(counts) for name in ("doc_id", "version")}
+        documents = chunk.select(["doc_id", "version"]).take(owners_of(counts))
+        places = documents.append_column("line_no", pa.array(ranges(0, counts), pa.int32()))
         words = normaliser.words(chunk["text"])
-        worded = np.flatnonzero(words.counts)
-        keys = simhash.keys(words)[worded].ravel()
-        yield Keyed(places | {"line_no": ranges(0, counts)}, worded.repeat(simhash.blocks), keys)
-
-
-def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    normaliser = Normaliser()
-    for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
-        lines = pc.split_pattern(chunk["text"], "\n")
-        documents = owners_of(chunk["line_nos"].value_lengths().to_numpy())
-        line_nos = chunk["line_nos"].flatten()
-        chosen = lines.flatten().take(lines.offsets.to_numpy()[documents] + line_nos.to_numpy())
-        places = chunk.select(["doc_id", "version"]).take(documents).append_column("line_no", line_nos)
-        yield places.append_column("line", normaliser.words(chosen).joined())
+        yield places.append_column("line", words.joined()).filter(pa.array(words.counts > 0))
 
 
 def _with_keys(simhash: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +206,7 @@ class _LineMatcher:
         self._lines = [item["line"] for item in items]
         self._keys = np.array([item["keys"] for item in items])
         lengths = np.array([len(line) for line in self._lines])
-        self._edits = ((1 - similarity) * lengths + 1e-9).astype(np.int64)
+        self._edits = allowed_edits(similarity, lengths)
         characters = np.frombuffer("".join(self._lines).encode("utf-32-le"), "<u4") % 64
         self._tallies = np.bincount(owners_of(lengths) * 64 + characters, minlength=64 * len(items)).reshape(-1, 64)
 

@@ -54,13 +54,13 @@ def linked_components(
     """
     circles = scratch.store(_circles(memberships, part_items))
     links = scratch.store(_compare(_own_parts(circles), items, matcher))
-    components = scratch.store(_components(links))
+    components = scratch.store(components_of(links))
     divided = circles.where("parts > 1")
     if divided.isEmpty():
         return components
     labelled = lookup(divided, components, "node").withColumn("label", F.coalesce("component", "node"))
     more_links = scratch.store(_compare(_other_parts(scratch.store(labelled)), items, matcher))
-    return components if more_links.isEmpty() else scratch.store(_components(links.union(more_links)))
+    return components if more_links.isEmpty() else scratch.store(components_of(links.union(more_links)))
 
 
 def _circles(memberships: DataFrame, part_items: int) -> DataFrame:
@@ -134,7 +134,8 @@ def _spanning_links(tile: list[dict], new_matcher: MatcherFactory) -> Iterator[t
                 yield tile[item]["node"], tile[other]["node"]
 
 
-def _components(links: DataFrame) -> DataFrame:
+def components_of(links: DataFrame) -> DataFrame:
+    """The ``node`` and ``component`` of both ends of all links ``a``, ``b``."""
     nodes = links.select(F.explode(F.array("a", "b"))).distinct()
     # Well-filled tasks merge most of their links themselves, which saves passes over the graph.
     well_filled = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
