@@ -135,6 +135,15 @@ def test_long_lines_with_edits_all_over_are_found(spark):
     assert 24 <= len(assert_equals_brute_force(spark, lines)) <= 36
 
 
+def test_short_lines_with_edits_are_found(spark):
+    chance = random.Random(0)
+    lines = ["Page 12 of 40", "Page 13 of 40", "Copyright 2023", "Copyright 2024", "Page 1", "Page 2"]
+    for number in range(140):
+        line = prose(number, 2 + number % 7)
+        lines += [line, mistyped(line, len(line) * 15 // 100 + number % 2, chance)]
+    assert assert_equals_brute_force(spark, lines) & set(range(6)) == {1, 3}
+
+
 @pytest.mark.parametrize(("percent", "part_chars"), [(85, 3000), (85, 2**20), (60, 8000)])
 def test_links_do_not_depend_on_the_parts(spark, percent, part_chars):
     chance, lines = random.Random(percent), ["a", "b", "abcdef", "abcdefg", "a" * 17, "a" * 20]

@@ -44,7 +44,7 @@ class SimHash:
 
     A block whose voters have under ``min_bytes`` of text, such as a few pairs of short words, says too little about
     a line and is joined together with the blocks after it. Raising that number makes unrelated lines meet less often,
-    and edits of short lines harder to find.
+    and leaves more edited short lines to the exhaustive search. Neither number changes which lines are removed.
     """
 
     blocks: int = 12
