@@ -2,11 +2,12 @@
 
 import random
 import string
+from itertools import islice, product
 
 import pytest
 
 from tests.llm.corpus import prose, table, with_columns, words
-from voltmart.llm.secret_scan import SecretScanner, corpus_dictionary, features, redact
+from voltmart.llm.secret_scan import SecretScanner, _with_features, corpus_dictionary, features, redact
 
 LABELLED = "value string, before string, after string, path string, is_secret boolean"
 FILES = "doc_id bigint, text string, source string"
@@ -52,6 +53,16 @@ def test_features():
     assert sum(steps[:16]) == pytest.approx(1) and steps[16:18] == [0, 3 / 7]
 
 
+def test_the_rarest_words_cover_a_candidate_but_none_covers_itself(spark):
+    common = " ".join(map("".join, islice(product("bcdfghjklmnpqrst", repeat=4), 60_000)))
+    dictionary = corpus_dictionary(table(spark, enumerate([common, common, "Zeugma and pwd=XoQuZaWiYe"])))
+    assert dictionary.where("count <= 2").count() == 60_002
+    coverage = {"myZeugma12": 0.6, "XoQuZaWiYe": 0, "password": 1, "bbbb1234": 0.5}
+    rows = [(value, "", "", "", None, number) for number, value in enumerate(coverage)]
+    described = _with_features(table(spark, rows, f"{LABELLED}, finding bigint"), dictionary)
+    assert {row.value: row.features[2] for row in described.collect()} == coverage
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     key = "QUJD" * 12 + "\n" + "REVG" * 4
     templates = {
@@ -63,7 +74,7 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     rows = [(doc_id, text.format(value), None) for doc_id, (text, value, _) in templates.items()]
     clean = [(4, None, None), (5, "", ""), (6, "incomprehensibilities of 2024: none", "a")]
     documents = with_columns(table(spark, [*rows, rows[0], *clean], FILES), "features", "version", "path")
-    untrained = SecretScanner.train(table(spark, [], LABELLED), frozenset())
+    untrained = SecretScanner.train(table(spark, [], LABELLED), table(spark, [], "word string, count double"))
     findings = untrained.scan(documents)
     assert findings.count() == 5
     assert {row.doc_id: (row.start, row.length, row.value, row.rule) for row in findings.collect()} == {
@@ -77,5 +88,5 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 
 def test_no_rows(spark, scanner):
     documents = table(spark, [], FILES)
-    assert "password" in corpus_dictionary(documents)
+    assert "password" in {row.word for row in corpus_dictionary(documents).collect()}
     assert redact(documents, scanner.scan(documents)).collect() == []

@@ -13,7 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import text_chunks
 from voltmart.llm.rows import attach, highest, map_wide
-from voltmart.scratch import Scratch
+from voltmart.operators.joins import lookup
+from voltmart.scratch import Scratch, materialize
 
 CONTEXT_CHARS = 80
 
@@ -52,29 +53,32 @@ WORD_FAMILIES = {
 }
 
 _SHORTEST_WORD, _LONGEST_WORD = 4, 20
+_WHOLE_WORD = rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}\b"
 _KINDS = 4
 _HASHED_WORDS = 32
 _FINDINGS = "doc_id bigint, version int, start int, length int, rule string, value string, before string, after string"
 
 
-def corpus_dictionary(documents: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """The ``size`` commonest words of 4 to 20 ASCII letters in all texts, with the words of ``WORD_FAMILIES``."""
-    pattern = F.lit(rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b")
-    words = documents.select(F.explode(F.regexp_extract_all("text", pattern, 0)).alias("word"))
-    with Scratch(documents.sparkSession, "dictionary") as scratch:
-        commonest = highest(words.groupBy(F.lower("word").alias("word")).count(), "count", size, scratch).collect()
-    return frozenset(row.word for row in commonest).union(*WORD_FAMILIES.values())
+def corpus_dictionary(documents: DataFrame) -> DataFrame:
+    """Every ``word`` of 4 to 20 ASCII letters in all texts, in lower case, with its ``count``.
+
+    The words of ``WORD_FAMILIES`` are known in any corpus, and have an infinite count.
+    """
+    words = documents.select(F.explode(F.regexp_extract_all("text", F.lit(_WHOLE_WORD), 0)).alias("word"))
+    listed = documents.sparkSession.range(1).select(F.explode(F.lit(sorted(set().union(*WORD_FAMILIES.values())))))
+    counted = words.select(F.lower("word"), F.lit(1.0)).union(listed.withColumn("count", F.lit(math.inf)))
+    return materialize(counted.toDF("word", "count").groupBy("word").agg(F.sum("count").alias("count")), "dictionary")
 
 
 @dataclass(frozen=True)
 class SecretScanner:
     """A dictionary, and the forest that was trained with it. Without a forest every candidate counts as a secret."""
 
-    dictionary: frozenset[str]
+    dictionary: DataFrame
     forest: RandomForestClassificationModel | None = None
 
     @classmethod
-    def train(cls, labelled: DataFrame, dictionary: frozenset[str], max_findings: int = 10_000) -> SecretScanner:
+    def train(cls, labelled: DataFrame, dictionary: DataFrame, max_findings: int = 10_000) -> SecretScanner:
         """Fit the forest to findings with ``value``, ``before``, ``after``, ``path`` and a label ``is_secret``.
 
         The output of ``scan`` has these columns. Up to ``max_findings`` distinct findings are used, chosen by hash.
@@ -82,19 +86,16 @@ class SecretScanner:
         """
         columns = ("value", "before", "after", "path", "is_secret")
         usable = labelled.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
-        words = labelled.sparkSession.sparkContext.broadcast(dictionary)
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [features(finding, words.value) for finding in batch.to_pylist()]
-                yield pa.record_batch({"features": rows, "label": batch["is_secret"].cast(pa.float64())})
 
         with Scratch(labelled.sparkSession, "secret-forest") as scratch:
             luck = 1 / (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1)
             sample = highest(usable.withColumn("luck", luck), "luck", max_findings, scratch)
-            examples = scratch.store(sample.mapInArrow(describe, "features array<double>, label double"))
-            if examples.select("label").distinct().count() < 2:
+            sample = scratch.store(sample.withColumn("finding", F.monotonically_increasing_id()))
+            if sample.select("is_secret").distinct().count() < 2:
                 return cls(dictionary)
+            # The forest draws its rows by position, so their order must not depend on the joins.
+            in_order = scratch.store(_with_features(sample, dictionary)).repartition(1).sortWithinPartitions("finding")
+            examples = in_order.select("features", F.col("is_secret").cast("double").alias("label"))
             trainer = RandomForestClassifier(numTrees=40, maxDepth=9, featureSubsetStrategy="onethird", seed=0)
             return cls(dictionary, trainer.fit(examples.withColumn("features", array_to_vector("features"))))
 
@@ -104,27 +105,29 @@ class SecretScanner:
         Returns ``doc_id``, the text's hash as ``version``, ``start`` from 0 and ``length`` in code points, the
         ``rule``, the ``value`` with the text ``before`` and ``after`` it, ``path``, the forest's ``probability``, and
         ``is_secret`` from ``threshold`` up. The values are in the clear, so guard the result as you do the corpus.
+        The same goes for the checkpoint directory, which holds the candidates until the application ends.
 
         A null or empty text has no candidates, and a null path no words. A candidate within another is left out; for
         the same span the first of ``RULES`` wins. Every row is scanned, also a repeated one or one without an id.
         Other columns are ignored.
         """
-        words = documents.sparkSession.sparkContext.broadcast(self.dictionary)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
-                yield from _findings(chunk, words.value)
+                yield from _findings(chunk)
 
         texts = documents.select(F.col("doc_id").cast("long"), F.hash("text"), F.col(path).cast("string"), "text")
-        schema = f"{_FINDINGS}, path string, features array<double>"
+        schema = f"{_FINDINGS}, path string"
         findings = texts.toDF("doc_id", "version", "path", "text").transform(map_wide, search, schema)
         if self.forest is None:
             scored = findings.withColumn("probability", F.lit(1.0))
         else:
-            scored = self.forest.transform(findings.withColumn("features", array_to_vector("features")))
+            numbered = materialize(findings.withColumn("finding", F.monotonically_increasing_id()), "candidates")
+            described = _with_features(numbered, self.dictionary)
+            scored = self.forest.transform(described.withColumn("features", array_to_vector("features")))
             scored = scored.withColumn("probability", vector_to_array("probability")[1])
         is_secret = (F.col("probability") >= threshold).alias("is_secret")
-        return scored.select(*findings.drop("features").columns, "probability", is_secret)
+        return scored.select(*findings.columns, "probability", is_secret)
 
 
 def redact(documents: DataFrame, findings: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -158,19 +161,51 @@ def features(finding: dict, dictionary: frozenset[str]) -> list[float]:
     ]
 
 
-def _findings(chunk: pa.RecordBatch, dictionary: frozenset[str]) -> Iterator[pa.RecordBatch]:
+def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``features`` to stored rows with a unique number ``finding``. Their substrings are joined to the dictionary.
+
+    A secret of letters alone is itself a word of the corpus, so a word counts only if it also occurs elsewhere.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        pieces = ((row["finding"], *piece) for row in rows for piece in _substrings(row["value"]))
+        while some := list(islice(pieces, 10_000)):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["finding", "word", "own"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [features(finding, frozenset(finding["words"] or ())) for finding in batch.to_pylist()]
+            yield batch.drop_columns("words").append_column("features", pa.array(rows, pa.list_(pa.float64())))
+
+    pieces = findings.select("finding", "value").transform(map_wide, cut, "finding bigint, word string, own bigint")
+    known = lookup(pieces, dictionary, "word", "inner").where(F.col("count") > F.col("own"))
+    worded = findings.join(known.groupBy("finding").agg(F.collect_set("word").alias("words")), "finding", "left")
+    schema = worded.drop("words").withColumn("features", F.lit(None).cast("array<double>")).schema
+    return worded.transform(map_wide, describe, schema)
+
+
+def _substrings(value: str) -> Iterator[tuple[str, int]]:
+    """Each stretch that could be a dictionary word, and how often the value has it as a whole word."""
+    own = Counter(word.lower() for word in re.findall(_WHOLE_WORD, value))
+    for run in re.findall(f"[a-z]{{{_SHORTEST_WORD},}}", value.lower()):
+        for start in range(len(run)):
+            for end in range(start + _SHORTEST_WORD, min(start + _LONGEST_WORD, len(run)) + 1):
+                yield run[start:end], own.get(run[start:end], 0)
+
+
+def _findings(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     hinted = {name: pc.match_substring_regex(chunk["text"], hint).to_pylist() for name, (hint, _) in RULES.items()}
     rows, found = [], []
     for row, path in enumerate(chunk["path"].to_pylist()):
         if rules := [name for name in RULES if hinted[name][row]]:
             for candidate in _candidates(chunk["text"][row].as_py(), rules):
-                candidate["path"] = path
                 rows.append(row)
-                found.append(candidate | {"features": features(candidate, dictionary)})
+                found.append(candidate | {"path": path})
     if found:
         fields = [(name, pa.int32()) for name in ("start", "length")]
         fields += [(name, pa.string()) for name in ("rule", "value", "before", "after", "path")]
-        details = pa.RecordBatch.from_pylist(found, pa.schema([*fields, ("features", pa.list_(pa.float64()))]))
+        details = pa.RecordBatch.from_pylist(found, pa.schema(fields))
         owners = chunk.select(["doc_id", "version"]).take(rows)
         yield pa.record_batch(owners.columns + details.columns, names=owners.schema.names + details.schema.names)
 
