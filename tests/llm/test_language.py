@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def test_rejected_documents_go_and_wrong_labels_are_corrected(spark, model):
     assert [row.doc_id for row in keep_identified(documents, model, wanted=["en"]).collect()] == [1, 1]
 
 
+def test_the_rarest_of_many_languages_keeps_its_documents(spark):
+    # The labels are made up for the test.
+    labels = ["".join(letters) for letters in product("qrstuv", repeat=3)][:201]
+    rows = [(number, prose(label, 20), label, None, 0) for number, label in enumerate(labels * 2)]
+    rare = (-1, prose("rare", 50, "es"), "es", None, 0)
+    model = train_text_model(table(spark, [*rows, rare], DOCUMENTS))
+    assert model.languages == ("es", *labels)
+    assert list(map(tuple, keep_identified(table(spark, [rare], DOCUMENTS), model).collect())) == [rare]
+
+
 def test_no_rows(spark):
     documents = table(spark, [], DOCUMENTS)
     assert keep_identified(documents, train_text_model(documents)).collect() == []

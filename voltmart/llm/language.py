@@ -83,14 +83,13 @@ class Trust:
     host: float = 0.98
 
 
-def train_text_model(documents: DataFrame, max_languages: int = 200) -> TextModel:
-    """Count the trigrams of every ``text`` under its label ``lang``, for the ``max_languages`` commonest labels.
+def train_text_model(documents: DataFrame) -> TextModel:
+    """Count the trigrams of every ``text`` under its label ``lang``, however rare that label is.
 
     Rows without a label or text add nothing. The model takes 256 kB per language, whatever the size of the corpus.
     """
     labelled = documents.select(_primary_tag(F.col("lang")).alias("lang"), "text")
-    labels = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = tuple(sorted(row.lang for row in labels.take(max_languages)))
+    languages = tuple(sorted(row.lang for row in labelled.select("lang").dropna().distinct().collect()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(languages) * _CELLS, np.int64)
