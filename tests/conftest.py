@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.deliveries import write_rough_copy
 from tests.support import data_dir
@@ -57,3 +57,19 @@ def configure(spark: SparkSession):
     yield change
     for key, value in previous.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def write_sorts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[bool]:
+    """For each Parquet write from now on, whether Spark would at that moment sort rows into partition folders."""
+    probe, sorts, parquet = f"probe_{uuid.uuid4().hex}", [], DataFrameWriter.parquet
+    spark.sql(f"create table {probe} (id bigint, part bigint) using parquet partitioned by (part)")
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plan = spark.sql(f"explain insert into {probe} select id, id % 2 from range(4)").first()[0]
+        assert "WriteFiles" in plan
+        sorts.append("Sort [" in plan)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return sorts

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from voltmart.functions.names import sanitize
 from voltmart.operators.columns import sanitize_columns
+from voltmart.partitioning import unsorted_writes
 from voltmart.scratch import Scratch
 from voltmart.sinks.catalog import TableConflictError, Target, find_entry, register, scratch_target
 from voltmart.sinks.ledger import Ledger
@@ -37,12 +38,13 @@ def write_dataset(rows: DataFrame, path: str, mode: str, partition_by: Sequence[
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
     writer = rows.write.partitionBy(*partition_by).option("compression", COMPRESSION)
-    if mode == "overwrite_partitions" and partition_by:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
-    elif mode == "append" or not exists(rows.sparkSession, path):
-        writer.parquet(path, "append")
-    else:
-        Replacement(rows, path, partition_by).swap_in()
+    with unsorted_writes(rows.sparkSession):
+        if mode == "overwrite_partitions" and partition_by:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+        elif mode == "append" or not exists(rows.sparkSession, path):
+            writer.parquet(path, "append")
+        else:
+            Replacement(rows, path, partition_by).swap_in()
 
 
 class Replacement:

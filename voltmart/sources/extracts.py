@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmart.parallel import run_each
+from voltmart.partitioning import unsorted_writes
 from voltmart.sources.parquet import VINTAGE_FOLDER, read_dataset
 from voltmart.storage import join_path
 
@@ -112,4 +113,5 @@ class Extracts(dict[str, DataFrame]):
             folders = [VINTAGE_FOLDER] if "vintage" in rows.columns else []
             rows.withColumnRenamed("vintage", VINTAGE_FOLDER).write.partitionBy(*folders).parquet(paths[name])
 
-        run_each(self._spark, copy, paths)
+        with unsorted_writes(self._spark):
+            run_each(self._spark, copy, paths)
