@@ -104,6 +104,27 @@ def test_a_batch_looks_at_the_history_of_its_own_series_only(spark, feed, monkey
     assert demand.read_alerts(spark, feed.path("alerts")).count() == 1
 
 
+def test_readings_are_compared_as_one_row_per_day(spark):
+    hours = [*range(1, 25), 0, 25, -(2**63), 2**63 - 1]
+    medium = [(2023, "B", 2030, "enero", hour, False, mw, 0) for hour in hours for mw in (4.0, 5.0)]
+    high = [(2023, "B", 2030, "enero", hour, True, 5.0 if hour == 2 else 3.0, int(hour != 3)) for hour in hours]
+    slot = "vintage int, nombre_barra string, ano bigint, month_name string, hora bigint"
+    readings = frame(spark, f"{slot}, is_high boolean, mw double, batch bigint", medium + high)
+    assert demand._daily_extremes(readings, 1).count() == 5
+    inverted = demand._inverted_hours(readings, 1).select("hora", "lowest_high", "highest_medium")
+    assert_rows(inverted, [(hour, 3.0, 5.0) for hour in hours if hour not in (2, 3)])
+
+
+def test_readings_are_thinned_out_before_a_join_that_shuffles_them(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    slot = ["2023 as vintage", "string(id) as nombre_barra", "2030L as ano", "'enero' as month_name", "1L as hora"]
+    readings = spark.range(1000).selectExpr(*slot, "true as is_high", "1.0d as mw", "0L as batch")
+    inverted = spark.range(10).selectExpr(*slot, "1.0d as lowest_high", "2.0d as highest_medium")
+    involved = demand._involved(readings, inverted)
+    assert "BroadcastHashJoin" in executed_plan(involved).partition("SortMergeJoin")[2]
+    assert involved.count() == 10
+
+
 def entry(row_pos, minute, value="v", sheet=1, field=1):
     time = None if minute is None else NOON + timedelta(minutes=minute)
     return {

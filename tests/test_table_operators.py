@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, frame, tuples
 from voltmart.operators.columns import cast_columns, exclude, project, rename, sanitize_columns, stamp
-from voltmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, count_children, lookup
+from voltmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, count_children, lookup, possible_matches
 from voltmart.operators.pivot import first_values, widen
 from voltmart.operators.profiling import heavy_keys, profile_columns
 from voltmart.operators.reshape import copy_differences, keep_first, keep_last, repeat_rows, stack_tagged
@@ -151,3 +151,11 @@ def test_heavy_keys_are_found_among_more_keys_than_a_sketch_holds(spark):
     found = {(name, value): estimate for name, value, estimate, _ in tuples(heavy_keys(rows, ["a", "b"], share))}
     assert found == pytest.approx({("a", None): 100_000, ("a", -1): 4_000}, abs=total * share / 4)
     assert heavy_keys(rows.limit(0), ["a"], share).isEmpty()
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1000, 1050)])
+def test_possible_matches_lose_no_row_however_full_the_filter_is(spark, words, most):
+    rows = spark.range(10_000).selectExpr("id", "nullif(string(id % 7), '0') as name")
+    table = rows.where("id % 10 = 0").selectExpr("int(id) as id", "name")
+    passed = tuples(possible_matches(rows, table, ["id", "name"], words))
+    assert set(tuples(table)) <= set(passed) and len(set(passed)) == len(passed) <= most

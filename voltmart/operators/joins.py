@@ -13,6 +13,7 @@ from voltmart.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -44,6 +45,21 @@ def lookup(
     return rows.join(rename(table, aliases), condition, how).drop(*aliases.values())
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` whose key ``on`` is in ``table``, and a few others, without a shuffle of ``rows``.
+
+    Each key sets three bits in one of so many 64-bit ``words``, and only those are broadcast, however large the table
+    is. The more keys share a word, the more other rows pass, so an exact test must follow where those matter.
+    """
+    digest = f"xxhash64({', '.join(map(quote, on))})"
+    word = f"pmod(shiftright({digest}, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    # Equal numbers of different types have different hashes.
+    keys = table.select(*(F.col(quote(key)).try_cast(rows.schema[key].dataType).alias(key) for key in on))
+    marks = keys.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return rows.join(F.broadcast(marks), F.expr(f"{word} = _word and (({bits}) & ~_bits) = 0"), "semi")
+
+
 def count_children(parents: DataFrame, children: DataFrame, on: str, name: str, nulls_match: bool = False) -> DataFrame:
     """Add to each parent row its number of child rows, 0 if none. The children are counted before the join."""
     counts = children.groupBy(on).agg(F.count("*").alias(name))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.functions.text import tidy
 from voltmart.operators.columns import stamp
-from voltmart.operators.joins import broadcast_if_small, lookup
+from voltmart.operators.joins import broadcast_if_small, lookup, possible_matches
 from voltmart.parallel import run_all
 from voltmart.plans.demand.fact import PARTITION_BY, projected_demand
-from voltmart.plans.demand.forecasts import HIGH, MEASURE, SCENARIO_SOURCES, both_scenarios, measured
+from voltmart.plans.demand.forecasts import HIGH, HOURS, MEASURE, SCENARIO_SOURCES, both_scenarios, measured
 from voltmart.scratch import Scratch
 from voltmart.sinks.tables import COMPRESSION
 from voltmart.sources.extracts import SCHEMAS
@@ -21,7 +21,8 @@ from voltmart.storage import join_path
 from voltmart.streaming.runs import Memory, StreamRun, batch_folder, write_batch
 
 _SERIES = ["vintage", "nombre_barra", "ano"]
-_SLOT = [*_SERIES, "month_name", "hora"]
+_DAY = [*_SERIES, "month_name"]
+_SLOT = [*_DAY, "hora"]
 
 
 def _forecasts(spark: SparkSession, landings: Mapping[str, str], run: StreamRun) -> DataFrame:
@@ -52,6 +53,7 @@ def alert_on_inversions(
     A partner may come any time later, so no watermark could bound the state of a stream-stream join. The readings
     are kept as Parquet in ``state_folder`` instead, with an index, by vintage and year, of the series in each batch. A
     batch looks up only its own series, and for those that both scenarios have it rereads the batches that hold them.
+    Those are shuffled as one row per day. Single readings are shuffled only if their hour may have an inversion.
     """
     rows = measured(_forecasts(spark, landings, run).withColumn("month_name", tidy("tag_mes")), *_SLOT)
     readings = rows.select(*_SLOT, (F.col("escenario") == HIGH).alias("is_high"), F.col(MEASURE).alias("mw"))
@@ -69,11 +71,12 @@ def alert_on_inversions(
             earlier = index.recall(arrived, batch_id)
             due, _ = run_all(
                 spark,
-                lambda: broadcast_if_small(_series_to_compare(_history(arrived, earlier, batch_id)), scratch=scratch),
+                lambda: scratch.store(_series_to_compare(_history(arrived, earlier, batch_id))),
                 lambda: index.remember(arrived, batch_id),
             )
             known = readings_of(*due.agg(F.collect_set("batch")).first()[0])
-            comparable = lookup(known, due, [*_SERIES, "batch"], "semi")
+            # A series that passes without being due lacks a scenario or a row of this batch, and so can't alert.
+            comparable = possible_matches(known, due, _SERIES)
             inverted = broadcast_if_small(_inverted_hours(comparable, batch_id), scratch=scratch)
             involved = scratch.store(_involved(comparable, inverted))
             write_batch(_new_inversions(involved, batch_id), alerts_path, batch_id)
@@ -93,20 +96,40 @@ def _series_to_compare(history: DataFrame) -> DataFrame:
     return history.withColumn("has_both", has_both).where("has_both").select(*_SERIES, "batch")
 
 
+def _daily_extremes(readings: DataFrame, batch_id: int) -> DataFrame:
+    """A row per day with the extremes of each hour from its ``first_hour`` on, and a bit for each that ``arrived``.
+
+    A day's hours are stored together, so this shrinks the rows about 24-fold before they are shuffled. An hour that
+    no day has gets a row of its own.
+    """
+
+    def by_hour(extreme: str, scenario: str) -> Column:
+        hours = (f"{extreme}(mw) filter (where place = {place} and {scenario})" for place in range(len(HOURS)))
+        return F.expr(f"array({', '.join(hours)})")
+
+    first_hour = F.when(F.col("hora").between(HOURS[0], HOURS[-1]), HOURS[0]).otherwise(F.col("hora"))
+    placed = readings.withColumn("first_hour", first_hour).withColumn("place", F.expr("int(hora - first_hour)"))
+    return placed.groupBy(*_DAY, "first_hour").agg(
+        by_hour("min", "is_high").alias("highs"),
+        by_hour("max", "not is_high").alias("mediums"),
+        F.expr(f"bit_or(if(batch = {batch_id}, shiftleft(1, place), 0)) as arrived"),
+    )
+
+
 def _inverted_hours(readings: DataFrame, batch_id: int) -> DataFrame:
     """The hours of this batch that have an inversion. Their extremes tell, so no readings are paired yet."""
-    hours = readings.groupBy(*_SLOT).agg(
-        F.expr("min(if(is_high, mw, null)) as lowest_high"),
-        F.expr("max(if(is_high, null, mw)) as highest_medium"),
-        F.expr("max(batch) as last_batch"),
+    is_inverted = "bit_get(arrived, place) = 1 and highs[place] < mediums[place]"
+    places = F.expr(f"filter(sequence(0, {len(HOURS) - 1}), place -> {is_inverted})")
+    hours = _daily_extremes(readings, batch_id).withColumn("place", F.explode(places))
+    return hours.selectExpr(
+        *_DAY, "first_hour + place as hora", "highs[place] as lowest_high", "mediums[place] as highest_medium"
     )
-    return hours.where(f"last_batch = {batch_id} and lowest_high < highest_medium").drop("last_batch")
 
 
 def _involved(readings: DataFrame, inverted: DataFrame) -> DataFrame:
     """The distinct readings that are part of some inversion, each with the batch ``since`` which it is known."""
     has_partner = F.expr("if(is_high, mw < highest_medium, mw > lowest_high)")
-    involved = lookup(readings, inverted, _SLOT, "semi", where=has_partner)
+    involved = lookup(possible_matches(readings, inverted, _SLOT), inverted, _SLOT, "semi", where=has_partner)
     return involved.groupBy(*_SLOT, "is_high", "mw").agg(F.min("batch").alias("since"))
 
 
