@@ -100,3 +100,10 @@ def test_side_by_side_actions_keep_their_order_and_raise(spark):
     assert run_each(spark, lambda rows: spark.range(rows).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_each(spark, lambda number: 1 / number, [1, 0, 2])
+
+
+def test_the_file_order_is_one_number_however_long_the_paths_are(spark, tmp_path):
+    spark.range(100, numPartitions=12).write.parquet(path := str(tmp_path / "a folder"))
+    assert_rows(with_file_order(read_dataset(spark, path), "position"), [(number, number) for number in range(100)])
+    some = with_file_order(read_dataset(spark, path).where("id % 3 = 0"), "position").orderBy("position")
+    assert [row.id for row in some.collect()] == list(range(0, 100, 3))

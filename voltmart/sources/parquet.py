@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltmart.operators.joins import broadcast_if_small, lookup
 from voltmart.parallel import run_each
 from voltmart.storage import join_path
 
@@ -34,7 +35,15 @@ def read_vintages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Add a column that sorts the rows of a Parquet scan as its files hold them, unless it has one."""
+    """Add a column that sorts the rows of a Parquet scan as its files hold them, unless it has one.
+
+    It is one number: the row's place in its file, after the rows of all files with a smaller path. The path itself
+    would be several times as wide as the rest of a row in every later join and sort.
+    """
     if name in scan.columns:
         return scan
-    return scan.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+    placed = scan.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    files = placed.groupBy("_file").agg((F.max("_row") + 1).alias("rows"))
+    starts = files.select("_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")).alias("_start"))
+    numbered = lookup(placed, broadcast_if_small(starts), "_file").withColumn(name, F.col("_start") + F.col("_row"))
+    return numbered.drop("_file", "_row", "_start")
