@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, parquet_files, tuples
 from voltmart.operators.reshape import keep_last
+from voltmart.parallel import run_each
 from voltmart.scratch import Scratch
 from voltmart.sinks import compaction
 from voltmart.sinks.audit import append_audit, audit_records, count_load, latest_records
@@ -262,3 +263,17 @@ def test_small_layers_are_folded_without_the_large_one_and_a_replay_is_skipped(s
         table.merge(frame(spark, "key bigint, n bigint", [(7, 10)]), batch_id)
     assert len(table.superseded_folders()) == 3 and large < set(table.read().inputFiles())
     assert_rows(table.read(frame(spark, "key bigint", [(7,), (8,)])), [(7, 31), (8, 1)])
+
+
+def test_loads_side_by_side_sort_in_no_write_mode(spark, new_target, tmp_path, write_sorts):
+    expected = {"append": OLD + NEW, "overwrite": NEW, "overwrite_partitions": [OLD[0], OLD[2], *NEW]}
+
+    def reload(mode):
+        write_table(frame(spark, SCHEMA, OLD), new_target(mode), "overwrite", PARTITIONS)
+        write_table(frame(spark, SCHEMA, NEW), new_target(mode), mode, PARTITIONS)
+        assert_rows(new_target(mode).read(spark), expected[mode])
+
+    run_each(spark, reload, expected)
+    assert len(write_sorts) >= 6 and not any(write_sorts)
+    spark.range(1).write.parquet(str(tmp_path / "unrelated"))
+    assert write_sorts[-1]
