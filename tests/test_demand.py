@@ -215,3 +215,12 @@ class TestLoadShapeClusters:
         nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0)
         assert distances == pytest.approx(nearest)
         assert np.square(distances).sum() <= 0.3 * np.square(points - points.mean(axis=0)).sum()
+
+
+def test_a_backfill_sorts_no_vintage(spark, new_target, tmp_path, write_sorts):
+    partitions = [(2022, 2031), (2023, 2030), (2022, None), (2022, 2031)]
+    rows = extract(spark, "demanda_medio", [VALID | {"vintage": vintage, "ano": year} for vintage, year in partitions])
+    target = new_target("fact")
+    backfill(stamp(rows, escenario=MEDIUM), target, Ledger(spark, str(tmp_path / "ledger")))
+    assert_rows(target.read(spark).selectExpr("int(yearParticion)", "year"), partitions)
+    assert write_sorts == [False, False]
