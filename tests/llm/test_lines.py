@@ -160,6 +160,24 @@ def test_links_do_not_depend_on_the_parts(spark, percent, part_chars):
     assert smallest_reachable(range(len(lines)), lambda a, b: {a, b} in links) == first_alike(lines, percent)
 
 
+def test_lines_from_one_template_are_linked_only_where_they_are_similar(spark):
+    chance = random.Random(0)
+    lines = [f"you can read this page at {''.join(chance.choices('abcdefghijklmnop', k=40))}" for _ in range(1500)]
+    lines += [mistyped(line, 9, chance) for line in lines[:300]]
+    with Scratch(spark, "test") as scratch:
+        rows = table(spark, enumerate(lines), "label bigint, line string")
+        links = set(map(frozenset, similar_labels(rows, 0.85, scratch, 180_000).collect()))
+    assert links == {frozenset((number, 1500 + number)) for number in range(300)}
+
+
+def test_parts_whose_lengths_are_out_of_reach_get_no_task(spark, configure):
+    configure({"spark.sql.files.openCostInBytes": "1g", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [prose((step, number), 400)[: 50 * 2**step] for step in range(5) for number in range(64 // 2**step)]
+    with Scratch(spark, "test") as scratch:
+        links = similar_labels(table(spark, enumerate(lines), "label bigint, line string"), 0.85, scratch, 2000)
+        assert links.rdd.getNumPartitions() <= 16
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [
