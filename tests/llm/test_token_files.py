@@ -1,9 +1,11 @@
+import zlib
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import prose, table, token_ids, with_columns
+from voltmart.llm.arrays import scramble
 from voltmart.llm.range_coder import RangeDecoder, RangeEncoder
 from voltmart.llm.token_blocks import MAX_ALPHABET, decode_block, encode_block
 from voltmart.llm.token_files import read_token_files, write_token_files
@@ -44,6 +46,14 @@ def test_each_order_lowers_the_size(order, most_bits):
     assert 8 * len(block) / len(ids) < most_bits and decode_block(block).tolist() == ids
 
 
+def test_the_bytes_of_a_block_stay_as_stored_files_have_them():
+    draws = scramble(np.arange(600_000))
+    ids = draws % 50_000 >> (draws >> 60)
+    block = encode_block(ids)
+    assert (len(block), zlib.adler32(block)) == (849_328, 2_813_282_028)
+    assert np.array_equal(decode_block(block), ids)
+
+
 def test_damage_is_noticed():
     block = encode_block(np.arange(40))
     # Each byte in turn is corrupted on purpose, and then the block is cut short.

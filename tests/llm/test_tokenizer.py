@@ -1,3 +1,5 @@
+import json
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -6,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import library_tokenizer, prose, vocabulary_path
 from voltmart.llm import tokenizer
@@ -38,3 +41,28 @@ def test_a_full_memory_changes_nothing():
 @pytest.mark.parametrize("texts", [["Hello,  World", None, "", "ça va"], [None]])
 def test_another_kind_of_tokenizer(texts):
     assert_same_ids(texts, "word_bpe_49k.json")
+
+
+def test_words_that_differ_only_at_their_end_or_in_their_length_are_kept_apart():
+    texts = [stem * size + end for stem in ("a", "qz", "\x00", "ж") for size in range(30) for end in ("", "b", "\x00")]
+    texts += [f"a{chr(letter)}b {chr(letter)}{chr(letter)}" for letter in range(0x80, 0x500)]
+    for remembered in (1, 1, 10_000, 10_000):
+        assert_same_ids(texts, remembered=remembered)
+
+
+def test_a_model_that_takes_whole_words_from_its_vocabulary():
+    definition = json.loads(Path(vocabulary_path("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    definition["model"] |= {"ignore_merges": True, "merges": []}
+    text, definition = "the words unheardof", json.dumps(definition)
+    ids, _ = tokenizer.Encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
+def test_remembering_words_takes_no_further_memory():
+    remembering, texts = encoder("byte_bpe_50k.json", 100_000), pa.array([" ".join(map(str, range(50_000)))])
+    remembering.encode(pa.array(["first use"]))
+    tracemalloc.start()
+    remembering.encode(texts)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 500_000
