@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, reworded, smallest_reachable, table, with_columns
-from voltmart.llm.edit_distance import edit_distance, within_edits
+from voltmart.llm.edit_distance import Strings, edit_distance, pairs_within_edits, within_edits
 from voltmart.llm.edit_join import similar_labels
 from voltmart.llm.line_words import Normaliser
 from voltmart.llm.lines import SimHash, dedup_lines, majority_bits, without_repeated_lines
@@ -57,6 +57,13 @@ def test_a_line_has_the_same_keys_wherever_it_stands_and_once_normalised(texts):
     assert (SimHash().keys(Normaliser().split(backwards))[::-1] == keys).all()
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.text(max_size=20) | st.text("a-\n \r", max_size=20), max_size=5))
+def test_worded_lines_are_those_with_a_word(texts):
+    texts = pa.array(texts, pa.string())
+    assert Normaliser().worded(texts).tolist() == (normalised_words(texts).counts > 0).tolist()
+
+
 @pytest.mark.parametrize("longest", [3, 255, 256, 65_535, 65_536])
 def test_majority_bits_equal_a_count_of_each_bit(longest):
     edges = np.cumsum([0, 0, 1, 2, longest, longest, 0])
@@ -108,6 +115,19 @@ def mistyped(line, edits, chance):
     return line
 
 
+def test_pairs_edited_side_by_side_need_exactly_their_distance():
+    def strings(texts):
+        lengths = np.array(list(map(len, texts)))
+        return Strings(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), lengths.cumsum() - lengths, lengths)
+
+    chance = random.Random(0)
+    lines = ["".join(chance.choices("abx ", k=chance.choice([1, 5, 31, 32, 33, 64, 300]))) for _ in range(1500)]
+    pairs = [sorted((line, mistyped(line, chance.randint(0, len(line)), chance)), key=len) for line in lines]
+    (shorter, longer), distances = map(strings, zip(*pairs)), np.array([edit_distance(*pair) for pair in pairs])
+    assert pairs_within_edits(longer, shorter, distances).all()
+    assert not pairs_within_edits(longer, shorter, distances - 1).any()
+
+
 def first_alike(lines, percent=85):
     """For each line, the first of its group by edit similarity alone."""
 

@@ -57,3 +57,24 @@ def test_near_copies_are_candidates_unless_they_are_known_to_be_connected():
     assert len(candidate_pairs(lines, lines)) == 100 * 99 // 2
     lines.labels[:] = 0
     assert not candidate_pairs(lines, lines)
+
+
+@pytest.mark.parametrize("length", [14, 20, 30, 40, 56, 80, 100, 140, 240])
+def test_no_line_with_the_same_edit_at_even_steps_is_lost(length):
+    chance, pairs = random.Random(length), set()
+    for step in range(4, 13):
+        for offset in range(step):
+            for changes in (["x"], [""], ["x{}", ""], ["", "x{}"]):
+                line = "".join(chance.choices(LETTERS, k=length))
+                characters, places = list(line), range(offset, length, step)[: length * 15 // 100]
+                for at, change in zip(places, changes * (len(places) // len(changes))):
+                    characters[at] = change.format(characters[at])
+                pairs.add(frozenset((line, "".join(characters))))
+    lines = sorted_lines([text for pair in pairs for text in pair])
+    assert {pair for pair in pairs if len(pair) == 2} <= candidate_pairs(lines, lines)
+
+
+def test_lines_that_share_only_a_passage_are_no_candidates():
+    texts = [f"{prose(number // 2, 30)[:100]}{prose(('rest', number), 30)[:100]}" for number in range(400)]
+    lines = sorted_lines(texts)
+    assert not candidate_pairs(lines, lines)
