@@ -1,14 +1,15 @@
 """Python workers share an executor's memory with its heap, so they hold little and keep nothing."""
 
 import os
+import random
 import subprocess
 import sys
 import tracemalloc
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpus import prose
 from voltmart.llm.edit_join import _links
 from voltmart.llm.rows import map_wide
 from voltmart.llm.segments import SortedLines
@@ -30,7 +31,9 @@ def test_a_worker_gives_back_what_its_task_has_freed(spark):
 
 
 def test_long_lines_are_compared_in_little_memory():
-    texts = [f"{prose('opening', 500)[:2000]}{prose(number, 2000)[:8000]}" for number in range(60)]
+    chance = random.Random(0)
+    opening = "".join(chance.choices(ascii_lowercase, k=1500))
+    texts = [opening + "".join(chance.choices(ascii_lowercase, k=8500)) for _ in range(60)]
     lines = SortedLines(pa.array(texts), np.array(list(map(len, texts))), np.arange(len(texts)), 0.85)
     tracemalloc.start()
     try:
