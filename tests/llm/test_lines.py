@@ -198,6 +198,22 @@ def test_parts_whose_lengths_are_out_of_reach_get_no_task(spark, configure):
         assert links.rdd.getNumPartitions() <= 16
 
 
+def test_lines_without_a_copy_are_shuffled_only_twice(spark, configure, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(0)
+    # Random words, made up for the test, which a shuffle can't compress.
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz    ", k=2000)) for _ in range(1000)]
+    table(spark, enumerate([*lines, mistyped(lines[0], 1, chance)])).write.parquet(path := str(tmp_path / "documents"))
+    before = shuffled_bytes()
+    assert [row.doc_id for row in dedup_lines(spark.read.parquet(path)).collect() if row.removed_lines] == [1000]
+    assert 1 < (shuffled_bytes() - before) / sum(map(len, lines)) < 2.5
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [

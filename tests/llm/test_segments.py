@@ -78,3 +78,16 @@ def test_lines_that_share_only_a_passage_are_no_candidates():
     texts = [f"{prose(number // 2, 30)[:100]}{prose(('rest', number), 30)[:100]}" for number in range(400)]
     lines = sorted_lines(texts)
     assert not candidate_pairs(lines, lines)
+
+
+def test_long_lines_that_repeat_a_word_meet_only_lines_with_their_characters():
+    repeating = [f"{'buy now ' * 200}{number:03}" for number in range(20)]
+    lines = sorted_lines([prose(number, 250)[:1600] for number in range(200)] + repeating)
+    assert candidate_pairs(lines, lines) == {frozenset((a, b)) for a in repeating for b in repeating if a < b}
+
+
+def test_lines_that_repeat_a_word_are_not_lost_with_the_most_edits_allowed():
+    chance, line = random.Random(0), "buy now " * 200
+    others = ["x" * 240 + line[240:], line[240:], *(edited(line, 240, chance) for _ in range(30))]
+    lines = sorted_lines([*others, line])
+    assert {frozenset((line, other)) for other in others} <= candidate_pairs(lines, lines)

@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, frame, tuples
 from voltmart.operators.columns import cast_columns, exclude, project, rename, sanitize_columns, stamp
-from voltmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, count_children, lookup, possible_matches
+from voltmart.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    count_children,
+    lookup,
+    possible_matches,
+    sparse_lookup,
+)
 from voltmart.operators.pivot import first_values, widen
 from voltmart.operators.profiling import heavy_keys, profile_columns
 from voltmart.operators.reshape import copy_differences, keep_first, keep_last, repeat_rows, stack_tagged
@@ -159,3 +166,10 @@ def test_possible_matches_lose_no_row_however_full_the_filter_is(spark, words, m
     table = rows.where("id % 10 = 0").selectExpr("int(id) as id", "name")
     passed = tuples(possible_matches(rows, table, ["id", "name"], words))
     assert set(tuples(table)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark, words):
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) as key", "id")
+    table = spark.range(60).selectExpr("int(nullif(id % 40 * 30, 0)) as key", "id as value")
+    assert_rows(sparse_lookup(rows, table, ["key"], words), tuples(lookup(rows, table, "key")))
