@@ -9,6 +9,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from voltmart.llm.edit_join import _links
 from voltmart.llm.rows import map_wide
@@ -41,3 +42,22 @@ def test_long_lines_are_compared_in_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 64 * 2**20
     finally:
         tracemalloc.stop()
+
+
+def test_reading_wide_rows_leaves_no_column_chunk_outside_the_heap(spark, tmp_path):
+    def direct_mb():
+        pool = getattr(getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$"), "MODULE$")
+        return pool.getMetricValue(None) // 2**20
+
+    texts = pa.table({"text": [f"{number:08}" * 256 for number in range(2**15)]})
+    pq.write_table(texts, path := str(tmp_path / "texts.parquet"), compression="none")
+    rows, before = spark.newSession().read.parquet(path), direct_mb()
+    assert map_wide(rows, lambda batches: batches, rows.schema).count() == len(texts)
+    assert direct_mb() - before < 32
+
+
+def test_a_session_keeps_its_own_way_of_reading(spark):
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "true")
+    map_wide(session.range(1), lambda batches: batches, "id bigint")
+    assert session.conf.get("parquet.hadoop.vectored.io.enabled") == "true"
