@@ -11,7 +11,8 @@ from voltmart.operators.columns import stamp
 from voltmart.plans.demand import buses, models, quality, queries, reports
 from voltmart.plans.demand.current import CurrentForecast
 from voltmart.plans.demand.fact import PARTITION_BY, backfill, compact_fact, projected_demand, run_demand_job
-from voltmart.plans.demand.forecasts import HIGH, MEASURE, MEDIUM, both_scenarios, measured
+from voltmart.plans.demand.forecasts import HIGH, HOURS, MEASURE, MEDIUM, both_scenarios, measured
+from voltmart.scratch import Scratch
 from voltmart.sinks.ledger import Ledger
 from voltmart.sinks.tables import write_table
 from voltmart.sources.extracts import Extracts
@@ -132,6 +133,43 @@ def test_quarantine_keeps_every_row_unchanged_under_its_first_fault(spark, new_t
     assert_rows(quarantine.read(spark), [(*(VALID | change).values(), MEDIUM, verdict) for change, verdict in rejected])
 
 
+def test_quarantine_groups_only_faulty_rows_and_days_that_repeat_an_hour(spark, new_target, monkeypatch):
+    valid = [{"nombre_barra": f"B{bus}", "hora": hour} for bus in range(20) for hour in HOURS]
+    sizes, store = [], Scratch.store
+
+    def note_size(scratch, rows):
+        sizes.append(rows.count())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", note_size)
+    clean, quarantine = new_target("clean"), new_target("quarantine")
+    rows = forecasts(spark, *valid, {"hora": 24}, {"nombre_barra": "B2", "hora": 33})
+    quality.quarantine_rows(rows.repartition(5), clean, quarantine)
+
+    assert max(sizes) == len(HOURS) + 1
+    assert_rows(clean.read(spark), tuples(forecasts(spark, *valid)))
+    rejected = quarantine.read(spark).select("nombre_barra", "hora", "verdict")
+    assert_rows(rejected, [("B1", 24, "repeat"), ("B2", 33, "bad_hour")])
+
+
+@pytest.mark.parametrize(
+    ("changes", "verdicts"),
+    [
+        ([], {}),
+        ([{}, {"hora": 2}], {"ok": 2}),
+        ([{}, {MEASURE: 2.0}, {"barra_proyeccion": "P2"}, {"tag_mes": "enero"}], {"ok": 4}),
+        ([{MEASURE: 0.0}, {MEASURE: -0.0}, {"vintage": None}, {"vintage": None}], {"ok": 2, "repeat": 2}),
+        ([{}, {MEASURE: None}, {MEASURE: None}, {MEASURE: float("nan")}], {"ok": 1, "bad_measure": 3}),
+        ([dict.fromkeys(VALID)] * 2 + [{"hora": -(2**63)}, {"hora": 2**63 - 1}], {"missing_key": 2, "bad_hour": 2}),
+    ],
+)
+def test_only_valid_rows_that_are_equal_in_every_column_are_repeats(spark, new_target, changes, verdicts):
+    clean, quarantine = new_target("clean"), new_target("quarantine")
+    quality.quarantine_rows(forecasts(spark, *changes), clean, quarantine)
+    counts = quality.verdict_counts(spark, clean, quarantine).groupBy("verdict").sum("row_count")
+    assert dict(tuples(counts)) == verdicts
+
+
 def test_gaps_reach_both_ends_of_the_year_and_run_across_months(spark):
     present = [("Enero", 3), ("Febrero", 24), ("Marzo", 1), ("Marzo", 3), ("Diciembre", 23)]
     gaps = quality.hour_gaps(forecasts(spark, *({"tag_mes": month, "hora": hour} for month, hour in present)))

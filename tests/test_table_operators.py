@@ -7,6 +7,7 @@ from voltmart.operators.joins import (
     MAX_BROADCAST_BYTES,
     broadcast_if_small,
     count_children,
+    flag_possible_matches,
     lookup,
     possible_matches,
     sparse_lookup,
@@ -168,6 +169,15 @@ def test_possible_matches_lose_no_row_however_full_the_filter_is(spark, words, m
     assert set(tuples(table)) <= set(passed) and len(set(passed)) == len(passed) <= most
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_flagging_keeps_each_row_once_and_marks_the_possible_matches(spark, words):
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) as key", "id")
+    table = spark.range(60).selectExpr("nullif(id % 40 * 30, 0) as key")
+    flagged = flag_possible_matches(rows, table, ["key"], "may_match", words)
+    assert_rows(flagged.drop("may_match"), tuples(rows))
+    assert_rows(flagged.where("may_match").drop("may_match"), tuples(possible_matches(rows, table, ["key"], words)))
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark, words):
     rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) as key", "id")

demand_row_quarantine: group only the rows that may be rejected

Symptom: Tasks held every row of their share in memory to find a few repeats, which spills once splits or partitions grow.
Evidence: Grouping by all columns merged next to nothing: 12.60 million rows in, 12.59 million shuffled, up to 252 MB in a task.
Fix: Find the days that repeat an hour from one small row per day, and group only their rows and the faulty ones. All other rows go straight to the clean table.
Effect: at 1 GB of input CPU 1685 -> 1042 s, shuffle 5.26 -> 0.91 GB, spill 1.96 -> 0.00 GB, read 3.30 -> 1.68 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 973 -> 201 MB; at 6 GB of input CPU 8456 -> 4446 s, shuffle 31.72 -> 5.53 GB, spill 12.08 -> 0.00 GB, read 22.72 -> 10.96 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 1476 -> 302 MB; with hot keys, at 1 GB of input CPU 1605 -> 1053 s, shuffle 5.62 -> 0.89 GB, spill 2.10 -> 0.00 GB, read 3.44 -> 1.74 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 973 -> 201 MB.

@@ -54,6 +54,14 @@ def possible_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], words
     return rows.join(*_bit_filter(rows, table, on, words), "semi")
 
 
+def flag_possible_matches(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], name: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """All ``rows``, with a column ``name`` that says whether each is one of the :func:`possible_matches`."""
+    flagged = rows.join(*_bit_filter(rows, table, on, words), "left")
+    return flagged.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """A left :func:`lookup` for wide ``rows`` of which few match. It reads all twice and shuffles those that may."""
     marks, marked = _bit_filter(rows, table, on, words)
