@@ -104,6 +104,39 @@ def test_a_batch_looks_at_the_history_of_its_own_series_only(spark, feed, monkey
     assert demand.read_alerts(spark, feed.path("alerts")).count() == 1
 
 
+def test_stored_readings_are_filtered_by_vintage_and_year_at_the_scan(spark, feed, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    landings, plans = {table: feed.landing(table) for table in SCENARIO_SOURCES.values()}, []
+    inverted_hours = demand._inverted_hours
+
+    def note_plan(readings, batch_id):
+        plans.append(executed_plan(readings))
+        return inverted_hours(readings, batch_id)
+
+    monkeypatch.setattr(demand, "_inverted_hours", note_plan)
+    feed.play(
+        lambda run: demand.alert_on_inversions(spark, landings, feed.path("readings"), feed.path("alerts"), run),
+        {"demanda_medio": [load(5.0)], "demanda_alto": [load(1.0, ano=2031), load(1.0, vintage=2022)]},
+        {"demanda_alto": [load(4.0), load(1.0, ano=2032)]},
+    )
+    (scan,) = (line for line in plans[-1].splitlines() if "FileScan" in line and "mw:double" in line)
+    assert "EqualTo(vintage,2023)" in scan and "EqualTo(ano,2030)" in scan
+    assert_rows(demand.read_alerts(spark, feed.path("alerts")), [(2023, "B", 2030, "enero", 1, 5.0, 4.0)])
+
+
+def test_partners_meet_in_any_year_but_a_null_one(spark, feed):
+    landings = {table: feed.landing(table) for table in SCENARIO_SOURCES.values()}
+    years = [(2020 + ano % 2, ano) for ano in (-1, 0, *range(2030, 2042), 2**40)]
+    keys = [{"vintage": vintage, "ano": ano} for vintage, ano in (*years, (None, 2030), (2020, None))]
+    feed.play(
+        lambda run: demand.alert_on_inversions(spark, landings, feed.path("readings"), feed.path("alerts"), run),
+        {"demanda_medio": [load(5.0, **key) for key in keys] * 2, "demanda_alto": [load(1.0, vintage=2021)]},
+        {"demanda_alto": [load(4.0, **key) for key in keys]},
+    )
+    expected = [(vintage, "B", ano, "enero", 1, 5.0, 4.0) for vintage, ano in years]
+    assert_rows(demand.read_alerts(spark, feed.path("alerts")), expected)
+
+
 def test_readings_are_compared_as_one_row_per_day(spark):
     hours = [*range(1, 25), 0, 25, -(2**63), 2**63 - 1]
     medium = [(2023, "B", 2030, "enero", hour, False, mw, 0) for hour in hours for mw in (4.0, 5.0)]

@@ -52,8 +52,9 @@ def alert_on_inversions(
 
     A partner may come any time later, so no watermark could bound the state of a stream-stream join. The readings
     are kept as Parquet in ``state_folder`` instead, with an index, by vintage and year, of the series in each batch. A
-    batch looks up only its own series, and for those that both scenarios have it rereads the batches that hold them.
-    Those are shuffled as one row per day. Single readings are shuffled only if their hour may have an inversion.
+    batch looks up only its own series, and for those that both scenarios have it rereads the batches that hold them,
+    skipping the files of other vintages and years. Those series are shuffled as one row per day. Single readings are
+    shuffled only if their hour may have an inversion.
     """
     rows = measured(_forecasts(spark, landings, run).withColumn("month_name", tidy("tag_mes")), *_SLOT)
     readings = rows.select(*_SLOT, (F.col("escenario") == HIGH).alias("is_high"), F.col(MEASURE).alias("mw"))
@@ -64,6 +65,11 @@ def alert_on_inversions(
         reader = spark.read.schema(f"{readings.schema.toDDL()}, batch bigint").option("basePath", stored)
         return reader.parquet(*(batch_folder(stored, batch_id) for batch_id in batch_ids))
 
+    def readings_for(due: DataFrame) -> DataFrame:
+        """The stored readings of these series' batches and years. Parquet skips files by values, but not by a join."""
+        wanted = due.agg(*(F.collect_set(name).alias(name) for name in ("batch", "vintage", "ano"))).first()
+        return readings_of(*wanted.batch).where(F.col("vintage").isin(wanted.vintage) & F.col("ano").isin(wanted.ano))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(stored, batch_id))
         with Scratch(spark, "inversions") as scratch:
@@ -74,7 +80,7 @@ def alert_on_inversions(
                 lambda: scratch.store(_series_to_compare(_history(arrived, earlier, batch_id))),
                 lambda: index.remember(arrived, batch_id),
             )
-            known = readings_of(*due.agg(F.collect_set("batch")).first()[0])
+            known = readings_for(due)
             # A series that passes without being due lacks a scenario or a row of this batch, and so can't alert.
             comparable = possible_matches(known, due, _SERIES)
             inverted = broadcast_if_small(_inverted_hours(comparable, batch_id), scratch=scratch)
