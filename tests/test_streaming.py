@@ -137,6 +137,32 @@ def test_partners_meet_in_any_year_but_a_null_one(spark, feed):
     assert_rows(demand.read_alerts(spark, feed.path("alerts")), expected)
 
 
+def test_single_readings_are_paired_only_on_days_that_repeat_an_hour(spark, feed, monkeypatch):
+    landings, paired = {table: feed.landing(table) for table in SCENARIO_SOURCES.values()}, set()
+    new_inversions = demand._new_inversions
+
+    def note_buses(involved, batch_id):
+        paired.update(row.nombre_barra for row in involved.collect())
+        return new_inversions(involved, batch_id)
+
+    monkeypatch.setattr(demand, "_new_inversions", note_buses)
+    buses = ("once", "resent", "revised", "extended", None)
+    medium, high = ([load(mw, nombre_barra=bus) for bus in buses] for mw in (5.0, 4.0))
+    feed.play(
+        lambda run: demand.alert_on_inversions(spark, landings, feed.path("readings"), feed.path("alerts"), run),
+        {"demanda_medio": [*medium, load(1.0, nombre_barra="extended", hora=99)], "demanda_alto": high},
+        {
+            "demanda_medio": [load(5.0, nombre_barra="resent"), load(6.0, nombre_barra="revised")],
+            "demanda_alto": [load(-0.0, nombre_barra="extended", hora=99), load(9.0, nombre_barra="extended", hora=2)],
+        },
+    )
+    assert paired == {"resent", "revised"}
+    alerts = demand.read_alerts(spark, feed.path("alerts"))
+    later = [("revised", 1, 6.0, "4.0"), ("extended", 99, 1.0, "0.0")]
+    expected = [*((bus, 1, 5.0, "4.0") for bus in buses if bus), *later]
+    assert_rows(alerts.selectExpr("nombre_barra", "hora", "medio_mw", "string(alto_mw)"), expected)
+
+
 def test_readings_are_compared_as_one_row_per_day(spark):
     hours = [*range(1, 25), 0, 25, -(2**63), 2**63 - 1]
     medium = [(2023, "B", 2030, "enero", hour, False, mw, 0) for hour in hours for mw in (4.0, 5.0)]

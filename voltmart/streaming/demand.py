@@ -53,8 +53,8 @@ def alert_on_inversions(
     A partner may come any time later, so no watermark could bound the state of a stream-stream join. The readings
     are kept as Parquet in ``state_folder`` instead, with an index, by vintage and year, of the series in each batch. A
     batch looks up only its own series, and for those that both scenarios have it rereads the batches that hold them,
-    skipping the files of other vintages and years. Those series are shuffled as one row per day. Single readings are
-    shuffled only if their hour may have an inversion.
+    skipping the files of other vintages and years. Those series are shuffled as one row per day, which gives the
+    alerts. Single readings are fetched and paired only for the inverted hours of days on which an hour is repeated.
     """
     rows = measured(_forecasts(spark, landings, run).withColumn("month_name", tidy("tag_mes")), *_SLOT)
     readings = rows.select(*_SLOT, (F.col("escenario") == HIGH).alias("is_high"), F.col(MEASURE).alias("mw"))
@@ -84,8 +84,9 @@ def alert_on_inversions(
             # A series that passes without being due lacks a scenario or a row of this batch, and so can't alert.
             comparable = possible_matches(known, due, _SERIES)
             inverted = broadcast_if_small(_inverted_hours(comparable, batch_id), scratch=scratch)
-            involved = scratch.store(_involved(comparable, inverted))
-            write_batch(_new_inversions(involved, batch_id), alerts_path, batch_id)
+            involved = scratch.store(_involved(known, inverted.where("day_has_repeats")))
+            alerts = _sole_inversions(inverted).unionByName(_new_inversions(involved, batch_id))
+            write_batch(alerts, alerts_path, batch_id)
 
     return run.for_each_batch(readings, handle)
 
@@ -119,6 +120,7 @@ def _daily_extremes(readings: DataFrame, batch_id: int) -> DataFrame:
         by_hour("min", "is_high").alias("highs"),
         by_hour("max", "not is_high").alias("mediums"),
         F.expr(f"bit_or(if(batch = {batch_id}, shiftleft(1, place), 0)) as arrived"),
+        F.count("*").alias("reading_count"),
     )
 
 
@@ -126,12 +128,24 @@ def _inverted_hours(readings: DataFrame, batch_id: int) -> DataFrame:
     """The hours of this batch that have an inversion. Their extremes tell, so no readings are paired yet."""
     is_inverted = "bit_get(arrived, place) = 1 and highs[place] < mediums[place]"
     places = F.expr(f"filter(sequence(0, {len(HOURS) - 1}), place -> {is_inverted})")
-    hours = _daily_extremes(readings, batch_id).withColumn("place", F.explode(places))
-    return hours.selectExpr(
-        *_DAY, "first_hour + place as hora", "highs[place] as lowest_high", "mediums[place] as highest_medium"
+    has_repeats = F.col("reading_count") > F.size(F.array_compact(F.concat("highs", "mediums")))
+    days = _daily_extremes(readings, batch_id).withColumn("day_has_repeats", has_repeats)
+    return days.withColumn("place", F.explode(places)).selectExpr(
+        *_DAY,
+        "first_hour + place as hora",
+        "highs[place] as lowest_high",
+        "mediums[place] as highest_medium",
+        "day_has_repeats",
     )
 
 
+def _sole_inversions(inverted: DataFrame) -> DataFrame:
+    """The alerts of days without repeats. An hour's extremes are its only two readings, and one of them is new."""
+    # Adding zero turns -0.0 into 0.0, as the grouping of repeated readings does.
+    measures = ("highest_medium + 0 as medio_mw", "lowest_high + 0 as alto_mw")
+    return inverted.where("not day_has_repeats").selectExpr(*_SLOT, *measures)
+
+
 def _involved(readings: DataFrame, inverted: DataFrame) -> DataFrame:
     """The distinct readings that are part of some inversion, each with the batch ``since`` which it is known."""
     has_partner = F.expr("if(is_high, mw < highest_medium, mw > lowest_high)")
